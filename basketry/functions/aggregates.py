@@ -1,0 +1,9 @@
+"""Aggregates that pick one value per group. They combine on the map side, unlike a ranking window."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def most_voted(value: Column | str, votes: Column) -> Column:
+    """The value with the most votes, ties going to the smallest. Rows whose votes are null abstain."""
+    return F.min_by(value, F.when(votes.isNotNull(), F.struct(-votes, value)))
