@@ -1,0 +1,40 @@
+"""A keyed table that a stream can update at a cost that follows the micro-batch, not the table."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from basketry.storage.table_set import Draft, TableSet
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table whose rows for one key are combined by `merge`: summed, say, or reduced to the newest.
+
+    `merge` must return the columns that it is given, and must give the same result in whatever portions and
+    sequence it meets the rows. An update then only has to append its own merged rows, and readers merge the
+    portions. When `max_portions` have piled up, the next update rewrites them as one.
+    """
+
+    tables: TableSet
+    name: str
+    merge: Callable[[DataFrame], DataFrame]
+    max_portions: int = 36
+
+    def read(self) -> DataFrame:
+        """One row per key, as of the last commit."""
+        version = self.tables.latest()
+        portions = self.tables.read(self.name, version=version)
+        return self.merge(portions) if len(version.folders[self.name]) > 1 else portions
+
+    def portions(self, like: DataFrame) -> DataFrame:
+        """The stored rows without merging them; before the first update, no rows with the columns of `like`."""
+        return self.tables.read(self.name, like.schema)
+
+    def update(self, draft: Draft, changes: DataFrame) -> None:
+        """Merge the changes into the table as part of a transaction."""
+        if len(self.tables.latest().folders.get(self.name, [])) < self.max_portions:
+            draft.append(self.name, self.merge(changes))
+        else:
+            draft.replace(self.name, self.merge(self.tables.read(self.name).unionByName(changes)))
