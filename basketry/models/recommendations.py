@@ -25,9 +25,8 @@ from basketry.storage.scratch import materialize
 
 # A customer's taste starts out as if they had bought this many products in the shop's overall proportions.
 _PRIOR_PRODUCTS = 40
-# Only pairs this closely tied exert a pull. Its weight is small because a regular who has never bought the
-# companion has mostly decided against it.
-_MIN_CONFIDENCE, _MIN_LIFT, _PULL_WEIGHT = 0.1, 2.0, 0.1
+# Only pairs this closely tied exert a pull.
+_MIN_CONFIDENCE, _MIN_LIFT = 0.1, 2.0
 # Confidence is damped as if the product had been in this many more baskets without its companion.
 _PRIOR_BASKETS = 50
 
@@ -66,8 +65,14 @@ def _companions(purchases: DataFrame) -> DataFrame:
     return pairs.where(confidence >= _MIN_CONFIDENCE).select("product_id", "companion_id", confidence.alias("confidence"))
 
 
-def recommend_new_products(orders: DataFrame, lines: DataFrame, limit: int = 10) -> DataFrame:
-    """The `limit` best new products for every customer. Test orders are held out and never learned from."""
+def recommend_new_products(
+    orders: DataFrame, lines: DataFrame, limit: int = 10, pull_weight: float = 0.04
+) -> DataFrame:
+    """The `limit` best new products for every customer. Test orders are held out and never learned from.
+
+    The default `pull_weight` comes from a least-squares fit of both parts of the score, computed on history
+    orders, to the new products in train orders.
+    """
     known_orders = materialize(split_orders(orders).where(~in_split(TEST)).select("user_id", "order_id"), "known-orders")
     purchases = materialize(
         split_lines(known_orders, lines).select("user_id", "order_id", "product_id", "department"), "purchases"
@@ -102,7 +107,7 @@ def recommend_new_products(orders: DataFrame, lines: DataFrame, limit: int = 10)
     tastes = owned.join(products, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("on_shelf"))
     breadth = owned.groupBy("user_id").agg(F.count("*").alias("breadth"))
     leaning = or_zero("on_shelf") / F.col("shelf_buyers") + _PRIOR_PRODUCTS / max(all_purchases, 1)
-    score = F.col("buyers") * leaning / (F.col("breadth") + _PRIOR_PRODUCTS) + _PULL_WEIGHT * or_zero("pull")
+    score = F.col("buyers") * leaning / (F.col("breadth") + _PRIOR_PRODUCTS) + pull_weight * or_zero("pull")
     scored = (
         candidates.join(products, "product_id")
         .join(broadcast_if_small(shelf_sizes, chart_rows), "shelf")

@@ -13,6 +13,7 @@ from basketry.operators.cleaning import basket_size, clean_fields
 from basketry.operators.partitioning import spread
 from basketry.schemas import DEFAULT_EVAL_SET, RAW_ORDER
 from basketry.sources import documents
+from basketry.sources.endpoints import FetchError
 from basketry.sources.staging import StagingFolder
 from basketry.storage.scratch import cached
 
@@ -33,12 +34,15 @@ def batch_name(fetched_at: Column) -> Column:
     return F.concat(F.lit("orders_"), compact_time(fetched_at))
 
 
-def stage_responses(responses: DataFrame, staging_dir: str, *, check_ranges: bool = False) -> FetchReport:
+def stage_responses(
+    responses: DataFrame, staging_dir: str, *, check_ranges: bool = False, strict: bool = False
+) -> FetchReport:
     """Clean the orders of all acceptable responses and stage them, one batch per `fetched_at`.
 
     A response is rejected whole, and recorded with the reason, if its request failed or its body cannot be
-    read; with `check_ranges`, also if it holds a number that the tables cannot store. A refresh whose
-    accepted responses hold no orders still gets a batch, because an empty batch empties the tables.
+    read; with `check_ranges`, also if it holds a number that the tables cannot store. In strict mode a
+    rejection raises `FetchError` and nothing is staged. A refresh whose accepted responses hold no orders
+    still gets a batch, because an empty batch empties the tables.
     """
     staging = StagingFolder(responses.sparkSession, staging_dir)
     accepted = documents.is_loadable() if check_ranges else documents.is_readable()
@@ -50,6 +54,8 @@ def stage_responses(responses: DataFrame, staging_dir: str, *, check_ranges: boo
         ).first()
         if counts.rejected:
             staging.record_rejects("responses", judged.where(~accepted))
+            if strict:
+                raise FetchError(f"{counts.rejected} responses were rejected; see the records in {staging_dir}")
         envelopes = judged.where(accepted).select(
             batch_name(F.col("fetched_at")).alias("batch_name"),
             F.transform("orders", lambda order: F.struct(*clean_fields(order))).alias("orders"),

@@ -1,6 +1,7 @@
 """One whole refresh: from endpoint answers, through the staging folder, to the replaced snapshot."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,14 +25,15 @@ def refresh(
     warehouse: Warehouse,
     loaded_at: datetime | None = None,
     *,
+    strict: bool = False,
     retries: int = 0,
     retry_delay: timedelta = RETRY_DELAY,
 ) -> RefreshReport:
     """Stage the usable responses and, if that succeeded, load them. Each step is retried on its own.
 
     Ranges are checked while staging, so that a response the tables cannot store is rejected as a response,
-    with its address and body on record.
+    with its address and body on record. In strict mode one such response, or one bad file, fails the refresh.
     """
-    staged = with_retry(lambda: stage_responses(responses, staging_dir, check_ranges=True), retries, retry_delay)
-    loaded = with_retry(lambda: load_staged(staging_dir, warehouse, loaded_at), retries, retry_delay)
-    return RefreshReport(staged, loaded)
+    stage = partial(stage_responses, responses, staging_dir, check_ranges=True, strict=strict)
+    load = partial(load_staged, staging_dir, warehouse, loaded_at, strict=strict)
+    return RefreshReport(with_retry(stage, retries, retry_delay), with_retry(load, retries, retry_delay))

@@ -4,10 +4,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.snapshot import LINES, ORDERS, TABLES, Snapshot
-from basketry.sources import datasets
+from basketry.snapshot import TABLES, Snapshot
+from basketry.sources.datasets import snapshot_paths
 from basketry.storage import catalog
-from basketry.storage.files import Folder
 from basketry.storage.scratch import scratch_path
 from basketry.storage.warehouse import DEFAULT_DATABASE
 
@@ -21,8 +20,7 @@ RETURN rint(value * pow(10, places)) / pow(10, places)
 def attach_data_folder(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> None:
     """Offer a data folder's snapshot under the table names, as views; `Warehouse.register` does so for a load."""
     catalog.create_database(spark, database, scratch_path(spark, "database"))
-    for spec, dataset in ((ORDERS, datasets.ORDERS), (LINES, datasets.LINES)):
-        location = Folder(spark, datasets.dataset_path(data_dir, dataset)).path
+    for spec, location in zip(TABLES, snapshot_paths(spark, data_dir), strict=True):
         catalog.create_view(spark, catalog.qualified(database, spec.name), spec.schema.names, location)
 
 

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.quality import audits, feed, load_checks, repair
 from basketry.snapshot import Snapshot
-from basketry.sources import datasets
-from basketry.sources.datasets import read_deliveries, read_lines, read_orders, read_snapshot
+from basketry.sources.datasets import read_deliveries, read_lines, read_orders, read_snapshot, snapshot_paths
 from basketry.storage.warehouse import Warehouse
 
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the tables with the types that their files have, since those are what is being checked."""
-    paths = (datasets.dataset_path(data_dir, name) for name in (datasets.ORDERS, datasets.LINES))
-    return load_checks.verify_load(Snapshot(*(spark.read.parquet(path) for path in paths)))
+    return load_checks.verify_load(Snapshot(*map(spark.read.parquet, snapshot_paths(spark, data_dir))))
 
 
 def preview_orders(spark: SparkSession, data_dir: str) -> DataFrame:

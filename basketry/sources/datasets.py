@@ -1,9 +1,11 @@
 """A data folder: Parquet datasets, single files or folders, that capture each stage of the order flow."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from basketry import schemas
-from basketry.snapshot import Snapshot
+from basketry.snapshot import TABLES, Snapshot
+from basketry.storage.table_set import TableSet
 
 ORDERS, LINES = "basket_orders", "basket_lines"
 DELIVERIES, RESPONSES, STAGED_FILES = "raw_orders", "api_responses", "staged_files"
@@ -29,19 +31,31 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
+def snapshot_paths(spark: SparkSession, data_dir: str) -> list[str]:
+    """Where the order table and the line table lie. A warehouse's folder gives those of its newest load."""
+    store = TableSet(spark, data_dir)
+    loaded = store.latest().folders
+    if loaded:
+        return [store.root / folder for spec in TABLES for folder in loaded[spec.name]]
+    return [dataset_path(store.root.path, name) for name in (ORDERS, LINES)]
+
+
+def read_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
+    """Both stored tables."""
+    located = zip(TABLES, snapshot_paths(spark, data_dir), strict=True)
+    return Snapshot(*(spark.read.schema(spec.schema).parquet(path) for spec, path in located))
+
+
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order table."""
-    return _read(spark, data_dir, ORDERS)
+    path, _ = snapshot_paths(spark, data_dir)
+    return spark.read.schema(SCHEMAS[ORDERS]).parquet(path)
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored line table."""
-    return _read(spark, data_dir, LINES)
-
-
-def read_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
-    """Both stored tables."""
-    return Snapshot(read_orders(spark, data_dir), read_lines(spark, data_dir))
+    _, path = snapshot_paths(spark, data_dir)
+    return spark.read.schema(SCHEMAS[LINES]).parquet(path)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +73,12 @@ def read_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, STAGED_FILES)
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, bytes_per_trigger: int = 256 << 30) -> DataFrame:
-    """A dataset as a stream of its files, present and future. A large backlog is taken in several triggers."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, bytes_per_trigger: int = 256 << 30) -> DataFrame:
+    """The Parquet files at a path, present and future, as a stream. A large backlog takes several triggers."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_trigger, **ANY_FILE_AGE).parquet(path)
+
+
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset of a data folder as a stream."""
     # The braces make the path a pattern, which the file source accepts for a single file as for a folder.
-    pattern = dataset_path(data_dir, "{" + name + "}")
-    options = {"maxBytesPerTrigger": bytes_per_trigger, **ANY_FILE_AGE}
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return stream_parquet(spark, dataset_path(data_dir, "{" + name + "}"), SCHEMAS[name])

@@ -27,7 +27,7 @@ _READ_BYTES = 1 << 20
 
 
 class FetchError(RuntimeError):
-    """A request failed in strict mode."""
+    """In strict mode, a request failed or its answer was unusable."""
 
 
 def _ask(opener: request.OpenerDirector, url: str | None, timeout: float) -> tuple[int | None, bytes | None]:

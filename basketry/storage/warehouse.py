@@ -9,7 +9,7 @@ from basketry.operators.partitioning import in_key_order
 from basketry.snapshot import TABLES, Snapshot, TableSpec
 from basketry.storage import catalog
 from basketry.storage.scratch import scratch_path
-from basketry.storage.table_set import Draft, TableSet
+from basketry.storage.table_set import Draft, TableSet, Version
 
 DEFAULT_DATABASE = "orders_db"
 
@@ -39,9 +39,9 @@ class Warehouse:
         """A new, empty warehouse in scratch space, for running a job without touching real tables."""
         return cls(spark, scratch_path(spark, "warehouse"), trial_database())
 
-    def snapshot(self) -> Snapshot:
-        """Both tables as of the newest load. Later loads do not change what these frames read."""
-        version = self.store.latest()
+    def snapshot(self, version: Version | None = None) -> Snapshot:
+        """Both tables as of a version, by default the newest. Later loads do not change what these frames read."""
+        version = version or self.store.latest()
         return Snapshot(*(self.store.read(spec.name, spec.schema, version) for spec in TABLES))
 
     def register(self) -> None:

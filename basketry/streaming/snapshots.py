@@ -1,5 +1,6 @@
 """Streams that keep replacing the two snapshot tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from basketry.functions.clock import time_literal, utc_now
 from basketry.operators.cleaning import clean_orders
 from basketry.operators.flatten import flatten
 from basketry.snapshot import Snapshot
-from basketry.sources import documents
+from basketry.sources import documents, endpoints
 from basketry.sources.staging import StagingFolder
+from basketry.storage.scratch import cached
 from basketry.storage.table_set import Draft
 from basketry.storage.warehouse import Warehouse
 from basketry.streaming.job import StreamJob
@@ -61,6 +63,28 @@ class RecurringRefresh(_SnapshotJob):
         draft.notes[self._CURRENT] = newest.isoformat()
 
 
+class PollingRefresh(RecurringRefresh):
+    """A recurring refresh that asks the endpoints itself at every trigger. It reads its own `ticks()`."""
+
+    name = "poll"
+
+    def __init__(self, urls: Sequence[str], warehouse: Warehouse, **fetch_options):
+        super().__init__(warehouse)
+        self.urls, self.fetch_options = urls, fetch_options
+
+    def ticks(self) -> DataFrame:
+        """A stream that has one row ready whenever a trigger fires."""
+        return self.tables.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
+        responses = endpoints.fetch(endpoints.requests_for(self.tables.spark, self.urls), **self.fetch_options)
+        with cached(documents.judge_responses(responses)) as judged:
+            super().apply(judged, batch_id, draft)
+
+
 class ContinuousLoader(_SnapshotJob):
     """Replaces the snapshot with whatever has reached the staging folder since the last load.
 

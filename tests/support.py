@@ -1,10 +1,11 @@
 """Comparing Spark results with SQL, and looking at plans."""
 
 import math
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from basketry.sources import datasets
 
@@ -52,3 +53,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, ordered: bool
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
