@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from basketry.functions.aggregates import most_voted
 from basketry.functions.numbers import or_zero
+from basketry.operators.joins import join_in_tiles
 from basketry.operators.medians import medians
-from basketry.operators.sequences import HOT_ROWS, OrderedGroups, hot_keys, number_block
+from basketry.operators.sequences import OrderedGroups, number_block
+from basketry.operators.skew import HOT_ROWS, hot_keys
 from basketry.schemas import GAP
 from basketry.storage.scratch import materialize
 
@@ -92,12 +94,12 @@ def repurchase_intervals(orders: DataFrame, lines: DataFrame, hot_rows: int = HO
     days = timeline.running_sum(gaps, "day", F.col("gap")).drop("gap")
     dated_orders = materialize(placed.select("order_id", *visit).distinct().join(days, visit), "dated-orders")
 
-    purchases = (
-        lines.where(F.col("product_id") != 0)
-        .join(dated_orders, ["order_id", "user_id"])
-        .select("product_id", *visit, "day")
-        .distinct()
-    )
+    order = ["order_id", "user_id"]
+    bought = lines.where(F.col("product_id") != 0).select(*order, "product_id")
+    # An order stored under several numbers belongs to several visits, so this join is many-to-many.
+    if hot_keys(bought, order, hot_rows) is not None:
+        bought = materialize(bought.distinct(), "bought")
+    purchases = join_in_tiles(bought, dated_orders, order).drop("order_id").distinct()
     repeats = replace(timeline, keys=["user_id", "product_id"]).previous(purchases, "day_before", F.col("day"))
     waited = (F.col("day") - F.col("day_before")).alias("days")
     intervals = materialize(

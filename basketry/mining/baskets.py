@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.partitioning import broadcast_if_small, spread
-from basketry.storage.scratch import materialize
+from basketry.operators.partitioning import spread
+from basketry.operators.skew import split_by_size
+from basketry.storage.scratch import materialize_counted
 
 MAX_PACKED_LINES = 512
 
@@ -22,29 +23,22 @@ class Baskets(NamedTuple):
     count: int
     # One row per basket of limited size, with its sorted `items`.
     packed: DataFrame
-    # (`order_id`, `lines`, `product_id`) for the baskets too large for one row; None if there are none.
+    # (`order_id`, `product_id`, `group_rows`) for the baskets too large for one row; None if there are none.
     oversized: DataFrame | None
     # (`product_id`, `baskets`): in how many baskets each product is.
     products: DataFrame
+    product_count: int
 
 
 def gather_baskets(lines: DataFrame, max_packed_lines: int = MAX_PACKED_LINES) -> Baskets:
     """Group the lines into baskets. Sizes are counted first, so that no array outgrows the limit."""
-    members = identified(lines).select("order_id", "product_id")
-    sizes = materialize(members.groupBy("order_id").agg(F.count("*").alias("lines")), "basket-sizes")
-    too_large = F.col("lines") > max_packed_lines
-    count, oversized_count = sizes.agg(F.count("*"), F.count_if(too_large)).first()
-
-    oversized = None
-    if oversized_count:
-        large = broadcast_if_small(sizes.where(too_large), oversized_count)
-        oversized = materialize(members.join(large, "order_id").distinct(), "oversized-baskets")
-        members = members.join(large, "order_id", "left_anti")
+    small, oversized = split_by_size(identified(lines).select("order_id", "product_id"), "order_id", max_packed_lines)
     items = F.sort_array(F.collect_set("product_id")).alias("items")
-    packed = materialize(members.groupBy("order_id").agg(items).select("items"), "baskets")
+    packed, count = materialize_counted(small.groupBy("order_id").agg(items).select("items"), "baskets")
 
     occurrences = packed.select(F.explode("items").alias("product_id"))
     if oversized is not None:
+        count += oversized.select("order_id").distinct().count()
         occurrences = occurrences.union(oversized.select("product_id"))
-    products = materialize(occurrences.groupBy("product_id").agg(F.count("*").alias("baskets")), "product-baskets")
-    return Baskets(count, spread(packed), oversized, products)
+    per_product = occurrences.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    return Baskets(count, spread(packed), oversized, *materialize_counted(per_product, "product-baskets"))

@@ -1,31 +1,62 @@
-"""The sequence in which carts are filled, as a graph of products."""
+"""The sequence in which carts are filled, as a graph of products.
+
+An edge leads from a product to another that went into some cart right after it, and weighs as many as the
+orders in which that happened. A real cart has about as many edges as lines. But when many carts were loaded
+under one order id, every position holds thousands of products, and that order's edges are kept as bits.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.mining.baskets import identified
+from basketry.mining.baskets import MAX_PACKED_LINES, identified
+from basketry.operators.dense_edges import MAX_STEPS, DenseEdges, link_consecutive_steps
 from basketry.operators.graphs import page_rank
-from basketry.operators.joins import TILE_ROWS, join_in_tiles
-from basketry.storage.scratch import materialize
+from basketry.operators.joins import join_in_tiles, join_lookup
+from basketry.operators.skew import split_by_size
+from basketry.storage.scratch import materialize, materialize_counted
 
+# An order is kept as bits if its lines share their position with more products than this, on average.
+CROWDED_POSITION = 32
 
-def cart_transitions(lines: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """(`source`, `target`, `weight`): in how many orders the target went into the cart right after the source."""
-    position = F.col("add_to_cart_order")
-    placed = materialize(
-        identified(lines).where(position != 0).select("order_id", position, "product_id").distinct(), "cart-positions"
-    )
-    earlier = placed.select("order_id", F.try_add(position, F.lit(1)).alias("next"), F.col("product_id").alias("source"))
-    later = placed.select("order_id", position.alias("next"), F.col("product_id").alias("target"))
+
+def _packed_edges(placed: DataFrame) -> DataFrame:
+    carts = placed.groupBy("group").agg(F.collect_list(F.struct("step", "node")).alias("cart"))
     return (
-        join_in_tiles(earlier, later, ["order_id", "next"], tile_rows)
-        .where(F.col("source") != F.col("target"))
-        .groupBy("source", "target")
-        .agg(F.count_distinct("order_id").alias("weight"))
+        carts.select("group", "cart", F.inline("cart").alias("before", "source"))
+        .select("group", "before", "source", F.inline("cart").alias("step", "target"))
+        .where(F.try_subtract("step", "before") == 1)
+        .select("group", "source", "target")
     )
 
 
-def cart_flow_rank(lines: DataFrame, iterations: int = 20, damping: float = 0.85, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Score products by the cart-building that flows to them: PageRank over the cart transitions."""
-    edges = materialize(cart_transitions(lines, tile_rows), "cart-transitions")
-    return page_rank(edges, iterations, damping, unused_id=0).withColumnRenamed("node", "product_id")
+def _oversized_edges(placed: DataFrame, crowded_position: int) -> tuple[DataFrame, DenseEdges | None]:
+    crowding = F.sum(F.pow("count", 2)) / F.sum("count")
+    orders = placed.groupBy("group", "step").count().groupBy("group")
+    judged = orders.agg(((crowding > crowded_position) & (F.count("*") <= MAX_STEPS)).alias("crowded"))
+    crowded, found = materialize_counted(judged.where("crowded").select("group"), "crowded-orders")
+    dense = link_consecutive_steps(join_lookup(placed, crowded, ["group"])) if found else None
+
+    long_carts = join_lookup(placed, crowded, ["group"], "left_anti")
+    earlier = long_carts.select("group", F.try_add("step", F.lit(1)).alias("step"), F.col("node").alias("source"))
+    later = long_carts.withColumnRenamed("node", "target")
+    return join_in_tiles(earlier, later, ["group", "step"]).drop("step"), dense
+
+
+def cart_flow_rank(
+    lines: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    max_packed_lines: int = MAX_PACKED_LINES,
+    crowded_position: int = CROWDED_POSITION,
+) -> DataFrame:
+    """Score products by the cart-building that flows to them: PageRank over the graph of cart sequences."""
+    positioned = identified(lines).where(F.col("add_to_cart_order") != 0)
+    placed = positioned.select("order_id", "add_to_cart_order", "product_id").toDF("group", "step", "node")
+    small, oversized = split_by_size(placed, "group", max_packed_lines)
+    followed, dense = _packed_edges(small).distinct(), None
+    if oversized is not None:
+        more, dense = _oversized_edges(oversized.drop("group_rows"), crowded_position)
+        followed = followed.unionByName(more.distinct())
+    edges = followed.where("source <> target").groupBy("source", "target").agg(F.count("*").alias("weight"))
+    ranked = page_rank(materialize(edges, "cart-edges"), iterations, damping, unused_id=0, dense=dense)
+    return ranked.withColumnRenamed("node", "product_id")

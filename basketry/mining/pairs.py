@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
-from basketry.mining.baskets import Baskets, identified
+from basketry.mining.baskets import Baskets
 from basketry.operators.graphs import connected_components
-from basketry.operators.joins import TILE_ROWS, join_in_tiles
+from basketry.operators.joins import join_in_tiles
 from basketry.operators.partitioning import BROADCAST_ROWS, broadcast_if_small
 from basketry.operators.ranking import top_per_group
 from basketry.storage.scratch import materialize
@@ -25,14 +25,14 @@ def _as_side(per_product: DataFrame, side: str) -> DataFrame:
     return per_product.withColumnsRenamed(names | {"product_id": f"product_{side}"})
 
 
-def _packed_pairs(packed: DataFrame, frequent: DataFrame) -> DataFrame:
+def _packed_pairs(baskets: Baskets, frequent: DataFrame) -> DataFrame:
     """The pairs of frequent products in baskets of limited size, so a limited number for each line."""
-    prunable = frequent.count() <= BROADCAST_ROWS
+    prunable = baskets.product_count <= BROADCAST_ROWS
 
     def pruned(rows: DataFrame, side: str) -> DataFrame:
         return rows.join(F.broadcast(_as_side(frequent, side)), f"product_{side}", "left_semi") if prunable else rows
 
-    firsts = pruned(packed.select("items", F.posexplode("items").alias("at", "product_a")), "a")
+    firsts = pruned(baskets.packed.select("items", F.posexplode("items").alias("at", "product_a")), "a")
     return pruned(firsts.select("product_a", F.explode(items_after("at")).alias("product_b")), "b").select(*_PAIR)
 
 
@@ -43,7 +43,7 @@ def _count_with_oversized(pairs: DataFrame, members: DataFrame, min_baskets: int
     baskets still meets in at least one of them, the smallest. The withheld baskets are then looked up only
     for the pairs that met. This is prefix filtering, as in overlap joins, and it is exact.
     """
-    largest = top_per_group(members, ["product_id"], [F.desc("lines"), "order_id"], min_baskets - 1, "place")
+    largest = top_per_group(members, ["product_id"], [F.desc("group_rows"), "order_id"], min_baskets - 1, "place")
     members = members.select("order_id", "product_id")
     listed = materialize(members.join(largest, ["order_id", "product_id"], "left_anti"), "listed-members")
     withheld = materialize(largest.groupBy("product_id").agg(F.collect_list("order_id").alias("withheld")), "withheld")
@@ -66,7 +66,7 @@ def _count_with_oversized(pairs: DataFrame, members: DataFrame, min_baskets: int
 def recurring_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """(`product_a`, `product_b`, `baskets_both`) for every a < b that share at least `min_baskets` baskets."""
     frequent = baskets.products.where(F.col("baskets") >= min_baskets).select("product_id")
-    pairs = _packed_pairs(baskets.packed, frequent)
+    pairs = _packed_pairs(baskets, frequent)
     if baskets.oversized is None:
         counted = pairs.groupBy(*_PAIR).count()
     else:
@@ -76,9 +76,10 @@ def recurring_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 def pair_affinity(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
     """Support, confidence in both directions and lift for every recurring pair of products."""
-    pairs, product_count = recurring_pairs(baskets, min_baskets), baskets.products.count()
+    pairs = recurring_pairs(baskets, min_baskets)
+    products = broadcast_if_small(baskets.products, baskets.product_count)
     for side in "ab":
-        pairs = pairs.join(broadcast_if_small(_as_side(baskets.products, side), product_count), f"product_{side}")
+        pairs = pairs.join(_as_side(products, side), f"product_{side}")
     both, with_a, with_b = (F.col(f"baskets_{which}").cast("double") for which in ("both", "a", "b"))
     return pairs.select(
         *_PAIR,
@@ -131,25 +132,3 @@ def product_communities(baskets: Baskets, min_baskets: int = 5, min_overlap: flo
             or_zero("count").alias("links"),
         )
     )
-
-
-def anchor_pull(lines: DataFrame, limit: int = 3, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """For each product that opens carts, the products that are most often in those carts too."""
-    opens = F.bool_or(F.col("add_to_cart_order") == 1).alias("opens")
-    members = materialize(identified(lines).groupBy("order_id", "product_id").agg(opens), "members")
-    anchors = members.where("opens").select("order_id", F.col("product_id").alias("anchor_id"))
-    together = (
-        join_in_tiles(anchors, members.drop("opens"), ["order_id"], tile_rows)
-        .where(F.col("anchor_id") != F.col("product_id"))
-        .groupBy("anchor_id", "product_id")
-        .agg(F.count("*").alias("baskets_together"))
-    )
-    best = top_per_group(together, ["anchor_id"], [F.desc("baskets_together"), "product_id"], limit, "companion_rank")
-    return best.join(anchors.groupBy("anchor_id").agg(F.count("*").alias("anchor_baskets")), "anchor_id").select(
-        "anchor_id",
-        "companion_rank",
-        "product_id",
-        "anchor_baskets",
-        "baskets_together",
-        (F.col("baskets_together") / F.col("anchor_baskets")).alias("pull_share"),
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.mining import cart_flow, itemsets, lookalikes, pairs
+from basketry.mining import anchors, cart_flow, itemsets, lookalikes, pairs
 from basketry.mining.baskets import gather_baskets
 from basketry.sources.datasets import read_lines
 
@@ -16,7 +16,7 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anchor_product_pull(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs.anchor_pull(read_lines(spark, data_dir))
+    return anchors.anchor_pull(read_lines(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.models.splits import HISTORY, TEST, TRAIN, in_split, split_lines, split_orders
-from basketry.operators.partitioning import broadcast_if_small
+from basketry.operators.joins import join_lookup
 from basketry.storage.scratch import materialize
 
 # With fewer examples of either outcome, a fitted model would be worse than the plain purchase rate.
@@ -75,7 +75,7 @@ def predict_next_basket(orders: DataFrame, lines: DataFrame) -> DataFrame:
     histories = materialize(_histories(orders, lines), "histories")
     repeat_rate = (F.sum(F.col("times_bought") - 1) + _PRIOR_REPEATS) / (F.sum(_chances()) + _PRIOR_CHANCES)
     products = materialize(histories.groupBy("product_id").agg(repeat_rate.alias("product_repeat_rate")), "staples")
-    examples = histories.join(broadcast_if_small(products), "product_id").select("*", _features())
+    examples = join_lookup(histories, products, ["product_id"]).select("*", _features())
 
     label = F.col("in_train")
     outcomes = histories.where("has_train").agg(F.count_if(label == 0), F.count_if(label == 1)).first()

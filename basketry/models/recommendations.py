@@ -74,9 +74,7 @@ def recommend_new_products(
     orders, to the new products in train orders.
     """
     known_orders = materialize(split_orders(orders).where(~in_split(TEST)).select("user_id", "order_id"), "known-orders")
-    purchases = materialize(
-        split_lines(known_orders, lines).select("user_id", "order_id", "product_id", "department"), "purchases"
-    )
+    purchases = materialize(split_lines(known_orders, lines, "department"), "purchases")
 
     def own_products() -> tuple[DataFrame, DataFrame]:
         order_counts = materialize(known_orders.groupBy("user_id").agg(F.count("*").alias("orders")), "order-counts")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import join_lookup
 from basketry.schemas import GAP
 
 HISTORY, TRAIN, TEST = "history", "train", "test"
@@ -27,6 +28,7 @@ def split_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(split: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines with a known product, each with the columns that `split_orders` gave its order."""
-    return lines.where(F.col("product_id") != 0).join(split, ["user_id", "order_id"])
+def split_lines(split: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
+    """The lines with a known product, each with the columns that the stored `split_orders` gives its order."""
+    order = ["user_id", "order_id"]
+    return join_lookup(lines.where(F.col("product_id") != 0).select(*order, "product_id", *columns), split, order)

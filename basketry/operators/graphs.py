@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.dense_edges import DenseEdges
 from basketry.operators.partitioning import broadcast_if_small, shuffle_width
 from basketry.storage.scratch import cached, materialize
 
@@ -40,51 +41,65 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         links = materialize(moved.select(node.alias("high"), F.col("lowest").alias("low")), "links")
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float, unused_id: int) -> DataFrame:
-    """Weighted PageRank of stored (`source`, `target`, `weight`) edges, from a uniform start.
+def _weighted_nodes(edges: DataFrame, dense: DenseEdges | None) -> DataFrame:
+    zero = F.lit(0)
+    ends = edges.select("target", "weight", zero).union(edges.select("source", zero, "weight"))
+    if dense is not None:
+        ones = dense.members.select("node", F.lit(1.0).alias("amount")).distinct()
+        weight = F.col("amount").cast("bigint")
+        ends = ends.union(dense.carry(ones).where(weight > 0).select("node", weight, zero))
+        ends = ends.union(dense.carry(ones, backward=True).where(weight > 0).select("node", zero, weight))
+    return (
+        ends.toDF("node", "incoming", "outgoing")
+        .groupBy("node")
+        .agg(F.sum("incoming").alias("in_weight"), F.sum("outgoing").alias("out_weight"))
+    )
+
+
+def page_rank(
+    edges: DataFrame, iterations: int, damping: float, unused_id: int, dense: DenseEdges | None = None
+) -> DataFrame:
+    """Weighted PageRank of stored (`source`, `target`, `weight`) edges and any dense ones, from a uniform start.
 
     Returns (`node`, `in_weight`, `out_weight`, `score`). The score of nodes without outgoing edges is shared
     evenly among all. Its total is tracked by one extra node, `unused_id`, which has an edge to every node and
     receives a copy of every edge into a dead end. An iteration is then one join and one sum, with no separate
     pass for that total. The edges are partitioned by target once, so while the scores are few enough to
-    broadcast, an iteration shuffles nothing.
+    broadcast, an iteration does not shuffle them.
     """
-    zero = F.lit(0).cast("bigint")
-    ends = edges.select("target", "weight", zero).union(edges.select("source", zero, "weight"))
-    nodes = materialize(
-        ends.toDF("node", "incoming", "outgoing")
-        .groupBy("node")
-        .agg(F.sum("incoming").alias("in_weight"), F.sum("outgoing").alias("out_weight")),
-        "nodes",
-    )
-    node_count, dead_end_count = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
-    even_share = 1 / max(node_count, 1)
+    nodes = materialize(_weighted_nodes(edges, dense), "nodes")
+    is_dead_end = F.col("out_weight") == 0
+    node_count, dead_end_count = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
     pool = F.lit(unused_id).cast("bigint")
 
     def lookup(per_node: DataFrame, key: str) -> DataFrame:
         return broadcast_if_small(per_node.withColumnRenamed("node", key), node_count)
 
-    along_edges = edges.join(lookup(nodes, "source"), "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share"), F.lit(0.0).alias("base")
+    dead_ends = nodes.where(is_dead_end).select("node", F.lit(1.0).alias("amount"))
+    into_dead_ends = edges.join(lookup(dead_ends, "target"), "target", "left_semi").select("source", "weight")
+    if dense is not None:
+        into_dead_ends = into_dead_ends.union(dense.carry(dead_ends, backward=True).where(F.col("amount") > 0))
+    into_pool = into_dead_ends.groupBy("source").agg(pool.alias("target"), F.sum("weight").alias("weight"))
+    along_edges = edges.unionByName(into_pool).join(lookup(nodes, "source"), "source")
+
+    even_share = 1 / max(node_count, 1)
+    pool_start = edges.sparkSession.range(1, numPartitions=1).select(pool, F.lit(dead_end_count * even_share))
+    scores = nodes.select("node", F.lit(even_share).alias("score")).union(pool_start)
+    # The pool and the random jump both feed the nodes in the proportions of the start.
+    flows = (
+        along_edges.select("source", "target", damping * F.col("weight") / F.col("out_weight"), F.lit(0.0))
+        .union(scores.select(pool, "node", damping * F.col("score"), (1 - damping) * F.col("score")))
+        .toDF("source", "node", "share", "jump")
     )
-    from_pool = nodes.select(pool, "node", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
-    flows = along_edges.union(from_pool)
-    into_dead_ends = flows.join(lookup(nodes.where(F.col("out_weight") == 0), "target"), "target", "left_semi")
-    into_pool = into_dead_ends.groupBy("source").agg(pool, F.sum("share"), F.sum("base"))
-
-    one_row = edges.sparkSession.range(1, numPartitions=1)
-    # An empty flow keeps the pool among the targets of a graph that has no dead ends.
-    all_flows = flows.union(into_pool).union(one_row.select(pool, pool, F.lit(0.0), F.lit(0.0)))
-
-    scores = nodes.select("node", F.lit(even_share).alias("score"))
-    scores = scores.union(one_row.select(pool, F.lit(dead_end_count * even_share)))
-    with cached(all_flows.repartition(shuffle_width(edges), "target")) as all_flows:
+    with cached(flows.repartition(shuffle_width(edges), "node")) as flows:
         for step in range(1, iterations + 1):
-            scores = (
-                all_flows.join(lookup(scores, "source"), "source")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("base") + F.col("share") * F.col("score")).alias("score"))
-            )
-            if step % _STEPS_PER_CUT == 0 or step == iterations:
+            amount = (F.col("jump") + F.col("share") * F.col("score")).alias("amount")
+            arriving = flows.join(lookup(scores, "source"), "source").select("node", amount)
+            if dense is not None:
+                per_edge = (damping * F.col("score") / F.col("out_weight")).alias("amount")
+                sent = scores.join(nodes.where(~is_dead_end), "node").select("node", per_edge)
+                arriving = arriving.union(dense.carry(sent))
+            scores = arriving.groupBy("node").agg(F.sum("amount").alias("score"))
+            if dense is not None or step % _STEPS_PER_CUT == 0 or step == iterations:
                 scores = materialize(scores, "scores")
     return nodes.join(scores, "node")

@@ -1,19 +1,64 @@
-"""A many-to-many join whose hot keys are shared among many tasks."""
+"""Joins in which a single key may hold a large share of the rows, or of the matches."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.partitioning import broadcast_if_small, shuffle_width
-from basketry.storage.scratch import materialize
+from basketry.operators.partitioning import BROADCAST_ROWS, broadcast_if_small, shuffle_width
+from basketry.operators.skew import HOT_ROWS, hot_keys
+from basketry.storage.scratch import materialize, materialize_counted
 
 TILE_ROWS = 512
 _SAMPLED_PER_TILE = 16
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    broadcast_rows: int = BROADCAST_ROWS,
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """An inner or left join to a stored table of fixed-width rows that has each key at most once.
+
+    The lookup is counted and broadcast if it is small. Otherwise the rows of each hot key are salted with the
+    number of their input partition, and that key's one lookup row is copied to every salt.
+    """
+    keys = list(keys)
+    if lookup.count() <= broadcast_rows:
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot = hot_keys(rows, keys, hot_rows)
+    if hot is None:
+        return rows.join(lookup, keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot.withColumn("_salts", F.lit(shuffle_width(rows))), keys, "left").fillna(1, ["_salts"])
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    one_salt = F.spark_partition_id() % F.col("_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return salted(rows, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_aggregate(
+    rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column, hot: DataFrame | None
+) -> DataFrame:
+    """Add a numeric aggregate of each row's group: by a window, but for the `hot` keys by a lookup."""
+    keys = list(keys)
+    ordinary = rows if hot is None else rows.join(hot, keys, "left_anti")
+    windowed = ordinary.withColumn(name, aggregate.over(Window.partitionBy(*keys)))
+    if hot is None:
+        return windowed
+    heavy = rows.join(hot, keys, "left_semi")
+    results = materialize(heavy.groupBy(*keys).agg(aggregate.alias(name)), "hot-groups")
+    return windowed.unionByName(join_lookup(heavy, results, keys))
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The inner join of two stored tables of distinct rows.
+    """The many-to-many inner join of two stored tables of distinct rows.
 
     Adaptive execution judges skew by the size of a join's input, and so overlooks a key with some thousand
     rows on each side and millions of matches. Here such a key becomes a grid: its left rows are dealt into
@@ -21,21 +66,23 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_r
     join key of its own. The grids are sized on a sample, which has no bearing on the result.
     """
     per_tile = min(tile_rows, _SAMPLED_PER_TILE)
-    left_sample, right_sample = (
-        rows.select(*keys, F.lit(is_left).alias("_left")).sample(fraction=per_tile / tile_rows, seed=0)
-        for rows, is_left in ((left, True), (right, False))
-    )
-    height, width = (F.greatest(F.ceil(F.count_if(side) / per_tile), F.lit(1)) for side in (F.col("_left"), ~F.col("_left")))
-    sizes = left_sample.union(right_sample).groupBy(*keys).agg(height.alias("_rows"), width.alias("_columns"))
-    grids = materialize(sizes.where(F.col("_rows") * F.col("_columns") > 1), "grids")
-    hot_keys = grids.count()
-    if not hot_keys:
+
+    def sample(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*keys, F.lit(side).alias("_side")).sample(fraction=per_tile / tile_rows, seed=0)
+
+    def extent(side: str) -> Column:
+        return F.greatest(F.ceil(F.count_if(F.col("_side") == side) / per_tile), F.lit(1)).alias(side)
+
+    samples = sample(left, "_rows").union(sample(right, "_columns"))
+    sizes = samples.groupBy(*keys).agg(extent("_rows"), extent("_columns"))
+    grids, found = materialize_counted(sizes.where(F.col("_rows") * F.col("_columns") > 1), "grids")
+    if not found:
         return left.join(right, list(keys))
 
     tile = [*keys, "_row", "_column"]
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = rows.join(broadcast_if_small(grids, hot_keys), list(keys), "left").fillna(1, ["_rows", "_columns"])
+        sized = rows.join(broadcast_if_small(grids, found), list(keys), "left").fillna(1, ["_rows", "_columns"])
         return sized.select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own),

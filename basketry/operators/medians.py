@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.sequences import HOT_ROWS, OrderedGroups, hot_keys
+from basketry.operators.sequences import OrderedGroups
+from basketry.operators.skew import HOT_ROWS, hot_keys
 
 _BLOCKS_PER_UNIT = 1024
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A broadcast table of this many rows of a few numbers takes some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def spread(stored: DataFrame, *keys: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.partitioning import broadcast_if_small
-from basketry.operators.sequences import HOT_ROWS, OrderedGroups, number_block
+from basketry.operators.sequences import OrderedGroups, number_block
+from basketry.operators.skew import HOT_ROWS
 from basketry.storage.scratch import materialize
 
 

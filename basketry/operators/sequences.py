@@ -8,30 +8,15 @@ what every block inherits from those before it, and a join hands that back. Othe
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
-from basketry.operators.partitioning import broadcast_if_small
 from basketry.storage.scratch import materialize
 
-HOT_ROWS = 50_000
-_SAMPLED_PER_HOT_KEY = 100
 _BLOCK_BITS = 14
 
 
-def hot_keys(stored: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame | None:
-    """The keys with about `hot_rows` rows or more, or None if there are none.
-
-    They are found on a sample. That only decides how a key is processed, never what comes out for it.
-    """
-    needed = min(hot_rows, _SAMPLED_PER_HOT_KEY)
-    sampled = stored.select(*keys).sample(fraction=needed / hot_rows, seed=0)
-    hot = materialize(sampled.groupBy(*keys).count().where(F.col("count") >= needed).drop("count"), "hot-keys")
-    found = hot.count()
-    return broadcast_if_small(hot, found) if found else None
-
-
 def number_block(number: Column | str) -> Column:
     """Blocks for distinct whole numbers: 2^14 rows at most in each, and 2^18 blocks for all of 32 bits."""
     return F.shiftright(number, _BLOCK_BITS)
@@ -70,14 +55,14 @@ class OrderedGroups:
         joined = self._inherit(lagged, rows, last, F.lag("_summary").over(self._across_blocks()))
         return joined.withColumn(name, F.coalesce(name, "_inherited")).drop("_inherited")
 
-    def _in_blocks(self, rows: DataFrame):
+    def _in_blocks(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
         if self.hot is None:
             return rows, Window.partitionBy(*self.keys).orderBy(*self.order)
         marked = rows.join(self.hot.withColumn("_hot", F.lit(True)), self.hot.columns, "left")
         blocked = marked.withColumn("_block", F.when(F.col("_hot"), self.block)).drop("_hot")
-        return blocked, Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+        return materialize(blocked, "blocks"), Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
 
-    def _across_blocks(self):
+    def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_block")
 
     def _inherit(self, windowed: DataFrame, rows: DataFrame, summary: Column, inherited: Column) -> DataFrame:

@@ -3,10 +3,13 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import join_lookup, with_group_aggregate
+from basketry.operators.skew import HOT_ROWS, hot_keys
 from basketry.schemas import ORDER_TABLE
+from basketry.storage.scratch import materialize
 
 
 def integrity_audit(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -43,36 +46,24 @@ def integrity_audit(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def reorder_flag_audit(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def reorder_flag_audit(orders: DataFrame, lines: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Per department: does the stored reorder flag agree with the customer's own earlier orders?
 
     A line is "seen" if the customer bought its product under a smaller order number. Lines with a missing
     id, and lines whose order has no positive number, cannot be placed in a history and are left out.
     """
-    order_key = ["order_id", "user_id"]
-    numbers = orders.where(F.col("order_number") > 0).groupBy(*order_key).agg(F.min("order_number").alias("number"))
-    purchases = (
-        lines.where((F.col("order_id") != 0) & (F.col("user_id") != 0) & (F.col("product_id") != 0))
-        .groupBy(*order_key, "product_id", "department", (F.col("is_reordered") == 1).alias("flagged"))
-        .count()
-        .join(numbers, order_key)
-    )
-    # Each history is reduced to its earliest purchase per department and flag before the window compares them.
-    kind = ["user_id", "product_id", "department", "flagged"]
-    histories = (
-        purchases.groupBy(*kind, "number")
-        .agg(F.sum("count").alias("lines"))
-        .groupBy(*kind)
-        .agg(F.sum("lines").alias("lines"), F.min("number").alias("since"), F.min_by("lines", "number").alias("early"))
-    )
-    first_purchase = F.min("since").over(Window.partitionBy("user_id", "product_id"))
-    split = histories.withColumn("unseen", F.when(F.col("since") == first_purchase, F.col("early")).otherwise(0))
+    order, habit = ["order_id", "user_id"], ["user_id", "product_id"]
+    numbers = orders.where(F.col("order_number") > 0).groupBy(*order).agg(F.min("order_number").alias("number"))
+    identified = lines.where((F.col("order_id") != 0) & (F.col("user_id") != 0) & (F.col("product_id") != 0))
+    purchases = identified.select(*order, "product_id", "department", (F.col("is_reordered") == 1).alias("flagged"))
+    numbered = join_lookup(purchases, materialize(numbers, "order-numbers"), order, hot_rows=hot_rows)
+    checked = with_group_aggregate(numbered, habit, "since", F.min("number"), hot_keys(purchases, habit, hot_rows))
 
-    flags = {"flagged": F.col("flagged"), "unflagged": ~F.col("flagged")}
-    amounts = {"seen": F.col("lines") - F.col("unseen"), "unseen": F.col("unseen")}
-    cells = [
-        F.sum(F.when(flag, amount).otherwise(0)).alias(f"{flag_name}_{amount_name}")
-        for flag_name, flag in flags.items()
-        for amount_name, amount in amounts.items()
-    ]
-    return split.groupBy("department").agg(F.sum("lines").alias("checked_lines"), *cells)
+    flagged, seen = F.col("flagged"), F.col("number") > F.col("since")
+    return checked.groupBy("department").agg(
+        F.count("*").alias("checked_lines"),
+        F.count_if(flagged & seen).alias("flagged_seen"),
+        F.count_if(flagged & ~seen).alias("flagged_unseen"),
+        F.count_if(~flagged & seen).alias("unflagged_seen"),
+        F.count_if(~flagged & ~seen).alias("unflagged_unseen"),
+    )

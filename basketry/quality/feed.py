@@ -6,7 +6,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from basketry.functions.text import trimmed
 from basketry.operators.deliveries import has_order_id
-from basketry.operators.sequences import HOT_ROWS, OrderedGroups, hot_keys, number_block
+from basketry.operators.sequences import OrderedGroups, number_block
+from basketry.operators.skew import HOT_ROWS, hot_keys
 from basketry.schemas import DOUBLE, GAP, LONG, RAW_LINE, RAW_ORDER, STORED_MAXIMUM, TEXT
 
 # The greatest meaningful value of the fields that have one; for other integers it is the stored maximum.

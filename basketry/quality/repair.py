@@ -7,7 +7,7 @@ from basketry.functions.numbers import total
 from basketry.operators.cleaning import clean_orders
 from basketry.operators.deliveries import REJECTED_DELIVERIES, has_order_id, newest_per_order
 from basketry.operators.flatten import flatten
-from basketry.operators.partitioning import broadcast_if_small
+from basketry.operators.joins import join_lookup
 from basketry.snapshot import Snapshot, TableSpec
 from basketry.storage.scratch import materialize
 from basketry.storage.warehouse import Warehouse
@@ -38,8 +38,8 @@ def merge_deliveries(snapshot: Snapshot, deliveries: DataFrame, target: Warehous
     """
     usable = deliveries.where(has_order_id())
     winners = materialize(clean_orders(newest_per_order(usable)), "newest-deliveries")
-    amended = broadcast_if_small(winners.select("order_id"))
-    untouched = Snapshot(*(rows.join(amended, "order_id", "left_anti") for rows in snapshot))
+    amended = winners.select("order_id")
+    untouched = Snapshot(*(join_lookup(rows, amended, ["order_id"], "left_anti") for rows in snapshot))
     with target.store.transaction() as draft:
         merged = target.write(draft, untouched.union(flatten(winners, F.col("fetched_at"))))
         draft.append(REJECTED_DELIVERIES, deliveries.where(~has_order_id()))

@@ -44,6 +44,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """As `materialize`, together with the number of rows."""
+    stored = materialize(rows, label)
+    return stored, stored.count()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of the block. Lost parts are computed again."""

@@ -10,26 +10,29 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.insights.customers import repurchase_intervals
-from basketry.mining import cart_flow, itemsets, pairs
+from basketry.mining import anchors, cart_flow, itemsets, pairs
 from basketry.mining.baskets import gather_baskets
-from basketry.operators.joins import join_in_tiles
+from basketry.operators.dense_edges import link_consecutive_steps
+from basketry.operators.joins import join_in_tiles, join_lookup
 from basketry.operators.medians import medians
 from basketry.operators.ranking import rank_by_count
-from basketry.operators.sequences import OrderedGroups, hot_keys
+from basketry.operators.sequences import OrderedGroups
+from basketry.operators.skew import hot_keys
+from basketry.quality.audits import reorder_flag_audit
 from basketry.quality.feed import version_history
 from basketry.reports.baskets import basket_size_by_day
 from basketry.sources.datasets import read_deliveries, read_lines, read_snapshot
 from basketry.statements import statement
-from tests.made_up import frame, line_row, order_row
-from tests.support import assert_matches_sql, tuples
+from tests.made_up import frame, line_row, order_row, write_data_folder
+from tests.support import assert_matches_sql, settings, tuples
 
 WITH_TINY_LIMITS = {
     "order_version_history": lambda *folder: version_history(read_deliveries(*folder), hot_rows=3),
     "product_repurchase_interval": lambda *folder: repurchase_intervals(*read_snapshot(*folder), hot_rows=10),
     "product_pair_affinity": lambda *folder: pairs.pair_affinity(gather_baskets(read_lines(*folder), 7)),
     "frequent_itemsets": lambda *folder: itemsets.frequent_itemsets(gather_baskets(read_lines(*folder), 7)),
-    "anchor_product_pull": lambda *folder: pairs.anchor_pull(read_lines(*folder), tile_rows=4),
-    "cart_flow_rank": lambda *folder: cart_flow.cart_flow_rank(read_lines(*folder), tile_rows=4),
+    "anchor_product_pull": lambda *folder: anchors.anchor_pull(read_lines(*folder), max_packed_lines=7),
+    "reorder_flag_audit": lambda *folder: reorder_flag_audit(*read_snapshot(*folder), hot_rows=10),
 }
 
 
@@ -38,6 +41,51 @@ def test_query_with_tiny_limits(spark, odd_dir, name):
     assert_matches_sql(WITH_TINY_LIMITS[name](spark, odd_dir), odd_dir, statement(name))
 
 
+def test_cart_flow_combines_short_long_and_crowded_carts(spark, tmp_path):
+    rng = random.Random(0)
+    short = [(order_id, step, rng.randrange(1, 40)) for order_id in range(10, 40) for step in range(1, 5)]
+    long = [(1, step, rng.randrange(20, 70)) for step in range(1, 60)]
+    crowded = [(order_id, rng.randrange(1, 5), rng.randrange(1, 120)) for order_id in (2, 3) for _ in range(90)]
+    lines = [line_row(o, p, add_to_cart_order=step) for o, step, p in [*short, *long, *crowded, (2, 99, 999)]]
+    folder = write_data_folder(tmp_path, basket_lines=lines)
+    ranked = cart_flow.cart_flow_rank(read_lines(spark, folder), max_packed_lines=7, crowded_position=3)
+    assert_matches_sql(ranked, folder, statement("cart_flow_rank"))
+
+
+def test_dense_edges_carry_amounts_across_tiles(spark):
+    rng = random.Random(0)
+    placed = {(rng.randrange(2), rng.randrange(-2, 9), rng.randrange(-5, 50)) for _ in range(150)}
+    edges = {(g, a, b) for g, at, a in placed for h, after, b in placed if g == h and after == at + 1 and a != b}
+    dense = link_consecutive_steps(spark.createDataFrame(list(placed), "group long, step long, node long"), 8)
+    amounts = spark.range(20).select(F.col("id").alias("node"), (F.col("id") + 0.5).alias("amount"))
+    for backward in (False, True):
+        expected = Counter()
+        for sender, receiver in ((b, a) if backward else (a, b) for _, a, b in edges):
+            expected[receiver] += sender + 0.5 if 0 <= sender < 20 else 0
+        arrived = dense.carry(amounts, backward).groupBy("node").sum("amount")
+        assert Counter(dict(tuples(arrived))) == expected
+
+
+def test_an_anchor_known_only_from_a_giant_basket_pulls_its_smallest_products(spark):
+    """Pairing all anchors with all products would take ten billion rows."""
+    lines = spark.range(1, 100_001).selectExpr("1L AS order_id", "id AS product_id", "1L AS add_to_cart_order")
+    pulled = anchors.anchor_pull(lines).where(F.col("anchor_id").isin(2, 500)).select("anchor_id", "product_id")
+    assert sorted(tuples(pulled)) == [(2, 1), (2, 3), (2, 4), (500, 1), (500, 2), (500, 3)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, how):
+    key = F.when(F.col("id") % 4 < 3, F.col("id") % 2).when(F.col("id") < 7000, F.col("id"))
+    rows = spark.range(8000, numPartitions=8).withColumn("key", key)
+    lookup = spark.range(0, 8000, 3).selectExpr("id AS key", "-id AS found")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, shuffled):
+        joined = join_lookup(rows, lookup, ["key"], how, broadcast_rows=10, hot_rows=500)
+        placed = tuples(joined.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in placed) == Counter(tuples(rows.join(lookup, "key", how)))
+    assert len({row[-1] for row in placed if row[0] == (1 if how == "left_anti" else 0)}) > 3
+
+
 def test_sums_and_look_backs_cross_block_boundaries(spark):
     rng = random.Random(0)
     groups = {key: sorted(rng.sample(range(-300, 300), size)) for key, size in (("hot", 200), ("warm", 25), ("cold", 4))}
