@@ -132,6 +132,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data)
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> str:
+    """List the folders of earlier loads, which the snapshot no longer reads."""
+    return "\n".join(TableSet(spark, args.warehouse).superseded())
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -172,6 +177,7 @@ def _parser() -> ArgumentParser:
         _reports: [*tables, "--target"],
         _sql: ["text", *tables, "--output"],
         _query: ["name", "--data", "--output"],
+        _superseded: ["--warehouse"],
     }
     parser = ArgumentParser(prog="basketry", description=__doc__, fromfile_prefix_chars="@")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -27,6 +27,11 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_content(text: Column) -> Column:
+    """True for text that is not blank, false for blank text, and null for null."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+
+
 def text_or(text: Column, default: str = UNKNOWN) -> Column:
     """The text, or the default where it is null or empty."""
     return F.when(text != "", text).otherwise(default)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.aggregates import most_voted
 from basketry.operators.ranking import rank_by_count
+from basketry.operators.voting import elect
 from basketry.schemas import UNKNOWN
 from basketry.storage.scratch import materialize
 
@@ -18,25 +18,14 @@ def product_catalog(lines: DataFrame) -> DataFrame:
 
     Only lines whose department and aisle are both known vote on the category.
     """
-    spellings = lines.where(F.col("product_id") != 0).groupBy("product_id", "product_name", "department", "aisle").count()
-    votes = F.col("votes")
-    names = (
-        spellings.groupBy("product_id", "product_name")
-        .agg(F.sum("count").alias("votes"))
-        .groupBy("product_id")
-        .agg(
-            most_voted("product_name", votes).alias("product_name"),
-            F.sum(votes).alias("line_count"),
-            F.count("*").alias("name_variants"),
-        )
-    )
-    known = (F.col("department") != UNKNOWN) & (F.col("aisle") != UNKNOWN)
-    categories = (
-        spellings.groupBy("product_id", "department", "aisle")
-        .agg(F.sum(F.when(known, F.col("count"))).alias("votes"))
-        .groupBy("product_id")
-        .agg(most_voted(F.struct("department", "aisle"), votes).alias("category"), F.count(votes).alias("category_variants"))
-    )
+    identified = lines.where(F.col("product_id") != 0)
+    spellings = identified.groupBy("product_id", "product_name", "department", "aisle").count()
+    count, variants = F.col("count"), F.count("votes")
+    name_counts = {"line_count": F.sum("votes"), "name_variants": variants}
+    names = elect(spellings, "product_id", "product_name", count, "product_name", **name_counts)
+    if_known = F.when((F.col("department") != UNKNOWN) & (F.col("aisle") != UNKNOWN), count)
+    category = F.struct("department", "aisle")
+    categories = elect(spellings, "product_id", category, if_known, "category", category_variants=variants)
     return (
         names.join(categories, "product_id")
         .select("product_id", "product_name", "category.*", "line_count", "name_variants", "category_variants")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.features import label_of
 from basketry.operators.ranking import top_per_group
 
 CATEGORY = ("department", "aisle")
@@ -10,15 +11,10 @@ ROLLED_UP = "(all)"
 LEVELS = ("aisle", "department", "total")
 
 
-def rollup_depth() -> Column:
-    """Within `roll_up`, the index into `LEVELS` of the row being aggregated."""
-    return (F.grouping("department") + F.grouping("aisle")).cast("int")
-
-
-def roll_up(per_aisle: DataFrame, **aggregates: Column) -> DataFrame:
+def roll_up(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Aggregate for each aisle, each department and the whole shop, with the level named in front."""
-    rolled = per_aisle.rollup(*CATEGORY).agg(
-        F.get(F.lit(list(LEVELS)), rollup_depth()).alias("rollup_level"),
+    rolled = rows.rollup(*CATEGORY).agg(
+        label_of(F.grouping("department") + F.grouping("aisle"), LEVELS).alias("rollup_level"),
         *(value.alias(name) for name, value in aggregates.items()),
     )
     return rolled.fillna(ROLLED_UP, CATEGORY).select("rollup_level", *CATEGORY, *aggregates)
@@ -27,35 +23,18 @@ def roll_up(per_aisle: DataFrame, **aggregates: Column) -> DataFrame:
 def category_rollup(lines: DataFrame) -> DataFrame:
     """Volume, exact reach and reorder share at every level, for drilling down.
 
-    Three distinct counts at three levels would make Spark copy each line twelve times. Here a line yields
-    one row per kind of id. Each id is then credited to every aisle it occurs in, to only the first of these
-    within a department, and to only the first of all, which turns the distinct counts into sums. The window
-    that finds the first sees at most one row per aisle.
+    Exact distinct counts cannot be added up from level to level, so each level shuffles its own ids.
+    `estimates.category_reach` answers nearly the same from stored sketches at a fraction of the cost.
     """
-    counted = {"total_orders": "order_id", "total_users": "user_id", "unique_products": "product_id"}
-    occurrences = (
-        lines.select(*CATEGORY, "is_reordered", F.posexplode(F.array(*counted.values())).alias("kind", "id"))
-        .groupBy("kind", "id", *CATEGORY)
-        .agg(F.count("*").alias("items"), F.sum("is_reordered").alias("reorders"))
-        .withColumn("before", F.lag("department").over(Window.partitionBy("kind", "id").orderBy(*CATEGORY)))
-    )
-    credited = (F.lit(True), ~F.col("before").eqNullSafe(F.col("department")), F.col("before").isNull())
-    per_aisle = occurrences.groupBy("kind", *CATEGORY).agg(
-        F.sum("items").alias("items"),
-        F.sum("reorders").alias("reorders"),
-        *(F.count_if(credit).alias(f"new_in_{level}") for level, credit in zip(LEVELS, credited)),
+    return roll_up(
+        lines,
+        total_items=F.count("*"),
+        total_orders=F.count_distinct("order_id"),
+        total_users=F.count_distinct("user_id"),
+        unique_products=F.count_distinct("product_id"),
+        reorder_share=F.sum("is_reordered") / F.count("*"),
     )
 
-    def sum_for(kind: int, name: str) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, F.col(name)))
-
-    distinct = {
-        name: F.get(F.array(*(sum_for(kind, f"new_in_{level}") for level in LEVELS)), rollup_depth())
-        for kind, name in enumerate(counted)
-    }
-    items = sum_for(0, "items")
-    return roll_up(per_aisle, total_items=items, **distinct, reorder_share=sum_for(0, "reorders") / items)
-
 
 def top_products_per_department(lines: DataFrame, limit: int = 10) -> DataFrame:
     """The best sellers of every department, by name, with their share of its lines."""

@@ -5,12 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.aggregates import most_voted
 from basketry.functions.numbers import or_zero
 from basketry.operators.joins import join_in_tiles
 from basketry.operators.medians import medians
 from basketry.operators.sequences import OrderedGroups, number_block
 from basketry.operators.skew import HOT_ROWS, hot_keys
+from basketry.operators.voting import elect, most_voted
 from basketry.schemas import GAP
 from basketry.storage.scratch import materialize
 
@@ -27,12 +27,7 @@ def customer_profiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.max("order_number").alias("last_order_number"),
         F.avg(F.when(F.col(GAP) > 0, F.col(GAP))).alias("mean_gap_days"),
     )
-    timing = (
-        orders.groupBy("user_id", "order_time_category")
-        .count()
-        .groupBy("user_id")
-        .agg(most_voted("order_time_category", F.col("count")).alias("favourite_time_category"))
-    )
+    timing = elect(orders, "user_id", "order_time_category", F.lit(1), "favourite_time_category")
     taste = (
         lines.groupBy("user_id", "department")
         .agg(F.count("*").alias("items"), F.sum("is_reordered").alias("reorders"))

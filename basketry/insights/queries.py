@@ -1,4 +1,4 @@
-"""The insights as queries over a data folder. Each is described where it is defined."""
+"""The insights as queries over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,50 +9,62 @@ from basketry.storage.table_set import TableSet
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity, rhythm, loyalty and favourites of every customer."""
     return customers.customer_profiles(*read_snapshot(spark, data_dir))
 
 
 def loyalty_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each order number, how many customers got there and how many went on."""
     return customers.loyalty_by_order_number(read_orders(spark, data_dir))
 
 
 def product_repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and median days until a customer buys a product again."""
     return customers.repurchase_intervals(*read_snapshot(spark, data_dir))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, reach and reorder share of every aisle, every department and the shop."""
     return categories.category_rollup(read_lines(spark, data_dir))
 
 
 def top_products_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's ten best sellers and their share of it."""
     return categories.top_products_per_department(read_lines(spark, data_dir))
 
 
 def department_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's sales by weekday and hour."""
     return categories.department_demand_by_hour(*read_snapshot(spark, data_dir))
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prevailing name and category of every product, and how many rivals they have."""
     return assortment.product_catalog(read_lines(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's sales rank and class, from core range to long tail."""
     return assortment.abc_classes(read_lines(spark, data_dir))
 
 
 def approx_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts with estimated distinct orders, customers and products."""
     return estimates.approx_overview(*read_snapshot(spark, data_dir))
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated orders and customers of every aisle and department, from stored sketches."""
     store = TableSet(spark, scratch_path(spark, "summaries"))
     estimates.store_category_summaries(read_lines(spark, data_dir), store)
     return estimates.category_reach(store)
 
 
 def approx_basket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and upper quantiles of basket size and gap in each part of the day."""
     return estimates.basket_quantiles(read_orders(spark, data_dir))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products with at least 0.3% of all lines, with estimated counts."""
     return estimates.best_sellers(read_lines(spark, data_dir))

@@ -2,7 +2,8 @@ WITH placed AS (
     SELECT * FROM basket_orders WHERE order_id > 0 AND user_id > 0 AND order_number > 0
 ), visits AS (
     SELECT user_id, order_number,
-           sum(greatest(max(days_since_prior_order)::DOUBLE, 0)) OVER (PARTITION BY user_id ORDER BY order_number) AS day
+           sum(greatest(max(days_since_prior_order)::DOUBLE, 0)) OVER (PARTITION BY user_id ORDER BY order_number)
+               AS day
     FROM placed GROUP BY user_id, order_number
 ), purchases AS (
     SELECT DISTINCT user_id, product_id, order_number, day

@@ -27,7 +27,8 @@ def _all_packed(baskets: Baskets, pairs: DataFrame) -> DataFrame:
         return baskets.packed
     paired = pairs.select(F.explode(F.array(*_members(2))).alias("product_id")).distinct()
     relevant = baskets.oversized.join(paired, "product_id", "left_semi")
-    return baskets.packed.union(relevant.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id"))).drop("order_id"))
+    packed = relevant.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("items"))
+    return baskets.packed.union(packed.select("items"))
 
 
 def _count_next_size(packed: DataFrame, frequent: list[DataFrame]) -> DataFrame:
@@ -68,7 +69,9 @@ def _listed(members: str) -> Column:
     return F.array_join(F.col(members).cast("array<string>"), ",")
 
 
-def frequent_itemsets(baskets: Baskets, min_baskets: int = 15, min_share: float = 0.001, max_size: int = 4) -> DataFrame:
+def frequent_itemsets(
+    baskets: Baskets, min_baskets: int = 15, min_share: float = 0.001, max_size: int = 4
+) -> DataFrame:
     """Every set of up to `max_size` products that is in at least `min_baskets` and `min_share` of all baskets."""
     return _frequent_sets(baskets, min_baskets, min_share, max_size).select(
         _listed("members").alias("product_ids"),

@@ -14,6 +14,7 @@ from basketry.operators.partitioning import broadcast_if_small, spread
 from basketry.storage.scratch import materialize
 
 PIECE_PRODUCTS = 4096
+_BANDS_PER_ROW = 10
 
 
 def banding(customers: int, min_similarity: float, miss_rate: float) -> tuple[int, int]:
@@ -53,14 +54,20 @@ def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
 
 def _candidates(ranges: DataFrame, bands: int, hashes: int, min_similarity: float) -> DataFrame:
     """Pairs of customers whose ranges agree on all hashes of some band and are close enough in size."""
-    minima = [F.min(F.xxhash64("product_id", F.col("band") * hashes + at)) for at in range(hashes)]
+    # Several bands share one aggregation row, because finding that row costs more than a hash does.
+    seeded = F.xxhash64("product_id", "band_row")
+    signatures = [
+        F.xxhash64(*(F.min(F.xxhash64(F.col("seeded").bitwiseXOR(band * hashes + at))) for at in range(hashes)))
+        for band in range(_BANDS_PER_ROW)
+    ]
     buckets = materialize(
         spread(ranges)
-        .select("user_id", "size", F.explode("products").alias("product_id"))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .groupBy("user_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band"),
+        .withColumn("band_row", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / _BANDS_PER_ROW)))))
+        .select("user_id", "size", "band_row", F.explode("products").alias("product_id"))
+        .withColumn("seeded", seeded)
+        .groupBy("user_id", "size", "band_row")
+        .agg(F.array(*signatures).alias("buckets"))
+        .select("user_id", "size", F.explode("buckets").alias("bucket")),
         "buckets",
     )
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
@@ -93,11 +100,12 @@ def similar_customers(
     for side in "ab":
         measured = measured.join(_side(ranges, side), f"user_id_{side}")
     shared = F.sum(F.size(F.array_intersect("products_a", "products_b")))
+    either = F.col("size_a") + F.col("size_b") - shared
     similar = (
-        measured.groupBy("range_id_a", "range_id_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
-        .agg(shared.alias("shared_products"), (shared / (F.first("size_a") + F.first("size_b") - shared)).alias("similarity"))
+        measured.groupBy("range_id_a", "range_id_b", "size_a", "size_b")
+        .agg(shared.alias("shared_products"), (shared / either).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
-        .drop("sizes")
+        .drop("size_a", "size_b")
     )
     held_by_several = customers.groupBy("range_id", "size").count().where(F.col("count") > 1)
     pairs = similar.union(held_by_several.select("range_id", "range_id", "size", F.lit(1.0)))

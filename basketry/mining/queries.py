@@ -1,4 +1,4 @@
-"""The mining jobs as queries over a data folder. Each is described where it is defined."""
+"""The mining jobs as queries over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,28 +8,35 @@ from basketry.sources.datasets import read_lines
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, confidence and lift of all product pairs that share five baskets or more."""
     return pairs.pair_affinity(gather_baskets(read_lines(spark, data_dir)))
 
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products grouped into shopping themes by chains of strong co-purchase links."""
     return pairs.product_communities(gather_baskets(read_lines(spark, data_dir)))
 
 
 def anchor_product_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three products that each cart-opening product most often brings along."""
     return anchors.anchor_pull(read_lines(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of up to four products that many baskets contain."""
     return itemsets.frequent_itemsets(gather_baskets(read_lines(spark, data_dir)))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-selling rules with a confidence of a quarter or more."""
     return itemsets.association_rules(gather_baskets(read_lines(spark, data_dir)))
 
 
 def cart_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of products along the sequence in which carts are filled."""
     return cart_flow.cart_flow_rank(read_lines(spark, data_dir))
 
 
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of customers who share at least 40% of the products that either bought."""
     return lookalikes.similar_customers(read_lines(spark, data_dir))

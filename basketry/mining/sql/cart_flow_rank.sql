@@ -6,16 +6,19 @@ WITH RECURSIVE placed AS (
     WHERE a.product_id <> b.product_id GROUP BY ALL
 ), nodes AS MATERIALIZED (
     SELECT product_id, sum(incoming)::BIGINT AS in_weight, sum(outgoing)::BIGINT AS out_weight, count(*) OVER () AS n
-    FROM (SELECT target, weight, 0 FROM edges UNION ALL SELECT source, 0, weight FROM edges) ends (product_id, incoming, outgoing)
+    FROM (SELECT target, weight, 0 FROM edges UNION ALL SELECT source, 0, weight FROM edges)
+        ends (product_id, incoming, outgoing)
     GROUP BY product_id
 ), scores (step, product_id, in_weight, out_weight, score) AS (
     SELECT 0, product_id, in_weight, out_weight, 1 / n FROM nodes
     UNION ALL
     SELECT step + 1, product_id, scores.in_weight, scores.out_weight,
-           0.15::DOUBLE / n + 0.85::DOUBLE * (coalesce(inflow, 0) + sum(if(scores.out_weight = 0, score, 0)) OVER () / n)
+           0.15::DOUBLE / n + 0.85::DOUBLE * (coalesce(inflow, 0)
+               + sum(if(scores.out_weight = 0, score, 0)) OVER () / n)
     FROM scores JOIN nodes USING (product_id)
     LEFT JOIN (
-        SELECT target, sum(score * weight / out_weight) AS inflow FROM edges JOIN scores ON product_id = source GROUP BY ALL
+        SELECT target, sum(score * weight / out_weight) AS inflow FROM edges JOIN scores ON product_id = source
+        GROUP BY ALL
     ) ON target = product_id
     WHERE step < 20
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.aggregates import most_voted
+from basketry.operators.voting import elect, most_voted
 from basketry.schemas import UNKNOWN
 from basketry.storage.scratch import materialize
 
@@ -18,14 +18,9 @@ def _words() -> Column:
 def labelled_products(lines: DataFrame) -> DataFrame:
     """Each product's most frequent name, and its most frequent known department if it has any."""
     spellings = lines.where(F.col("product_id") > 0).groupBy("product_id", "product_name", "department").count()
-
-    def elect(column: str, ballots: Column, name: str) -> DataFrame:
-        tally = spellings.groupBy("product_id", column).agg(F.sum(ballots).alias("votes"))
-        return tally.groupBy("product_id").agg(most_voted(column, F.col("votes")).alias(name))
-
-    known = F.when(F.col("department") != UNKNOWN, F.col("count"))
-    names = elect("product_name", F.col("count"), "product_name")
-    return names.join(elect("department", known, "known_department"), "product_id")
+    if_known = F.when(F.col("department") != UNKNOWN, F.col("count"))
+    names = elect(spellings, "product_id", "product_name", F.col("count"), "product_name")
+    return names.join(elect(spellings, "product_id", "department", if_known, "known_department"), "product_id")
 
 
 def classify_names(examples: DataFrame, names: DataFrame) -> DataFrame:
@@ -34,7 +29,8 @@ def classify_names(examples: DataFrame, names: DataFrame) -> DataFrame:
     The model is a table of word counts and scoring is a join, so the vocabulary can be of any size. Only
     departments that have seen one of a name's words compete for it; with none, the largest one is proposed.
     """
-    counts = materialize(examples.select("known_department", _words()).groupBy("word", "known_department").count(), "words")
+    usage = examples.select("known_department", _words())
+    counts = materialize(usage.groupBy("word", "known_department").count(), "word-counts")
     vocabulary = counts.select("word").distinct().count()
     sizes = examples.groupBy("known_department").agg(F.count("*").alias("products"))
     largest = sizes.agg(most_voted("known_department", F.col("products"))).scalar()

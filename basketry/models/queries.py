@@ -1,4 +1,4 @@
-"""The models as queries over a data folder. Each is described where it is defined."""
+"""The models as queries over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,24 +7,30 @@ from basketry.sources.datasets import read_lines, read_orders, read_snapshot
 
 
 def predict_next_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a customer's next order holds each product they bought before."""
     return next_basket.predict_next_basket(*read_snapshot(spark, data_dir))
 
 
 def recommend_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every customer that they have not bought yet."""
     return recommendations.recommend_new_products(*read_snapshot(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's segment, one of six, by their mix of departments."""
     return segments.customer_segments(read_lines(spark, data_dir))
 
 
 def predict_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted and the actual days until each held-out order."""
     return order_gap.predict_order_gap(read_orders(spark, data_dir))
 
 
 def fill_unknown_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A department for each product that has none, proposed from its name."""
     return departments.fill_unknown_departments(read_lines(spark, data_dir))
 
 
 def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five in its aisle that can best stand in for it."""
     return substitutes.product_substitutes(read_lines(spark, data_dir))

@@ -13,13 +13,13 @@ first unbought ones in the overall chart and in the charts of the customer's dep
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.aggregates import most_voted
 from basketry.functions.numbers import or_zero
 from basketry.mining.baskets import gather_baskets
 from basketry.mining.pairs import in_both_directions, pair_affinity
 from basketry.models.splits import TEST, in_split, split_lines, split_orders
 from basketry.operators.partitioning import broadcast_if_small
 from basketry.operators.ranking import rank_by_count, top_per_group
+from basketry.operators.voting import elect
 from basketry.session import run_together
 from basketry.storage.scratch import materialize
 
@@ -30,39 +30,71 @@ _MIN_CONFIDENCE, _MIN_LIFT = 0.1, 2.0
 # Confidence is damped as if the product had been in this many more baskets without its companion.
 _PRIOR_BASKETS = 50
 
+_OVERALL_CHART = 0
+
+
+def _owned_products(known_orders: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each customer's products, with the share of their orders in which they buy each as its `regularity`."""
+    order_counts = materialize(known_orders.groupBy("user_id").agg(F.count("*").alias("orders")), "order-counts")
+    regularity = F.least(F.col("count") / F.col("orders"), F.lit(1.0)).alias("regularity")
+    bought = purchases.groupBy("user_id", "product_id").count().join(order_counts, "user_id")
+    return bought.select("user_id", "product_id", regularity)
+
 
 def _product_charts(purchases: DataFrame, owned: DataFrame) -> DataFrame:
-    """Each product's `buyers` and `shelf`, a number for its department, with its `place` in two charts.
+    """Each product's `buyers` and `shelf`, an odd number for its department, with its `place` in two charts.
 
-    The `chart` is the shelf for the department's own chart, and 0 for the overall one.
+    One `chart` is the overall one, and the other is that of the product's shelf.
     """
-    shelves = (
-        purchases.groupBy("product_id", "department")
-        .count()
-        .groupBy("product_id")
-        .agg(F.xxhash64(most_voted("department", F.col("count"))).bitwiseOR(1).alias("shelf"))
-    )
+    departments = elect(purchases, "product_id", "department", F.lit(1), "department")
+    shelves = departments.select("product_id", F.xxhash64("department").bitwiseOR(1).alias("shelf"))
     products = owned.groupBy("product_id").agg(F.count("*").alias("buyers")).join(shelves, "product_id")
-    entries = materialize(products.withColumn("chart", F.explode(F.array("shelf", F.lit(0)))), "chart-entries")
+    entries = materialize(products.withColumn("chart", F.explode(F.array("shelf", F.lit(_OVERALL_CHART)))), "entries")
     return rank_by_count(entries, ["chart"], "buyers", "product_id").select(*entries.columns, "place")
 
 
-def _unbought_chart_leaders(owned: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
-    """At least `limit` leading unbought products of each chart in which a customer has bought anything."""
-    taken = owned.join(charts, "product_id").select("user_id", "chart", "place")
-    return (
-        taken.groupBy("user_id", "chart")
-        .agg((F.count("*") + limit).alias("depth"))
-        .select("user_id", "chart", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+def _companions(purchases: DataFrame) -> DataFrame:
+    pairs = in_both_directions(pair_affinity(gather_baskets(purchases)).where(F.col("lift") >= _MIN_LIFT))
+    confidence = (F.col("baskets_both") / (F.col("baskets") + _PRIOR_BASKETS)).alias("confidence")
+    return pairs.select("product_id", "companion_id", confidence).where(F.col("confidence") >= _MIN_CONFIDENCE)
+
+
+def _candidates(owned: DataFrame, charts: DataFrame, companions: DataFrame, limit: int) -> DataFrame:
+    """The unbought products that can be among a customer's best, with their `pull` or null."""
+    pull = (F.col("regularity") * F.col("confidence")).alias("pull")
+    pulled = owned.join(companions, "product_id").select("user_id", F.col("companion_id").alias("product_id"), pull)
+    # Who owns n products of a chart finds `limit` unbought ones among its first n + `limit`.
+    leaders = (
+        owned.join(charts, "product_id")
+        .groupBy("user_id", "chart")
+        .count()
+        .select("user_id", "chart", F.explode(F.sequence(F.lit(1), F.col("count") + limit)).alias("place"))
         .join(charts, ["chart", "place"])
         .select("user_id", "product_id")
     )
+    return (
+        pulled.unionByName(leaders, allowMissingColumns=True)
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy("user_id", "product_id")
+        .agg(F.sum("pull").alias("pull"), F.count("regularity").alias("times_owned"))
+        .where(F.col("times_owned") == 0)
+    )
 
 
-def _companions(purchases: DataFrame) -> DataFrame:
-    pairs = in_both_directions(pair_affinity(gather_baskets(purchases)).where(F.col("lift") >= _MIN_LIFT))
-    confidence = F.col("baskets_both") / (F.col("baskets") + _PRIOR_BASKETS)
-    return pairs.where(confidence >= _MIN_CONFIDENCE).select("product_id", "companion_id", confidence.alias("confidence"))
+def _with_appeal(candidates: DataFrame, owned: DataFrame, charts: DataFrame) -> DataFrame:
+    """Add `appeal`: the customer's smoothed share for the product's shelf, times the product's share of that shelf."""
+    products = charts.where(F.col("chart") == _OVERALL_CHART).select("product_id", "shelf", "buyers")
+    shelves = materialize(products.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers")), "shelves")
+    tastes = owned.join(products, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("on_shelf"))
+    breadth = owned.groupBy("user_id").agg(F.count("*").alias("breadth"))
+    leaning = or_zero("on_shelf") / F.col("shelf_buyers") + _PRIOR_PRODUCTS / max(owned.count(), 1)
+    return (
+        candidates.join(products, "product_id")
+        .join(broadcast_if_small(shelves), "shelf")
+        .join(tastes, ["user_id", "shelf"], "left")
+        .join(breadth, "user_id")
+        .withColumn("appeal", F.col("buyers") * leaning / (F.col("breadth") + _PRIOR_PRODUCTS))
+    )
 
 
 def recommend_new_products(
@@ -73,45 +105,20 @@ def recommend_new_products(
     The default `pull_weight` comes from a least-squares fit of both parts of the score, computed on history
     orders, to the new products in train orders.
     """
-    known_orders = materialize(split_orders(orders).where(~in_split(TEST)).select("user_id", "order_id"), "known-orders")
+    known = split_orders(orders).where(~in_split(TEST)).select("user_id", "order_id")
+    known_orders = materialize(known, "known-orders")
     purchases = materialize(split_lines(known_orders, lines, "department"), "purchases")
 
-    def own_products() -> tuple[DataFrame, DataFrame]:
-        order_counts = materialize(known_orders.groupBy("user_id").agg(F.count("*").alias("orders")), "order-counts")
-        regularity = F.least(F.col("count") / F.col("orders"), F.lit(1.0)).alias("regularity")
-        bought = purchases.groupBy("user_id", "product_id").count().join(order_counts, "user_id")
-        bought = materialize(bought.select("user_id", "product_id", regularity), "owned")
-        return bought, materialize(_product_charts(purchases, bought), "charts")
+    def owned_and_charts() -> tuple[DataFrame, DataFrame]:
+        stored = materialize(_owned_products(known_orders, purchases), "owned")
+        return stored, broadcast_if_small(materialize(_product_charts(purchases, stored), "charts"))
 
-    (owned, charts), companions = run_together(
-        orders.sparkSession, own_products, lambda: materialize(_companions(purchases), "companions")
-    )
-    chart_rows, all_purchases = charts.count(), owned.count()
-    products = broadcast_if_small(charts.where(F.col("chart") == 0).select("product_id", "shelf", "buyers"), chart_rows)
-
-    pulled = owned.join(broadcast_if_small(companions), "product_id").select(
-        "user_id", F.col("companion_id").alias("product_id"), (F.col("regularity") * F.col("confidence")).alias("pull")
-    )
-    leaders = _unbought_chart_leaders(owned, broadcast_if_small(charts, chart_rows), limit)
-    candidates = (
-        pulled.unionByName(leaders, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(F.sum("pull").alias("pull"), F.count("regularity").alias("times_owned"))
-        .where(F.col("times_owned") == 0)
-    )
+    def close_companions() -> DataFrame:
+        return broadcast_if_small(materialize(_companions(purchases), "companions"))
 
-    shelf_sizes = products.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    tastes = owned.join(products, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("on_shelf"))
-    breadth = owned.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    leaning = or_zero("on_shelf") / F.col("shelf_buyers") + _PRIOR_PRODUCTS / max(all_purchases, 1)
-    score = F.col("buyers") * leaning / (F.col("breadth") + _PRIOR_PRODUCTS) + pull_weight * or_zero("pull")
-    scored = (
-        candidates.join(products, "product_id")
-        .join(broadcast_if_small(shelf_sizes, chart_rows), "shelf")
-        .join(tastes, ["user_id", "shelf"], "left")
-        .join(breadth, "user_id")
-        .select("user_id", "product_id", score.alias("score"))
-    )
+    (owned, charts), companions = run_together(orders.sparkSession, owned_and_charts, close_companions)
+    candidates = _with_appeal(_candidates(owned, charts, companions, limit), owned, charts)
+    score = (F.col("appeal") + pull_weight * or_zero("pull")).alias("score")
+    scored = candidates.select("user_id", "product_id", score)
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], limit, "rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")

@@ -26,16 +26,17 @@ def _mixes(lines: DataFrame, max_dimensions: int) -> DataFrame:
         dimensions = max_dimensions
         axis = F.pmod(F.hash("department"), F.lit(dimensions)).alias("axis")
         placed = bought.groupBy("user_id", axis).agg(F.sum("count").alias("count"))
-    customers = placed.groupBy("user_id").agg(
-        F.sum("count").alias("total_items"), F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts")
-    )
+    counts = F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts")
+    customers = placed.groupBy("user_id").agg(F.sum("count").alias("total_items"), counts)
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda at: or_zero(F.col("counts")[at]) / F.col("total_items")
     )
     return customers.select("user_id", "total_items", shares.alias("mix"))
 
 
-def customer_segments(lines: DataFrame, segments: int = 6, starts: int = 3, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
+def customer_segments(
+    lines: DataFrame, segments: int = 6, starts: int = 3, max_dimensions: int = MAX_DIMENSIONS
+) -> DataFrame:
     """Each known customer's `segment`, numbered from 0, by k-means in which every customer weighs the same.
 
     K-means finds a local optimum, so it is started several times side by side and the tightest result is kept.
@@ -44,7 +45,7 @@ def customer_segments(lines: DataFrame, segments: int = 6, starts: int = 3, max_
     if mixes.isEmpty():
         return mixes.select("user_id", "total_items", F.lit(0).alias("segment"))
     with cached(mixes.select("features")) as points:
-        attempts = (KMeans(k=segments, seed=seed, tol=1e-3, maxIter=30, predictionCol="segment") for seed in range(starts))
-        models = run_together(lines.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+        k_means = partial(KMeans, k=segments, tol=1e-3, maxIter=30, predictionCol="segment")
+        models = run_together(lines.sparkSession, *(partial(k_means(seed=seed).fit, points) for seed in range(starts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(mixes).select("user_id", "total_items", "segment")

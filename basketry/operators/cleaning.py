@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import features
 from basketry.functions.numbers import or_zero
-from basketry.functions.text import text_or, trimmed
+from basketry.functions.text import has_content, text_or, trimmed
 from basketry.schemas import CLEAN_ORDER, DEFAULT_EVAL_SET, GAP, RAW_LINE, RAW_ORDER, TEXT
 
 _ORDER_NUMBERS = ("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day", GAP)
@@ -13,7 +13,7 @@ _ORDER_NUMBERS = ("order_id", "user_id", "order_number", "order_dow", "order_hou
 
 def is_named(line: Column) -> Column:
     """True for a line with a product name that is not blank; false or null for any other."""
-    return trimmed(line["product_name"]) != ""
+    return has_content(line["product_name"])
 
 
 def named_lines(products: Column) -> Column:
@@ -26,14 +26,14 @@ def basket_size(products: Column) -> Column:
     return F.size(named_lines(products)).cast("bigint")
 
 
-def _clean_line(line: Column) -> Column:
+def _clean_line_fields(line: Column) -> list[Column]:
     # The default comes before the trimming, so a blank category is empty until the line is stored.
     values = {
         field.name: trimmed(text_or(line[field.name])) if field.dataType == TEXT else or_zero(line[field.name])
         for field in RAW_LINE
     }
     values["is_reordered"] = features.reorder_flag(values["reordered"])
-    return F.struct(*(value.alias(name) for name, value in values.items()))
+    return [value.alias(name) for name, value in values.items()]
 
 
 def clean_fields(order: Column | DataFrame) -> list[Column]:
@@ -45,7 +45,7 @@ def clean_fields(order: Column | DataFrame) -> list[Column]:
         "order_day_name": features.day_name(values["order_dow"]),
         "is_first_order": features.first_order_flag(values[GAP]),
         "order_time_category": features.time_category(values["order_hour_of_day"]),
-        "products": F.transform(named_lines(order["products"]), _clean_line),
+        "products": F.transform(named_lines(order["products"]), lambda line: F.struct(*_clean_line_fields(line))),
     }
     return [values[name].alias(name) for name in CLEAN_ORDER.names]
 
@@ -57,3 +57,14 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     """
     carried = [name for name in raw.columns if name not in {*RAW_ORDER.names, *CLEAN_ORDER.names}]
     return raw.select(*carried, *clean_fields(raw))
+
+
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """One cleaned line per named line, after the unchanged columns of its order.
+
+    This equals cleaning the baskets and then unnesting them, but runs as generated code, which Spark does not
+    produce for the inside of an array function.
+    """
+    line = F.col("_line")
+    lines = raw.withColumn("_line", F.explode("products")).where(is_named(line))
+    return lines.select(*raw.drop("products").columns, *_clean_line_fields(line))

@@ -23,6 +23,9 @@ ship_with_tasks(__name__)
 TILE_NODES = 2048
 MAX_STEPS = 4096
 _TILE = ["group", "source_piece", "target_piece"]
+_TILE_SCHEMA = (
+    "group bigint, source_piece bigint, target_piece bigint, sources array<bigint>, targets array<bigint>, bits binary"
+)
 
 
 def _incidence(nodes: np.ndarray, steps: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +98,5 @@ def link_consecutive_steps(placed: DataFrame, tile_nodes: int = TILE_NODES) -> D
         gathered.toDF("group", f"{end}_piece", f"{end}_nodes", f"{end}_steps") for end in ("source", "target")
     )
     tiles = sources.join(targets, "group").repartition(shuffle_width(placed), *_TILE)
-    schema = ", ".join(f"{name} bigint" for name in _TILE) + ", sources array<bigint>, targets array<bigint>, bits binary"
     members = gathered.select("group", "piece", F.explode(F.array_distinct("node")).alias("node"))
-    return DenseEdges(materialize(tiles.mapInPandas(_link_tiles, schema), "tiles"), members, members.count())
+    return DenseEdges(materialize(tiles.mapInPandas(_link_tiles, _TILE_SCHEMA), "tiles"), members, members.count())

@@ -5,29 +5,18 @@ cleaning is stored as it came, with 0 or 'unknown' for its features.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from basketry.functions.numbers import or_zero
 from basketry.functions.text import text_or
-from basketry.schemas import DEFAULT_EVAL_SET, LINE_TABLE, ORDER_TABLE, STORED_MAXIMUM, TEXT, UNKNOWN
+from basketry.operators.cleaning import clean_lines, clean_orders
+from basketry.schemas import DEFAULT_EVAL_SET, LINE_TABLE, ORDER_TABLE, TEXT, UNKNOWN
 from basketry.snapshot import Snapshot
 
 
-def fits_table(record: Column, schema: StructType) -> Column:
-    """True if every integer field of an order or a line lies within the range that the tables store."""
-    checks = [
-        record[field.name].between(0, STORED_MAXIMUM[field.dataType])
-        for field in schema
-        if field.dataType in STORED_MAXIMUM
-    ]
-    return reduce(and_, checks)
-
-
 def _stored(field: StructField, ingested_at: Column) -> Column:
     if field.name == "ingested_at":
         value = ingested_at
@@ -43,12 +32,16 @@ def order_rows(nested: DataFrame, ingested_at: Column, carry: Sequence[str] = ()
     return nested.select(*carry, *(_stored(field, ingested_at) for field in ORDER_TABLE))
 
 
-def line_rows(nested: DataFrame, ingested_at: Column, carry: Sequence[str] = ()) -> DataFrame:
-    """One row of the line table per basket line, with the ids of its order. An empty basket gives none."""
-    lines = nested.select("*", F.inline("products"))
+def line_rows(lines: DataFrame, ingested_at: Column, carry: Sequence[str] = ()) -> DataFrame:
+    """One row of the line table per unnested line, which must come with the ids of its order."""
     return lines.select(*carry, *(_stored(field, ingested_at) for field in LINE_TABLE))
 
 
-def flatten(nested: DataFrame, ingested_at: Column, carry: Sequence[str] = ()) -> Snapshot:
-    """Both tables for the same orders and load time."""
-    return Snapshot(order_rows(nested, ingested_at, carry), line_rows(nested, ingested_at, carry))
+def flatten(nested: DataFrame, ingested_at: Column) -> Snapshot:
+    """Both tables for orders as they were staged. An empty basket gives an order row and no line row."""
+    return Snapshot(order_rows(nested, ingested_at), line_rows(nested.select("*", F.inline("products")), ingested_at))
+
+
+def clean_and_flatten(raw: DataFrame, ingested_at: Column, carry: Sequence[str] = ()) -> Snapshot:
+    """Both tables for raw orders, as if they had been cleaned, staged and loaded."""
+    return Snapshot(order_rows(clean_orders(raw), ingested_at, carry), line_rows(clean_lines(raw), ingested_at, carry))

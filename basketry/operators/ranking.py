@@ -11,7 +11,9 @@ from basketry.operators.skew import HOT_ROWS
 from basketry.storage.scratch import materialize
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in the column `rank`.
 
     Spark applies such a limit before the shuffle as well as after it, so a hot group sends no more than

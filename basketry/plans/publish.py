@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +96,10 @@ def publish_reports(
     _register(results, database, "report")
 
     after = results.latest().notes
-    return spark.createDataFrame(
-        [(name, f"report_{name}", "published" if name in due else "current", after[name]["rows"]) for name in reports],
-        "report string, table_name string, status string, row_count bigint",
-    )
+    listing = {
+        "report": list(reports),
+        "table_name": [f"report_{name}" for name in reports],
+        "status": ["published" if name in due else "current" for name in reports],
+        "row_count": [after[name]["rows"] for name in reports],
+    }
+    return spark.createDataFrame(pa.table(listing))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import cleaning
-from basketry.operators.flatten import line_rows
+from basketry.operators.flatten import line_rows, order_rows
 from basketry.operators.partitioning import spread
 from basketry.plans import fetch, layout, load, publish, sql_access
 from basketry.plans.refresh import refresh
@@ -74,9 +74,15 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_orders(read_deliveries(spark, data_dir).drop("fetched_at"))
 
 
+def flatten_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed feed's orders as cleaned rows of the order table, stamped with the time of their fetch."""
+    cleaned = cleaning.clean_orders(read_deliveries(spark, data_dir))
+    return order_rows(cleaned, F.col("fetched_at"), carry=["delivery_id"])
+
+
 def flatten_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed feed's baskets as cleaned rows of the line table."""
-    cleaned = cleaning.clean_orders(read_deliveries(spark, data_dir))
+    cleaned = cleaning.clean_lines(read_deliveries(spark, data_dir))
     return line_rows(cleaned, F.col("fetched_at"), carry=["delivery_id"]).drop("ingested_at")
 
 

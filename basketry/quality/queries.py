@@ -2,45 +2,71 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.quality import audits, feed, load_checks, repair
+from basketry.quality import audits, feed, intake, load_checks, repair
 from basketry.snapshot import Snapshot
-from basketry.sources.datasets import read_deliveries, read_lines, read_orders, read_snapshot, snapshot_paths
+from basketry.sources.datasets import (
+    read_deliveries,
+    read_lines,
+    read_orders,
+    read_responses,
+    read_snapshot,
+    read_staged_files,
+    snapshot_paths,
+)
 from basketry.storage.warehouse import Warehouse
 
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads the tables with the types that their files have, since those are what is being checked."""
+    """Check the column types in the tables' files, then count their rows and load times."""
     return load_checks.verify_load(Snapshot(*map(spark.read.parquet, snapshot_paths(spark, data_dir))))
 
 
 def preview_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any ten stored orders with their features, for a first look at a load."""
     return load_checks.preview_orders(read_orders(spark, data_dir))
 
 
 def preview_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any ten stored lines, for a first look at a load."""
     return load_checks.preview_products(read_lines(spark, data_dir))
 
 
+def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each endpoint's requests ended, and whether it is failing now."""
+    return intake.endpoint_health(read_responses(spark, data_dir))
+
+
+def document_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position and field of every value that gets a response or a staged file rejected."""
+    return intake.document_faults(read_responses(spark, data_dir), read_staged_files(spark, data_dir))
+
+
 def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null, empty, padded and odd values in each field of the raw feed."""
     return feed.quality_profile(read_deliveries(spark, data_dir))
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version that an order went through in the feed, and when it was valid."""
     return feed.version_history(read_deliveries(spark, data_dir))
 
 
 def snapshot_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with copies, conflicting rows, orphan lines or a wrong basket size."""
     return audits.integrity_audit(*read_snapshot(spark, data_dir))
 
 
 def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the reorder flag agrees with what customers really bought before."""
     return audits.reorder_flag_audit(*read_snapshot(spark, data_dir))
 
 
 def deduplicate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tables without the copies that repeated loads left."""
     return repair.deduplicate(read_snapshot(spark, data_dir), Warehouse.trial(spark)).stacked()
 
 
 def merge_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the feed into the snapshot and tell what became of each order."""
     snapshot, deliveries = read_snapshot(spark, data_dir), read_deliveries(spark, data_dir)
     return repair.merge_deliveries(snapshot, deliveries, Warehouse.trial(spark))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import total
-from basketry.operators.cleaning import clean_orders
 from basketry.operators.deliveries import REJECTED_DELIVERIES, has_order_id, newest_per_order
-from basketry.operators.flatten import flatten
+from basketry.operators.flatten import clean_and_flatten
 from basketry.operators.joins import join_lookup
 from basketry.snapshot import Snapshot, TableSpec
 from basketry.storage.scratch import materialize
@@ -37,11 +36,11 @@ def merge_deliveries(snapshot: Snapshot, deliveries: DataFrame, target: Warehous
     own snapshot; merging the same deliveries again changes nothing. Returns what became of each order.
     """
     usable = deliveries.where(has_order_id())
-    winners = materialize(clean_orders(newest_per_order(usable)), "newest-deliveries")
+    winners = materialize(newest_per_order(usable), "newest-deliveries")
     amended = winners.select("order_id")
     untouched = Snapshot(*(join_lookup(rows, amended, ["order_id"], "left_anti") for rows in snapshot))
     with target.store.transaction() as draft:
-        merged = target.write(draft, untouched.union(flatten(winners, F.col("fetched_at"))))
+        merged = target.write(draft, untouched.union(clean_and_flatten(winners, F.col("fetched_at"))))
         draft.append(REJECTED_DELIVERIES, deliveries.where(~has_order_id()))
     target.register()
     return _merge_outcomes(snapshot, merged, winners)

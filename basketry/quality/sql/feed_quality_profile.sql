@@ -15,6 +15,7 @@ SELECT field_name, count(cells.field_name) AS checked, count(cells.field_name) -
        count(*) FILTER (if(kind = 'VARCHAR', trim(cell, $white_space) = '', cell = '[]')) AS empty_values,
        count(*) FILTER (kind = 'VARCHAR' AND trim(cell, $white_space) NOT IN ('', cell)) AS padded_values,
        count(*) FILTER (
-           kind <> 'VARCHAR' AND (TRY_CAST(cell AS DOUBLE) < 0 OR (kind <> 'DOUBLE' AND TRY_CAST(cell AS DOUBLE) > highest))
+           kind <> 'VARCHAR' AND (TRY_CAST(cell AS DOUBLE) < 0
+               OR (kind <> 'DOUBLE' AND TRY_CAST(cell AS DOUBLE) > highest))
        ) AS odd_values
 FROM fields LEFT JOIN cells USING (field_name) GROUP BY ALL

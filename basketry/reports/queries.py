@@ -1,4 +1,4 @@
-"""The standard reports as queries over a data folder. Each is described where it is defined."""
+"""The standard reports as queries over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,112 +7,140 @@ from basketry.sources.datasets import read_lines, read_orders, read_snapshot
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, customers, products ordered and mean basket size, in one row."""
     return orders.overview(read_orders(spark, data_dir))
 
 
 def orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders on each weekday, from Saturday on."""
     return orders.orders_by_day(read_orders(spark, data_dir))
 
 
 def busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekdays from the one with the most order rows to the one with the fewest."""
     return orders.busiest_days(read_orders(spark, data_dir))
 
 
 def weekday_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows for each weekday number, labelled in Indonesian."""
     return orders.weekday_distribution(read_orders(spark, data_dir))
 
 
 def hourly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows for each hour, to see when the shop is busy."""
     return orders.hourly_distribution(read_orders(spark, data_dir))
 
 
 def orders_by_time_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows in the morning, afternoon, evening and night."""
     return orders.orders_by_time_category(read_orders(spark, data_dir))
 
 
 def peak_hours_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's peak-hour panel: the first seven hours by weekday, then by orders."""
     return orders.peak_hours_as_written(read_orders(spark, data_dir))
 
 
 def peak_hour_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each weekday, the hour with the most orders."""
     return orders.peak_hour_per_day(read_orders(spark, data_dir))
 
 
 def first_vs_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows split into first orders and repeats."""
     return orders.first_vs_repeat(read_orders(spark, data_dir))
 
 
 def order_interval_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows by how long the customer had stayed away."""
     return orders.order_interval_buckets(read_orders(spark, data_dir))
 
 
 def basket_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders there are of each basket size."""
     return orders.basket_size_histogram(read_orders(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten customers with the most orders, with their rhythm and volume."""
     return orders.top_users(read_orders(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most lines."""
     return products.top_products(read_lines(spark, data_dir))
 
 
 def top_products_with_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most lines, with their aisle and their reorders."""
     return products.top_products_with_reorders(read_lines(spark, data_dir))
 
 
 def first_in_cart_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products that are most often put into the cart first."""
     return products.first_in_cart_products(read_lines(spark, data_dir))
 
 
 def top_aisles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten aisles with the most lines."""
     return products.top_aisles(read_lines(spark, data_dir))
 
 
 def department_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of each department, most first."""
     return products.department_volume(read_lines(spark, data_dir))
 
 
 def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten departments with the most lines, and the orders that they reach."""
     return products.top_departments(read_lines(spark, data_dir))
 
 
 def department_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of reorders in each department, most loyal first."""
     return products.department_reorder_rate(read_lines(spark, data_dir))
 
 
 def category_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of reorders in each department, under the dashboard's column names."""
     return products.category_reorder_rate(read_lines(spark, data_dir))
 
 
 def department_raw_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's reorder rate according to the flag that the source sent."""
     return products.department_raw_reorder_rate(read_lines(spark, data_dir))
 
 
 def cart_position_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's mean cart position, which tells planned from impulse buying."""
     return products.cart_position_by_department(read_lines(spark, data_dir))
 
 
 def department_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume rank, loyalty, reach and breadth of each department."""
     return products.department_profile(read_lines(spark, data_dir))
 
 
 def basket_size_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per order on each weekday."""
     return baskets.basket_size_by_day(*read_snapshot(spark, data_dir))
 
 
 def basket_size_by_time_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per order in each part of the day."""
     return baskets.basket_size_by_time_category(*read_snapshot(spark, data_dir))
 
 
 def first_vs_repeat_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basket size and reorder rate of first orders beside those of repeats."""
     return baskets.first_vs_repeat_profile(*read_snapshot(spark, data_dir))
 
 
 def first_order_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departments that customers buy from in their first order."""
     return baskets.first_order_departments(*read_snapshot(spark, data_dir))
 
 
 def loyalty_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders, repeats, repeats with a reorder, and repeats that are mostly reorders."""
     return baskets.loyalty_funnel(*read_snapshot(spark, data_dir))

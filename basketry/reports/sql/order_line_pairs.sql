@@ -1 +1,3 @@
-pairs AS (SELECT * FROM basket_orders JOIN (SELECT order_id, department, is_reordered FROM basket_lines) USING (order_id))
+pairs AS (
+    SELECT * FROM basket_orders JOIN (SELECT order_id, department, is_reordered FROM basket_lines) USING (order_id)
+)

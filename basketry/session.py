@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream or an iteration repeats more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.ui.enabled": "false",
 }
 
@@ -46,7 +49,7 @@ def with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[Non
 def run_together(spark: SparkSession, *actions: Callable[[], T], at_once: int = 6) -> list[T]:
     """Run independent Spark actions side by side, so that the small stages of one leave no cores idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 

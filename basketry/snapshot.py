@@ -39,8 +39,7 @@ class Snapshot(NamedTuple):
 
     def stacked(self) -> DataFrame:
         """Both tables in one frame under `table_name`, with null for the columns that a table lacks."""
-        orders, lines = (rows.select(F.lit(spec.name).alias("table_name"), "*") for spec, rows in self.tables())
-        both = orders.unionByName(lines, allowMissingColumns=True)
-        order_only = [name for name in orders.columns if name not in lines.columns]
-        leading = orders.columns[: orders.columns.index(order_only[-1]) + 1] if order_only else []
-        return both.select(*leading, *(name for name in lines.columns if name not in leading))
+        orders, lines = (rows.withColumn("table_name", F.lit(spec.name)) for spec, rows in self.tables())
+        leading = [name for name in ORDER_TABLE.names if name != "ingested_at"]
+        trailing = [name for name in self.lines.columns if name not in leading]
+        return orders.unionByName(lines, allowMissingColumns=True).select("table_name", *leading, *trailing)

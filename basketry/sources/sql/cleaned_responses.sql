@@ -1,7 +1,4 @@
-json_texts AS (
-    SELECT response_id AS doc_id, body AS text, false AS staged FROM api_responses WHERE status_code < 400
-),
-$judged_documents,
+$judged_responses,
 raw AS (
     SELECT json_orders.* EXCLUDE (wholes, texts), fetched_at, products, coalesce(len(products), 0) AS raw_lines
     FROM json_orders

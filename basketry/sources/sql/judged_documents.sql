@@ -53,7 +53,8 @@ roots AS (
            max(gap) AS gap_days,
            bool_and(whole IS NOT NULL OR gap IS NOT NULL OR text IS NOT NULL) AS readable,
            bool_and(whole BETWEEN 0 AND if(kind = 'narrow', 255, 4294967295)) AS in_range,
-           NOT coalesce(bool_or(NOT staged AND field = 'product_name' AND trim(text, $white_space) = ''), false) AS counts
+           NOT coalesce(bool_or(NOT staged AND field = 'product_name' AND trim(text, $white_space) = ''), false)
+               AS counts
     FROM readings GROUP BY doc_id, order_pos, line_pos
 ), verdicts AS (
     SELECT doc_id, shape,

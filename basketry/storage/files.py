@@ -78,7 +78,7 @@ class OwnFolder(Folder):
         self.create()
 
     def discard(self) -> None:
-        """Remove the folder with everything that was written into it."""
+        """Remove the folder with everything that this run wrote into it."""
         self._fs.delete(self._at(""), True)
 
     def discard_at_exit(self) -> None:

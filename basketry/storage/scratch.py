@@ -3,14 +3,16 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.storage.files import OwnFolder
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,16 +23,30 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-@cache
-def _application_folder(context: SparkContext, shared_folder: str) -> str:
-    folder = OwnFolder(SparkSession.active(), shared_folder, f"basketry-{context.applicationId}")
-    folder.discard_at_exit()
-    return folder.path
+def _application_folder(spark: SparkSession) -> str:
+    application, shared = spark.sparkContext.applicationId, _shared_folder(spark)
+    if (application, shared) not in _application_folders:
+        folder = OwnFolder(spark, shared, f"basketry-{application}")
+        folder.discard_at_exit()
+        _application_folders[application, shared] = folder.path
+    return _application_folders[application, shared]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused path on shared storage. It lasts until the enclosing `scratch_scope` or the application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that the block used at its end, so a long-running application does not pile it up."""
+    folder = OwnFolder(spark, _application_folder(spark), "scope")
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

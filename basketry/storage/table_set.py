@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from threading import Lock
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,32 +40,36 @@ class Version:
 
 
 class Draft:
-    """The writes of one transaction. Each returns the rows as read back, for later steps to build on."""
+    """The writes of one transaction, at most one per table. Each returns the rows as read back."""
 
-    def __init__(self, folder: OwnFolder):
-        self.folder = folder
+    def __init__(self, data_folder: str):
+        self._data_folder = data_folder
+        self._schemas: dict[str, dict] = {}
+        self._replaced: set[str] = set()
+        self.folders: dict[str, OwnFolder] = {}
         self.notes: dict[str, Any] = {}
-        self.schemas: dict[str, dict] = {}
-        self.replaced: set[str] = set()
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        rows.write.parquet(self.folder / table)
-        self.schemas[table] = rows.schema.jsonValue()
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.folder / table)
+        if table in self.folders or not table.isidentifier():
+            raise ValueError(f"{table!r} is no valid table name, or was already written in this transaction")
+        folder = self.folders[table] = OwnFolder(rows.sparkSession, self._data_folder, table)
+        rows.write.mode("append").parquet(folder.path)
+        self._schemas[table] = rows.schema.jsonValue()
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole content of a table."""
-        self.replaced.add(table)
+        self._replaced.add(table)
         return self.append(table, rows)
 
     def applied_to(self, base: Version) -> Version:
         """The version that follows `base` once these writes are committed."""
         folders = dict(base.folders)
-        for table in self.schemas:
-            kept = [] if table in self.replaced else folders.get(table, [])
-            folders[table] = [*kept, f"{_DATA}/{self.folder.name}/{table}"]
-        return Version(base.number + 1, folders, base.schemas | self.schemas, base.notes | self.notes)
+        for table, folder in self.folders.items():
+            kept = [] if table in self._replaced else folders.get(table, [])
+            folders[table] = [*kept, f"{_DATA}/{folder.name}"]
+        return Version(base.number + 1, folders, base.schemas | self._schemas, base.notes | self.notes)
 
 
 class TableSet:
@@ -75,15 +80,20 @@ class TableSet:
         self.root = Folder(spark, root)
         self._committing = Lock()
         self._newest_seen = 0
+        self._written: list[OwnFolder] = []
+
+    def version(self, number: int) -> Version:
+        """A committed version. Number 0 is the empty one before the first commit."""
+        return Version(**json.loads(self.root.read_text(_commit_file(number)))) if number > 0 else Version()
 
     def latest(self) -> Version:
-        """The newest committed version, or an empty one numbered 0."""
+        """The newest committed version."""
         # The folder is listed only once, since a long-running stream fills it with many commits.
-        number = self._newest_seen or max((int(name.partition(".")[0]) for name in self.root.names(_COMMITS)), default=0)
+        number = self._newest_seen or max((int(name.split(".")[0]) for name in self.root.names(_COMMITS)), default=0)
         while self.root.has(_commit_file(number + 1)):
             number += 1
         self._newest_seen = number
-        return Version(**json.loads(self.root.read_text(_commit_file(number)))) if number else Version()
+        return self.version(number)
 
     def read(self, table: str, schema: StructType | str | None = None, version: Version | None = None) -> DataFrame:
         """A table as of a version, by default the newest. Given a schema, an absent table reads as empty."""
@@ -97,19 +107,34 @@ class TableSet:
     @contextmanager
     def transaction(self) -> Iterator[Draft]:
         """Commit all writes of the block at its end. If the block fails, its files are removed again."""
-        draft = Draft(OwnFolder(self.spark, self.root / _DATA, "write"))
+        draft = Draft(self.root / _DATA)
         try:
             yield draft
         except BaseException:
-            draft.folder.discard()
+            for folder in draft.folders.values():
+                folder.discard()
             raise
         with self._committing:
             version = draft.applied_to(self.latest())
-            pending = f"{_COMMITS}/_{draft.folder.name}"
+            pending = f"{_COMMITS}/_{uuid4().hex}"
             self.root.write_text(pending, json.dumps(asdict(version)))
             self.root.move(pending, _commit_file(version.number))
+            self._written += draft.folders.values()
 
-    def superseded(self) -> list[str]:
-        """Folders that the newest version no longer reads. They are kept, as readers may still be on them."""
-        in_use = {path.split("/")[1] for paths in self.latest().folders.values() for path in paths}
+    def superseded(self, keep_versions: int = 1) -> list[str]:
+        """The folders that none of the newest versions reads. Older readers may still be on them."""
+        in_use = self._in_use(keep_versions)
         return [self.root / f"{_DATA}/{name}" for name in self.root.names(_DATA) if name not in in_use]
+
+    def discard_own_superseded(self, keep_versions: int) -> None:
+        """Remove those superseded folders that were written through this object. All others are left alone."""
+        in_use = self._in_use(keep_versions)
+        for folder in self._written:
+            if folder.name not in in_use:
+                folder.discard()
+        self._written = [folder for folder in self._written if folder.name in in_use]
+
+    def _in_use(self, keep_versions: int) -> set[str]:
+        newest = self.latest()
+        versions = [newest, *(self.version(newest.number - back) for back in range(1, keep_versions))]
+        return {path.rpartition("/")[2] for version in versions for paths in version.folders.values() for path in paths}

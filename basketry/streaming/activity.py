@@ -4,7 +4,7 @@ Spark's state holds one small entry per distinct key, never a set per group, so
 spread over all partitions. Each trigger adds what is new to a stored result. Late deliveries always count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero, total
@@ -27,7 +27,11 @@ class HourlyIntake(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # One aggregation tracks three kinds of key. That of the trigger is always new and counts its rows.
-        keys = {"trigger": trigger_time(), "delivery": F.col("delivery_id"), "order": F.when(has_order_id(), F.col("order_id"))}
+        keys = {
+            "trigger": trigger_time(),
+            "delivery": F.col("delivery_id"),
+            "order": F.when(has_order_id(), F.col("order_id")),
+        }
         deliveries = stream.select(
             F.window("fetched_at", "1 hour")["start"].alias("window_start"),
             basket_size(F.col("products")).alias("kept"),
@@ -98,7 +102,7 @@ class CustomerActivity(StreamJob):
         """One row per customer."""
         return self.customers.read()
 
-    def _extremes(self):
+    def _extremes(self) -> list[Column]:
         return [pick(name).alias(name) for name, pick in self._EXTREMES.items()]
 
     def _combine(self, records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.session import with_defaults
-from basketry.storage.scratch import cached
+from basketry.storage.scratch import scratch_scope
 from basketry.storage.table_set import Draft, TableSet
 
 DEFAULT_INTERVAL = timedelta(minutes=10)
@@ -32,6 +32,8 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
+    # What the running job wrote and has replaced since stays readable for this many commits.
+    keep_versions = 12
 
     def __init__(self, tables: TableSet):
         self.tables = tables
@@ -42,7 +44,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
-        """Write the effect of one micro-batch. Reading `self.tables` gives their content before it."""
+        """Write the effect of one micro-batch. Reading `self.tables` gives their content before it.
+
+        Every action on the batch computes it again, so a job that keeps Spark state must use it exactly once.
+        """
 
     def committed(self) -> None:
         """Called whenever a micro-batch is in the tables, possibly more than once for the same one."""
@@ -78,7 +83,8 @@ class StreamJob(ABC):
             # The tables have it, but Spark still has to run the micro-batch to rebuild its own state.
             batch.write.format("noop").mode("append").save()
         else:
-            with cached(batch), self.tables.transaction() as draft:
+            with scratch_scope(self.tables.spark), self.tables.transaction() as draft:
                 draft.notes[note] = batch_id
                 self.apply(batch, batch_id, draft)
         self.committed()
+        self.tables.discard_own_superseded(self.keep_versions)

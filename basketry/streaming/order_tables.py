@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import clean_orders
 from basketry.operators.deliveries import REJECTED_DELIVERIES, has_order_id, newest_per_order
-from basketry.operators.flatten import flatten, order_rows
+from basketry.operators.flatten import clean_and_flatten, order_rows
 from basketry.snapshot import ORDERS, TABLES, Snapshot
 from basketry.storage.scratch import cached
 from basketry.storage.table_set import Draft, TableSet
@@ -22,7 +22,7 @@ class AppendOrders(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
         unseen = unseen_deliveries(batch, self.tables.read(ORDERS.name, "delivery_id bigint"))
         with cached(unseen):
-            for spec, rows in flatten(clean_orders(unseen), F.col("fetched_at"), carry=["delivery_id"]).tables():
+            for spec, rows in clean_and_flatten(unseen, F.col("fetched_at"), carry=["delivery_id"]).tables():
                 draft.append(spec.name, rows)
 
     def history(self) -> Snapshot:

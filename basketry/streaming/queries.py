@@ -18,30 +18,37 @@ def _follow_feed(spark: SparkSession, data_dir: str, job_class) -> DataFrame:
 
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the responses and return both tables as of the newest successful refresh."""
     warehouse = Warehouse.trial(spark)
     RecurringRefresh(warehouse).catch_up(stream_dataset(spark, data_dir, RESPONSES))
     return warehouse.snapshot().stacked()
 
 
 def stream_append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each delivery once, and return the stored orders with their line counts."""
     return _follow_feed(spark, data_dir, AppendOrders)
 
 
 def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the feed and return the newest cleaned version of every order."""
     return _follow_feed(spark, data_dir, UpsertOrders)
 
 
 def stream_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the feed and return department totals over the newest version of each order."""
     return _follow_feed(spark, data_dir, DepartmentTotals)
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the feed and return the ten best sellers of each hour, in ten-minute steps."""
     return _follow_feed(spark, data_dir, TopProducts)
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the feed and return its deliveries, replays, orders and lines per hour."""
     return _follow_feed(spark, data_dir, HourlyIntake)
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the feed and return the activity record of every customer."""
     return _follow_feed(spark, data_dir, CustomerActivity)

@@ -48,10 +48,11 @@ class DepartmentTotals(StreamJob):
         return stream.where(has_order_id()).select("order_id", "fetched_at", "delivery_id", lines)
 
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
-        touched = broadcast_if_small(batch.select("order_id"))
-        remembered = self.contributions.portions(like=batch).join(touched, "order_id", "left_semi")
-        with cached(newest_per_order(remembered)) as before, cached(newest_per_order(batch.union(before))) as after:
-            self.contributions.update(draft, after)
+        with cached(newest_per_order(batch)) as arrived:
+            self.contributions.update(draft, arrived)
+            touched = broadcast_if_small(arrived.select("order_id"))
+            before = newest_per_order(self.contributions.portions(like=arrived).join(touched, "order_id", "left_semi"))
+            after = newest_per_order(arrived.union(before))
             self.totals.update(draft, self._counted(after, 1).union(self._counted(before, -1)))
 
     def result(self) -> DataFrame:
@@ -106,7 +107,8 @@ class TopProducts(StreamJob):
         return stream.select("delivery_id", step_start, products.alias("products"))
 
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
-        with cached(unseen_deliveries(batch, self.tables.read(self._SEEN, "delivery_id bigint"))) as unseen:
+        counted = self.tables.read(self._SEEN, "delivery_id bigint")
+        with cached(batch), cached(unseen_deliveries(batch, counted)) as unseen:
             draft.append(self._SEEN, unseen.select("delivery_id"))
             lines = unseen.select("step_start", F.inline("products"), F.lit(1).alias("total_ordered"))
             with cached(self._add_up(lines, "step_start")) as added:
@@ -132,10 +134,11 @@ class TopProducts(StreamJob):
         window_start = self._window_start("step_start", self.length).alias("window_start")
         touched = added.select("step_start").distinct().select(window_start)
         windowed = counts.select(window_start, "*").join(broadcast_if_small(touched), "window_start", "left_semi")
-        best_first = [F.desc("total_ordered"), *self._PRODUCT]
-        return top_per_group(self._add_up(windowed, "window_start"), ["window_start"], best_first, self.limit, "product_rank")
+        totals, best_first = self._add_up(windowed, "window_start"), [F.desc("total_ordered"), *self._PRODUCT]
+        return top_per_group(totals, ["window_start"], best_first, self.limit, "product_rank")
 
     def _latest_ranking(self, rankings: DataFrame) -> DataFrame:
         # Counts only grow, so a window's newer ranking fills every place that an older one did.
         holder = F.max_by(F.struct(*self._PRODUCT, "total_ordered", "batch_id"), "batch_id").alias("holder")
-        return rankings.groupBy("window_start", "product_rank").agg(holder).select("window_start", "product_rank", "holder.*")
+        place = ("window_start", "product_rank")
+        return rankings.groupBy(*place).agg(holder).select(*place, "holder.*")

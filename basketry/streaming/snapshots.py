@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.clock import time_literal, utc_now
-from basketry.operators.cleaning import clean_orders
-from basketry.operators.flatten import flatten
+from basketry.operators.flatten import clean_and_flatten, flatten
+from basketry.operators.partitioning import spread
 from basketry.snapshot import Snapshot
 from basketry.sources import documents, endpoints
 from basketry.sources.staging import StagingFolder
@@ -40,22 +40,23 @@ class RecurringRefresh(_SnapshotJob):
     name = "refresh"
     _CURRENT = "refresh.fetched_at"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return documents.judge_responses(stream)
-
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
+        with cached(documents.judge_responses(spread(batch))) as judged:
+            self._bring_up_to_date(judged, draft)
+
+    def _bring_up_to_date(self, judged: DataFrame, draft: Draft) -> None:
         usable = documents.is_loadable()
-        newest, rejected = batch.agg(F.max(F.when(usable, F.col("fetched_at"))), F.count_if(~usable)).first()
+        newest, rejected = judged.agg(F.max(F.when(usable, F.col("fetched_at"))), F.count_if(~usable)).first()
         if rejected:
-            draft.append(REJECTED_RESPONSES, documents.as_rejects(batch.where(~usable)))
+            draft.append(REJECTED_RESPONSES, documents.as_rejects(judged.where(~usable)))
 
         noted = self.tables.latest().notes.get(self._CURRENT)
         current = datetime.fromisoformat(noted) if noted else datetime.min
         if newest is None or newest < current:
             return
         fetched_at = time_literal(newest)
-        orders = documents.orders_of(batch.where(usable & (F.col("fetched_at") == fetched_at)))
-        arrived = flatten(clean_orders(orders), fetched_at)
+        orders = documents.orders_of(judged.where(usable & (F.col("fetched_at") == fetched_at)))
+        arrived = clean_and_flatten(orders, fetched_at)
         if newest == current:
             stored = Snapshot(*(rows.where(F.col("ingested_at") == fetched_at) for rows in self.warehouse.snapshot()))
             arrived = arrived.union(stored)
@@ -76,13 +77,9 @@ class PollingRefresh(RecurringRefresh):
         """A stream that has one row ready whenever a trigger fires."""
         return self.tables.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
         responses = endpoints.fetch(endpoints.requests_for(self.tables.spark, self.urls), **self.fetch_options)
-        with cached(documents.judge_responses(responses)) as judged:
-            super().apply(judged, batch_id, draft)
+        super().apply(responses, batch_id, draft)
 
 
 class ContinuousLoader(_SnapshotJob):
@@ -100,14 +97,18 @@ class ContinuousLoader(_SnapshotJob):
         self.staging = staging
 
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
+        with cached(batch):
+            self._set_aside(batch.where(~documents.is_loadable()), draft)
+            good = batch.where(documents.is_loadable())
+            if not good.isEmpty():
+                self._load(good, batch_id, draft)
+
+    def _set_aside(self, bad: DataFrame, draft: Draft) -> None:
         on_record = self.tables.read(REJECTED_FILES, "file_name string")
         empty = self.staging.empty_files().join(on_record, "file_name", "left_anti")
-        bad = batch.where(~documents.is_loadable()).select(*empty.columns)
-        draft.append(REJECTED_FILES, documents.as_rejects(bad.union(empty)))
+        draft.append(REJECTED_FILES, documents.as_rejects(bad.select(*empty.columns).union(empty)))
 
-        good = batch.where(documents.is_loadable())
-        if good.isEmpty():
-            return
+    def _load(self, good: DataFrame, batch_id: int, draft: Draft) -> None:
         loaded_at = time_literal(utc_now())
         self.warehouse.write(draft, flatten(documents.orders_of(good), loaded_at))
         taken = good.groupBy("file_name").agg(

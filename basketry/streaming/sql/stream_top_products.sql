@@ -5,6 +5,7 @@ windowed AS (
     FROM cleaned_lines
 )
 SELECT window_start,
-       row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, product_name, department)::INT AS product_rank,
+       row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, product_name, department)::INT
+           AS product_rank,
        product_name, department, count(*) AS total_ordered
 FROM windowed GROUP BY window_start, product_name, department QUALIFY product_rank <= 10

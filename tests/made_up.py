@@ -46,8 +46,8 @@ def response(response_id: int, body: str | None, minute: int = 0, status_code: i
 
 
 def order_row(order_id=1, **fields) -> dict:
-    features = {"total_products": 1, "order_day_name": "Saturday", "is_first_order": 0, "order_time_category": "morning"}
-    return raw_order(order_id) | features | {"ingested_at": START} | fields
+    features = {"order_day_name": "Saturday", "is_first_order": 0, "order_time_category": "morning"}
+    return raw_order(order_id) | features | {"total_products": 1, "ingested_at": START} | fields
 
 
 def line_row(order_id=1, product_id=10, **fields) -> dict:
@@ -151,7 +151,7 @@ def odd_deliveries(rng: random.Random) -> list[dict]:
 
 def odd_documents(rng: random.Random) -> list[str]:
     """Loosely typed JSON, some of it deliberately corrupted."""
-    texts = ["", "17", "null", "{}", "[]", "[3]", '{"orders":null}', '{"orders":[]}', "<p>Back soon</p>", '{"orders":[{']
+    texts = ["", "17", "null", "{}", "[]", "[3]", '{"orders":null}', '{"orders":[]}', "<p>Down</p>", '{"orders":[{']
     loose = ["7", " 7 ", "+7", 3.7, -0.5, True, False, [], {}, "", "3.7", "abc", [2], 256, 2**32]
     for _ in range(70):
         orders = [_odd_order(rng) for _ in range(rng.randrange(1, 4))]
@@ -168,6 +168,7 @@ def odd_datasets() -> dict[str, list[dict]]:
     rng = random.Random(1)
     orders, lines = _odd_snapshot(rng)
     texts = odd_documents(rng)
+    bodies = [None, *texts]
     statuses = [200] * 12 + [204, 399, 400, 503, None]
     endings = [".json"] * 12 + [".JSON", ".json.tmp", " 100%+é.json"]
     return {
@@ -175,11 +176,15 @@ def odd_datasets() -> dict[str, list[dict]]:
         datasets.LINES: lines,
         datasets.DELIVERIES: odd_deliveries(rng),
         datasets.RESPONSES: [
-            *(response(at, text, rng.randrange(6) * 10, rng.choice(statuses)) for at, text in enumerate([None, *texts])),
+            *(response(at, body, rng.randrange(6) * 10, rng.choice(statuses)) for at, body in enumerate(bodies)),
             response(1000, envelope(raw_order()), minute=90, status_code=500),
         ],
         datasets.STAGED_FILES: [
-            {"file_name": f"orders_{at}{rng.choice(endings)}", "written_at": START + timedelta(hours=at % 20), "file_text": text}
+            {
+                "file_name": f"orders_{at}{rng.choice(endings)}",
+                "written_at": START + timedelta(hours=at % 20),
+                "file_text": text,
+            }
             for at, text in enumerate(texts)
         ],
     }

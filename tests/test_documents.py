@@ -66,6 +66,7 @@ def test_ranges_follow_the_stored_types(spark):
 
 
 UNREADABLE = None
+ODD_VALUES = [None, True, False, 0, 0.0, "", [], {}, [1], {"a": 1}, "x", "NaN", "1d", " 8", "2.5", -1, 300]
 
 
 def read_value(value, kind, staged):
@@ -104,7 +105,7 @@ def read_records(items, schema, staged, faults):
 
 
 def records_of(schema):
-    odd = st.sampled_from([None, True, False, 0, 0.0, "", [], {}, [1], {"a": 1}, "x", "NaN", "1d", " 8", "2.5", -1, 300])
+    odd = st.sampled_from(ODD_VALUES)
     usual = {schemas.TEXT: st.text(max_size=3), schemas.DOUBLE: st.floats(-9, 99)}
 
     def values(kind):
@@ -125,7 +126,8 @@ def test_generated_documents(spark, schema, staged):
 
     gather()
     verdicts = set()
-    for orders, row in zip(generated, judge(spark, [json.dumps({"orders": o}) for o in generated], staged), strict=True):
+    judged = judge(spark, [json.dumps({"orders": orders}) for orders in generated], staged)
+    for orders, row in zip(generated, judged, strict=True):
         faults = set()
         expected = read_records(orders, schema, staged, faults)
         verdict = next((fault for fault in ("malformed", "bad_value", "out_of_range") if fault in faults), "ok")

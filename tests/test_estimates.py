@@ -21,7 +21,9 @@ def assert_reach(estimated, data_dir):
 
 
 def test_overview(spark, any_dir):
-    (orders,) = sql_tuples(any_dir, "SELECT count(*), count(DISTINCT order_id), count(DISTINCT user_id) FROM basket_orders")
+    (orders,) = sql_tuples(
+        any_dir, "SELECT count(*), count(DISTINCT order_id), count(DISTINCT user_id) FROM basket_orders"
+    )
     (lines,) = sql_tuples(any_dir, "SELECT count(*), count(DISTINCT product_id) FROM basket_lines")
     (row,) = tuples(queries.approx_overview(spark, any_dir))
     assert row == (orders[0], lines[0], about(orders[1]), about(orders[2]), about(lines[1]))
@@ -42,7 +44,8 @@ def test_quantiles(spark, any_dir):
     measured = """
         SELECT measure, order_time_category, list(value::DOUBLE ORDER BY value) FROM (
             SELECT 'basket_size' AS measure, order_time_category, total_products AS value FROM basket_orders
-            UNION ALL SELECT 'gap_days', order_time_category, days_since_prior_order AS gap FROM basket_orders WHERE gap > 0
+            UNION ALL
+            SELECT 'gap_days', order_time_category, days_since_prior_order AS gap FROM basket_orders WHERE gap > 0
         ) GROUP BY ALL
     """
     groups = {row[:2]: row[2] for row in sql_tuples(any_dir, measured)}
@@ -60,7 +63,8 @@ def test_quantiles(spark, any_dir):
 def test_best_sellers(spark, any_dir, share, error):
     counts = sql_tuples(any_dir, "SELECT product_name, department, count(*) FROM basket_lines GROUP BY ALL")
     exact, lines = {row[:2]: row[2] for row in counts}, sum(row[2] for row in counts)
-    found = {row[:2]: row[2] for row in tuples(estimates.best_sellers(read_lines(spark, any_dir).repartition(3), share, error))}
+    estimated = estimates.best_sellers(read_lines(spark, any_dir).repartition(3), share, error)
+    found = {row[:2]: row[2] for row in tuples(estimated)}
     assert {product for product, count in exact.items() if count >= share * lines} <= set(found)
     for product, estimate in found.items():
         assert exact[product] >= (share - error) * lines

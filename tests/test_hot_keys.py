@@ -88,7 +88,8 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, how):
 
 def test_sums_and_look_backs_cross_block_boundaries(spark):
     rng = random.Random(0)
-    groups = {key: sorted(rng.sample(range(-300, 300), size)) for key, size in (("hot", 200), ("warm", 25), ("cold", 4))}
+    sizes = {"hot": 200, "warm": 25, "cold": 4}
+    groups = {key: sorted(rng.sample(range(-300, 300), size)) for key, size in sizes.items()}
     rows = spark.createDataFrame([(key, at) for key, places in groups.items() for at in places], "key string, at int")
     hot = hot_keys(rows, ["key"], 20)
     assert sorted(tuples(hot)) == [("hot",), ("warm",)]
@@ -112,7 +113,8 @@ def test_medians_are_exact(spark, hot_rows):
 def test_ranking_splits_a_crowded_tier(spark):
     rng = random.Random(0)
     counts = {item: rng.choice([1, 1, 1, 2, rng.randrange(1, 50)]) for item in rng.sample(range(-10**5, 10**5), 300)}
-    ranked = rank_by_count(spark.createDataFrame(list(counts.items()), "item long, n long"), [], "n", "item", hot_rows=20)
+    rows = spark.createDataFrame(list(counts.items()), "item long, n long")
+    ranked = rank_by_count(rows, [], "n", "item", hot_rows=20)
     items = sorted(counts, key=lambda item: (-counts[item], item))
     expected = list(zip(range(1, 301), items, accumulate(counts[item] for item in items)))
     assert sorted(tuples(ranked.select("place", "item", "count_through"))) == expected

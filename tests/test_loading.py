@@ -146,7 +146,7 @@ def test_a_reader_keeps_its_snapshot_across_a_load(loaded, staging_dir):
     stage(staging_dir, "orders.json", 1)
     load_staged(str(staging_dir), loaded)
     assert [rows.first().order_id for rows in before] == [OLD_ORDER, OLD_ORDER]
-    assert len(loaded.store.superseded()) == 1
+    assert len(loaded.store.superseded()) == 2
 
 
 def test_staging_writes_one_batch_per_refresh_and_a_rerun_doubles_nothing(spark, tmp_path):
@@ -160,7 +160,8 @@ def test_staging_writes_one_batch_per_refresh_and_a_rerun_doubles_nothing(spark,
     for _ in range(2):
         report = stage_responses(frame(spark, schemas.RESPONSE, answers), str(folder))
     assert report[:3] == (2, 2, 1)
-    assert [path.rpartition("/")[2] for path in report.batch_paths] == ["orders_20250309_013000", "orders_20250309_021000"]
+    batches = [path.rpartition("/")[2] for path in report.batch_paths]
+    assert batches == ["orders_20250309_013000", "orders_20250309_021000"]
     staging = StagingFolder(spark, str(folder))
     staged = staging.staged_orders().select("order_id", "products.product_name")
     assert sorted(tuples(staged)) == [(1, ["豆腐 🌱"]), (2, [])]
@@ -194,7 +195,8 @@ def test_files_are_in_key_order_and_a_hot_key_spans_several(spark, warehouse, tm
     rows = spark.range(8000, numPartitions=16).withColumns(constants | keys)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert warehouse.replace(Snapshot(rows, rows)) == (8000, 8000)
-    files = [pq.read_table(path)["order_id"].to_pylist() for path in sorted(tmp_path.rglob("order_products/*.parquet"))]
+    paths = sorted(tmp_path.rglob("order_products-*/*.parquet"))
+    files = [pq.read_table(path)["order_id"].to_pylist() for path in paths]
     stored = [order_id for file in files for order_id in file]
     assert stored == sorted(stored)
     assert max(map(len, files)) < 2000

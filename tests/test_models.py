@@ -38,7 +38,8 @@ def with_other_test_orders(orders, lines):
 def test_next_basket_rows(spark, any_dir):
     predicted = queries.predict_next_basket(spark, any_dir)
     expected = """
-        SELECT user_id, product_id, count(DISTINCT order_id) FILTER (history) AS times_bought, bool_or(test)::INT AS bought
+        SELECT user_id, product_id, count(DISTINCT order_id) FILTER (history) AS times_bought,
+               bool_or(test)::INT AS bought
         FROM bought WHERE user_id IN (SELECT user_id FROM split WHERE test) GROUP BY ALL HAVING times_bought > 0
     """
     assert_matches_sql(predicted.where("probability BETWEEN 0 AND 1").drop("probability"), any_dir, SPLITS + expected)
@@ -148,7 +149,8 @@ def test_order_gap_beats_the_overall_median_and_is_blind_to_test_orders(spark, s
 def test_department_proposal_rows(spark, any_dir):
     expected = """
         WITH names AS (
-            SELECT DISTINCT ON (product_id) product_id, product_name FROM basket_lines GROUP BY ALL ORDER BY count(*) DESC, 2
+            SELECT DISTINCT ON (product_id) product_id, product_name
+            FROM basket_lines GROUP BY ALL ORDER BY count(*) DESC, 2
         ), known AS (
             SELECT DISTINCT ON (product_id) product_id, department AS known_department
             FROM basket_lines WHERE department <> 'unknown' GROUP BY ALL ORDER BY count(*) DESC, 2
@@ -167,14 +169,19 @@ def test_department_proposals_are_right_for_held_out_products(spark, sample_dir)
 
 def test_nothing_is_proposed_without_training_products(spark):
     lines = frame(spark, schemas.LINE_TABLE, [line_row(1, 5), line_row(1, 6, department="unknown")])
-    assert sorted(tuples(departments.fill_unknown_departments(lines))) == [(5, "Milk", "dairy", None), (6, "Milk", None, None)]
+    proposed = sorted(tuples(departments.fill_unknown_departments(lines)))
+    assert proposed == [(5, "Milk", "dairy", None), (6, "Milk", None, None)]
 
 
 def test_substitutes_keep_the_same_company_without_meeting(spark):
     penne, fusilli, noodles, sauce, cheese, soy, ginger, filler = range(1, 9)
     aisles = {penne: "pasta", fusilli: "pasta", noodles: "pasta", sauce: "toppings", cheese: "toppings"}
     baskets = [[penne, sauce, cheese], [fusilli, sauce, cheese], [noodles, soy, ginger], [filler], [filler]] * 6
-    rows = [line_row(at, p, aisle=aisles.get(p, "unknown")) for at, basket in enumerate(baskets, 1) for p in [*basket, 0]]
+    rows = [
+        line_row(order_id, product, aisle=aisles.get(product, "unknown"))
+        for order_id, basket in enumerate(baskets, 1)
+        for product in [*basket, 0]
+    ]
     found = substitutes.product_substitutes(frame(spark, schemas.LINE_TABLE, rows * 2))
     assert sorted(tuples(found)) == [(penne, 1, fusilli, 2, 1.0, 1.0), (fusilli, 1, penne, 2, 1.0, 1.0)]
 

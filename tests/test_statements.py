@@ -1,6 +1,7 @@
 """Every query that has a SQL definition gives that result, on realistic, odd and empty data."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,23 @@ def defined_queries():
                 yield pytest.param(getattr(module, name), ordered, id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side: on data this small a query mostly waits for its planning."""
+
+    def compare(query, ordered, data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, statement(query.__name__), ordered)
+
+    cases = {item.name: item.callspec.params for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(5)
+    yield {
+        name: pool.submit(compare, case["query"], case["ordered"], request.getfixturevalue(case["data"]))
+        for name, case in cases.items()
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "ordered"), list(defined_queries()))
-def test_query_matches_its_definition(spark, any_dir, query, ordered):
-    assert_matches_sql(query(spark, any_dir), any_dir, statement(query.__name__), ordered)
+def test_query_matches_its_definition(request, comparisons, query, ordered, data):
+    comparisons[request.node.name].result()

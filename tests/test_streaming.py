@@ -54,7 +54,9 @@ def order_ids(warehouse):
     return sorted(row.order_id for row in warehouse.spark.table(f"{warehouse.database}.orders").collect())
 
 
-@pytest.mark.parametrize("job", [AppendOrders, UpsertOrders, DepartmentTotals, TopProducts, HourlyIntake, CustomerActivity])
+@pytest.mark.parametrize(
+    "job", [AppendOrders, UpsertOrders, DepartmentTotals, TopProducts, HourlyIntake, CustomerActivity]
+)
 def test_feed_job_survives_shuffled_arrivals_and_crashes(spark, odd_dir, tmp_path, job):
     def restarted():
         return job(TableSet(spark, str(tmp_path / "tables")))
@@ -128,7 +130,8 @@ def test_the_loader_takes_each_file_and_batch_once(spark, warehouse, staging_dir
     log = load().loaded_files()
     assert order_ids(warehouse) == [2]
     assert sorted(tuples(log)) == [("a.json", 1, 1, 2), ("batches/orders_20250309_013000", 1, 1, 0)]
-    assert sorted(tuples(warehouse.store.read("rejected_files"))) == [("cut.json", "malformed"), ("zero.json", "malformed")]
+    rejected = sorted(tuples(warehouse.store.read("rejected_files")))
+    assert rejected == [("cut.json", "malformed"), ("zero.json", "malformed")]
 
 
 def test_polling_picks_up_what_the_endpoint_now_answers(warehouse, tmp_path):
