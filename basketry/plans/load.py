@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry.functions.clock import time_literal, utc_now
 from basketry.operators.flatten import flatten
 from basketry.operators.partitioning import spread
+from basketry.session import MANY_SMALL_FILES, with_defaults
 from basketry.sources import documents
 from basketry.sources.staging import StagingFolder
 from basketry.storage.scratch import cached
@@ -51,7 +52,7 @@ def load_staged(
     staging = StagingFolder(warehouse.spark, staging_dir)
     load_time = time_literal(loaded_at or utc_now())
     good = documents.is_loadable()
-    with cached(staging.waiting()) as judged:
+    with with_defaults(warehouse.spark, MANY_SMALL_FILES), cached(staging.waiting()) as judged:
         files = judged.agg(
             F.count_distinct("file_name").alias("found"),
             F.count_distinct(F.when(~good, F.col("file_name"))).alias("rejected"),

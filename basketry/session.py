@@ -12,7 +12,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# By default Spark lists every path in a task of its own, and packs at most 32 files into a task to read.
+MANY_SMALL_FILES = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 SETTINGS = {
+    **MANY_SMALL_FILES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -7,7 +7,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.session import with_defaults
+from basketry.session import MANY_SMALL_FILES, with_defaults
 from basketry.storage.scratch import scratch_scope
 from basketry.storage.table_set import Draft, TableSet
 
@@ -71,7 +71,8 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process everything that has arrived since the last run, and stop."""
-        self.start(stream, None).awaitTermination()
+        with with_defaults(stream.sparkSession, MANY_SMALL_FILES):
+            self.start(stream, None).awaitTermination()
         return self
 
     def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
