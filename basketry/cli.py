@@ -77,7 +77,7 @@ def _refresh(spark: SparkSession, args: Namespace):
 def _poll(spark: SparkSession, args: Namespace) -> None:
     """Keep refreshing the snapshot from the endpoints."""
     job = PollingRefresh(args.endpoints, _warehouse(spark, args))
-    job.start(job.ticks(), args.interval).awaitTermination()
+    job.run(job.ticks(), args.interval, args.retries, args.retry_delay)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -91,7 +91,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job = _FEED_JOBS[args.job](TableSet(spark, args.target))
         stream = stream_parquet(spark, args.source, schemas.DELIVERY)
-    job.start(stream, None if args.once else args.interval).awaitTermination()
+    job.run(stream, None if args.once else args.interval, args.retries, args.retry_delay)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -164,13 +164,13 @@ def _parser() -> ArgumentParser:
         "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
         "text": {"help": "the query"},
     }
-    tables, failures = ["--warehouse", "--database"], ["--strict", "--retries", "--retry-delay"]
+    tables, retrying = ["--warehouse", "--database"], ["--retries", "--retry-delay"]
     commands = {
-        _fetch: ["--staging", *failures],
-        _load: ["--staging", *tables, "--loaded-at", *failures],
-        _refresh: ["--staging", *tables, "--loaded-at", *failures],
-        _poll: ["endpoints", *tables, "--interval"],
-        _stream: ["job", "--source", "--target", "--database", "--interval", "--once"],
+        _fetch: ["--staging", "--strict", *retrying],
+        _load: ["--staging", *tables, "--loaded-at", "--strict", *retrying],
+        _refresh: ["--staging", *tables, "--loaded-at", "--strict", *retrying],
+        _poll: ["endpoints", *tables, "--interval", *retrying],
+        _stream: ["job", "--source", "--target", "--database", "--interval", "--once", *retrying],
         _merge: ["--deliveries", *tables],
         _deduplicate: [*tables, "--target"],
         _dashboard: [*tables, "--target"],

@@ -13,12 +13,22 @@ T = TypeVar("T")
 RETRY_DELAY = timedelta(minutes=2)
 
 
-def with_retry(job: Callable[[], T], retries: int = 1, delay: timedelta = RETRY_DELAY) -> T:
-    """Run a job that is safe to repeat. Each failure is logged, and that of the last attempt is raised."""
-    for attempt in range(1, retries + 1):
+def with_retry(
+    job: Callable[[], T], retries: int = 1, delay: timedelta = RETRY_DELAY, progress: Callable[[], int] = lambda: 0
+) -> T:
+    """Run a job that is safe to repeat. Each failure is logged, and that of the last attempt is raised.
+
+    A job that works in steps can report its `progress`; a failure at a new step gets all its retries again.
+    """
+    failed_at, failures = None, 0
+    while True:
         try:
             return job()
         except Exception as error:
-            log.error("attempt %d of %d failed, trying again in %s: %s", attempt, retries + 1, delay, error)
-            time.sleep(delay.total_seconds())
-    return job()
+            step = progress()
+            failures = failures + 1 if step == failed_at else 1
+            failed_at = step
+            if failures > retries:
+                raise
+            log.error("attempt %d of %d failed, trying again in %s: %s", failures, retries + 1, delay, error)
+        time.sleep(delay.total_seconds())

@@ -7,6 +7,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from basketry.plans.retry import RETRY_DELAY, with_retry
 from basketry.session import MANY_SMALL_FILES, with_defaults
 from basketry.storage.scratch import scratch_scope
 from basketry.storage.table_set import Draft, TableSet
@@ -69,10 +70,25 @@ class StreamJob(ABC):
                 .start()
             )
 
+    def run(
+        self,
+        stream: DataFrame,
+        interval: timedelta | None = DEFAULT_INTERVAL,
+        retries: int = 1,
+        retry_delay: timedelta = RETRY_DELAY,
+    ) -> None:
+        """As `start`, but wait for the job, and resume it after a failure. Each micro-batch has its own retries."""
+        with with_defaults(stream.sparkSession, MANY_SMALL_FILES):
+            with_retry(
+                lambda: self.start(stream, interval).awaitTermination(),
+                retries,
+                retry_delay,
+                progress=lambda: self.tables.latest().number,
+            )
+
     def catch_up(self, stream: DataFrame) -> Self:
         """Process everything that has arrived since the last run, and stop."""
-        with with_defaults(stream.sparkSession, MANY_SMALL_FILES):
-            self.start(stream, None).awaitTermination()
+        self.run(stream, interval=None, retries=0)
         return self
 
     def _commit_once(self, batch: DataFrame, batch_id: int) -> None:

@@ -63,19 +63,21 @@ def test_a_load_replaces_the_tables_and_sorts_out_the_files(spark, loaded, stagi
     # Deliberately broken files, made up for this test.
     (staging_dir / "zero +%.json").touch()
     (staging_dir / "cut.json").write_text("[{")
+    (staging_dir / "latin.json").write_bytes('[{"eval_set": "é"}]'.encode("latin-1"))
     stage(staging_dir, "negative.json", -1)
     stage(staging_dir, "other.JSON", 3)
 
     report = load_staged(str(staging_dir), loaded, datetime(2025, 3, 9, 2, 30))
 
-    assert report == ("replaced", 5, 3, 3, 2)
+    assert report == ("replaced", 6, 4, 3, 2)
     assert order_ids(loaded) == [[1, 1, 2], [1, 1]]
     assert tuples(loaded.snapshot().stacked().select("ingested_at").distinct()) == [(datetime(2025, 3, 9, 2, 30),)]
     assert names(staging_dir) == ["other.JSON"]
     assert names(staging_dir, "_archive/loaded-*/*") == ["a b%20+é.json", "envelope.json"]
-    assert names(staging_dir, "_archive/refused-*/*") == ["cut.json", "negative.json", "zero +%.json"]
+    assert names(staging_dir, "_archive/refused-*/*") == ["cut.json", "latin.json", "negative.json", "zero +%.json"]
     reasons = dict(tuples(StagingFolder(spark, str(staging_dir)).rejects("files").select("file_name", "reason")))
-    assert reasons == {"zero +%.json": "malformed", "cut.json": "malformed", "negative.json": "out_of_range"}
+    malformed = dict.fromkeys(["zero +%.json", "cut.json", "latin.json"], "malformed")
+    assert reasons == malformed | {"negative.json": "out_of_range"}
 
 
 def test_no_file_keeps_the_tables_but_an_empty_batch_empties_them(loaded, staging_dir):
@@ -133,6 +135,20 @@ def test_a_retry_ends_like_an_undisturbed_load(loaded, staging_dir, monkeypatch,
     assert names(staging_dir) == []
 
 
+def test_a_load_survives_the_loss_of_everything_cached(loaded, staging_dir, monkeypatch):
+    write_table = Warehouse.write_table
+
+    def write_then_lose_the_cache(self, *arguments):
+        written = write_table(self, *arguments)
+        self.spark.catalog.clearCache()
+        return written
+
+    monkeypatch.setattr(Warehouse, "write_table", write_then_lose_the_cache)
+    stage(staging_dir, "orders.json", 1)
+    assert load_staged(str(staging_dir), loaded) == ("replaced", 1, 0, 1, 1)
+    assert names(staging_dir) == []
+
+
 def test_failing_to_retire_only_warns(loaded, staging_dir, caplog):
     stage(staging_dir, "orders.json", 1)
     (staging_dir / "_archive").write_text("a file where the archive folder should be")

@@ -3,6 +3,7 @@
 import json
 import random
 import time
+from collections import Counter
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -81,6 +82,27 @@ def test_a_department_disappears_with_its_last_corrected_order(spark, tmp_path):
     assert tuples(job.result()) == [("corrected", 1, 1, 0, 0.0)]
 
 
+def test_a_running_job_retries_each_failed_micro_batch_and_keeps_its_state_on_disk(spark, tmp_path):
+    attempts = Counter()
+
+    class FailsOncePerBatch(CustomerActivity):
+        def apply(self, batch, batch_id, draft):
+            super().apply(batch, batch_id, draft)
+            attempts[batch_id] += 1
+            if attempts[batch_id] == 1:
+                raise OSError("storage is unavailable")
+
+    landing = Landing(spark, tmp_path / "feed", schemas.DELIVERY)
+    for number in (1, 2):
+        landing.receive([made_up.delivery(number, 0, raw_order(number))])
+    file_by_file = datasets.stream_parquet(spark, str(landing.folder), schemas.DELIVERY, bytes_per_trigger=1)
+    job = FailsOncePerBatch(TableSet(spark, str(tmp_path / "tables")))
+    job.run(file_by_file, interval=None, retry_delay=timedelta(0))
+    assert attempts == {0: 2, 1: 2}
+    assert job.result().first().total_orders == 2
+    assert any(tmp_path.rglob("*.changelog"))
+
+
 def test_a_merged_table_is_compacted_without_changing_its_content(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     sums = MergedTable(tables, "sums", lambda rows: rows.groupBy("key").sum("id").toDF("key", "id"), max_portions=3)
