@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.mining.baskets import MAX_PACKED_LINES, identified
+from basketry.operators.grouping import split_by_size
 from basketry.operators.joins import join_in_tiles
 from basketry.operators.partitioning import broadcast_if_small
 from basketry.operators.ranking import top_per_group
-from basketry.operators.skew import split_by_size
 from basketry.storage.scratch import materialize
 
 _PAIR = ["anchor_id", "product_id"]

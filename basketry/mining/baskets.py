@@ -5,8 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.grouping import split_by_size
 from basketry.operators.partitioning import spread
-from basketry.operators.skew import split_by_size
 from basketry.storage.scratch import materialize_counted
 
 MAX_PACKED_LINES = 512

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from basketry.mining.baskets import MAX_PACKED_LINES, identified
 from basketry.operators.dense_edges import MAX_STEPS, DenseEdges, link_consecutive_steps
 from basketry.operators.graphs import page_rank
+from basketry.operators.grouping import split_by_size
 from basketry.operators.joins import join_in_tiles, join_lookup
-from basketry.operators.skew import split_by_size
 from basketry.storage.scratch import materialize, materialize_counted
 
 # An order is kept as bits if its lines share their position with more products than this, on average.

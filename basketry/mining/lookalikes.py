@@ -9,8 +9,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import join_in_tiles
-from basketry.operators.partitioning import broadcast_if_small, spread
+from basketry.operators.joins import join_in_tiles, join_lookup
+from basketry.operators.partitioning import spread
 from basketry.storage.scratch import materialize
 
 PIECE_PRODUCTS = 4096
@@ -30,7 +30,7 @@ def _range_pieces(lines: DataFrame, piece_products: int) -> DataFrame:
     pieces = F.ceil(F.approx_count_distinct("product_id", 0.25) / piece_products).alias("pieces")
     wide = materialize(bought.groupBy("user_id").agg(pieces).where(F.col("pieces") > 1), "wide-ranges")
     return (
-        bought.join(broadcast_if_small(wide), "user_id", "left")
+        join_lookup(bought, wide, ["user_id"], "left")
         .groupBy("user_id", F.pmod(F.xxhash64("product_id"), "pieces"))
         .agg(F.collect_set("product_id").alias("products"))
         .select("user_id", "products")

@@ -12,6 +12,7 @@ from basketry.operators.ranking import top_per_group
 from basketry.storage.scratch import materialize
 
 _PAIR = ["product_a", "product_b"]
+_MAX_WITHHELD = 16
 
 
 def items_after(position: str, items: str = "items") -> Column:
@@ -39,11 +40,12 @@ def _packed_pairs(baskets: Baskets, frequent: DataFrame) -> DataFrame:
 def _count_with_oversized(pairs: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
     """Add the oversized baskets to the count without listing all their pairs.
 
-    Each product is withheld from its `min_baskets - 1` largest oversized baskets. A pair that shares enough
-    baskets still meets in at least one of them, the smallest. The withheld baskets are then looked up only
-    for the pairs that met. This is prefix filtering, as in overlap joins, and it is exact.
+    Each product is withheld from its few largest oversized baskets, always fewer than `min_baskets`. A pair
+    that shares enough baskets still meets in at least one of them, the smallest. The withheld baskets are then
+    looked up only for the pairs that met. This is prefix filtering, as in overlap joins, and it is exact.
     """
-    largest = top_per_group(members, ["product_id"], [F.desc("group_rows"), "order_id"], min_baskets - 1, "place")
+    per_product = min(min_baskets - 1, _MAX_WITHHELD)
+    largest = top_per_group(members, ["product_id"], [F.desc("group_rows"), "order_id"], per_product, "place")
     members = members.select("order_id", "product_id")
     listed = materialize(members.join(largest, ["order_id", "product_id"], "left_anti"), "listed-members")
     withheld = materialize(largest.groupBy("product_id").agg(F.collect_list("order_id").alias("withheld")), "withheld")

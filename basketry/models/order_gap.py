@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
 from basketry.models.splits import TEST, in_split, split_orders
+from basketry.operators.joins import join_lookup
 from basketry.storage.scratch import materialize
 
 
@@ -23,8 +24,5 @@ def predict_order_gap(orders: DataFrame, prior_orders: float = 0.5) -> DataFrame
     overall = known.agg(median).first()[0] or 0.0
     rhythms = materialize(known.groupBy("user_id").agg(median.alias("median"), F.count("*").alias("gaps")), "rhythms")
     predicted = (or_zero(F.col("median") * F.col("gaps")) + overall * prior_orders) / (or_zero("gaps") + prior_orders)
-    return (
-        split.where(in_split(TEST))
-        .join(rhythms, "user_id", "left")
-        .select("user_id", "order_id", F.col("gap").alias("actual_days"), predicted.alias("predicted_days"))
-    )
+    asked = join_lookup(split.where(in_split(TEST)), rhythms, ["user_id"], "left")
+    return asked.select("user_id", "order_id", F.col("gap").alias("actual_days"), predicted.alias("predicted_days"))

@@ -91,7 +91,7 @@ def page_rank(
         .union(scores.select(pool, "node", damping * F.col("score"), (1 - damping) * F.col("score")))
         .toDF("source", "node", "share", "jump")
     )
-    with cached(flows.repartition(shuffle_width(edges), "node")) as flows:
+    with cached(flows.repartition(shuffle_width(edges, edges.count()), "node")) as flows:
         for step in range(1, iterations + 1):
             amount = (F.col("jump") + F.col("share") * F.col("score")).alias("amount")
             arriving = flows.join(lookup(scores, "source"), "source").select("node", amount)

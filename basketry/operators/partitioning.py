@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A broadcast table of this many rows of a few numbers takes some tens of megabytes.
 BROADCAST_ROWS = 500_000
+_ROWS_PER_TASK = 1_000_000
 
 
 def spread(stored: DataFrame, *keys: str) -> DataFrame:
@@ -48,7 +49,14 @@ def broadcast_if_small(stored: DataFrame, row_count: int | None = None) -> DataF
     return F.broadcast(stored) if row_count <= BROADCAST_ROWS else stored
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """A number of partitions for a step whose output dwarfs its input, which Spark would shrink too far."""
+def shuffle_width(rows: DataFrame, row_count: int | None = None) -> int:
+    """A fixed number of partitions, for a step whose work adaptive execution cannot judge by its input.
+
+    It is the session's number of shuffle partitions and at least one per core; given the number of rows to be
+    worked through, no more than those rows need.
+    """
     spark = rows.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if row_count is not None:
+        width = min(width, row_count // _ROWS_PER_TASK)
+    return max(width, spark.sparkContext.defaultParallelism)

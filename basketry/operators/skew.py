@@ -1,13 +1,12 @@
-"""Finding the groups that are too large to be treated like the others."""
+"""Finding the keys that have too many rows for one task."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.partitioning import broadcast_if_small
-from basketry.storage.scratch import materialize, materialize_counted
+from basketry.storage.scratch import materialize_counted
 
 HOT_ROWS = 50_000
 _SAMPLED_PER_HOT_KEY = 100
@@ -23,23 +22,3 @@ def hot_keys(stored: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -
     frequent = sampled.groupBy(*keys).count().where(F.col("count") >= needed)
     hot, found = materialize_counted(frequent.drop("count"), "hot-keys")
     return broadcast_if_small(hot, found) if found else None
-
-
-class GroupsBySize(NamedTuple):
-    """Rows divided by the size of their group."""
-
-    # The rows of the groups within the limit, each of which can safely be gathered into an array.
-    small: DataFrame
-    # The distinct rows of all other groups, stored, with their `group_rows`; None if there are none.
-    oversized: DataFrame | None
-
-
-def split_by_size(stored: DataFrame, key: str, max_rows: int) -> GroupsBySize:
-    """Count every group exactly and set those with more than `max_rows` rows apart."""
-    sizes = stored.groupBy(key).agg(F.count("*").alias("group_rows"))
-    large, found = materialize_counted(sizes.where(F.col("group_rows") > max_rows), "large-groups")
-    if not found:
-        return GroupsBySize(stored, None)
-    large = broadcast_if_small(large, found)
-    oversized = materialize(stored.join(large, key).distinct(), "oversized-groups")
-    return GroupsBySize(stored.join(large, key, "left_anti"), oversized)

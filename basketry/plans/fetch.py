@@ -15,7 +15,7 @@ from basketry.schemas import DEFAULT_EVAL_SET, RAW_ORDER
 from basketry.sources import documents
 from basketry.sources.endpoints import FetchError
 from basketry.sources.staging import StagingFolder
-from basketry.storage.scratch import cached
+from basketry.storage.scratch import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -65,15 +65,23 @@ def stage_responses(
     return report
 
 
-def order_headers(judged: DataFrame) -> DataFrame:
-    """One typed row per order of the readable responses, with its place in them and its uncleaned size."""
-    orders = judged.where(documents.is_readable()).select("response_id", F.posexplode("orders").alias("at", "order"))
-    fields = {name: F.col("order")[name] for name in RAW_ORDER.names}
-    fields["eval_set"] = text_or(fields["eval_set"], DEFAULT_EVAL_SET)
-    fields["raw_lines"] = F.size(fields.pop("products")).cast("bigint")
-    return orders.select(
-        "response_id", (F.col("at") + 1).alias("order_pos"), *(value.alias(name) for name, value in fields.items())
-    )
+def order_headers(responses: DataFrame, staging_dir: str) -> DataFrame:
+    """One typed row per order of the readable responses, with its place in them and its uncleaned size.
+
+    The other responses are recorded as rejected in the staging folder.
+    """
+
+    def header(order: Column, at: Column) -> Column:
+        fields = {"order_pos": at + 1} | {name: order[name] for name in RAW_ORDER.names}
+        fields["eval_set"] = text_or(fields["eval_set"], DEFAULT_EVAL_SET)
+        fields["raw_lines"] = F.size(fields.pop("products")).cast("bigint")
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    judged = documents.judge_responses(spread(responses))
+    judged = materialize(judged.withColumn("orders", F.transform("orders", header)), "order-headers")
+    readable = documents.is_readable()
+    StagingFolder(responses.sparkSession, staging_dir).record_rejects("responses", judged.where(~readable))
+    return documents.orders_of(judged.where(readable), "response_id")
 
 
 def refresh_counters(responses: DataFrame) -> DataFrame:

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from basketry.operators import cleaning
 from basketry.operators.flatten import line_rows, order_rows
-from basketry.operators.partitioning import spread
 from basketry.plans import fetch, layout, load, publish, sql_access
 from basketry.plans.refresh import refresh
 from basketry.reports import baskets
-from basketry.sources import documents
 from basketry.sources.datasets import read_deliveries, read_responses, read_snapshot, read_staged_files
 from basketry.sources.staging import StagingFolder
-from basketry.storage.scratch import materialize, scratch_path
+from basketry.storage.scratch import scratch_path
 from basketry.storage.warehouse import Warehouse, trial_database
 
 # Trial loads carry a fixed time, so that running one twice gives the same rows.
@@ -30,7 +28,7 @@ WITH slots AS (
     GROUP BY order_id, department
 )
 SELECT department, time_category, count(*) AS total_orders, sum(items) AS total_items,
-       round_even(sum(reordered) * 100D / sum(items), 2) AS reorder_rate_pct
+       sum(reordered) / sum(items) AS reorder_share
 FROM sold JOIN slots USING (order_id)
 GROUP BY department, time_category
 ORDER BY department, time_category
@@ -39,10 +37,7 @@ ORDER BY department, time_category
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed order fields of every readable response; the other responses are recorded as rejected."""
-    judged = materialize(documents.judge_responses(spread(read_responses(spark, data_dir))), "judged")
-    staging = StagingFolder(spark, scratch_path(spark, "staging"))
-    staging.record_rejects("responses", judged.where(~documents.is_readable()))
-    return fetch.order_headers(judged)
+    return fetch.order_headers(read_responses(spark, data_dir), scratch_path(spark, "staging"))
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT department, time_category, count(DISTINCT order_id) AS total_orders, count(*) AS total_items,
-       round_even(sum(is_reordered) * 100 / count(*) * 100, 0) / 100 AS reorder_rate_pct
+       avg(is_reordered) AS reorder_share
 FROM basket_lines
 JOIN (SELECT order_id, min(order_time_category) AS time_category FROM basket_orders GROUP BY ALL) USING (order_id)
 GROUP BY ALL ORDER BY 1, 2

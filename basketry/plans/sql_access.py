@@ -35,5 +35,6 @@ def run_query(spark: SparkSession, query: str, parameters: dict[str, Any] | None
     The text is parsed in parentheses, where Spark accepts queries only, so that a stray DROP or INSERT is
     refused instead of changing a published table.
     """
-    spark.sql(_ROUND_EVEN)
+    if "round_even" in query.lower():
+        spark.sql(_ROUND_EVEN)
     return spark.sql(f"({query.strip().rstrip(';')}\n)", args=parameters)

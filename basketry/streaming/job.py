@@ -14,9 +14,11 @@ from basketry.storage.table_set import Draft, TableSet
 
 DEFAULT_INTERVAL = timedelta(minutes=10)
 
-# State grows with the distinct keys ever seen, because rows count however late they come. RocksDB keeps it
-# off the heap, and with a changelog each trigger uploads only what it changed.
-_STATE_ON_DISK = {
+_STREAM_DEFAULTS = {
+    # Without this a cached micro-batch keeps every shuffle partition and is written as that many tiny files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # State grows with the distinct keys ever seen, because rows count however late they come. RocksDB keeps it
+    # off the heap, and with a changelog each trigger uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -60,7 +62,7 @@ class StreamJob(ABC):
             if interval is None
             else {"processingTime": f"{interval // timedelta(milliseconds=1)} milliseconds"}
         )
-        with with_defaults(stream.sparkSession, _STATE_ON_DISK):
+        with with_defaults(stream.sparkSession, _STREAM_DEFAULTS):
             return (
                 self.prepare(stream)
                 .writeStream.outputMode("update")
