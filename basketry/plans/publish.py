@@ -1,6 +1,7 @@
 """Publishing reports as result tables, so that a dashboard reads a few rows instead of the snapshot."""
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.plans.sql_access import read_database
-from basketry.reports.library import REPORTS
+from basketry.reports.library import REPORTS, shared_steps
 from basketry.session import run_together
 from basketry.snapshot import Snapshot
 from basketry.storage import catalog
+from basketry.storage.scratch import cached
 from basketry.storage.table_set import TableSet
 from basketry.storage.warehouse import DEFAULT_DATABASE
 
@@ -92,7 +94,10 @@ def publish_reports(
 
     before = results.latest().notes
     due = [name for name in reports if before.get(name, {}).get("snapshot_id") != snapshot_id]
-    run_together(spark, *(partial(publish, name) for name in due))
+    with ExitStack() as caches:
+        for step in shared_steps(snapshot):
+            caches.enter_context(cached(step))
+        run_together(spark, *(partial(publish, name) for name in due))
     _register(results, database, "report")
 
     after = results.latest().notes

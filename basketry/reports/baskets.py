@@ -18,8 +18,10 @@ from basketry.reports.orders import order_type
 FUNNEL_STEPS = ("Total Orders", "Repeat Orders", "Repeat + Reordered Item", "High Loyalty (reorder >50%)")
 
 
-def _line_totals(lines: DataFrame, **more: Column) -> DataFrame:
-    return count_by(lines, ["order_id"], "line_rows", **more)
+def per_order_totals(lines: DataFrame) -> DataFrame:
+    """What the reports need to know of each order's lines. Spark computes only the columns that are used."""
+    reorders = {"reorders": F.sum("is_reordered"), "has_reorder": F.bool_or(F.col("is_reordered") == 1)}
+    return count_by(lines, ["order_id"], "line_rows", **reorders)
 
 
 def _pair_sum(per_order: str) -> Column:
@@ -44,7 +46,7 @@ def _sizes_by_day(orders: DataFrame, line_totals: DataFrame) -> DataFrame:
 
 def basket_size_by_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Mean basket size per weekday."""
-    return _sizes_by_day(orders, _line_totals(lines))
+    return _sizes_by_day(orders, per_order_totals(lines))
 
 
 def nested_basket_size_by_day(cleaned: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def nested_basket_size_by_day(cleaned: DataFrame) -> DataFrame:
 def basket_size_by_time_category(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Mean basket size per part of the day, largest first."""
     return (
-        _basket_sizes(orders, _line_totals(lines), ["order_time_category"])
+        _basket_sizes(orders, per_order_totals(lines), ["order_time_category"])
         .select(F.col("order_time_category").alias("time_category"), "avg_basket_size")
         .orderBy(F.desc("avg_basket_size"), "time_category")
     )
@@ -64,9 +66,8 @@ def basket_size_by_time_category(orders: DataFrame, lines: DataFrame) -> DataFra
 
 def first_vs_repeat_profile(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """First and repeat orders compared by basket size and reorder rate."""
-    line_totals = _line_totals(lines, reorders=F.sum("is_reordered"))
     rate = percent(_pair_sum("reorders"), _pair_sum("line_rows"), 2).alias("reorder_rate_pct")
-    profile = _basket_sizes(orders, line_totals, ["is_first_order"], rate)
+    profile = _basket_sizes(orders, per_order_totals(lines), ["is_first_order"], rate)
     return profile.select(order_type(), "total_orders", "avg_basket_size", "reorder_rate_pct")
 
 
@@ -89,14 +90,11 @@ def loyalty_funnel(orders: DataFrame, lines: DataFrame) -> DataFrame:
     All four steps come from one scan of each table.
     """
     per_order = orders.groupBy("order_id").agg(F.bool_or(F.col("is_first_order") == 0).alias("is_repeat"))
-    contents = lines.groupBy("order_id").agg(
-        F.bool_or(F.col("is_reordered") == 1).alias("has_reorder"),
-        (percent(F.sum("is_reordered"), F.count("*"), 0) > 50).alias("mostly_reorders"),
-    )
-    repeat = F.col("is_repeat")
-    reached = (F.lit(True), repeat, repeat & F.col("has_reorder"), repeat & F.col("mostly_reorders"))
+    repeat, mostly_reorders = F.col("is_repeat"), percent(F.col("reorders"), F.col("line_rows"), 0) > 50
+    reached = (F.lit(True), repeat, repeat & F.col("has_reorder"), repeat & mostly_reorders)
     steps = [
         F.struct(F.lit(label).alias("funnel_step"), F.count_if(condition).alias("total"))
         for label, condition in zip(FUNNEL_STEPS, reached)
     ]
-    return per_order.join(contents, "order_id", "left").agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    joined = per_order.join(per_order_totals(lines), "order_id", "left")
+    return joined.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))

@@ -37,3 +37,12 @@ REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "first_order_departments": lambda snapshot: baskets.first_order_departments(*snapshot),
     "loyalty_funnel": lambda snapshot: baskets.loyalty_funnel(*snapshot),
 }
+
+
+def shared_steps(snapshot: Snapshot) -> list[DataFrame]:
+    """The costly aggregates that several reports start from. While these are cached, Spark reuses them in each."""
+    return [
+        baskets.per_order_totals(snapshot.lines),
+        products.per_department_totals(snapshot.lines),
+        orders.per_hour_totals(snapshot.orders),
+    ]

@@ -69,9 +69,13 @@ def orders_by_time_category(orders: DataFrame) -> DataFrame:
     return largest_first(orders, ["order_time_category"], "total_orders")
 
 
-def _hours(orders: DataFrame) -> tuple[DataFrame, list[Column]]:
-    hours = _distinct_orders(orders, F.col("order_hour_of_day").alias("peak_hour"))
-    return hours, [F.desc("total_orders"), F.asc("peak_hour"), F.asc("day_name")]
+def per_hour_totals(orders: DataFrame) -> DataFrame:
+    """Distinct orders for each hour of the week."""
+    return _distinct_orders(orders, F.col("order_hour_of_day").alias("peak_hour"))
+
+
+def _busiest_first() -> list[Column]:
+    return [F.desc("total_orders"), F.asc("peak_hour"), F.asc("day_name")]
 
 
 def peak_hours_as_written(orders: DataFrame, limit: int = 7) -> DataFrame:
@@ -80,14 +84,12 @@ def peak_hours_as_written(orders: DataFrame, limit: int = 7) -> DataFrame:
     The limit applies to the whole week, so the panel normally shows seven hours of its first day.
     `peak_hour_per_day` gives one hour for each day.
     """
-    hours, busiest_first = _hours(orders)
-    return hours.orderBy("order_dow", *busiest_first).limit(limit).drop("order_dow")
+    return per_hour_totals(orders).orderBy("order_dow", *_busiest_first()).limit(limit).drop("order_dow")
 
 
 def peak_hour_per_day(orders: DataFrame) -> DataFrame:
     """The hour with the most distinct orders on each weekday; the earlier one on a tie."""
-    hours, busiest_first = _hours(orders)
-    peaks = top_per_group(hours, ["order_dow"], busiest_first, 1, "place")
+    peaks = top_per_group(per_hour_totals(orders), ["order_dow"], _busiest_first(), 1, "place")
     return peaks.orderBy("order_dow").drop("order_dow", "place")
 
 

@@ -37,10 +37,23 @@ def department_volume(lines: DataFrame) -> DataFrame:
     return largest_first(lines, ["department"], "total_products_sold")
 
 
+def per_department_totals(lines: DataFrame) -> DataFrame:
+    """Volume, loyalty, reach and breadth of each department. Spark computes only the columns that are used."""
+    return count_by(
+        lines,
+        ["department"],
+        "total_items",
+        reorder_rate_pct=percent(F.sum("is_reordered"), F.count("*"), 1),
+        total_orders=F.count_distinct("order_id"),
+        unique_products=F.count_distinct("product_id"),
+    )
+
+
 def top_departments(lines: DataFrame, limit: int = 10) -> DataFrame:
     """The departments with the most lines, and the number of orders in which they appear."""
-    orders = F.count_distinct("order_id")
-    return largest_first(lines, ["department"], "total_items_ordered", jumlah_order=orders).limit(limit)
+    departments = per_department_totals(lines).select("department", "total_items", "total_orders")
+    largest = departments.orderBy(F.desc("total_items"), "department").limit(limit)
+    return largest.toDF("department", "total_items_ordered", "jumlah_order")
 
 
 def _reorder_rates(lines: DataFrame, flag: str, places: int) -> DataFrame:
@@ -75,14 +88,6 @@ def cart_position_by_department(lines: DataFrame) -> DataFrame:
 
 def department_profile(lines: DataFrame) -> DataFrame:
     """Departments ranked by volume, with their loyalty, the orders they reach and the breadth of their range."""
-    departments = count_by(
-        lines,
-        ["department"],
-        "total_items",
-        reorder_rate_pct=percent(F.sum("is_reordered"), F.count("*"), 1),
-        total_orders=F.count_distinct("order_id"),
-        unique_products=F.count_distinct("product_id"),
-    )
     # The window sees one row per department.
     rank = F.row_number().over(Window.orderBy(F.desc("total_items"), "department"))
-    return departments.select(rank.cast("bigint").alias("dept_rank"), "*").orderBy("dept_rank")
+    return per_department_totals(lines).select(rank.cast("bigint").alias("dept_rank"), "*").orderBy("dept_rank")

@@ -164,8 +164,8 @@ def odd_documents(rng: random.Random) -> list[str]:
     return texts + texts[-3:]
 
 
-def odd_datasets() -> dict[str, list[dict]]:
-    rng = random.Random(1)
+def odd_datasets(seed: int = 1) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     orders, lines = _odd_snapshot(rng)
     texts = odd_documents(rng)
     bodies = [None, *texts]

@@ -5,9 +5,10 @@ import pytest
 from basketry.insights import queries as insights
 from basketry.plans import queries as plans
 from basketry.reports import queries as reports
-from basketry.reports.library import REPORTS
+from basketry.reports.library import REPORTS, shared_steps
 from basketry.sources import documents
 from basketry.sources.datasets import read_responses, read_snapshot
+from basketry.storage.scratch import cached
 from tests.support import physical_plan, settings
 
 
@@ -47,3 +48,12 @@ def test_the_funnel_scans_each_table_once(spark, sample_dir):
 
 def test_a_limit_per_group_applies_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in physical_plan(insights.top_products_per_department(spark, sample_dir))
+
+
+def test_cached_shared_steps_replace_the_scan_of_the_lines(spark, sample_dir):
+    snapshot = read_snapshot(spark, sample_dir)
+    per_order, per_department, _ = shared_steps(snapshot)
+    assert "product_id" not in physical_plan(REPORTS["top_departments"](snapshot))
+    with cached(per_order), cached(per_department):
+        for name in ("loyalty_funnel", "first_vs_repeat_profile", "top_departments", "department_profile"):
+            assert "InMemoryTableScan" in physical_plan(REPORTS[name](snapshot))
