@@ -42,7 +42,9 @@ def customer_segments(
     K-means finds a local optimum, so it is started several times side by side and the tightest result is kept.
     """
     mixes = materialize(_mixes(lines, max_dimensions), "mixes").withColumn("features", array_to_vector(F.col("mix")))
-    if mixes.isEmpty():
+    (mixes_differ,) = mixes.agg(F.min("mix") != F.max("mix")).first()
+    if not mixes_differ:
+        # Spark's k-means fails on fewer than two distinct points.
         return mixes.select("user_id", "total_items", F.lit(0).alias("segment"))
     with cached(mixes.select("features")) as points:
         k_means = partial(KMeans, k=segments, tol=1e-3, maxIter=30, predictionCol="segment")

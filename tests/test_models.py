@@ -129,6 +129,11 @@ def test_equal_mixes_share_a_segment_even_among_few_customers(spark):
     assert found[1] == found[2] != found[3]
 
 
+def test_customers_who_all_buy_alike_form_one_segment(spark):
+    lines = frame(spark, schemas.LINE_TABLE, [line_row(user_id=user) for user in (1, 2, 2)])
+    assert sorted(tuples(segments.customer_segments(lines))) == [(1, 1, 0), (2, 2, 0)]
+
+
 def test_order_gap_rows(spark, any_dir):
     predicted = queries.predict_order_gap(spark, any_dir).where("predicted_days BETWEEN 0 AND 1000")
     expected = "SELECT user_id, order_id, gap AS actual_days FROM split WHERE test AND gap > 0"
