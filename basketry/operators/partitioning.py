@@ -13,11 +13,14 @@ _ROWS_PER_TASK = 1_000_000
 def spread(stored: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small stored table before costly per-row work.
 
-    A table that already has enough splits, as any large one does, is returned as it is, without a shuffle.
-    With keys, rows that agree on them stay together.
+    Spark cuts such a table into splits by bytes, but its few row groups may all fall into one or two of them.
+    A table with more splits than cores, as any large one, is returned as it is, without a shuffle. With keys,
+    every core gets a range of them.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() * 2 > cores else stored.repartition(cores, *keys)
+    if stored.rdd.getNumPartitions() > cores:
+        return stored
+    return stored.repartitionByRange(cores, *keys) if keys else stored.repartition(cores)
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -50,7 +53,7 @@ def broadcast_if_small(stored: DataFrame, row_count: int | None = None) -> DataF
 
 
 def shuffle_width(rows: DataFrame, row_count: int | None = None) -> int:
-    """A fixed number of partitions, for a step whose work adaptive execution cannot judge by its input.
+    """A fixed number of partitions, for a step whose work adaptive execution cannot tell from its input.
 
     It is the session's number of shuffle partitions and at least one per core; given the number of rows to be
     worked through, no more than those rows need.

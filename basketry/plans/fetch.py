@@ -46,7 +46,7 @@ def stage_responses(
     """
     staging = StagingFolder(responses.sparkSession, staging_dir)
     accepted = documents.is_loadable() if check_ranges else documents.is_readable()
-    with cached(documents.judge_responses(spread(responses, "fetched_at"))) as judged:
+    with cached(documents.judge_responses(spread(responses, "fetched_at", "response_id"))) as judged:
         counts = judged.agg(
             total(F.when(documents.is_readable(), documents.order_count())),
             total(F.when(accepted, documents.order_count())),

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql.types import ArrayType
 
 from basketry import schemas
+from basketry.plans.load import validate_files
 from basketry.sources import documents
 from tests import made_up
 from tests.made_up import envelope
@@ -65,6 +66,12 @@ def test_ranges_follow_the_stored_types(spark):
     assert [row.verdict for row in judged] == [verdict for _, verdict in cases]
 
 
+def test_a_very_long_document_is_read_whole_and_in_linear_time(spark):
+    text = json.dumps([{"order_id": number, "eval_set": "x" * 200} for number in range(100_000)])
+    files = made_up.frame(spark, schemas.STAGED_FILE, [{"file_name": "long.json", "file_text": text}])
+    assert tuple(validate_files(files).first()) == ("long.json", "ok", "array", 100_000, 0)
+
+
 UNREADABLE = None
 ODD_VALUES = [None, True, False, 0, 0.0, "", [], {}, [1], {"a": 1}, "x", "NaN", "1d", " 8", "2.5", -1, 300]
 
