@@ -11,6 +11,8 @@ from basketry.storage.scratch import materialize, materialize_counted
 
 TILE_ROWS = 512
 _SAMPLED_PER_TILE = 16
+# A smaller grid would save less than it costs.
+_MIN_TILES = 5
 
 
 def join_lookup(
@@ -75,7 +77,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_r
 
     samples = sample(left, "_rows").union(sample(right, "_columns"))
     sizes = samples.groupBy(*keys).agg(extent("_rows"), extent("_columns"))
-    grids, found = materialize_counted(sizes.where(F.col("_rows") * F.col("_columns") > 1), "grids")
+    grids, found = materialize_counted(sizes.where(F.col("_rows") * F.col("_columns") >= _MIN_TILES), "grids")
     if not found:
         return left.join(right, list(keys))
 

@@ -20,7 +20,7 @@ class AppendOrders(StreamJob):
     name = "append_orders"
 
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
-        unseen = unseen_deliveries(batch, self.tables.read(ORDERS.name, "delivery_id bigint"))
+        unseen = unseen_deliveries(batch, self.tables, ORDERS.name, draft)
         with cached(unseen):
             for spec, rows in clean_and_flatten(unseen, F.col("fetched_at"), carry=["delivery_id"]).tables():
                 draft.append(spec.name, rows)

@@ -107,8 +107,7 @@ class TopProducts(StreamJob):
         return stream.select("delivery_id", step_start, products.alias("products"))
 
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
-        counted = self.tables.read(self._SEEN, "delivery_id bigint")
-        with cached(batch), cached(unseen_deliveries(batch, counted)) as unseen:
+        with cached(batch), cached(unseen_deliveries(batch, self.tables, self._SEEN, draft)) as unseen:
             draft.append(self._SEEN, unseen.select("delivery_id"))
             lines = unseen.select("step_start", F.inline("products"), F.lit(1).alias("total_ordered"))
             with cached(self._add_up(lines, "step_start")) as added:

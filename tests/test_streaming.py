@@ -18,6 +18,7 @@ from basketry.statements import statement
 from basketry.storage.table_set import TableSet
 from basketry.streaming.activity import CustomerActivity, HourlyIntake
 from basketry.streaming.merged_table import MergedTable
+from basketry.streaming.novelty import unseen_deliveries
 from basketry.streaming.order_tables import AppendOrders, UpsertOrders
 from basketry.streaming.sales import DepartmentTotals, TopProducts
 from basketry.streaming.snapshots import ContinuousLoader, PollingRefresh, RecurringRefresh
@@ -103,6 +104,15 @@ def test_a_running_job_retries_each_failed_micro_batch_and_keeps_its_state_on_di
     assert any(tmp_path.rglob("*.changelog"))
 
 
+def test_replays_are_looked_for_only_where_their_ids_can_be(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    for ids, expected, portions_read in (([1, 2, 2], [1, 2], 0), ([5, 9], [5, 9], 0), ([9, 7, 10], [7, 10], 1)):
+        with tables.transaction() as draft:
+            unseen = unseen_deliveries(spark.createDataFrame(zip(ids), "delivery_id long"), tables, "seen", draft)
+            assert len({path.rpartition("/")[0] for path in unseen.inputFiles()}) == portions_read
+            assert sorted(row.delivery_id for row in draft.append("seen", unseen).collect()) == expected
+
+
 def test_a_merged_table_is_compacted_without_changing_its_content(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     sums = MergedTable(tables, "sums", lambda rows: rows.groupBy("key").sum("id").toDF("key", "id"), max_portions=3)
