@@ -1,18 +1,11 @@
-"""Customers: their profiles, whether they come back, and how soon they buy a product again."""
-
-from dataclasses import replace
+"""Customers: their profiles, and whether they come back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
-from basketry.operators.joins import join_in_tiles
-from basketry.operators.medians import medians
-from basketry.operators.sequences import OrderedGroups, number_block
-from basketry.operators.skew import HOT_ROWS, hot_keys
 from basketry.operators.voting import elect, most_voted
 from basketry.schemas import GAP
-from basketry.storage.scratch import materialize
 
 
 def customer_profiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -72,37 +65,3 @@ def loyalty_by_order_number(orders: DataFrame) -> DataFrame:
         (returned / F.col("customers")).alias("return_share"),
         "flagged_first",
     )
-
-
-def repurchase_intervals(orders: DataFrame, lines: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Per product: the mean and the exact median of the days until the same customer buys it again.
-
-    Orders carry no date, so each customer's timeline is rebuilt by adding up the gaps between their visits.
-    A visit is one order number; a negative gap counts as 0, and a hole in the history adds nothing.
-    """
-    placed = orders.where((F.col("order_id") > 0) & (F.col("user_id") > 0) & (F.col("order_number") > 0))
-    visit = ["user_id", "order_number"]
-    timeline = OrderedGroups(
-        ["user_id"], ["order_number"], number_block("order_number"), hot_keys(placed, ["user_id"], hot_rows)
-    )
-    gaps = placed.groupBy(*visit).agg(F.greatest(F.max(GAP).cast("double"), F.lit(0.0)).alias("gap"))
-    days = timeline.running_sum(gaps, "day", F.col("gap")).drop("gap")
-    dated_orders = materialize(placed.select("order_id", *visit).distinct().join(days, visit), "dated-orders")
-
-    order = ["order_id", "user_id"]
-    bought = lines.where(F.col("product_id") != 0).select(*order, "product_id")
-    # An order stored under several numbers belongs to several visits, so this join is many-to-many.
-    if hot_keys(bought, order, hot_rows) is not None:
-        bought = materialize(bought.distinct(), "bought")
-    purchases = join_in_tiles(bought, dated_orders, order).drop("order_id").distinct()
-    repeats = replace(timeline, keys=["user_id", "product_id"]).previous(purchases, "day_before", F.col("day"))
-    waited = (F.col("day") - F.col("day_before")).alias("days")
-    intervals = materialize(
-        repeats.where(F.col("day_before").isNotNull()).select("product_id", "user_id", waited), "intervals"
-    )
-    summary = intervals.groupBy("product_id").agg(
-        F.count("*").alias("intervals"),
-        F.count_distinct("user_id").alias("customers"),
-        F.avg("days").alias("mean_days"),
-    )
-    return summary.join(medians(intervals, "product_id", "days", "median_days", hot_rows), "product_id")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.insights import assortment, categories, customers, estimates
+from basketry.insights import assortment, categories, customers, estimates, repurchase
 from basketry.sources.datasets import read_lines, read_orders, read_snapshot
 from basketry.storage.scratch import scratch_path
 from basketry.storage.table_set import TableSet
@@ -20,7 +20,7 @@ def loyalty_by_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_repurchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and median days until a customer buys a product again."""
-    return customers.repurchase_intervals(*read_snapshot(spark, data_dir))
+    return repurchase.repurchase_intervals(*read_snapshot(spark, data_dir))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,18 @@ _BLOCKS_PER_UNIT = 1024
 
 
 def medians(stored: DataFrame, key: str, value: str, name: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """The median of `value` for each `key`: the mean of the middle two where their number is even.
+    """The median of `value` for each `key`, from one row per distinct value with its positive `count`.
 
-    Spark's own `median` holds all distinct values of a group in memory, which suits all but the hot groups.
-    Those are reduced to a count per value, and a running total of the counts finds the middle.
+    Of an even number of values it is the mean of the middle two. Spark's own `percentile` holds all distinct
+    values of a group in memory. Where they are too many, a running total of the counts finds the middle.
     """
     hot = hot_keys(stored, [key], hot_rows)
     ordinary = stored if hot is None else stored.join(hot, key, "left_anti")
-    found = ordinary.groupBy(key).agg(F.median(value).alias(name))
+    found = ordinary.groupBy(key).agg(F.percentile(value, 0.5, F.col("count")).alias(name))
     if hot is None:
         return found
 
-    counts = stored.join(hot, key, "left_semi").groupBy(key, value).count()
+    counts = stored.join(hot, key, "left_semi")
     # asinh rises with the value and stays below 711 for every double, which bounds the number of blocks.
     block = F.rint(F.asinh(value) * _BLOCKS_PER_UNIT)
     reached = OrderedGroups([key], [value], block, hot).running_sum(counts, "through", F.col("count"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.insights.customers import repurchase_intervals
+from basketry.insights.repurchase import repurchase_intervals
 from basketry.mining import anchors, cart_flow, itemsets, pairs
 from basketry.mining.baskets import gather_baskets
 from basketry.operators.dense_edges import link_consecutive_steps
@@ -52,6 +52,21 @@ def test_cart_flow_combines_short_long_and_crowded_carts(spark, tmp_path):
     assert_matches_sql(ranked, folder, statement("cart_flow_rank"))
 
 
+@pytest.mark.parametrize(("hot_rows", "standing_visits"), [(10, 3), (1000, 3), (1000, 1000)])
+def test_orders_stored_under_many_numbers(spark, tmp_path, hot_rows, standing_visits):
+    rng = random.Random(0)
+    orders, lines = [], []
+    for user_id in (1, 2, 3):
+        for order_id in range(1, 25):
+            for _ in range({(1, 1): 15, (1, 2): 6, (2, 7): 3}.get((user_id, order_id), 1)):
+                timing = {"order_number": rng.randrange(1, 40) * 5000, schemas.GAP: rng.choice([-1, 0, 0.1, 3, 7])}
+                orders.append(order_row(order_id, user_id=user_id, **timing))
+            lines += [line_row(order_id, rng.randrange(30), user_id=user_id) for _ in range(12)]
+    folder = write_data_folder(tmp_path, basket_orders=orders, basket_lines=[*lines, line_row(1, 99)])
+    found = repurchase_intervals(*read_snapshot(spark, folder), hot_rows, standing_visits)
+    assert_matches_sql(found, folder, statement("product_repurchase_interval"))
+
+
 def test_dense_edges_carry_amounts_across_tiles(spark):
     rng = random.Random(0)
     placed = {(rng.randrange(2), rng.randrange(-2, 9), rng.randrange(-5, 50)) for _ in range(150)}
@@ -106,7 +121,7 @@ def test_medians_are_exact(spark, hot_rows):
     rng = random.Random(0)
     groups = {size: [rng.choice([0.0, 1.0, -2.5, 1e300, rng.random()]) for _ in range(size)] for size in range(1, 30)}
     rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key int, value double")
-    found = dict(tuples(medians(rows, "key", "value", "median", hot_rows)))
+    found = dict(tuples(medians(rows.groupBy("key", "value").count(), "key", "value", "median", hot_rows)))
     assert found == pytest.approx({key: median(values) for key, values in groups.items()})
 
 
