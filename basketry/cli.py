@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry import schemas
 from basketry.plans import publish, sql_access
-from basketry.plans.fetch import stage_responses
-from basketry.plans.load import load_staged
-from basketry.plans.refresh import refresh
+from basketry.plans.fetch import FetchReport, stage_responses
+from basketry.plans.load import LoadReport, load_staged
+from basketry.plans.refresh import RefreshReport, refresh
 from basketry.plans.retry import RETRY_DELAY, with_retry
 from basketry.quality import repair
 from basketry.session import build_session
@@ -57,18 +57,18 @@ def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return with_retry(partial(endpoints.fetch, requests, strict=args.strict), args.retries, args.retry_delay)
 
 
-def _fetch(spark: SparkSession, args: Namespace):
+def _fetch(spark: SparkSession, args: Namespace) -> FetchReport:
     """Ask the endpoints, clean their orders and stage them."""
-    return stage_responses(_responses(spark, args), args.staging)
+    return stage_responses(_responses(spark, args), args.staging, strict=args.strict)
 
 
-def _load(spark: SparkSession, args: Namespace):
+def _load(spark: SparkSession, args: Namespace) -> LoadReport:
     """Replace the snapshot with what waits in the staging folder."""
     load = partial(load_staged, args.staging, _warehouse(spark, args), args.loaded_at, strict=args.strict)
     return with_retry(load, args.retries, args.retry_delay)
 
 
-def _refresh(spark: SparkSession, args: Namespace):
+def _refresh(spark: SparkSession, args: Namespace) -> RefreshReport:
     """Fetch, then load."""
     options = {"strict": args.strict, "retries": args.retries, "retry_delay": args.retry_delay}
     return refresh(_responses(spark, args), args.staging, _warehouse(spark, args), args.loaded_at, **options)
@@ -102,7 +102,7 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the snapshot, without the copies that repeated loads left, to another warehouse folder."""
+    """Write the snapshot without its copies to another warehouse folder, and point the database at that."""
     repaired = repair.deduplicate(_warehouse(spark, args).snapshot(), Warehouse(spark, args.target, args.database))
     return repaired.stacked().groupBy("table_name", "copies").count().orderBy("table_name", "copies")
 
@@ -154,7 +154,7 @@ def _parser() -> ArgumentParser:
         "--data": {"required": True, "help": "a data folder or a warehouse folder"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
         "--loaded-at": {"type": datetime.fromisoformat, "help": "load time in UTC; by default, now"},
-        "--strict": {"action": "store_true", "help": "fail on a failed request or a bad file"},
+        "--strict": {"action": "store_true", "help": "fail on a failed request, a bad response or a bad file"},
         "--retries": {"type": int, "default": 1},
         "--retry-delay": {"type": _seconds, "default": RETRY_DELAY, "metavar": "SECONDS"},
         "--interval": {"type": _seconds, "default": DEFAULT_INTERVAL, "metavar": "SECONDS"},

@@ -35,7 +35,7 @@ def snapshot_paths(spark: SparkSession, data_dir: str) -> list[str]:
     """Where the order table and the line table lie. A warehouse's folder gives those of its newest load."""
     store = TableSet(spark, data_dir)
     loaded = store.latest().folders
-    if loaded:
+    if all(spec.name in loaded for spec in TABLES):
         return [store.root / folder for spec in TABLES for folder in loaded[spec.name]]
     return [dataset_path(store.root.path, name) for name in (ORDERS, LINES)]
 

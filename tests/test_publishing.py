@@ -8,6 +8,7 @@ from basketry import cli
 from basketry.plans import publish, sql_access
 from basketry.reports.library import REPORTS
 from basketry.sources.datasets import DELIVERIES, dataset_path, read_snapshot
+from basketry.sources.endpoints import FetchError
 from basketry.statements import statement
 from basketry.storage.table_set import TableSet
 from basketry.storage.warehouse import trial_database
@@ -80,3 +81,20 @@ def test_command_line_from_endpoint_to_report(spark, odd_dir, tmp_path, capsys):
     assert "updated" in run("merge", "--deliveries", dataset_path(odd_dir, DELIVERIES), *tables)
     run("stream", "hourly_intake", "--source", f"{odd_dir}/{DELIVERIES}*", "--target", tmp_path / "intake", "--once")
     assert not TableSet(spark, str(tmp_path / "intake")).read("hourly_intake").isEmpty()
+
+
+def test_a_strict_fetch_fails_on_an_unreadable_answer_and_stages_nothing(spark, tmp_path):
+    with pytest.raises(FetchError):
+        cli.main(["fetch", "--endpoints", "data:,{}", "data:,17", "--staging", str(tmp_path), "--strict"], spark)
+    assert not any((tmp_path / "batches").iterdir())
+
+
+def test_command_line_publishes_reports_once_per_load(spark, warehouse, empty_dir, tmp_path, capsys):
+    for _ in range(2):
+        warehouse.replace(read_snapshot(spark, empty_dir))
+    folder = ["--warehouse", warehouse.store.root.path]
+    for status in ("published", "current"):
+        cli.main(["reports", *folder, "--database", warehouse.database, "--target", str(tmp_path / "reports")], spark)
+        assert capsys.readouterr().out.count(status) == len(REPORTS)
+    cli.main(["superseded", *folder], spark)
+    assert capsys.readouterr().out.splitlines() == warehouse.store.superseded() != []
