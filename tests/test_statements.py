@@ -1,12 +1,12 @@
 """Every query that has a SQL definition gives that result, on realistic, odd and empty data."""
 
-import importlib
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-import basketry
+from basketry.cli import all_queries
 from basketry.statements import statement
 from tests.support import assert_matches_sql
 
@@ -15,13 +15,11 @@ SORTED_ELSEWHERE = {"feed_to_basket_report", "adhoc_sql"}
 
 
 def defined_queries():
-    for module_file in sorted(Path(basketry.__file__).parent.glob("*/queries.py")):
-        package = module_file.parent
-        module = importlib.import_module(f"basketry.{package.name}.queries")
-        for name in sorted(path.stem for path in package.glob("sql/*.sql")):
-            if hasattr(module, name):
-                ordered = name in SORTED_ELSEWHERE or (package.name == "reports" and name not in UNSORTED_REPORTS)
-                yield pytest.param(getattr(module, name), ordered, id=name)
+    for name, query in sorted(all_queries().items()):
+        package = Path(inspect.getfile(query)).parent
+        if (package / "sql" / f"{name}.sql").exists():
+            ordered = name in SORTED_ELSEWHERE or (package.name == "reports" and name not in UNSORTED_REPORTS)
+            yield pytest.param(query, ordered, id=name)
 
 
 @pytest.fixture(scope="module")
