@@ -7,4 +7,5 @@ _BY_LANGUAGE = {
     "es": "al con de del el en es la las lo los no para por que se su un una y",
 }
 
+ENGLISH_STOP_WORDS = tuple(_BY_LANGUAGE["en"].split())
 STOP_WORDS = tuple(sorted({word for words in _BY_LANGUAGE.values() for word in words.split()}))
