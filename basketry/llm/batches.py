@@ -45,6 +45,8 @@ def map_batches(
         for columns in filter(None, map(function, _slices(batches, slice_bytes))):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
             yield pa.record_batch(arrays, schema=arrow_schema)
+            # Workers are reused, and would otherwise each hold on to the most that any batch ever needed.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

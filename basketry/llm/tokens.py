@@ -1,11 +1,13 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
-from itertools import chain, pairwise
-from pathlib import Path
+from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -15,49 +17,80 @@ from basketry.llm.expressions import text_or_empty
 from basketry.llm.words import split_words
 
 SEQUENCE_TOKENS = 4096
-# The larger a batch, the smaller the share of its words that are distinct.
-_SLICE_BYTES = 32 << 20
+CACHED_WORDS = 1_000_000
+_SLICE_BYTES = 8 << 20
 _TEXTS_AT_ONCE = 512
-_PROBE = "It's 12 o'clock,  Zoë.\nAnd\tnow ... ?"
 
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = '!"#$%&)*,.:;?'
+_PROBE = f"It's 12 o'clock,  ZOË.\nAnd\tnow{_CLOSING_MARKS} {_LATIN_LETTERS} ... ?"
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[int]]:
-    for start in range(0, len(texts), _TEXTS_AT_ONCE):
-        chunk = strings(texts.slice(start, _TEXTS_AT_ONCE)).tolist()
-        yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(chunk, add_special_tokens=False))
 
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    chunks = (strings(texts.slice(start, _TEXTS_AT_ONCE)).tolist() for start in range(0, len(texts), _TEXTS_AT_ONCE))
+    ids = (encoded.ids for chunk in chunks for encoded in tokenizer.encode_batch_fast(chunk, add_special_tokens=False))
+    return pa.array(ids, pa.large_list(pa.uint32()))
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    whole, *by_word = _encode(tokenizer, pa.array([_PROBE, *_PROBE.split()]))
-    return whole == list(chain.from_iterable(by_word))
 
+def _join_lists(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.flatten())
 
-def token_ids(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The ids of each text. If the tokenizer drops white space, each distinct word is encoded only once."""
-    if not _drops_white_space(tokenizer):
-        return (np.array(ids, np.uint32) for ids in _encode(tokenizer, texts))
-    words = split_words(texts)
-    ids_of_word = pa.array(_encode(tokenizer, words.vocabulary), pa.large_list(pa.uint32()))
-    return (ids_of_word.take(words.codes[start:end]).flatten().to_numpy() for start, end in pairwise(words.bounds))
+
+class WordCache:
+    """Encodes texts word by word, and asks the tokenizer only about words that it has not seen.
+
+    This is several times faster, and exact for a tokenizer that lower-cases, drops white space and starts afresh at
+    the marks after a word. `suits` tries that out.
+    """
+
+    def __init__(self, max_words: int = CACHED_WORDS):
+        self._max_words = max_words
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
+
+    @classmethod
+    def suits(cls, tokenizer: Tokenizer) -> bool:
+        """Whether encoding by word gives what the tokenizer gives."""
+        probe = pa.array([_PROBE])
+        return np.array_equal(next(cls().encode(tokenizer, probe)), _encode(tokenizer, probe).flatten())
+
+    def encode(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        vocabulary, codes, bounds = split_words(texts.cast(pa.string()))
+        is_plain = pc.match_substring_regex(vocabulary, f"^[{_LATIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(vocabulary, _CLOSING_MARKS)), vocabulary)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(vocabulary, _LATIN_LETTERS), "")
+        parts = pa.concat_arrays([self._words, heads, tails]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, _encode(tokenizer, parts.dictionary[len(self._words) :])])
+        head_then_tail = parts.indices.to_numpy()[len(self._words) :].reshape(2, len(vocabulary)).T.ravel()
+        ids_of_word = _join_lists(ids.take(head_then_tail), 2 * np.arange(len(vocabulary) + 1))
+        self._words, self._ids = parts.dictionary[: self._max_words], ids[: self._max_words]
+        return (ids_of_word.take(codes[start:end]).flatten().to_numpy() for start, end in pairwise(bounds))
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode each whole `text`, append `end_id`, and cut only what is longer than `capacity` tokens.
 
     For each piece: `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length`, and `token_ids`
-    as little-endian unsigned 32-bit numbers. The tokenizer's file is sent to the executors.
+    as little-endian unsigned 32-bit numbers. The tokenizer is sent to the executors, which need no copy of its file.
 
     A null or empty text is the end id alone. Each row is cut alone, so null ids and repeated rows come out as they
     went in, and no rows give none. Other columns are not read.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    cache = WordCache() if WordCache.suits(tokenizer) else None
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def encode(texts: pa.Array) -> Iterator[np.ndarray]:
+        # A task has one core, and Spark keeps the others busy.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return cache.encode(shared.value, texts) if cache else iter(strings(_encode(shared.value, texts)))
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         pieces = []
-        for row, ids in enumerate(token_ids(tokenizer, batch["text"])):
+        for row, ids in enumerate(encode(batch["text"])):
             ended = np.append(ids, end_id).astype("<u4")
             for number, start in enumerate(range(0, len(ended), capacity)):
                 piece = ended[start : start + capacity]

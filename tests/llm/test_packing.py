@@ -6,6 +6,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from basketry.llm.packing import assemble_sequences, place_pieces
 from basketry.llm.packing_plan import linear_groups, plan_packing
 from basketry.llm.queries import TOKENIZER_NAME, packed_pieces
-from basketry.llm.tokens import cut_into_pieces
+from basketry.llm.tokens import WordCache, cut_into_pieces
 from tests.llm.support import DOCS, bag, documents, prose, query_rows, with_extra_columns
 
 
@@ -56,13 +57,23 @@ def test_the_query_packs_the_tokenizers_own_ids_tightly(spark, sample_dir):
 @pytest.mark.parametrize("name", [TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_odd_texts_get_the_ids_of_a_plain_encoding(spark, name):
     rng = random.Random(0)
-    pieces = [*"aΣİ1'. \n\t\x1c\x85\u00a0\u0301😀", "'s", "'ll", "<|endoftext|>", "word"]
+    pieces = [*"aΣİ1'. \n\t\x1c\x85\u00a0\u0301😀", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
+    pieces += [*"ÉßJ\u030c×,!#)"]
     rows = list(enumerate("".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(200)))
     rows += [(None, None), (None, ""), (0, "a " * 31), (0, "a " * 32), (0, "a " * 32), (1, prose(0, 30_000))]
     docs = with_extra_columns(spark.createDataFrame(rows, DOCS), "piece length start")
     assert bag(cut_into_pieces(docs, tokenizer_file(name), 1, 32)) == bag(list(plain_pieces(rows, 32, name)))
 
 
+@pytest.mark.parametrize("max_words", [0, 50, 100_000])
+def test_the_word_cache_stays_right_when_it_is_full(max_words):
+    tokenizer, cache = Tokenizer.from_file(tokenizer_file()), WordCache(max_words)
+    assert WordCache.suits(tokenizer)
+    for text in ("", prose(0).title(), prose(1), f"{prose(0)}!"):
+        (ids,) = cache.encode(tokenizer, pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 40), max_size=30), st.integers(1, 12))
 def test_every_plan_places_each_piece_once(counts, groups):
