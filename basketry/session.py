@@ -40,12 +40,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the user has not chosen."""
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those settings that the user has not chosen, and list them. This is for plans that run later."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """As `set_defaults`, but only for the length of the block."""
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:
