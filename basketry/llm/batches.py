@@ -1,52 +1,43 @@
 """Running Python over the texts of a table, in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+from basketry.session import set_defaults
 
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
 
-def strings(texts: pa.Array) -> np.ndarray:
-    """The values as Python objects, converted in one go."""
-    return texts.to_numpy(zero_copy_only=False)
+def prefer_small_batches(spark: SparkSession) -> None:
+    """End a batch at 4 MB unless the user chose a size, as the arrays made from a text are several times as large.
 
+    A text is never cut: a longer one just ends its batch.
+    """
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
 
-def _slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
-        for start, end in pairwise([0, *cuts, len(batch)]):
-            yield batch.slice(start, end - start)
 
+def strings(texts: pa.Array) -> np.ndarray:
+    """The values as Python objects, converted in one go."""
+    return texts.to_numpy(zero_copy_only=False)
 
-def map_batches(
-    rows: DataFrame,
-    function: Callable[[pa.RecordBatch], Columns],
-    schema: StructType | str,
-    slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
-    """Turn batches of rows into the columns of any number of new rows; no columns stand for no rows.
 
-    The column `text` must not be null. A batch holds about `slice_bytes` of it, but a text is never cut.
-    """
+def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: StructType | str) -> DataFrame:
+    """Turn each batch of rows into the columns of any number of new rows."""
+    prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in filter(None, map(function, _slices(batches, slice_bytes))):
+        for columns in map(function, filter(len, batches)):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
             yield pa.record_batch(arrays, schema=arrow_schema)
-            # Workers are reused, and would otherwise each hold on to the most that any batch ever needed.
-            pa.default_memory_pool().release_unused()
+        # Workers are reused, and would otherwise each hold on to the most that any task ever needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketry.llm.batches import prefer_small_batches
 from basketry.llm.chat_template import INSTRUCT, START, UNKNOWN, ChatTemplate
 from basketry.llm.expressions import text_or_empty
 from basketry.operators.sequences import OrderedGroups, number_block
@@ -116,6 +117,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
     unescaped text under the loss flags. `complete` says whether the machine ended in a final state. A SHA-256
     cannot be computed in parts, so each conversation streams through one task, in constant memory.
     """
+    prefer_small_batches(formatted.sparkSession)
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_SUMMARY)])
     ordered = _with_place(formatted).repartition("conv_id").sortWithinPartitions("conv_id", *_TURN_ORDER)
     turns = ordered.select("conv_id", "segments", "accepted", "state")

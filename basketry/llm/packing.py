@@ -5,6 +5,7 @@ length, and the number tells each piece which line of the plan is its own. The p
 where they lie, so a length that a third of them share never meets in one task.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ def place_pieces(
     stacks = materialize(stacks.withColumn("rank_shift", earlier - F.col("first_serial")), "stacks")
 
     plan = plan_packing(dict(stacks.groupBy("length").sum("size").collect()), capacity, groups, small_share)
-    lines = pieces.sparkSession.createDataFrame(plan, ", ".join(f"{name} bigint" for name in Placement._fields))
+    line_schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
+    lines = pieces.sparkSession.createDataFrame(pa.Table.from_pylist([line._asdict() for line in plan], line_schema))
 
     nth = F.col("serial") + F.col("rank_shift") - F.col("first_rank")
     return (

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.batches import annotate, strings
+from basketry.llm.batches import annotate, prefer_small_batches, strings
 from basketry.llm.deobfuscation import TRANSDUCERS, Rewritten, Transducer
 from basketry.llm.expressions import text_or_empty
 
@@ -150,4 +150,5 @@ def redact_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = TR
         found = zip(strings(texts), _spans_of_batch(texts.fill_null(""), transducers), strict=True)
         return pa.array([redact(text, spans) if spans else text for text, spans in found], texts.type)
 
+    prefer_small_batches(docs.sparkSession)
     return docs.withColumn("text", redacted(F.make_valid_utf8(F.col("text").cast("string"))))

@@ -18,7 +18,6 @@ from basketry.llm.words import split_words
 
 SEQUENCE_TOKENS = 4096
 CACHED_WORDS = 1_000_000
-_SLICE_BYTES = 8 << 20
 _TEXTS_AT_ONCE = 512
 
 _LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -100,4 +99,4 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
     fields = StructType.fromDDL("piece int, start bigint, length bigint, token_ids binary")
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    return map_batches(texts, cut, StructType([texts.schema["doc_id"], *fields]), _SLICE_BYTES)
+    return map_batches(texts, cut, StructType([texts.schema["doc_id"], *fields]))
