@@ -17,22 +17,30 @@ from basketry.llm.expressions import text_or_empty
 from basketry.llm.words import split_words
 
 SEQUENCE_TOKENS = 4096
-CACHED_WORDS = 1_000_000
-_TEXTS_AT_ONCE = 512
+CACHED_WORDS = 200_000
+_ID_LISTS = pa.large_list(pa.uint32())
 
 _LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _CLOSING_MARKS = '!"#$%&)*,.:;?'
 _PROBE = f"It's 12 o'clock,  ZOË.\nAnd\tnow{_CLOSING_MARKS} {_LATIN_LETTERS} ... ?"
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    chunks = (strings(texts.slice(start, _TEXTS_AT_ONCE)).tolist() for start in range(0, len(texts), _TEXTS_AT_ONCE))
-    ids = (encoded.ids for chunk in chunks for encoded in tokenizer.encode_batch_fast(chunk, add_special_tokens=False))
-    return pa.array(ids, pa.large_list(pa.uint32()))
+def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _join_lists(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
-    return pa.LargeListArray.from_arrays(lists.offsets.take(bounds), lists.flatten())
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Words of lower-case letters need no normalising or splitting, so they go straight to the tokenizer's model."""
+    splitter, tokenize = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LATIN_LETTERS if splitter}
+
+    def ids_of(word: str, is_bare: bool) -> list[int]:
+        if not is_bare:
+            return _encode(tokenizer, word)
+        return [token.id for token in tokenize(word if word.isascii() else word.translate(spelling))]
+
+    bare = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS.lower()}]+$")
+    return pa.array(map(ids_of, strings(words), strings(bare)), _ID_LISTS, size=len(words))
 
 
 class WordCache:
@@ -44,14 +52,12 @@ class WordCache:
 
     def __init__(self, max_words: int = CACHED_WORDS):
         self._max_words = max_words
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     @classmethod
     def suits(cls, tokenizer: Tokenizer) -> bool:
         """Whether encoding by word gives what the tokenizer gives."""
-        probe = pa.array([_PROBE])
-        return np.array_equal(next(cls().encode(tokenizer, probe)), _encode(tokenizer, probe).flatten())
+        return next(cls().encode(tokenizer, pa.array([_PROBE]))).tolist() == _encode(tokenizer, _PROBE)
 
     def encode(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -60,9 +66,9 @@ class WordCache:
         heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(vocabulary, _CLOSING_MARKS)), vocabulary)
         tails = pc.if_else(is_plain, pc.utf8_ltrim(vocabulary, _LATIN_LETTERS), "")
         parts = pa.concat_arrays([self._words, heads, tails]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, _encode(tokenizer, parts.dictionary[len(self._words) :])])
-        head_then_tail = parts.indices.to_numpy()[len(self._words) :].reshape(2, len(vocabulary)).T.ravel()
-        ids_of_word = _join_lists(ids.take(head_then_tail), 2 * np.arange(len(vocabulary) + 1))
+        ids = pa.concat_arrays([self._ids, _encode_words(tokenizer, parts.dictionary[len(self._words) :])])
+        in_turn = ids.take(parts.indices.to_numpy()[len(self._words) :].reshape(2, len(vocabulary)).T.ravel())
+        ids_of_word = pa.LargeListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.flatten())
         self._words, self._ids = parts.dictionary[: self._max_words], ids[: self._max_words]
         return (ids_of_word.take(codes[start:end]).flatten().to_numpy() for start, end in pairwise(bounds))
 
@@ -82,10 +88,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     cache = WordCache() if WordCache.suits(tokenizer) else None
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def encode(texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(texts: pa.Array) -> Iterator[np.ndarray | list[int]]:
         # A task has one core, and Spark keeps the others busy.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return cache.encode(shared.value, texts) if cache else iter(strings(_encode(shared.value, texts)))
+        return cache.encode(shared.value, texts) if cache else (_encode(shared.value, text) for text in strings(texts))
 
     def cut(batch: pa.RecordBatch) -> Columns:
         pieces = []
