@@ -6,25 +6,31 @@ says which folders make up each table. Readers follow the newest file and never
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketry.storage.files import Folder, OwnFolder
 
-_COMMITS, _DATA = "commits", "data"
+_COMMITS, _DATA, _PARTITION = "commits", "data", "key_range"
 
 
 def _commit_file(number: int) -> str:
     return f"{_COMMITS}/{number:012d}.json"
 
 
+def partition_of(folder: str) -> int:
+    """The partition that one of a table's folders belongs to; 0 if the table has none."""
+    _, found, number = folder.rpartition(f"/{_PARTITION}=")
+    return int(number) if found else 0
+
+
 @dataclass
 class Version:
     """What one commit holds: each table's folders and schema, and the notes of the jobs that wrote them."""
@@ -40,37 +46,50 @@ class Version:
 
 
 class Draft:
-    """The writes of one transaction, at most one per table. Each returns the rows as read back."""
+    """The writes of one transaction, at most one per table."""
 
     def __init__(self, data_folder: str):
         self._data_folder = data_folder
         self._schemas: dict[str, dict] = {}
-        self._replaced: set[str] = set()
+        self._added: dict[str, list[str]] = {}
+        self._replaced: dict[str, Collection[int]] = {}
         self.folders: dict[str, OwnFolder] = {}
         self.notes: dict[str, Any] = {}
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table."""
-        if table in self.folders or not table.isidentifier():
-            raise ValueError(f"{table!r} is no valid table name, or was already written in this transaction")
-        folder = self.folders[table] = OwnFolder(rows.sparkSession, self._data_folder, table)
+        """Add rows to a table without partitions, and return them as read back."""
+        folder = self._new_folder(table, rows)
         rows.write.mode("append").parquet(folder.path)
-        self._schemas[table] = rows.schema.jsonValue()
+        self._added[table] = [f"{_DATA}/{folder.name}"]
         return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole content of a table."""
-        self._replaced.add(table)
+        """As `append`, but make these rows the whole content of the table."""
+        self._replaced[table] = {0}
         return self.append(table, rows)
 
+    def add_to_partitions(self, table: str, rows: DataFrame, partition: Column, replacing: Collection[int]) -> None:
+        """Add each row to its numbered partition of a table. Those in `replacing` lose their earlier rows."""
+        folder = self._new_folder(table, rows)
+        rows.withColumn(_PARTITION, partition).write.mode("append").partitionBy(_PARTITION).parquet(folder.path)
+        self._added[table] = [f"{_DATA}/{folder.name}/{name}" for name in folder.names()]
+        self._replaced[table] = replacing
+
     def applied_to(self, base: Version) -> Version:
         """The version that follows `base` once these writes are committed."""
         folders = dict(base.folders)
-        for table, folder in self.folders.items():
-            kept = [] if table in self._replaced else folders.get(table, [])
-            folders[table] = [*kept, f"{_DATA}/{folder.name}"]
+        for table, added in self._added.items():
+            kept = [path for path in folders.get(table, []) if partition_of(path) not in self._replaced.get(table, ())]
+            folders[table] = kept + added
         return Version(base.number + 1, folders, base.schemas | self._schemas, base.notes | self.notes)
 
+    def _new_folder(self, table: str, rows: DataFrame) -> OwnFolder:
+        if table in self.folders or not table.isidentifier():
+            raise ValueError(f"{table!r} is no valid table name, or was already written in this transaction")
+        self._schemas[table] = rows.schema.jsonValue()
+        self.folders[table] = OwnFolder(rows.sparkSession, self._data_folder, table)
+        return self.folders[table]
+
 
 class TableSet:
     """Named tables under one root folder. One job writes them at a time; any number may read."""
@@ -114,6 +133,8 @@ class TableSet:
             for folder in draft.folders.values():
                 folder.discard()
             raise
+        if not draft.folders and not draft.notes:
+            return
         with self._committing:
             version = draft.applied_to(self.latest())
             pending = f"{_COMMITS}/_{uuid4().hex}"
@@ -137,4 +158,4 @@ class TableSet:
     def _in_use(self, keep_versions: int) -> set[str]:
         newest = self.latest()
         versions = [newest, *(self.version(newest.number - back) for back in range(1, keep_versions))]
-        return {path.rpartition("/")[2] for version in versions for paths in version.folders.values() for path in paths}
+        return {path.split("/")[1] for version in versions for paths in version.folders.values() for path in paths}

@@ -12,7 +12,7 @@ from basketry.operators.cleaning import basket_size
 from basketry.operators.deliveries import has_order_id
 from basketry.storage.table_set import Draft, TableSet
 from basketry.streaming.job import StreamJob
-from basketry.streaming.merged_table import MergedTable
+from basketry.storage.merged_table import MergedTable
 from basketry.streaming.novelty import track_keys, trigger_time
 
 

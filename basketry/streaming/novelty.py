@@ -5,29 +5,21 @@ before the shuffle.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.storage.table_set import Draft, TableSet
+from basketry.storage.merged_table import MergedTable
 
 
-def unseen_deliveries(batch: DataFrame, tables: TableSet, table: str, draft: Draft) -> DataFrame:
-    """Each delivery of a micro-batch once, unless its id is already in `table`, to which the caller appends them.
+def unseen_deliveries(batch: DataFrame, seen: MergedTable) -> DataFrame:
+    """Each delivery of a micro-batch once, unless its id is already in `seen`, to which the caller adds them.
 
-    This suits wide rows, which need not be kept a second time as state. The range of ids is noted for every
-    trigger. Ids rise with arrival, so only the few earlier portions whose range overlaps have to be opened.
+    This suits wide rows, which need not be kept a second time as state. Ids rise with arrival, so if the table is
+    partitioned by their range, only its newest partitions have to be opened.
     """
     lowest, highest = batch.agg(F.min("delivery_id"), F.max("delivery_id")).fillna(0).first()
-    version, note = tables.latest(), f"{table}.id_ranges"
-    ranges = version.notes.get(note, [])
-    draft.notes[note] = [*ranges, (lowest, highest)]
-
-    portions = zip(version.folders.get(table, []), ranges, strict=True)
-    overlapping = [folder for folder, (first, last) in portions if first <= highest and lowest <= last]
-    nearby = tables.read(table, "delivery_id bigint", replace(version, folders={table: overlapping}))
-    known = nearby.where(F.col("delivery_id").between(lowest, highest))
+    known = seen.portions(near=batch.select("delivery_id")).where(F.col("delivery_id").between(lowest, highest))
     return batch.dropDuplicates(["delivery_id"]).join(known, "delivery_id", "left_anti")
 
 

@@ -10,7 +10,7 @@ from basketry.snapshot import ORDERS, TABLES, Snapshot
 from basketry.storage.scratch import cached
 from basketry.storage.table_set import Draft, TableSet
 from basketry.streaming.job import StreamJob
-from basketry.streaming.merged_table import MergedTable
+from basketry.storage.merged_table import MergedTable, id_range
 from basketry.streaming.novelty import unseen_deliveries
 
 
@@ -19,11 +19,14 @@ class AppendOrders(StreamJob):
 
     name = "append_orders"
 
+    def __init__(self, tables: TableSet):
+        super().__init__(tables)
+        self.stored = {spec.name: MergedTable(tables, spec.name, key_range=id_range("delivery_id")) for spec in TABLES}
+
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
-        unseen = unseen_deliveries(batch, self.tables, ORDERS.name, draft)
-        with cached(unseen):
+        with cached(unseen_deliveries(batch, self.stored[ORDERS.name])) as unseen:
             for spec, rows in clean_and_flatten(unseen, F.col("fetched_at"), carry=["delivery_id"]).tables():
-                draft.append(spec.name, rows)
+                self.stored[spec.name].update(draft, rows)
 
     def history(self) -> Snapshot:
         """Both tables, each row with its `delivery_id` and stamped with the time of its fetch."""
@@ -48,7 +51,7 @@ class UpsertOrders(StreamJob):
 
     def __init__(self, tables: TableSet):
         super().__init__(tables)
-        self.newest = MergedTable(tables, "newest_orders", newest_per_order)
+        self.newest = MergedTable(tables, "newest_orders", newest_per_order, id_range("order_id"))
         self.rejected = MergedTable(tables, REJECTED_DELIVERIES, lambda rows: rows.dropDuplicates(["delivery_id"]))
 
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:

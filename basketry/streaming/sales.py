@@ -1,6 +1,7 @@
 """Live sales figures. Both jobs read a stream of `schemas.DELIVERY`, and late deliveries always count."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from basketry.operators.ranking import top_per_group
 from basketry.storage.scratch import cached
 from basketry.storage.table_set import Draft, TableSet
 from basketry.streaming.job import StreamJob
-from basketry.streaming.merged_table import MergedTable
+from basketry.storage.merged_table import MergedTable, day_range, id_range
 from basketry.streaming.novelty import unseen_deliveries
 
 
@@ -27,8 +28,8 @@ def _stored_text(line: Column, name: str) -> Column:
 class DepartmentTotals(StreamJob):
     """Volume and reorder rate per department, in which a corrected order replaces its earlier lines.
 
-    For each order the job remembers what its newest delivery contributed. A trigger looks up only the orders
-    in its micro-batch, takes their old contributions back and adds the new ones.
+    For each order the job remembers what its newest delivery contributed. A trigger opens only the ranges
+    of order ids that its micro-batch touches, takes those orders' old contributions back and adds the new ones.
     """
 
     name = "department_totals"
@@ -36,7 +37,7 @@ class DepartmentTotals(StreamJob):
 
     def __init__(self, tables: TableSet):
         super().__init__(tables)
-        self.contributions = MergedTable(tables, "order_contributions", newest_per_order)
+        self.contributions = MergedTable(tables, "order_contributions", newest_per_order, id_range("order_id"))
         self.totals = MergedTable(tables, "department_totals", self._add_up, max_portions=1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ class DepartmentTotals(StreamJob):
         with cached(newest_per_order(batch)) as arrived:
             self.contributions.update(draft, arrived)
             touched = broadcast_if_small(arrived.select("order_id"))
-            before = newest_per_order(self.contributions.portions(like=arrived).join(touched, "order_id", "left_semi"))
+            before = newest_per_order(self.contributions.portions(near=arrived).join(touched, "order_id", "left_semi"))
             after = newest_per_order(arrived.union(before))
             self.totals.update(draft, self._counted(after, 1).union(self._counted(before, -1)))
 
@@ -83,7 +84,6 @@ class TopProducts(StreamJob):
 
     name = "top_products"
     _PRODUCT = ("product_name", "department")
-    _SEEN = "counted_deliveries"
 
     def __init__(
         self,
@@ -96,8 +96,10 @@ class TopProducts(StreamJob):
             raise ValueError("the length of a window must be a whole number of steps")
         super().__init__(tables)
         self.length, self.step, self.limit = length, step, limit
-        self.counts = MergedTable(tables, "product_counts", lambda rows: self._add_up(rows, "step_start"))
-        self.rankings = MergedTable(tables, "top_products", self._latest_ranking)
+        self.seen = MergedTable(tables, "counted_deliveries", key_range=id_range("delivery_id"))
+        per_step = partial(self._add_up, period="step_start")
+        self.counts = MergedTable(tables, "product_counts", per_step, day_range("step_start"))
+        self.rankings = MergedTable(tables, "top_products", self._latest_ranking, day_range("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         products = F.transform(
@@ -107,8 +109,8 @@ class TopProducts(StreamJob):
         return stream.select("delivery_id", step_start, products.alias("products"))
 
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
-        with cached(batch), cached(unseen_deliveries(batch, self.tables, self._SEEN, draft)) as unseen:
-            draft.append(self._SEEN, unseen.select("delivery_id"))
+        with cached(batch), cached(unseen_deliveries(batch, self.seen)) as unseen:
+            self.seen.update(draft, unseen.select("delivery_id"))
             lines = unseen.select("step_start", F.inline("products"), F.lit(1).alias("total_ordered"))
             with cached(self._add_up(lines, "step_start")) as added:
                 self.counts.update(draft, added)
@@ -129,7 +131,10 @@ class TopProducts(StreamJob):
         first, last = added.agg(F.min("step_start"), F.max("step_start")).first()
         if first:
             nearby = F.col("step_start").between(time_literal(first - self.length), time_literal(last + self.length))
-            counts = added.union(self.counts.portions(like=added).where(nearby))
+            reach = self.length // self.step
+            steps = F.array(*(F.col("step_start") + F.lit(away * self.step) for away in range(1 - reach, reach)))
+            around = added.dropDuplicates(["step_start"]).withColumn("step_start", F.explode(steps))
+            counts = added.union(self.counts.portions(near=around).where(nearby))
         window_start = self._window_start("step_start", self.length).alias("window_start")
         touched = added.select("step_start").distinct().select(window_start)
         windowed = counts.select(window_start, "*").join(broadcast_if_small(touched), "window_start", "left_semi")
