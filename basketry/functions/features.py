@@ -17,7 +17,7 @@ NIGHT = "night"
 
 def label_of(code: Column, labels: Sequence[str]) -> Column:
     """The label at a zero-based code, or null for a code outside the list."""
-    return F.get(F.lit(list(labels)), code)
+    return F.get(F.lit(list(labels)), code.try_cast("int"))
 
 
 def day_name(weekday: Column) -> Column:

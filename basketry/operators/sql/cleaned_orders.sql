@@ -18,7 +18,7 @@ defaulted AS (
     FROM raw
 ), cleaned AS (
     SELECT *, len(products) AS total_products,
-           if(order_dow BETWEEN 0 AND 6, dayname(DATE '2000-01-01' + order_dow), 'unknown') AS order_day_name,
+           if(order_dow BETWEEN 0 AND 6, dayname(DATE '2000-01-01' + order_dow::INT), 'unknown') AS order_day_name,
            if(days_since_prior_order = 0, 1, 0) AS is_first_order,
            CASE WHEN order_hour_of_day NOT BETWEEN 5 AND 20 THEN 'night' WHEN order_hour_of_day <= 11 THEN 'morning'
                 WHEN order_hour_of_day <= 16 THEN 'afternoon' ELSE 'evening' END AS order_time_category

@@ -72,6 +72,19 @@ CLEAN_ORDER = StructType(
     [*_order_fields(DOUBLE), *_ORDER_FEATURES, StructField("products", ArrayType(CLEAN_LINE))]
 )
 
+
+def _with_wide_integers(schema: StructType) -> StructType:
+    def widened(field: StructField) -> DataType:
+        if isinstance(field.dataType, ArrayType):
+            return ArrayType(_with_wide_integers(field.dataType.elementType))
+        return LONG if field.name in ("order_dow", "order_hour_of_day", "reordered") else field.dataType
+
+    return StructType([StructField(field.name, widened(field)) for field in schema])
+
+
+# A staged batch keeps all 64 bits of the source's integers. Only a load checks that they fit the tables.
+BATCH_ORDER = _with_wide_integers(CLEAN_ORDER)
+
 ORDER_TABLE = StructType([*_order_fields(FLOAT), *_ORDER_FEATURES, _INGESTED_AT])
 LINE_TABLE = StructType([*_ORDER_KEYS, *CLEAN_LINE, _INGESTED_AT])
 

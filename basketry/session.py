@@ -30,6 +30,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream or an iteration repeats more plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "3000",
+    # A repeated key is valid JSON. Without this, such a document is left to a second and slower reading.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

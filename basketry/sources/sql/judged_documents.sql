@@ -67,15 +67,15 @@ roots AS (
     FROM order_arrays
 ), json_orders AS (
     SELECT doc_id, verdict, order_pos, wholes['order_id'] AS order_id, wholes['user_id'] AS user_id,
-           wholes['order_number'] AS order_number, TRY_CAST(wholes['order_dow'] AS INT) AS order_dow,
-           TRY_CAST(wholes['order_hour_of_day'] AS INT) AS order_hour_of_day, gap_days AS days_since_prior_order,
+           wholes['order_number'] AS order_number, wholes['order_dow'] AS order_dow,
+           wholes['order_hour_of_day'] AS order_hour_of_day, gap_days AS days_since_prior_order,
            texts['eval_set'] AS eval_set, wholes, texts
     FROM records JOIN verdicts USING (doc_id) WHERE line_pos = 0 AND verdict IN ('ok', 'out_of_range')
 ), json_lines AS (
     SELECT doc_id, verdict, order_pos, line_pos, wholes['product_id'] AS product_id,
            texts['product_name'] AS product_name, wholes['aisle_id'] AS aisle_id, texts['aisle'] AS aisle,
            wholes['department_id'] AS department_id, texts['department'] AS department,
-           wholes['add_to_cart_order'] AS add_to_cart_order, TRY_CAST(wholes['reordered'] AS INT) AS reordered,
+           wholes['add_to_cart_order'] AS add_to_cart_order, wholes['reordered'] AS reordered,
            TRY_CAST(wholes['is_reordered'] AS INT) AS is_reordered
     FROM records JOIN verdicts USING (doc_id) WHERE line_pos > 0 AND verdict IN ('ok', 'out_of_range')
 )

@@ -157,8 +157,8 @@ def odd_documents(rng: random.Random) -> list[str]:
         orders = [_odd_order(rng) for _ in range(rng.randrange(1, 4))]
         record = rng.choice([orders[0], *orders[0]["products"]])
         if rng.random() < 0.6:
-            key, value = rng.choice(list(record)), rng.choice(loose)
-            record[key] = value if value != 2**32 or key.endswith("_id") else 300
+            key = rng.choice(list(record))
+            record[key] = rng.choice(loose)
         record.pop(rng.choice(list(record)))
         texts.append(envelope(*orders) if rng.random() < 0.8 else json.dumps(orders, indent=2))
     return texts + texts[-3:]

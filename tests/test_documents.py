@@ -2,6 +2,7 @@
 
 import json
 import re
+import time
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -67,9 +68,39 @@ def test_ranges_follow_the_stored_types(spark):
 
 
 def test_a_very_long_document_is_read_whole_and_in_linear_time(spark):
-    text = json.dumps([{"order_id": number, "eval_set": "x" * 200} for number in range(100_000)])
-    files = made_up.frame(spark, schemas.STAGED_FILE, [{"file_name": "long.json", "file_text": text}])
-    assert tuple(validate_files(files).first()) == ("long.json", "ok", "array", 100_000, 0)
+    def seconds_for(orders):
+        text = json.dumps([{"order_id": number, "eval_set": "x" * 200} for number in range(orders)])
+        files = made_up.frame(spark, schemas.STAGED_FILE, [{"file_name": "long.json", "file_text": text}])
+        started = time.monotonic()
+        assert tuple(validate_files(files).first()) == ("long.json", "ok", "array", orders, 0)
+        return time.monotonic() - started
+
+    assert 30 * seconds_for(10_000) > seconds_for(100_000)
+
+
+def test_well_formed_documents_beyond_the_parsers_limits_are_read(spark):
+    # Deliberately extreme JSON, made up for this test.
+    long_text, deep = '"' + "x" * 21_000_000 + '"', "[" * 1100 + "]" * 1100
+    extras = [f'"x":{long_text}', '"x":' + "9" * 5000, f'"x":{deep}', '"' + "k" * 60_000 + '":1']
+    expected = dict.fromkeys(extras, "ok") | {
+        '"user_id":' + "9" * 1200: "bad_value",
+        f'"user_id":{deep}': "bad_value",
+        f'"products":{deep}': "malformed",
+        f'"x":{deep},"y":NaN': "malformed",
+        f'"eval_set":{long_text}': "too_large",
+    }
+    others = ',{"order_id":"8","products":[{}]}' * 250
+    judged = judge(spark, ['{"orders":[{"order_id":7.9,' + extra + "}" + others + "]}" for extra in expected], True)
+    assert [row.verdict for row in judged] == list(expected.values())
+    for row in judged[: len(extras)]:
+        assert (row.shape, [order.order_id for order in row.orders]) == ("envelope", [7] + [8] * 250)
+
+
+def test_parsing_leaves_the_sessions_settings_alone(spark):
+    other, setting = spark.newSession(), "spark.sql.variant.allowDuplicateKeys"
+    other.conf.set(setting, "false")
+    (row,) = judge(other, ['[{"order_id":1,"order_id":2}]'], staged=True)
+    assert (row.shape, row.orders[0].order_id, other.conf.get(setting)) == ("array", 2, "false")
 
 
 UNREADABLE = None
