@@ -42,7 +42,8 @@ def stage_responses(
     A response is rejected whole, and recorded with the reason, if its request failed or its body cannot be
     read; with `check_ranges`, also if it holds a number that the tables cannot store. In strict mode a
     rejection raises `FetchError` and nothing is staged. A refresh whose accepted responses hold no orders
-    still gets a batch, because an empty batch empties the tables.
+    still gets a batch, because an empty batch empties the tables. A response that comes late joins the
+    waiting batch of its refresh.
     """
     staging = StagingFolder(responses.sparkSession, staging_dir)
     accepted = documents.is_loadable() if check_ranges else documents.is_readable()
@@ -58,6 +59,7 @@ def stage_responses(
                 raise FetchError(f"{counts.rejected} responses were rejected; see the records in {staging_dir}")
         envelopes = judged.where(accepted).select(
             batch_name(F.col("fetched_at")).alias("batch_name"),
+            F.concat_ws(" ", "response_id", "endpoint_url").alias("origin"),
             F.transform("orders", lambda order: F.struct(*clean_fields(order))).alias("orders"),
         )
         report = FetchReport(*counts, staging.stage(envelopes))
@@ -93,7 +95,7 @@ def refresh_counters(responses: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("requests"),
             F.count_if(verdict.isin(documents.NO_ANSWER, documents.HTTP_ERROR)).alias("failed"),
-            F.count_if(verdict.isin(documents.MALFORMED, documents.BAD_VALUE)).alias("unreadable"),
+            F.count_if(verdict.isin(documents.TOO_LARGE, documents.MALFORMED, documents.BAD_VALUE)).alias("unreadable"),
             F.count_if(verdict == documents.OUT_OF_RANGE).alias("out_of_range"),
             F.count_if(loadable).alias("loaded"),
             total(F.when(readable, documents.order_count())).alias("orders_received"),

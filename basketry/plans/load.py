@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.clock import time_literal, utc_now
+from basketry.functions.numbers import total
 from basketry.operators.flatten import flatten
-from basketry.operators.partitioning import spread
+from basketry.operators.partitioning import broadcast_if_small, spread
 from basketry.session import MANY_SMALL_FILES, with_defaults
 from basketry.sources import documents
 from basketry.sources.staging import StagingFolder
-from basketry.storage.scratch import cached
-from basketry.storage.warehouse import RowCounts, Warehouse
+from basketry.storage.merged_table import MergedTable, day_range
+from basketry.storage.scratch import cached, materialize
+from basketry.storage.table_set import Draft
+from basketry.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 REPLACED, SKIPPED = "replaced", "skipped"
 
+_TAKEN, _TAKEN_SCHEMA = "taken_files", "file_name string, stamp string, verdict string"
+_LOG_SCHEMA = f"{_TAKEN_SCHEMA}, order_rows bigint, line_rows bigint, loaded_at timestamp_ntz"
+
 
 class LoadReport(NamedTuple):
     """What one load did. A batch counts as one file."""
@@ -39,39 +45,80 @@ class BadFileError(ValueError):
         self.file_name, self.verdict = file_name, verdict
 
 
+class Loader:
+    """Loads from a staging folder into a warehouse, and takes no file twice.
+
+    Which files a load took is committed together with the tables. Files that a crash or a failed move left in the
+    folder are therefore known to the next load, which only retires them.
+    """
+
+    def __init__(self, staging: StagingFolder, warehouse: Warehouse):
+        self.staging, self.warehouse = staging, warehouse
+        self._log = MergedTable(warehouse.store, "load_log", key_range=day_range("loaded_at", days=32))
+
+    def load(self, waiting: DataFrame, draft: Draft, loaded_at: datetime, strict: bool = False) -> LoadReport:
+        """Write the orders of the waiting entries as the new snapshot, as part of a transaction."""
+        entries = materialize(waiting.join(self._taken(), ["file_name", "stamp"], "left"), "waiting")
+        is_new, good, load_time = F.col("verdict").isNull(), documents.is_loadable(), time_literal(loaded_at)
+        if (judged := self.staging.judge(entries.where(is_new))) is None:
+            return LoadReport(SKIPPED, 0, 0, 0, 0)
+        with with_defaults(self.warehouse.spark, MANY_SMALL_FILES), cached(judged):
+            outcomes = _per_file(judged).withColumn("loaded_at", load_time).join(entries.drop("verdict"), "file_name")
+            taken = draft.replace(_TAKEN, outcomes.unionByName(entries.where(~is_new), allowMissingColumns=True))
+            files = taken.where(F.col("loaded_at").isNotNull())
+            counts = files.agg(F.count("*"), F.count_if(~good), total("order_rows"), total("line_rows")).first()
+            report = LoadReport(REPLACED if counts[0] > counts[1] else SKIPPED, *counts)
+            bad_files = files.where(~good).select("file_name", "verdict")
+            if report.files_rejected and strict:
+                raise BadFileError(*bad_files.orderBy("file_name").first())
+            if report.outcome == REPLACED:
+                sound = judged.join(broadcast_if_small(bad_files, report.files_rejected), "file_name", "left_anti")
+                self.warehouse.write(draft, flatten(documents.orders_of(sound), load_time))
+        self._log.update(draft, files)
+        if report.files_rejected:
+            self.staging.record_rejects("files", bad_files.withColumn("rejected_at", load_time))
+        return report
+
+    def finish(self) -> None:
+        """After the commit: point the catalog at the tables and retire the files. This may be repeated."""
+        self.warehouse.register()
+        if _TAKEN in self.warehouse.store.latest().folders:
+            self.staging.retire(self._taken())
+
+    def history(self) -> DataFrame:
+        """One row for each time that a load took a file or set it aside, with the `verdict` and the rows written."""
+        return self._log.read(_LOG_SCHEMA)
+
+    def _taken(self) -> DataFrame:
+        return self.warehouse.store.read(_TAKEN, _TAKEN_SCHEMA)
+
+
+def _per_file(judged: DataFrame) -> DataFrame:
+    """One verdict for each file or batch, which is good only if all its lines are, and the rows that it gives."""
+    good = documents.is_loadable()
+    return judged.groupBy("file_name").agg(
+        F.coalesce(F.min(F.when(~good, F.col("verdict"))), F.lit(documents.OK)).alias("verdict"),
+        F.when(F.bool_and(good), total(documents.order_count())).otherwise(0).alias("order_rows"),
+        F.when(F.bool_and(good), total(documents.line_count())).otherwise(0).alias("line_rows"),
+    )
+
+
 def load_staged(
     staging_dir: str, warehouse: Warehouse, loaded_at: datetime | None = None, *, strict: bool = False
 ) -> LoadReport:
     """Replace the snapshot with the waiting orders, all stamped `loaded_at` (by default, now).
 
-    Every file is checked before either table is touched. Bad files are set aside with their reason; in
+    Every file is checked before either table is touched. Bad files are set aside whole, with their reason; in
     strict mode the first of them raises `BadFileError` instead. Without a loadable file the tables stay as
     they are, whereas a file without orders empties them. Files leave the folder only after both tables are
     committed, so a load that fails can simply be run again.
     """
-    staging = StagingFolder(warehouse.spark, staging_dir)
-    load_time = time_literal(loaded_at or utc_now())
-    good = documents.is_loadable()
-    with with_defaults(warehouse.spark, MANY_SMALL_FILES), cached(staging.waiting()) as judged:
-        files = judged.agg(
-            F.count_distinct("file_name").alias("found"),
-            F.count_distinct(F.when(~good, F.col("file_name"))).alias("rejected"),
-            F.count_if(good).alias("loadable"),
-        ).first()
-        bad_files = judged.where(~good).select("file_name", "verdict")
-        if files.rejected and strict:
-            raise BadFileError(*bad_files.orderBy("file_name").first())
-        if files.loadable:
-            written = warehouse.replace(flatten(documents.orders_of(judged.where(good)), load_time))
-        else:
-            log.warning("nothing to load in %s; the tables keep their rows", staging_dir)
-            warehouse.register()
-            written = RowCounts()
-        if files.rejected:
-            staging.record_rejects("files", bad_files.withColumn("rejected_at", load_time))
-        if files.found:
-            staging.retire(judged)
-    report = LoadReport(REPLACED if files.loadable else SKIPPED, files.found, files.rejected, *written)
+    loader = Loader(StagingFolder(warehouse.spark, staging_dir), warehouse)
+    with warehouse.store.transaction() as draft:
+        report = loader.load(loader.staging.waiting(), draft, loaded_at or utc_now(), strict)
+    loader.finish()
+    if report.outcome == SKIPPED:
+        log.warning("nothing to load in %s; the tables keep their rows", staging_dir)
     log.info("load %s: %d files found, %d rejected, %d order rows and %d line rows written", *report)
     return report
 

@@ -1,35 +1,28 @@
 """Streams that keep replacing the two snapshot tables."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.clock import time_literal, utc_now
-from basketry.operators.flatten import clean_and_flatten, flatten
+from basketry.operators.flatten import clean_and_flatten
 from basketry.operators.partitioning import spread
+from basketry.plans.load import Loader
 from basketry.snapshot import Snapshot
 from basketry.sources import documents, endpoints
 from basketry.sources.staging import StagingFolder
+from basketry.storage.merged_table import MergedTable, day_range
 from basketry.storage.scratch import cached
 from basketry.storage.table_set import Draft
 from basketry.storage.warehouse import Warehouse
-from basketry.streaming.job import StreamJob
+from basketry.streaming.job import DEFAULT_INTERVAL, StreamJob
 
-REJECTED_RESPONSES, REJECTED_FILES, LOAD_LOG = "rejected_responses", "rejected_files", "load_log"
+REJECTED_RESPONSES = "rejected_responses"
 
 
-class _SnapshotJob(StreamJob):
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse.store)
-        self.warehouse = warehouse
-
-    def committed(self) -> None:
-        self.warehouse.register()
-
-
-class RecurringRefresh(_SnapshotJob):
+class RecurringRefresh(StreamJob):
     """Keeps the snapshot equal to the usable responses of the latest refresh that has any.
 
     It reads a stream of `schemas.RESPONSE`. Responses of one refresh may be spread over several triggers:
@@ -40,6 +33,14 @@ class RecurringRefresh(_SnapshotJob):
     name = "refresh"
     _CURRENT = "refresh.fetched_at"
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.store)
+        self.warehouse = warehouse
+        self.rejected = MergedTable(self.tables, REJECTED_RESPONSES, key_range=day_range("fetched_at", days=32))
+
+    def committed(self) -> None:
+        self.warehouse.register()
+
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
         with cached(documents.judge_responses(spread(batch))) as judged:
             self._bring_up_to_date(judged, draft)
@@ -48,7 +49,7 @@ class RecurringRefresh(_SnapshotJob):
         usable = documents.is_loadable()
         newest, rejected = judged.agg(F.max(F.when(usable, F.col("fetched_at"))), F.count_if(~usable)).first()
         if rejected:
-            draft.append(REJECTED_RESPONSES, documents.as_rejects(judged.where(~usable)))
+            self.rejected.update(draft, documents.as_rejects(judged.where(~usable)))
 
         noted = self.tables.latest().notes.get(self._CURRENT)
         current = datetime.fromisoformat(noted) if noted else datetime.min
@@ -82,51 +83,43 @@ class PollingRefresh(RecurringRefresh):
         super().apply(responses, batch_id, draft)
 
 
-class ContinuousLoader(_SnapshotJob):
-    """Replaces the snapshot with whatever has reached the staging folder since the last load.
+class ContinuousLoader(StreamJob):
+    """Replaces the snapshot with whatever has reached the staging folder since the last load, and drains the folder.
 
-    It reads `StagingFolder.arrivals()`. Files stay where they are; the saved progress keeps each from being
-    read twice. `load_log` records what every load took, and `rejected_files` what it could not.
+    It reads `StagingFolder.arrivals()`, and shares its log and its knowledge of what was taken with the batch load.
     """
 
     name = "loader"
-    _LOG_SCHEMA = "file_name string, load_no bigint, loaded_at timestamp_ntz, order_rows bigint, line_rows bigint"
 
     def __init__(self, staging: StagingFolder, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.staging = staging
+        super().__init__(warehouse.store)
+        self.loader = Loader(staging, warehouse)
 
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
-        with cached(batch):
-            self._set_aside(batch.where(~documents.is_loadable()), draft)
-            good = batch.where(documents.is_loadable())
-            if not good.isEmpty():
-                self._load(good, batch_id, draft)
-
-    def _set_aside(self, bad: DataFrame, draft: Draft) -> None:
-        on_record = self.tables.read(REJECTED_FILES, "file_name string")
-        empty = self.staging.empty_files().join(on_record, "file_name", "left_anti")
-        draft.append(REJECTED_FILES, documents.as_rejects(bad.select(*empty.columns).union(empty)))
-
-    def _load(self, good: DataFrame, batch_id: int, draft: Draft) -> None:
-        loaded_at = time_literal(utc_now())
-        self.warehouse.write(draft, flatten(documents.orders_of(good), loaded_at))
-        taken = good.groupBy("file_name").agg(
-            F.lit(batch_id).cast("bigint").alias("load_no"),
-            loaded_at.alias("loaded_at"),
-            F.sum(documents.order_count()).alias("order_rows"),
-            F.sum(documents.line_count()).alias("line_rows"),
-        )
-        draft.append(LOAD_LOG, taken)
+        self.loader.load(batch, draft, utc_now())
 
-    def loaded_files(self) -> DataFrame:
-        """For each file in the log: how many loads took it, and the rows that they wrote from it."""
+    def committed(self) -> None:
+        self.loader.finish()
+
+    def run(self, stream: DataFrame, interval: timedelta | None = DEFAULT_INTERVAL, *args, **options) -> None:
+        before = self.tables.latest().number
+        super().run(stream, interval, *args, **options)
+        # Catching up on this source is a single micro-batch, which may have been only the replay of the last one.
+        if interval is None and self.tables.latest().number == before:
+            super().run(stream, interval, *args, **options)
+
+    def file_log(self) -> DataFrame:
+        """For each name that a load has met: how many loads took it, and the rows that they wrote from it."""
         return (
-            self.tables.read(LOAD_LOG, self._LOG_SCHEMA)
+            self.loader.history()
             .groupBy("file_name")
             .agg(
-                F.count("*").alias("times_loaded"),
+                F.count_if(documents.is_loadable()).alias("times_loaded"),
                 F.sum("order_rows").alias("order_rows"),
                 F.sum("line_rows").alias("line_rows"),
             )
         )
+
+    def loaded_files(self) -> DataFrame:
+        """The `file_log` without the files that were set aside."""
+        return self.file_log().where(F.col("times_loaded") > 0)

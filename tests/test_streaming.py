@@ -4,6 +4,7 @@ import json
 import random
 import time
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -12,19 +13,20 @@ from pyspark.errors import StreamingQueryException
 
 from basketry import schemas
 from basketry.plans.fetch import stage_responses
+from basketry.plans.load import load_staged
 from basketry.sources import datasets
 from basketry.sources.staging import StagingFolder
 from basketry.statements import statement
 from basketry.storage.table_set import TableSet
 from basketry.streaming.activity import CustomerActivity, HourlyIntake
-from basketry.streaming.merged_table import MergedTable
+from basketry.storage.merged_table import MergedTable, id_range
 from basketry.streaming.novelty import unseen_deliveries
 from basketry.streaming.order_tables import AppendOrders, UpsertOrders
 from basketry.streaming.sales import DepartmentTotals, TopProducts
 from basketry.streaming.snapshots import ContinuousLoader, PollingRefresh, RecurringRefresh
 from tests import made_up
 from tests.made_up import envelope, raw_line, raw_order, response
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, settings, tuples
 
 
 class Landing:
@@ -105,12 +107,46 @@ def test_a_running_job_retries_each_failed_micro_batch_and_keeps_its_state_on_di
 
 
 def test_replays_are_looked_for_only_where_their_ids_can_be(spark, tmp_path):
-    tables = TableSet(spark, str(tmp_path))
-    for ids, expected, portions_read in (([1, 2, 2], [1, 2], 0), ([5, 9], [5, 9], 0), ([9, 7, 10], [7, 10], 1)):
+    tables, far = TableSet(spark, str(tmp_path)), 2**30
+    seen = MergedTable(tables, "seen", key_range=id_range("delivery_id"))
+    for ids, expected, portions_read in (([1, 2, 2], [1, 2], 0), ([far], [far], 0), ([far, far + 7], [far + 7], 1)):
         with tables.transaction() as draft:
-            unseen = unseen_deliveries(spark.createDataFrame(zip(ids), "delivery_id long"), tables, "seen", draft)
+            unseen = unseen_deliveries(spark.createDataFrame(zip(ids), "delivery_id long"), seen)
             assert len({path.rpartition("/")[0] for path in unseen.inputFiles()}) == portions_read
-            assert sorted(row.delivery_id for row in draft.append("seen", unseen).collect()) == expected
+            assert sorted(row.delivery_id for row in unseen.collect()) == expected
+            seen.update(draft, unseen)
+
+
+def test_fifty_corrections_open_only_their_own_partition_and_keep_commits_short(spark, tmp_path):
+    tables, far = TableSet(spark, str(tmp_path)), 2**30
+    job = DepartmentTotals(tables)
+
+    def trigger(number, *order_ids):
+        rows = [made_up.delivery(number, number, raw_order(n, raw_line(department=f"d{number}"))) for n in order_ids]
+        with tables.transaction() as draft:
+            job.apply(job.prepare(made_up.frame(spark, schemas.DELIVERY, rows)), number, draft)
+        return sum(map(len, tables.latest().folders.values()))
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        trigger(0, 1, far)
+        # The other order's partition is deliberately destroyed, so that opening it would fail.
+        (untouched,) = tmp_path.glob("data/order_contributions-*/key_range=16/*.parquet")
+        untouched.write_bytes(b"destroyed")
+        folder_counts = [trigger(number, 1) for number in range(1, 51)]
+    assert sorted(tuples(job.result().select("department", "total_items"))) == [("d0", 1), ("d50", 1)]
+    assert folder_counts[-1] < max(folder_counts) <= MergedTable.max_portions + 2
+
+
+def test_appended_history_is_compacted_and_still_knows_its_replays(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    job = AppendOrders(tables)
+    job.stored = {name: replace(table, max_portions=2) for name, table in job.stored.items()}
+    for number in range(5):
+        rows = [made_up.delivery(n, 0, raw_order(n, raw_line())) for n in (0, number)]
+        with tables.transaction() as draft:
+            job.apply(made_up.frame(spark, schemas.DELIVERY, rows), number, draft)
+        assert max(map(len, tables.latest().folders.values())) <= 2 and not tables.latest().notes
+    assert sorted(tuples(job.result().select("delivery_id", "line_rows"))) == [(n, 1) for n in range(5)]
 
 
 def test_a_merged_table_is_compacted_without_changing_its_content(spark, tmp_path):
@@ -162,10 +198,25 @@ def test_the_loader_takes_each_file_and_batch_once(spark, warehouse, staging_dir
     log = load().loaded_files()
     assert order_ids(warehouse) == [2]
     assert sorted(tuples(log)) == [("a.json", 1, 1, 2), ("batches/orders_20250309_013000", 1, 1, 0)]
-    rejected = sorted(tuples(warehouse.store.read("rejected_files")))
+    rejected = sorted(tuples(staging.rejects("files").select("file_name", "reason")))
     assert rejected == [("cut.json", "malformed"), ("zero.json", "malformed")]
 
 
+def test_the_loader_drains_the_folder_also_after_a_crash_before_the_move(spark, warehouse, staging_dir, monkeypatch):
+    staging = StagingFolder(spark, str(staging_dir))
+    (staging_dir / "_a.json").write_text(envelope(raw_order(1)))
+    with monkeypatch.context() as patch:
+        patch.setattr(StagingFolder, "retire", lambda *_: None)
+        crash_after(ContinuousLoader(staging, warehouse), "committed", staging.arrivals())
+    assert (staging_dir / "_a.json").exists()
+    for name, order_id in (("10:20.json", 2), ("_a.json", 30)):
+        (staging_dir / name).write_text(envelope(raw_order(order_id)))
+        loader = ContinuousLoader(staging, warehouse).catch_up(staging.arrivals())
+        assert (order_ids(warehouse), list(staging_dir.glob("*.json"))) == ([order_id], [])
+    assert load_staged(str(staging_dir), warehouse).outcome == "skipped"
+    assert sorted(tuples(loader.loaded_files())) == [("10:20.json", 1, 1, 0), ("_a.json", 2, 2, 0)]
+
+
 def test_polling_picks_up_what_the_endpoint_now_answers(warehouse, tmp_path):
     endpoint = tmp_path / "endpoint"
     job = PollingRefresh([endpoint.as_uri()], warehouse)
