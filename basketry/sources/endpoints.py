@@ -1,9 +1,11 @@
 """Order endpoints as a Spark source: the executors ask many addresses at once."""
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from datetime import datetime
 from http.client import HTTPException, IncompleteRead
+from itertools import islice
+from threading import Thread
 from time import monotonic
 from urllib import request
 from urllib.error import HTTPError
@@ -30,8 +32,7 @@ class FetchError(RuntimeError):
     """In strict mode, a request failed or its answer was unusable."""
 
 
-def _ask(opener: request.OpenerDirector, url: str | None, timeout: float) -> tuple[int | None, bytes | None]:
-    """The status and body of one GET. Both are None unless a complete answer comes in time."""
+def _get(opener: request.OpenerDirector, url: str | None, timeout: float) -> tuple[int | None, bytes | None]:
     deadline = monotonic() + timeout
     try:
         with opener.open(url or "", timeout=timeout) as answer:
@@ -51,6 +52,23 @@ def _ask(opener: request.OpenerDirector, url: str | None, timeout: float) -> tup
         return None, None
 
 
+def _ask(opener: request.OpenerDirector, url: str | None, timeout: float) -> tuple[int | None, bytes | None]:
+    """The status and body of one GET. Both are None unless a complete answer comes in time.
+
+    A socket's timeout starts again with every byte. So the request runs in a thread that can be left behind.
+    """
+    answer = Future()
+
+    def get() -> None:
+        try:
+            answer.set_result(_get(opener, url, timeout))
+        except Exception as error:
+            answer.set_exception(error)
+
+    Thread(target=get, daemon=True).start()
+    return answer.result() if wait([answer], timeout).done else (None, None)
+
+
 def requests_for(spark: SparkSession, urls: Iterable[str], fetched_at: datetime | None = None) -> DataFrame:
     """The requests of one refresh: each address with a `response_id` and the shared `fetched_at`."""
     urls = pa.array(list(urls), pa.string())
@@ -82,10 +100,14 @@ def fetch(
         opener = make_opener()
         with ThreadPoolExecutor(per_task) as pool:
             for batch in batches:
-                for start in range(0, batch.num_rows, per_task):
-                    asked = batch.slice(start, per_task)
-                    urls = asked["endpoint_url"].to_pylist()
-                    statuses, bodies = zip(*pool.map(lambda url: _ask(opener, url, timeout), urls))
+                unasked, running = enumerate(batch["endpoint_url"]), {}
+                while True:
+                    for row, url in islice(unasked, per_task - len(running)):
+                        running[pool.submit(_ask, opener, url.as_py(), timeout)] = row
+                    if not (ended := list(wait(running, return_when=FIRST_COMPLETED).done)):
+                        break
+                    statuses, bodies = zip(*(answer.result() for answer in ended))
+                    asked = batch.take([running.pop(answer) for answer in ended])
                     answered = asked.append_column("status_code", pa.array(statuses, pa.int32()))
                     yield answered.append_column("body", pa.array(bodies, pa.binary()))
 

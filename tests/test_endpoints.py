@@ -31,6 +31,8 @@ class Misbehaving(request.BaseHandler):
     def test_open(self, asked):
         if asked.selector == "silent":
             raise TimeoutError(f"no answer in {asked.timeout} seconds")
+        if asked.selector == "slow-headers":
+            time.sleep(60)
         if asked.selector == "busy":
             raise HTTPError(asked.full_url, 503, "busy", Message(), BytesIO(b"{}"))
         return addinfourl({"trickle": Trickle, "cut": CutOff}[asked.selector](b"{"), Message(), asked.full_url, 200)
@@ -64,3 +66,10 @@ def test_endpoints_are_asked_only_once(spark, tmp_path):
 def test_strict_mode_names_the_failed_request(spark, url):
     with pytest.raises(endpoints.FetchError, match=url):
         fetch(spark, ["data:,{}", url], strict=True)
+
+
+def test_the_deadline_covers_the_wait_for_the_headers(spark):
+    started = time.monotonic()
+    responses = fetch(spark, ["test:slow-headers", *["data:,{}"] * 40], timeout=1, per_task=2)
+    assert [row.status_code for row in responses.orderBy("response_id").collect()] == [None, *[200] * 40]
+    assert time.monotonic() - started < 30
