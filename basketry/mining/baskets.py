@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.grouping import split_by_size
+from basketry.operators.joins import join_in_tiles
 from basketry.operators.partitioning import spread
 from basketry.storage.scratch import materialize_counted
 
@@ -42,3 +43,13 @@ def gather_baskets(lines: DataFrame, max_packed_lines: int = MAX_PACKED_LINES) -
         occurrences = occurrences.union(oversized.select("product_id"))
     per_product = occurrences.groupBy("product_id").agg(F.count("*").alias("baskets"))
     return Baskets(count, spread(packed), oversized, *materialize_counted(per_product, "product-baskets"))
+
+
+def count_in_oversized(sets: DataFrame, oversized: DataFrame) -> DataFrame:
+    """Add to stored sets, with one column per member, the number of oversized `baskets` that hold them, if any do."""
+    *others, last = sets.columns
+    members = oversized.select("order_id", "product_id")
+    holders = join_in_tiles(sets, members.toDF("order_id", last), [last])
+    for name in others:
+        holders = holders.join(members.toDF("order_id", name), ["order_id", name], "left_semi")
+    return holders.groupBy(*sets.columns).agg(F.count("*").alias("baskets"))

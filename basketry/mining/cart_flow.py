@@ -5,7 +5,7 @@ orders in which that happened. A real cart has about as many edges as lines. But
 under one order id, every position holds thousands of products, and that order's edges are kept as bits.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.mining.baskets import MAX_PACKED_LINES, identified
@@ -20,12 +20,14 @@ CROWDED_POSITION = 32
 
 
 def _packed_edges(placed: DataFrame) -> DataFrame:
-    carts = placed.groupBy("group").agg(F.collect_list(F.struct("step", "node")).alias("cart"))
+    """Each position of a cart meets only the next. One shuffle by cart serves all steps, and no cart here is large."""
+    steps = placed.repartition("group").groupBy("group", "step").agg(F.collect_set("node").alias("nodes"))
+    following = F.lead(F.struct("step", "nodes")).over(Window.partitionBy("group").orderBy("step"))
     return (
-        carts.select("group", "cart", F.inline("cart").alias("before", "source"))
-        .select("group", "before", "source", F.inline("cart").alias("step", "target"))
-        .where(F.try_subtract("step", "before") == 1)
-        .select("group", "source", "target")
+        steps.withColumn("next", following)
+        .where(F.try_subtract("next.step", "step") == 1)
+        .select("group", F.explode("nodes").alias("source"), "next")
+        .select("group", "source", F.explode("next.nodes").alias("target"))
     )
 
 

@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.mining.baskets import Baskets
+from basketry.mining.baskets import Baskets, count_in_oversized
 from basketry.mining.pairs import items_after, recurring_pairs
+from basketry.operators.joins import join_in_tiles
 from basketry.operators.partitioning import broadcast_if_small
 from basketry.storage.scratch import materialize
 
@@ -21,14 +22,13 @@ def _members(size: int) -> list[str]:
     return [f"product_{place}" for place in range(1, size + 1)]
 
 
-def _all_packed(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """Every basket as one row. Oversized ones keep only the members of frequent pairs, as no others matter."""
-    if baskets.oversized is None:
-        return baskets.packed
-    paired = pairs.select(F.explode(F.array(*_members(2))).alias("product_id")).distinct()
-    relevant = baskets.oversized.join(paired, "product_id", "left_semi")
-    packed = relevant.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("items"))
-    return baskets.packed.union(packed.select("items"))
+def _with_frequent_subsets(sets: DataFrame, smaller: DataFrame) -> DataFrame:
+    """The sets that are still among the `smaller` ones when any member but the last is left out."""
+    members = sets.columns
+    for left_out in members[:-1]:
+        subset = [name for name in members if name != left_out]
+        sets = sets.join(smaller.toDF(*subset), subset, "left_semi")
+    return sets.select(*members)
 
 
 def _count_next_size(packed: DataFrame, frequent: list[DataFrame]) -> DataFrame:
@@ -43,10 +43,27 @@ def _count_next_size(packed: DataFrame, frequent: list[DataFrame]) -> DataFrame:
         extended = walks.select("*", F.posexplode("items").alias("at", members[size - 1]))
         walks = extended.join(known, members[:size], "left_semi").withColumn("items", items_after("at")).drop("at")
     walks = walks.select(*members[:-1], F.explode("items").alias(members[-1]))
-    for left_out in members[:-1]:
-        subset = [name for name in members if name != left_out]
-        walks = walks.join(frequent[-1].toDF(*subset), subset, "left_semi")
-    return walks.groupBy(*members).agg(F.count("*").alias("baskets"))
+    return _with_frequent_subsets(walks, frequent[-1]).groupBy(*members).agg(F.count("*").alias("baskets"))
+
+
+def _add_oversized(counted: DataFrame, smaller: DataFrame, oversized: DataFrame, needed: int) -> DataFrame:
+    """Add the oversized baskets to the counts. They stay rows and are only asked about candidates, never walked.
+
+    A frequent set is either in some packed basket, and so among those counted, or in `needed` oversized ones. Then
+    so are its subsets, and it is found by joining those on their common prefix.
+    """
+    *prefix, previous, last = members = counted.columns[:-1]
+    basket_count = oversized.select("order_id").distinct().count()
+    counted = materialize(counted.where(F.col("baskets") + basket_count >= needed), "counted-sets")
+    candidates = counted.select(*members)
+    if basket_count >= needed:
+        common = count_in_oversized(smaller, oversized).where(F.col("baskets") >= needed)
+        common = materialize(common.drop("baskets"), "common-sets")
+        joined = join_in_tiles(common, common.withColumnRenamed(previous, last), prefix)
+        grown = _with_frequent_subsets(joined.where(F.col(previous) < F.col(last)).select(*members), common)
+        candidates = materialize(candidates.union(grown).distinct(), "candidate-sets")
+    counts = counted.union(count_in_oversized(candidates, oversized))
+    return counts.groupBy(*members).agg(F.sum("baskets").alias("baskets"))
 
 
 def _frequent_sets(baskets: Baskets, min_baskets: int, min_share: float, max_size: int) -> DataFrame:
@@ -59,8 +76,10 @@ def _frequent_sets(baskets: Baskets, min_baskets: int, min_share: float, max_siz
         if len(levels) == 1:
             grown = recurring_pairs(baskets, needed).toDF(*_members(2), "baskets")
         else:
-            grown = _count_next_size(_all_packed(baskets, levels[1]), lookups).where(F.col("baskets") >= needed)
-        levels.append(materialize(grown, "frequent-sets"))
+            grown = _count_next_size(baskets.packed, lookups)
+            if baskets.oversized is not None:
+                grown = _add_oversized(grown, levels[-1].drop("baskets"), baskets.oversized, needed)
+        levels.append(materialize(grown.where(F.col("baskets") >= needed), "frequent-sets"))
     as_arrays = (level.select(F.array(*level.columns[:-1]).alias("members"), "baskets") for level in levels)
     return reduce(DataFrame.union, as_arrays)
 

@@ -17,11 +17,10 @@ PIECE_PRODUCTS = 4096
 _BANDS_PER_ROW = 10
 
 
-def banding(customers: int, min_similarity: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and of hashes in each. More customers call for longer, more selective bands."""
-    hashes = min(max(round(math.log10(max(customers, 1))) - 1, 3), 6)
+def bands_for(hashes: int, min_similarity: float, miss_rate: float) -> int:
+    """How many bands of so many hashes it takes to miss a pair at the threshold no more often than `miss_rate`."""
     agreement = min_similarity**hashes
-    return (1 if agreement == 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))), hashes
+    return 1 if agreement == 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))
 
 
 def _range_pieces(lines: DataFrame, piece_products: int) -> DataFrame:
@@ -83,20 +82,22 @@ def similar_customers(
     lines: DataFrame,
     min_similarity: float = 0.4,
     min_products: int = 5,
-    miss_rate: float = 0.01,
+    miss_rate: float = 0.03,
+    band_hashes: int = 4,
     piece_products: int = PIECE_PRODUCTS,
 ) -> DataFrame:
     """Pairs of customers whose shared products are at least `min_similarity` of all that either bought.
 
     A pair right at the threshold is missed with probability `miss_rate`, a closer one far less often.
-    Customers with identical ranges are searched for once, under the smallest of their ids.
+    Customers with identical ranges are searched for once, under the smallest of their ids. The hashing costs the
+    same for each customer, however many there are; more `band_hashes` raise that cost and propose fewer false pairs.
     """
     pieces = materialize(_range_pieces(lines, piece_products), "range-pieces")
     customers = materialize(_identical_ranges(pieces, min_products), "customer-ranges")
     distinct_ranges = customers.groupBy("range_id", "size").agg(F.min("user_id").alias("user_id"))
     ranges = materialize(pieces.join(distinct_ranges, "user_id"), "distinct-ranges")
 
-    measured = _candidates(ranges, *banding(ranges.count(), min_similarity, miss_rate), min_similarity)
+    measured = _candidates(ranges, bands_for(band_hashes, min_similarity, miss_rate), band_hashes, min_similarity)
     for side in "ab":
         measured = measured.join(_side(ranges, side), f"user_id_{side}")
     shared = F.sum(F.size(F.array_intersect("products_a", "products_b")))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
-from basketry.mining.baskets import Baskets
+from basketry.mining.baskets import Baskets, count_in_oversized
 from basketry.operators.graphs import connected_components
 from basketry.operators.joins import join_in_tiles
 from basketry.operators.partitioning import BROADCAST_ROWS, broadcast_if_small
@@ -76,6 +76,16 @@ def recurring_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     return counted.where(F.col("count") >= min_baskets).withColumnRenamed("count", "baskets_both")
 
 
+def count_given_pairs(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """The number of `baskets` that hold both, for those of the stored pairs a < b that ever meet."""
+    met = _packed_pairs(baskets, baskets.products).groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+    counts = met.join(pairs, _PAIR, "left_semi")
+    if baskets.oversized is None:
+        return counts
+    counts = counts.union(count_in_oversized(pairs, baskets.oversized))
+    return counts.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
+
+
 def pair_affinity(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
     """Support, confidence in both directions and lift for every recurring pair of products."""
     pairs = recurring_pairs(baskets, min_baskets)

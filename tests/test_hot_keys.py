@@ -1,6 +1,7 @@
 """The paths that hot keys take, forced by tiny limits, give the same results as the plain definitions."""
 
 import random
+import time
 from collections import Counter
 from itertools import accumulate
 from statistics import median
@@ -160,3 +161,14 @@ def test_the_pairs_of_a_giant_basket_are_never_listed(spark):
     lines = small.select("product_id", (F.shiftright("product_id", 1) * 4 + F.col("copy")).alias("order_id"))
     found = pairs.recurring_pairs(gather_baskets(lines.union(products.withColumn("order_id", F.lit(1)))), 5)
     assert tuples(found.groupBy(F.col("product_b") - F.col("product_a"), "baskets_both").count()) == [(1, 5, 50_000)]
+
+
+def test_a_giant_basket_is_never_walked_for_larger_sets(spark):
+    """Its 20,000 products are also in two small baskets each, four at a time. A walk would take 200 million steps."""
+    products = spark.range(4, 20_004).select(F.col("id").alias("product_id"))
+    small = products.selectExpr("product_id", "explode(array(product_id div 4 * 2, product_id div 4 * 2 + 1)) order_id")
+    started = time.monotonic()
+    found = itemsets.frequent_itemsets(gather_baskets(small.union(products.withColumn("order_id", F.lit(1)))), 3, 0.0)
+    counted = sorted(tuples(found.groupBy("set_size", "baskets").count()))
+    assert counted == [(1, 3, 20_000), (2, 3, 30_000), (3, 3, 20_000), (4, 3, 5_000)]
+    assert time.monotonic() - started < 90
