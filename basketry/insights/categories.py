@@ -23,17 +23,22 @@ def roll_up(rows: DataFrame, **aggregates: Column) -> DataFrame:
 def category_rollup(lines: DataFrame) -> DataFrame:
     """Volume, exact reach and reorder share at every level, for drilling down.
 
-    Exact distinct counts cannot be added up from level to level, so each level shuffles its own ids.
-    `estimates.category_reach` answers nearly the same from stored sketches at a fraction of the cost.
+    Exact distinct counts cannot be added up from level to level, so each level shuffles its own ids, once the lines
+    are reduced to the distinct ids of each aisle. `estimates.category_reach` answers nearly the same from stored
+    sketches at a fraction of the cost.
     """
-    return roll_up(
-        lines,
-        total_items=F.count("*"),
-        total_orders=F.count_distinct("order_id"),
-        total_users=F.count_distinct("user_id"),
+    sold = lines.groupBy(*CATEGORY, "product_id").agg(F.count("*").alias("items"), F.sum("is_reordered").alias("again"))
+    figures = roll_up(
+        sold,
+        total_items=F.sum("items"),
         unique_products=F.count_distinct("product_id"),
-        reorder_share=F.sum("is_reordered") / F.count("*"),
+        reorder_share=F.sum("again") / F.sum("items"),
     )
+    for name, key in (("total_orders", "order_id"), ("total_users", "user_id")):
+        reach = roll_up(lines.select(*CATEGORY, key).distinct(), **{name: F.count_distinct(key)})
+        figures = figures.unionByName(reach, allowMissingColumns=True)
+    names = ("total_items", "total_orders", "total_users", "unique_products", "reorder_share")
+    return figures.groupBy("rollup_level", *CATEGORY).agg(*(F.max(name).alias(name) for name in names))
 
 
 def top_products_per_department(lines: DataFrame, limit: int = 10) -> DataFrame:

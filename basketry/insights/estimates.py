@@ -12,6 +12,8 @@ from basketry.storage.table_set import TableSet
 # 2^14 registers take 16 KB and give a standard error of 0.8%.
 _HLL_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# The sketches of the tasks are merged in so many groups first, so that no one task has to merge them all.
+_MERGE_GROUPS = 1024
 _SUMMARIES = "category_summaries"
 
 
@@ -83,10 +85,15 @@ def best_sellers(lines: DataFrame, share: float = 0.003, error: float = 0.001) -
     counters = max(math.ceil(3.5 / (error / 2)), reportable)
     # The sketch counts strings. The name's length in front lets the pair be told apart again.
     product = F.concat_ws(":", F.length("product_name").cast("string"), F.concat("product_name", "department"))
-    sketched = lines.agg(
-        F.call_function("approx_top_k", product, F.lit(reportable), F.lit(counters)).alias("top"),
-        F.count("*").alias("all_lines"),
+    per_group = (
+        lines.select(product.alias("product"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(product, {counters})").alias("sketch"), F.count("*").alias("lines"))
     )
+    merged = per_group.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("lines").alias("all_lines")
+    )
+    sketched = merged.withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {reportable})"))
     frequent = sketched.select("all_lines", F.inline("top")).where(F.col("count") >= F.col("all_lines") * cutoff)
     digits = F.substring_index("item", ":", 1)
     start, length = F.length(digits) + 2, digits.cast("int")

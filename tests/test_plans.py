@@ -1,13 +1,16 @@
 """Properties of the physical plans that the library's behaviour at scale rests on."""
 
+import re
+
 import pytest
 
 from basketry.insights import queries as insights
+from basketry.mining import cart_flow
 from basketry.plans import queries as plans
 from basketry.reports import queries as reports
 from basketry.reports.library import REPORTS, shared_steps
 from basketry.sources import documents
-from basketry.sources.datasets import read_responses, read_snapshot
+from basketry.sources.datasets import read_lines, read_responses, read_snapshot
 from basketry.storage.scratch import cached
 from tests.support import physical_plan, settings
 
@@ -30,8 +33,10 @@ def test_a_document_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     judged = documents.judge_responses(read_responses(spark, sample_dir))
     with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         plan = physical_plan(documents.orders_of(judged.where(documents.is_loadable())).where("order_id > 0"))
-    assert plan.count("parseJson") == 1
-    assert not any(step in plan for step in ("Exchange", "Python"))
+    assert len(re.findall(r"parseJson\(concat\(\[, body", plan)) == 1
+    assert "Exchange" not in plan
+    (second_reading,) = (step for step in plan.splitlines() if "Python" in step)
+    assert "isnull(_frame" in second_reading
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
@@ -57,3 +62,21 @@ def test_cached_shared_steps_replace_the_scan_of_the_lines(spark, sample_dir):
     with cached(per_order), cached(per_department):
         for name in ("loyalty_funnel", "first_vs_repeat_profile", "top_departments", "department_profile"):
             assert "InMemoryTableScan" in physical_plan(REPORTS[name](snapshot))
+
+
+def test_the_rollup_expands_only_rows_that_are_already_reduced(spark, sample_dir):
+    steps = physical_plan(insights.category_rollup(spark, sample_dir)).splitlines()
+    below_expand = [below for step, below in zip(steps, steps[1:]) if "Expand" in step]
+    assert len(below_expand) == 3 and all("HashAggregate" in step for step in below_expand)
+
+
+def test_sketches_of_best_sellers_are_merged_in_two_levels(spark, sample_dir):
+    plan = physical_plan(insights.approx_best_sellers(spark, sample_dir))
+    assert plan.index("partial_approx_top_k_combine") < plan.index("hashpartitioning(group")
+
+
+def test_a_cart_is_shuffled_once_and_only_neighbouring_positions_meet(spark, sample_dir):
+    placed = read_lines(spark, sample_dir).selectExpr("order_id group", "add_to_cart_order step", "product_id node")
+    plan = physical_plan(cart_flow._packed_edges(placed).distinct())
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("Generate") < plan.index("lead(")
