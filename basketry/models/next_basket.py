@@ -2,15 +2,15 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.models.splits import HISTORY, TEST, TRAIN, in_split, split_lines, split_orders
 from basketry.operators.joins import join_lookup
 from basketry.storage.scratch import materialize
 
-# With fewer examples of either outcome, a fitted model would be worse than the plain purchase rate.
-_MIN_EXAMPLES = 20
+# The regression starts from imagined purchases at these rates, which count as so many examples each.
+_IMAGINED_RATES, _IMAGINED_EXAMPLES = (0.05, 0.2, 0.5, 0.8), 5
 # A product's repeat rate starts out as if it had been bought again in 2 of 20 later orders.
 _PRIOR_REPEATS, _PRIOR_CHANCES = 2, 20
 
@@ -48,21 +48,33 @@ def _purchase_rate() -> Column:
     return (F.col("times_bought") - 0.5) / (F.col("orders") + 1)
 
 
-def _features() -> Column:
-    def log_odds(rate: Column) -> Column:
-        return F.log(rate / (1 - rate))
+def _log_odds(rate: Column) -> Column:
+    return F.log(rate / (1 - rate))
 
+
+def _features() -> list[Column]:
     orders_since = F.col("latest_order") - F.col("last_bought")
-    values = F.array(
-        log_odds(_purchase_rate()),
-        log_odds((F.col("times_bought") - 0.5) / (_chances() + 2)),
-        log_odds(F.col("product_repeat_rate")),
+    return [
+        _log_odds(_purchase_rate()),
+        _log_odds((F.col("times_bought") - 0.5) / (_chances() + 2)),
+        _log_odds(F.col("product_repeat_rate")),
         F.log("orders"),
         F.log1p(orders_since),
         (orders_since == 0).cast("double"),
         (F.col("times_bought") == 1).cast("double"),
-    )
-    return array_to_vector(values).alias("features")
+    ]
+
+
+def _as_vector(features: list[Column]) -> Column:
+    return array_to_vector(F.array(*features)).alias("features")
+
+
+def _imagined(spark: SparkSession) -> DataFrame:
+    """Weighted examples in which a product is bought at just its purchase rate: what holds until data say more."""
+    rates = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(_IMAGINED_RATES))).alias("rate"))
+    features = [_log_odds(F.col("rate")), *[F.lit(0.0)] * (len(_features()) - 1)]
+    outcomes = F.expr(f"stack(2, 1, {_IMAGINED_EXAMPLES} * rate, 0, {_IMAGINED_EXAMPLES} * (1 - rate))")
+    return rates.select(_as_vector(features), outcomes)
 
 
 def predict_next_basket(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -75,17 +87,14 @@ def predict_next_basket(orders: DataFrame, lines: DataFrame) -> DataFrame:
     histories = materialize(_histories(orders, lines), "histories")
     repeat_rate = (F.sum(F.col("times_bought") - 1) + _PRIOR_REPEATS) / (F.sum(_chances()) + _PRIOR_CHANCES)
     products = materialize(histories.groupBy("product_id").agg(repeat_rate.alias("product_repeat_rate")), "staples")
-    examples = join_lookup(histories, products, ["product_id"]).select("*", _features())
-
-    label = F.col("in_train")
-    outcomes = histories.where("has_train").agg(F.count_if(label == 0), F.count_if(label == 1)).first()
-    asked = examples.where("has_test")
-    if min(outcomes) >= _MIN_EXAMPLES:
-        regression = LogisticRegression(labelCol="in_train", probabilityCol="outcomes", regParam=0.001, tol=1e-4)
-        asked = regression.fit(examples.where("has_train")).transform(asked)
-        probability = vector_to_array(F.col("outcomes"))[1]
-    else:
-        probability = _purchase_rate()
+    examples = join_lookup(histories, products, ["product_id"]).select("*", _as_vector(_features()))
+
+    training = examples.where("has_train").select("features", "in_train", F.lit(1.0).alias("weight"))
+    regression = LogisticRegression(
+        labelCol="in_train", weightCol="weight", probabilityCol="outcomes", regParam=0.001, tol=1e-4
+    )
+    asked = regression.fit(training.union(_imagined(orders.sparkSession))).transform(examples.where("has_test"))
+    probability = vector_to_array(F.col("outcomes"))[1]
     return asked.select(
         "user_id", "product_id", "times_bought", F.col("in_test").alias("bought"), probability.alias("probability")
     )

@@ -3,45 +3,34 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.numbers import or_zero
+from basketry.functions.vectors import sparse_vector
 from basketry.session import run_together
-from basketry.storage.scratch import cached, materialize
+from basketry.storage.scratch import cached, materialize, materialize_counted
 
-MAX_DIMENSIONS = 1024
 
-
-def _mixes(lines: DataFrame, max_dimensions: int) -> DataFrame:
-    """Each customer's shares of lines per department. Beyond `max_dimensions`, departments share coordinates."""
+def _mixes(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Each customer's `mix`, their (`axis`, `share`) of each department they buy from, and the number of axes."""
     bought = materialize(lines.where(F.col("user_id") != 0).groupBy("user_id", "department").count(), "tastes")
-    departments = bought.select("department").distinct()
-    dimensions = departments.count()
-    if dimensions <= max_dimensions:
-        numbered = departments.withColumn("axis", F.row_number().over(Window.orderBy("department")) - 1)
-        placed = bought.join(F.broadcast(numbered), "department")
-    else:
-        dimensions = max_dimensions
-        axis = F.pmod(F.hash("department"), F.lit(dimensions)).alias("axis")
-        placed = bought.groupBy("user_id", axis).agg(F.sum("count").alias("count"))
-    counts = F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts")
-    customers = placed.groupBy("user_id").agg(F.sum("count").alias("total_items"), counts)
+    axis = F.row_number().over(Window.orderBy("department")) - 1
+    axes, dimensions = materialize_counted(bought.select("department").distinct().withColumn("axis", axis), "axes")
+    counts = F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts")
+    customers = bought.join(axes, "department").groupBy("user_id").agg(F.sum("count").alias("total_items"), counts)
     shares = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda at: or_zero(F.col("counts")[at]) / F.col("total_items")
+        "counts", lambda own: F.struct(own["axis"].alias("axis"), (own["count"] / F.col("total_items")).alias("share"))
     )
-    return customers.select("user_id", "total_items", shares.alias("mix"))
+    return materialize(customers.select("user_id", "total_items", shares.alias("mix")), "mixes"), dimensions
 
 
-def customer_segments(
-    lines: DataFrame, segments: int = 6, starts: int = 3, max_dimensions: int = MAX_DIMENSIONS
-) -> DataFrame:
+def customer_segments(lines: DataFrame, segments: int = 6, starts: int = 3) -> DataFrame:
     """Each known customer's `segment`, numbered from 0, by k-means in which every customer weighs the same.
 
     K-means finds a local optimum, so it is started several times side by side and the tightest result is kept.
     """
-    mixes = materialize(_mixes(lines, max_dimensions), "mixes").withColumn("features", array_to_vector(F.col("mix")))
+    mixes, dimensions = _mixes(lines)
+    mixes = mixes.withColumn("features", sparse_vector(dimensions, F.col("mix.axis"), F.col("mix.share")))
     (mixes_differ,) = mixes.agg(F.min("mix") != F.max("mix")).first()
     if not mixes_differ:
         # Spark's k-means fails on fewer than two distinct points.

@@ -1,8 +1,9 @@
 """Products that can stand in for each other.
 
 Substitutes keep the same company but seldom meet: two brands of pasta are both bought with tomato sauce, and
-rarely with each other. A product is therefore described by its companions, weighted by pointwise mutual
-information as words are by their contexts (Levy and Goldberg, 2014), and compared by the cosine.
+rarely with each other. A product is therefore described by its recurring companions, weighted by pointwise mutual
+information as words are by their contexts (Levy and Goldberg, 2014), and compared by the cosine. Most products are
+too rare to have such companions, so each is also described by the aisles from which its baskets are filled.
 """
 
 from pyspark.sql import DataFrame
@@ -10,62 +11,104 @@ from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
 from basketry.insights.assortment import product_catalog
-from basketry.mining.baskets import gather_baskets
-from basketry.mining.pairs import in_both_directions, pair_affinity
-from basketry.operators.joins import join_in_tiles
-from basketry.operators.partitioning import broadcast_if_small
+from basketry.mining.baskets import gather_baskets, identified
+from basketry.mining.pairs import count_given_pairs, in_both_directions, pair_affinity
+from basketry.operators.joins import join_in_tiles, join_lookup
 from basketry.operators.ranking import top_per_group
 from basketry.schemas import UNKNOWN
 from basketry.session import run_together
 from basketry.storage.scratch import materialize
 
+_PAIR = ["product_id", "substitute_id"]
 
-def product_substitutes(
-    lines: DataFrame, limit: int = 5, min_baskets: int = 5, min_lift: float = 2.0, min_shared: int = 2
-) -> DataFrame:
-    """Each product's closest substitutes within its aisle.
-
-    A companion shares at least `min_baskets` baskets with a product, at `min_lift` times the chance level.
-    Only products with a companion in common are ever paired, and they need `min_shared` of them. `score` is
-    the `context_similarity` times the share of the rarer product's baskets that do not hold the other, so
-    products that go together, rather than replace each other, fall behind. Products without enough
-    evidence or without a known aisle get no rows.
-    """
-
-    def find_companions() -> DataFrame:
-        return materialize(in_both_directions(pair_affinity(gather_baskets(lines), min_baskets)), "companions")
 
-    def find_aisles() -> DataFrame:
-        shelved = product_catalog(lines).where(F.col("aisle") != UNKNOWN)
-        return materialize(shelved.select("product_id", F.xxhash64("department", "aisle").alias("shelf")), "aisles")
-
-    pairs, aisles = run_together(lines.sparkSession, find_companions, find_aisles)
-    contexts = pairs.where(F.col("lift") >= min_lift).withColumn("weight", F.log("lift"))
+def _companion_similarity(lines: DataFrame, shelves: DataFrame, min_baskets: int, min_lift: float) -> DataFrame:
+    """The cosine `by_companions` of the products of a shelf that have a companion in common; for all others it is 0."""
+    pairs = in_both_directions(pair_affinity(gather_baskets(lines), min_baskets)).where(F.col("lift") >= min_lift)
+    contexts = materialize(pairs.select("product_id", "companion_id", F.log("lift").alias("weight")), "companions")
     lengths = contexts.groupBy("product_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    products = materialize(lengths.where(F.col("length") > 0).join(aisles, "product_id"), "context-lengths")
-    vectors = contexts.join(broadcast_if_small(products), "product_id").select(
+    products = materialize(lengths.where(F.col("length") > 0).join(shelves.where("known"), "product_id"), "lengths")
+    vectors = join_lookup(contexts, products, ["product_id"]).select(
         "shelf", "companion_id", "product_id", (F.col("weight") / F.col("length")).alias("weight")
     )
     rivals = vectors.withColumnsRenamed({"product_id": "substitute_id", "weight": "rival_weight"})
-    similar = (
-        join_in_tiles(vectors, rivals, ["shelf", "companion_id"])
+    cosine = F.sum(F.col("weight") * F.col("rival_weight")).alias("by_companions")
+    matches = join_in_tiles(vectors, rivals, ["shelf", "companion_id"])
+    return materialize(matches.groupBy(*_PAIR).agg(F.count("*").alias("shared_companions"), cosine), "similar")
+
+
+def _aisle_contexts(members: DataFrame) -> DataFrame:
+    """For each product that ever shares a basket, a unit vector over the shelves of what it is bought with."""
+    visited = members.groupBy("order_id", F.col("shelf").alias("visited")).agg(F.count("*").alias("products"))
+    baskets = (
+        members.join(visited, "order_id")
+        .where((F.col("visited") != F.col("shelf")) | (F.col("products") > 1))
+        .groupBy("product_id", "visited")
+        .count()
+    )
+    counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("visited", "count")))).alias("counts")
+    gathered = baskets.groupBy("product_id").agg(counts, F.sum("count").alias("evidence"))
+    roots = F.transform_values("counts", lambda _, count: F.sqrt(count / F.col("evidence")))
+    return gathered.select("product_id", "evidence", roots.alias("aisles"))
+
+
+def _shares_together(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `together`: the exact share of the rarer product's baskets that also hold the other."""
+    # Rivals stand on one shelf, so each order can be cut into a small basket per shelf.
+    baskets = gather_baskets(members.withColumn("order_id", F.xxhash64("order_id", "shelf")))
+    pair = ["product_a", "product_b"]
+    keyed = candidates.withColumns(dict(zip(pair, (F.least(*_PAIR), F.greatest(*_PAIR)), strict=True)))
+    meetings = count_given_pairs(baskets, materialize(keyed.select(*pair).distinct(), "rival-pairs"))
+    for side in "ab":
+        meetings = meetings.join(baskets.products.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+    shares = meetings.select(*pair, (F.col("baskets") / F.least("baskets_a", "baskets_b")).alias("together"))
+    return keyed.join(shares, pair, "left").fillna(0, ["together"])
+
+
+def product_substitutes(
+    lines: DataFrame, limit: int = 5, min_baskets: int = 5, min_lift: float = 2.0, staples: int = 12
+) -> DataFrame:
+    """The closest substitutes, within its aisle, of each product that ever shares a basket.
+
+    A companion shares at least `min_baskets` baskets with a product, at `min_lift` times the chance level. A product
+    is compared with all that have a companion in common with it, and with its aisle's `staples`, those about which
+    the most is known. `context_similarity` is the mean of the cosines by companions and by aisles. `score` is that
+    times the share of the rarer product's baskets that do not hold the other, so products that go together, rather
+    than replace each other, fall behind; those that always do are no rivals. Nor are any in an unknown aisle.
+    A rival that scores 0 is listed only as a last resort, where there is no better one.
+    """
+    shelf, known = F.xxhash64("department", "aisle").alias("shelf"), (F.col("aisle") != UNKNOWN).alias("known")
+    shelves = materialize(product_catalog(lines).select("product_id", shelf, known), "shelves")
+    bought = identified(lines).select("order_id", "product_id")
+    members = materialize(join_lookup(bought, shelves.drop("known"), ["product_id"]).distinct(), "members")
+    similar, products = run_together(
+        lines.sparkSession,
+        lambda: _companion_similarity(lines, shelves, min_baskets, min_lift),
+        lambda: materialize(_aisle_contexts(members).join(shelves.where("known"), "product_id"), "aisle-contexts"),
+    )
+
+    best_known = top_per_group(products, ["shelf"], [F.desc("evidence"), "product_id"], staples, "place")
+    with_staples = products.join(best_known.select("shelf", F.col("product_id").alias("substitute_id")), "shelf")
+    candidates = (
+        similar.union(with_staples.select(*_PAIR, F.lit(0), F.lit(0.0)))
         .where(F.col("product_id") != F.col("substitute_id"))
-        .groupBy("product_id", "substitute_id")
-        .agg(
-            F.count("*").alias("shared_companions"),
-            F.round(F.sum(F.col("weight") * F.col("rival_weight")), 9).alias("context_similarity"),
-        )
-        .where(F.col("shared_companions") >= min_shared)
+        .groupBy(*_PAIR)
+        .agg(*(F.max(name).alias(name) for name in ("shared_companions", "by_companions")))
     )
-    meetings = pairs.select(
-        "product_id",
-        F.col("companion_id").alias("substitute_id"),
-        (F.col("baskets_both") / F.least("baskets", "companion_baskets")).alias("together"),
+    by_aisles = F.aggregate(
+        F.map_entries("aisles"),
+        F.lit(0.0),
+        lambda total, own: total + own["value"] * or_zero(F.col("rival_aisles")[own["key"]]),
     )
-    scored = similar.join(meetings, ["product_id", "substitute_id"], "left").withColumn(
-        "score", F.col("context_similarity") * (1 - or_zero("together"))
+    scored = (
+        _shares_together(materialize(candidates, "rivals"), members)
+        .where(F.col("together") < 1)
+        .join(products.select("product_id", "aisles"), "product_id")
+        .join(products.select("product_id", "aisles").toDF("substitute_id", "rival_aisles"), "substitute_id")
+        .withColumn("context_similarity", F.round((F.col("by_companions") + by_aisles) / 2, 9))
+        .withColumn("score", F.col("context_similarity") * (1 - F.col("together")))
     )
-    best_first = [F.desc("score"), "substitute_id"]
-    return top_per_group(scored.where(F.col("score") > 0), ["product_id"], best_first, limit, "substitute_rank").select(
+    ranked = top_per_group(scored, ["product_id"], [F.desc("score"), "substitute_id"], limit, "substitute_rank")
+    return ranked.where((F.col("score") > 0) | (F.col("substitute_rank") == 1)).select(
         "product_id", "substitute_rank", "substitute_id", "shared_companions", "context_similarity", "score"
     )

@@ -1,6 +1,7 @@
 """The models answer for the right rows on any data, beat their baselines, and never look at held-out data."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import islice
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from basketry import schemas
 from basketry.models import departments, next_basket, order_gap, queries, recommendations, segments, substitutes
 from basketry.sources.datasets import read_lines, read_snapshot
-from tests.made_up import frame, line_row
+from basketry.statements import statement
+from tests.made_up import frame, line_row, write_data_folder
 from tests.support import assert_matches_sql, run_sql, sql_tuples, tuples
 
 SPLITS = """
@@ -105,17 +107,26 @@ def test_recommendations_are_blind_to_test_orders(spark, sample_dir):
     assert first == second
 
 
-@pytest.mark.parametrize("max_dimensions", [segments.MAX_DIMENSIONS, 3])
-def test_every_customer_gets_a_segment(spark, any_dir, max_dimensions):
-    found = segments.customer_segments(read_lines(spark, any_dir), max_dimensions=max_dimensions)
+def test_every_customer_gets_a_segment(spark, any_dir):
+    found = segments.customer_segments(read_lines(spark, any_dir))
     expected = "SELECT user_id, count(*) AS total_items FROM basket_lines WHERE user_id <> 0 GROUP BY ALL"
     assert_matches_sql(found.where("segment BETWEEN 0 AND 5").drop("segment"), any_dir, expected)
 
 
-def test_segments_are_tight(spark, sample_dir):
-    lines = run_sql(sample_dir, "SELECT user_id, department FROM basket_lines WHERE user_id <> 0").to_pandas()
+@pytest.fixture
+def many_departments_dir(tmp_path):
+    """Six groups of customers with a main department each, and 2,400 rare departments."""
+    bought = {user: [f"main {user % 6}"] * 6 + [f"rare {user}", f"rarer {user}"] for user in range(1, 1201)}
+    rows = [line_row(user_id=user, department=department) for user in bought for department in bought[user]]
+    return write_data_folder(tmp_path, basket_lines=rows)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "many_departments_dir"])
+def test_segments_are_tight(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    lines = run_sql(data_dir, "SELECT user_id, department FROM basket_lines WHERE user_id <> 0").to_pandas()
     mixes = pd.crosstab(lines.user_id, lines.department, normalize="index").to_numpy()
-    segment = queries.customer_segments(spark, sample_dir).orderBy("user_id").toPandas().segment.to_numpy()
+    segment = queries.customer_segments(spark, data_dir).orderBy("user_id").toPandas().segment.to_numpy()
     assert set(segment) == set(range(6))
     distances = np.stack([((mixes - mixes[segment == s].mean(axis=0)) ** 2).sum(axis=1) for s in range(6)], axis=1)
     assert (distances.argmin(axis=1) == segment).mean() >= 0.97
@@ -188,11 +199,48 @@ def test_substitutes_keep_the_same_company_without_meeting(spark):
         for product in [*basket, 0]
     ]
     found = substitutes.product_substitutes(frame(spark, schemas.LINE_TABLE, rows * 2))
-    assert sorted(tuples(found)) == [(penne, 1, fusilli, 2, 1.0, 1.0), (fusilli, 1, penne, 2, 1.0, 1.0)]
-
-
-def test_substitutes_are_ranked_by_score(spark, any_dir):
+    last_resort = (noodles, 1, penne, 0, 0.0, 0.0)
+    assert sorted(tuples(found)) == [(penne, 1, fusilli, 2, 1.0, 1.0), (fusilli, 1, penne, 2, 1.0, 1.0), last_resort]
+
+
+def lines_of(spark, baskets, aisle_of):
+    rows = [line_row(n, product, aisle=aisle_of(product)) for n, basket in enumerate(baskets, 1) for product in basket]
+    return frame(spark, schemas.LINE_TABLE, rows)
+
+
+def test_meeting_a_rival_in_four_of_five_baskets_costs_four_fifths_of_the_score(spark):
+    lines = lines_of(spark, [[1, 2, 3]] * 4 + [[1, 3], [2, 3]], lambda product: "pasta" if product < 3 else "sauces")
+    apart = F.round(F.col("score") / F.col("context_similarity"), 9)
+    found = substitutes.product_substitutes(lines).select("product_id", "substitute_id", apart)
+    assert sorted(tuples(found)) == [(1, 2, 0.2), (2, 1, 0.2)]
+
+
+def test_planted_rivals_come_first_among_noise(spark):
+    """Products 2n and 2n + 1 share their companions. All of them stand in one aisle with 300 others."""
+    rng, baskets = random.Random(0), []
+    for _ in range(3000):
+        need = rng.randrange(1, 41)
+        companions = rng.sample(range(1000 + 4 * need, 1004 + 4 * need), 2)
+        baskets.append([2 * need + rng.randrange(2), *companions, *rng.sample(range(100, 400), 3)])
+    lines = lines_of(spark, baskets, lambda product: "crowded" if product < 1000 else f"other {product % 5}")
+    first = substitutes.product_substitutes(lines).where("substitute_rank = 1 AND product_id < 100")
+    assert dict(tuples(first.select("product_id", "substitute_id"))) == {n: n ^ 1 for n in range(2, 82)}
+
+
+def test_every_product_that_shares_a_basket_and_has_a_rival_gets_ranked_substitutes(spark, any_dir):
+    expected = f"""
+        WITH members AS (SELECT DISTINCT order_id, product_id FROM basket_lines WHERE 0 NOT IN (order_id, product_id)),
+        shelved AS (
+            SELECT product_id, department, aisle, list(order_id) AS orders
+            FROM members JOIN ({statement("product_catalog")}) USING (product_id)
+            JOIN (SELECT order_id, count(*) AS size FROM members GROUP BY ALL) USING (order_id)
+            WHERE aisle <> 'unknown' GROUP BY ALL HAVING max(size) > 1
+        )
+        SELECT DISTINCT a.product_id FROM shelved a JOIN shelved b USING (department, aisle)
+        WHERE NOT list_has_all(a.orders, b.orders) AND NOT list_has_all(b.orders, a.orders)
+    """
     found = queries.product_substitutes(spark, any_dir).orderBy("product_id", "substitute_rank").toPandas()
+    assert set(found.product_id) == {product for (product,) in sql_tuples(any_dir, expected)}
     assert (found.product_id != found.substitute_id).all()
-    assert ((0 < found.score) & (found.score <= found.context_similarity) & (found.context_similarity <= 1)).all()
+    assert ((0 <= found.score) & (found.score <= found.context_similarity) & (found.context_similarity <= 1)).all()
     assert all(scores.is_monotonic_decreasing and len(scores) <= 5 for _, scores in found.groupby("product_id").score)
