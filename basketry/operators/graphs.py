@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.dense_edges import DenseEdges
-from basketry.operators.partitioning import broadcast_if_small, shuffle_width
+from basketry.operators.partitioning import broadcast_if_small, narrowed, shuffle_width
 from basketry.storage.scratch import cached, materialize
 
 _STEPS_PER_CUT = 5
@@ -29,16 +29,19 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     """
     ends = (F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
     links = edges.where(F.col(one_end) != F.col(other_end)).select(*ends)
+    link_count = links.count()
     while True:
         # Large star: the greater neighbours of each node move to its lowest neighbour.
         moved = links.join(_lowest_neighbours(links, "low"), "low", "left")
-        links = materialize(moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct(), "links")
+        moved = moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+        links = materialize(narrowed(moved, link_count), "links")
         if _is_set_of_stars(links):
             return links.toDF("node", "component")
         # Small star: each node, and its other smaller neighbours, move to its lowest neighbour.
         moved = links.join(_lowest_neighbours(links, "high"), "high")
         node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        links = materialize(moved.select(node.alias("high"), F.col("lowest").alias("low")), "links")
+        moved = moved.select(node.alias("high"), F.col("lowest").alias("low")).distinct()
+        links = materialize(narrowed(moved, link_count), "links")
 
 
 def _weighted_nodes(edges: DataFrame, dense: DenseEdges | None) -> DataFrame:

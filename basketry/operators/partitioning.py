@@ -63,3 +63,8 @@ def shuffle_width(rows: DataFrame, row_count: int | None = None) -> int:
     if row_count is not None:
         width = min(width, row_count // _ROWS_PER_TASK)
     return max(width, spark.sparkContext.defaultParallelism)
+
+
+def narrowed(shuffled: DataFrame, row_count: int) -> DataFrame:
+    """The result of a shuffle of about so many rows, in no more partitions than it needs, so not in many tiny files."""
+    return shuffled.coalesce(max(row_count // _ROWS_PER_TASK, shuffled.sparkSession.sparkContext.defaultParallelism))
