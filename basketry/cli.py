@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry import schemas
 from basketry.plans import publish, sql_access
+from basketry.plans.export import export_snapshot
 from basketry.plans.fetch import FetchReport, stage_responses
 from basketry.plans.load import LoadReport, load_staged
 from basketry.plans.refresh import RefreshReport, refresh
 from basketry.plans.retry import RETRY_DELAY, with_retry
 from basketry.quality import repair
+from basketry.quality.unify import unify_products
 from basketry.session import build_session
 from basketry.sources import endpoints
 from basketry.sources.datasets import stream_parquet
@@ -107,6 +109,16 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> DataFrame:
     return repaired.stacked().groupBy("table_name", "copies").count().orderBy("table_name", "copies")
 
 
+def _unify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the lines to a new folder with one id and name per product."""
+    return unify_products(_warehouse(spark, args).snapshot().lines, args.target).where("product_id <> canonical_id")
+
+
+def _export(spark: SparkSession, args: Namespace) -> str:
+    """Back up the snapshot as JSON in a new folder. Loading that folder restores it."""
+    return f"{export_snapshot(_warehouse(spark, args).snapshot(), args.target).count()} orders exported"
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the dashboard's panels."""
     _warehouse(spark, args).register()
@@ -173,6 +185,8 @@ def _parser() -> ArgumentParser:
         _stream: ["job", "--source", "--target", "--database", "--interval", "--once", *retrying],
         _merge: ["--deliveries", *tables],
         _deduplicate: [*tables, "--target"],
+        _unify: [*tables, "--target", "--output"],
+        _export: [*tables, "--target"],
         _dashboard: [*tables, "--target"],
         _reports: [*tables, "--target"],
         _sql: ["text", *tables, "--output"],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import cleaning
 from basketry.operators.flatten import line_rows, order_rows
-from basketry.plans import fetch, layout, load, publish, sql_access
+from basketry.plans import export, fetch, layout, load, publish, sql_access
 from basketry.plans.refresh import refresh
 from basketry.reports import baskets
 from basketry.sources.datasets import read_deliveries, read_responses, read_snapshot, read_staged_files
@@ -93,6 +93,11 @@ def sorted_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.key_positions(warehouse.snapshot())
 
 
+def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up the snapshot as nested JSON and return the orders as the backup holds them."""
+    return export.export_snapshot(read_snapshot(spark, data_dir), scratch_path(spark, "export"))
+
+
 def adhoc_sql(spark: SparkSession, data_dir: str, query: str = DEPARTMENTS_BY_TIME_OF_DAY) -> DataFrame:
     """Run SQL on the snapshot; the parameters `:orders` and `:order_products` hold the qualified names."""
     database = trial_database()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.quality import audits, feed, intake, load_checks, repair
+from basketry.quality import audits, feed, intake, load_checks, repair, unify
 from basketry.snapshot import Snapshot
 from basketry.sources.datasets import (
     read_deliveries,
@@ -13,6 +13,7 @@ from basketry.sources.datasets import (
     read_staged_files,
     snapshot_paths,
 )
+from basketry.storage.scratch import scratch_path
 from basketry.storage.warehouse import Warehouse
 
 
@@ -70,3 +71,8 @@ def merge_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the snapshot and tell what became of each order."""
     snapshot, deliveries = read_snapshot(spark, data_dir), read_deliveries(spark, data_dir)
     return repair.merge_deliveries(snapshot, deliveries, Warehouse.trial(spark))
+
+
+def unify_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the lines with one id and name per product, and return what each id became."""
+    return unify.unify_products(read_lines(spark, data_dir), scratch_path(spark, "unified-lines"))

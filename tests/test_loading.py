@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.functions.clock import utc_now
-from basketry.plans.fetch import stage_responses
+from basketry.plans.export import export_snapshot
+from basketry.plans.fetch import order_headers, stage_responses
 from basketry.plans.load import BadFileError, load_staged
 from basketry.plans.refresh import refresh
 from basketry.plans.retry import with_retry
@@ -155,6 +156,10 @@ def test_failing_to_retire_only_warns(loaded, staging_dir, caplog):
     assert load_staged(str(staging_dir), loaded).outcome == "replaced"
     assert "could not be retired" in caplog.text
     assert names(staging_dir) == ["orders.json"]
+    for order_id in (2, 3):
+        stage(staging_dir, f"later{order_id}.json", order_id)
+        assert load_staged(str(staging_dir), loaded).files_found == 1
+        assert order_ids(loaded) == [[order_id], [order_id]]
 
 
 def test_a_reader_keeps_its_snapshot_across_a_load(loaded, staging_dir):
@@ -246,3 +251,54 @@ def test_previews_show_ten_stored_rows(spark, odd_dir):
         shown = preview(rows)
         assert shown.count() == 10
         assert shown.exceptAll(rows.select(*shown.columns)).isEmpty()
+
+
+def test_any_name_that_ends_in_json_is_loaded_or_refused(loaded, staging_dir):
+    for order_id, name in enumerate(["a.json", "_b.json", ".c.json", "orders_10:20.json", "[d]*.json"]):
+        stage(staging_dir, name, order_id)
+    # A deliberately cut-off file, made up for this test.
+    (staging_dir / "_bad.json").write_text("[{")
+    with pytest.raises(BadFileError, match="_bad.json"):
+        load_staged(str(staging_dir), loaded, strict=True)
+    assert load_staged(str(staging_dir), loaded) == ("replaced", 6, 1, 5, 5)
+    assert order_ids(loaded)[0] == [0, 1, 2, 3, 4]
+    assert names(staging_dir) == []
+
+
+def test_a_late_response_joins_its_batch_and_a_rerun_replaces_only_itself(spark, loaded, staging_dir):
+    for arrived in ({1: 1, 2: 2}, {3: 3}, {3: 3}, {2: 20}):
+        answers = [response(number, envelope(raw_order(order_id))) for number, order_id in arrived.items()]
+        stage_responses(frame(spark, schemas.RESPONSE, answers), str(staging_dir))
+    assert load_staged(str(staging_dir), loaded) == ("replaced", 1, 0, 3, 0)
+    assert order_ids(loaded)[0] == [1, 3, 20]
+
+
+def test_a_cut_off_batch_adds_nothing_and_is_archived_as_refused(loaded, staging_dir):
+    batch = staging_dir / "batches" / "orders_1"
+    batch.mkdir(parents=True)
+    # The last line is deliberately cut off.
+    (batch / "part.json").write_text('{"orders":[]}\n{"orders":[]}\n{"orders":[{"order_')
+    assert load_staged(str(staging_dir), loaded) == ("skipped", 1, 1, 0, 0)
+    assert order_ids(loaded) == [[OLD_ORDER], [OLD_ORDER]]
+    assert names(staging_dir, "_archive/refused-*/batches/*") == ["orders_1"]
+
+
+def test_integers_keep_all_their_bits_until_a_load(spark, staging_dir):
+    order = raw_order(1, raw_line(reordered=2**40), order_dow=-(2**40), order_hour_of_day=2**63 - 1)
+    responses = frame(spark, schemas.RESPONSE, [response(1, envelope(order))])
+    stage_responses(responses, str(staging_dir))
+    staged = StagingFolder(spark, str(staging_dir)).staged_orders().first()
+    assert (staged.order_day_name, staged.products[0].reordered) == ("unknown", 2**40)
+    for row in (staged, order_headers(responses, str(staging_dir)).first()):
+        assert (row.order_dow, row.order_hour_of_day) == (-(2**40), 2**63 - 1)
+
+
+def test_loading_an_export_restores_the_snapshot(spark, warehouse, tmp_path):
+    orders = frame(spark, schemas.ORDER_TABLE, [order_row(1), order_row(1), order_row(2, **{schemas.GAP: 2.1})])
+    lines = frame(spark, schemas.LINE_TABLE, [*[line_row(1, product_name=" 豆腐\n")] * 2, line_row(3)])
+    export_snapshot(Snapshot(orders, lines), str(tmp_path / "export"))
+    load_staged(str(tmp_path / "export"), warehouse, orders.first().ingested_at, strict=True)
+    restored = warehouse.snapshot()
+    set_aside = spark.read.parquet(str(tmp_path / "export" / "lines_without_order"))
+    assert sorted(tuples(restored.orders)) == sorted(tuples(orders))
+    assert [*tuples(restored.lines), *tuples(set_aside)] == tuples(lines)
