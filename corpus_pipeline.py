@@ -7,17 +7,20 @@ A null text has no words, so the first stage drops it; the later ones treat it a
 Repeated rows are near duplicates, of which one stays. Texts are processed whole, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.corpus import read_dataset
 from basketry.llm.decontamination import drop_contaminated
-from basketry.llm.packing import place_pieces
+from basketry.llm.packing import assemble_sequences, place_pieces
 from basketry.llm.personal_data import redact_personal_data
 from basketry.llm.quality import drop_low_quality
 from basketry.llm.queries import checksummed_pieces
 from basketry.llm.simhash import drop_near_duplicates
 from basketry.operators.partitioning import spread
+from basketry.session import build_session
 from basketry.storage.scratch import materialize
 
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
