@@ -27,6 +27,7 @@ from basketry.llm.corpus import keyed_texts, rows_without
 from basketry.llm.expressions import ascii_lower, bind, one_to, text_or_empty, word_ngrams, words_between
 from basketry.llm.words import ALPHANUMERIC, NOT_ALPHANUMERIC, Words, shingle_hashes, split_words
 from basketry.operators.joins import join_in_tiles, join_lookup
+from basketry.operators.partitioning import narrowed
 from basketry.storage.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -97,11 +98,9 @@ def _passages(texts: pa.Array, lengths: Sequence[int], rule: OverlapRule, known:
     return [words.counts(), passages]
 
 
-def _screen(docs: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+def _screen(docs: DataFrame, shingles: BloomFilter, lengths: Sequence[int], rule: OverlapRule) -> DataFrame:
     """Every row's `n_words`, and its `passages` that may hold a window of a given `length`."""
-    hashes = map_batches(items.select("text"), partial(_item_shingle_hashes, rule), "hash bigint, length int")
-    shingle_count, lengths = hashes.agg(F.count("*"), F.collect_set("length")).first()
-    known = docs.sparkSession.sparkContext.broadcast(tuple(build_bloom_filter(hashes, shingle_count)))
+    known = docs.sparkSession.sparkContext.broadcast(tuple(shingles))
     return annotate(
         keyed_texts(docs),
         lambda texts: _passages(texts, lengths, rule, BloomFilter(*known.value)),
@@ -143,9 +142,8 @@ def _windows(items: DataFrame, rule: OverlapRule) -> DataFrame:
     return items.select("item_id", F.inline(bind(item_words, windows_of))).distinct()
 
 
-def _prefix_tokens(windows: DataFrame, document_tokens: DataFrame, rule: OverlapRule) -> DataFrame:
+def _prefix_tokens(windows: DataFrame, frequencies: DataFrame, rule: OverlapRule) -> DataFrame:
     """The rarest tokens of each window, with their `offset`: just so many that every occurrence holds one."""
-    frequencies = materialize(document_tokens.groupBy("token").agg(F.count("*").alias("frequency")), "rarity")
     tokens = windows.select("*", F.posexplode("window").alias("offset", "shingle"))
     rated = join_lookup(tokens.withColumn("token", F.xxhash64("length", "shingle")), frequencies, ["token"], "left")
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "token", "offset")))
@@ -171,9 +169,15 @@ def _occurrences(document_tokens: DataFrame, prefixes: DataFrame, rule: OverlapR
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, broadcast_bytes: int) -> DataFrame:
     items = benchmark.select("item_id", text_or_empty("text").alias("text"))
-    screened = materialize(_screen(docs, items, rule), "passages")
+    hashes = map_batches(items.select("text"), partial(_item_shingle_hashes, rule), "hash bigint, length int")
+    shingle_count, lengths = hashes.agg(F.count("*"), F.collect_set("length")).first()
+    screened = materialize(_screen(docs, build_bloom_filter(hashes, shingle_count), lengths, rule), "passages")
+
     tokens = _document_tokens(screened, rule)
-    prefixes = materialize(_prefix_tokens(_windows(items, rule), tokens, rule), "prefixes")
+    frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
+    frequencies = materialize(narrowed(frequencies, shingle_count), "rarity")
+    prefixes = _prefix_tokens(_windows(items, rule), frequencies, rule)
+    prefixes = materialize(narrowed(prefixes, shingle_count * rule.window_words), "prefixes")
     found = (
         _occurrences(tokens, prefixes, rule, broadcast_bytes)
         .groupBy("row_key")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketry.llm.packing_plan import GROUPS, SMALL_SHARE, Placement, plan_packing
 from basketry.llm.tokens import SEQUENCE_TOKENS
 from basketry.operators.joins import join_lookup
-from basketry.operators.partitioning import broadcast_if_small
+from basketry.operators.partitioning import broadcast_if_small, narrowed
 from basketry.storage.scratch import materialize
 
 
@@ -38,7 +38,8 @@ def place_pieces(
     stored = _in_stacks(pieces.drop("sequence_id", "offset"))
     stacks = stored.groupBy("length", "shard").agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
     earlier = F.sum("size").over(Window.partitionBy("length").orderBy("shard")) - F.col("size")
-    stacks = materialize(stacks.withColumn("rank_shift", earlier - F.col("first_serial")), "stacks")
+    stacks = stacks.withColumn("rank_shift", earlier - F.col("first_serial"))
+    stacks = materialize(narrowed(stacks, stored.count()), "stacks")
 
     plan = plan_packing(dict(stacks.groupBy("length").sum("size").collect()), capacity, groups, small_share)
     line_schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))

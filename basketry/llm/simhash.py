@@ -17,6 +17,7 @@ from basketry.llm.corpus import document_key, keyed_texts, rows_with, rows_witho
 from basketry.llm.covering import BUCKET_ROWS, near_links
 from basketry.operators.graphs import connected_components
 from basketry.operators.joins import join_lookup
+from basketry.operators.partitioning import narrowed
 from basketry.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -55,9 +56,11 @@ def group_fingerprints(
 
     Adds the group's smallest fingerprint as `root`, its smallest id as `component_id`, and its `component_size`.
     """
+    count = stored.count()
     classes = stored.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    classes = materialize(classes, "fingerprint-classes")
-    links = materialize(near_links(classes.select("fingerprint"), max_distance, bucket_rows), "near-links")
+    classes = materialize(narrowed(classes, count), "fingerprint-classes")
+    links = near_links(classes.select("fingerprint"), max_distance, bucket_rows)
+    links = materialize(narrowed(links, count), "near-links")
     roots = connected_components(links, "one", "other").toDF("fingerprint", "root")
 
     def with_root(rows: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def group_fingerprints(
 
     groups = with_root(classes).groupBy("root")
     sized = groups.agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size"))
-    shared = materialize(sized.where(F.col("component_size") > 1), "near-groups")
+    shared = materialize(narrowed(sized.where(F.col("component_size") > 1), count), "near-groups")
     return join_lookup(with_root(stored), shared, ["root"], "left").withColumns(
         {"component_id": F.coalesce("component_id", "doc_id"), "component_size": F.coalesce("component_size", F.lit(1))}
     )
@@ -92,10 +95,13 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if there is no other. Ties go to the smaller hash of the text, and
     then to the smaller hash of the whole row.
     """
-    grouped = group_fingerprints(_fingerprints(docs, shingle_words), max_distance).where(F.col("component_size") > 1)
-    members = materialize(grouped.groupBy("root", "doc_id", "row_key").agg(F.count("*").alias("repeats")), "members")
-    precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    winners = materialize(members.groupBy("root").agg(F.min_by("row_key", precedence).alias("winner")), "winners")
+    fingerprints = _fingerprints(docs, shingle_words)
+    count = fingerprints.count()
+    grouped = group_fingerprints(fingerprints, max_distance).where(F.col("component_size") > 1)
+    members = grouped.groupBy("root", "doc_id", "row_key").agg(F.count("*").alias("repeats"))
+    members = materialize(narrowed(members, count), "members")
+    winner = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("winner")
+    winners = materialize(narrowed(members.groupBy("root").agg(winner), count), "winners")
     judged = join_lookup(members, winners, ["root"])
     wins, is_repeated = F.col("row_key") == F.col("winner"), F.col("repeats") > 1
     kept = rows_without(docs, judged.where(~wins | is_repeated))
