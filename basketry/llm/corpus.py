@@ -42,6 +42,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", document_key(docs).alias("row_key"), text_or_empty("text").alias("text"))
 
 
+def about(rows: DataFrame, key: Column, size: int, row_count: int) -> DataFrame:
+    """About `size` of `row_count` rows, chosen by the hash of a key, so the same ones however they are stored."""
+    return rows.where(F.pmod(F.xxhash64(key), max(row_count, 1)) < size)
+
+
 def _match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     stored = materialize(keys.select("row_key"), "row-keys")
     return docs.join(broadcast_if_small(stored), document_key(docs) == stored["row_key"], how)

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.corpus import document_key, keyed_texts
+from basketry.llm.corpus import about, document_key, keyed_texts
 from basketry.llm.expressions import bind, literal_table, one_to, words_between
 from basketry.llm.license_texts import FAMILIES, UNKNOWN, Family, templates, training_texts
 from basketry.llm.stop_words import ENGLISH_STOP_WORDS
@@ -91,7 +91,7 @@ def _template_table(spark: SparkSession, families: Mapping[str, Family]) -> Data
     weighted = ngrams.withColumn("weight", F.size(F.collect_set("family").over(Window.partitionBy("ngram"))) ** -0.5)
     shares = weighted.withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy("family", "text")))
     gathered = shares.groupBy("family", "text").agg(F.collect_list(F.struct("ngram", "share")).alias("template"))
-    return materialize(gathered.select("family", F.sort_array("template").alias("template")), "templates")
+    return materialize(gathered.select("family", F.sort_array("template").alias("template")).coalesce(1), "templates")
 
 
 def _similarity(ngrams: Column, template: Column) -> Column:
@@ -102,8 +102,12 @@ def _similarity(ngrams: Column, template: Column) -> Column:
 
 
 def _background(docs: DataFrame, template_table: DataFrame, vocabulary: list[str], size: int) -> DataFrame:
-    """A sample of the corpus's paragraphs as examples of unknown text, without those that resemble a template."""
-    sample = _paragraphs(docs).withColumn("example", F.xxhash64("row_key", "paragraph")).orderBy("example").limit(size)
+    """A sample of the corpus's paragraphs as examples of unknown text, without those that resemble a template.
+
+    Documents are thinned out first. A limit alone would have every task send a whole sample to one of them.
+    """
+    paragraphs = _paragraphs(about(docs, document_key(docs), size, docs.count()))
+    sample = paragraphs.withColumn("example", F.xxhash64("row_key", "paragraph")).orderBy("example").limit(size)
     featured = sample.select("example", _known_ngrams(F.col("text"), vocabulary).alias("ngrams"))
     stored = materialize(featured.distinct(), "background")
     shares = template_table.select(F.xxhash64("template").alias("template_id"), F.inline("template"))
