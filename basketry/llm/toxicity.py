@@ -15,18 +15,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from basketry.functions.vectors import sparse_vector
 from basketry.llm.batches import Columns, annotate, map_batches
-from basketry.llm.corpus import keyed_texts
+from basketry.llm.corpus import about, keyed_texts
 from basketry.llm.expressions import literal_table, text_or_empty
 from basketry.llm.label_model import LabelModel, fit_label_model
 from basketry.llm.voters import VOTERS, LexiconVoter, Voter, lexicon_hits
 from basketry.llm.words import ALPHANUMERIC, MIXER, shingle_hashes, split_words
-from basketry.operators.partitioning import broadcast_if_small
+from basketry.operators.partitioning import broadcast_if_small, narrowed
 from basketry.storage.scratch import cached, materialize
 
 MAX_LABELLED_ROWS = 100_000
@@ -110,7 +109,7 @@ def _signatures(texts: pa.Array) -> Columns:
     return [[sign(word_hashes[start:end]) for start, end in pairwise(words.bounds)]]
 
 
-def _without_copies(examples: DataFrame) -> DataFrame:
+def _without_copies(examples: DataFrame, max_rows: int) -> DataFrame:
     """The `row_key` and `target` of the examples that come first under each of their MinHash values.
 
     Otherwise every word of one much-copied toxic document would look toxic.
@@ -119,7 +118,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     values = signed.select(F.struct("row_key", "target").alias("example"), F.posexplode("signature"))
     firsts = values.groupBy("pos", "col").agg(F.min("example").alias("example"))
     originals = firsts.groupBy("example").count().where(F.col("count") == _SIGNATURE_HASHES)
-    return materialize(originals.select("example.*"), "examples")
+    return materialize(narrowed(originals.select("example.*"), max_rows), "examples")
 
 
 def _word_tallies(batch: pa.RecordBatch) -> Columns:
@@ -130,7 +129,7 @@ def _word_tallies(batch: pa.RecordBatch) -> Columns:
     return [words.vocabulary, np.bincount(codes), np.bincount(codes, batch["target"].to_numpy()[owners])]
 
 
-def _induce_lexicon(texts: DataFrame, targets: DataFrame) -> Lexicon:
+def _induce_lexicon(texts: DataFrame, targets: DataFrame, max_words: int) -> Lexicon:
     """The words whose documents are mostly toxic, by a likelihood-ratio test against the overall rate."""
     base = min(max(targets.agg(F.avg("target")).first()[0] or 0, 0.01), 0.99)
     examples = texts.join(broadcast_if_small(targets), "row_key").select("target", "text")
@@ -140,12 +139,14 @@ def _induce_lexicon(texts: DataFrame, targets: DataFrame) -> Lexicon:
     evidence = F.col("n") * (rate * F.log(rate / base) + (1 - rate) * F.log((1 - rate) / (1 - base)))
     telling = (rate > (1 + base) / 2) & (evidence >= _SOME_EVIDENCE) & (F.col("n") > 1)
     ranked = totals.where(telling & (F.length("word") <= _LONGEST_WORD)).select("word", evidence.alias("evidence"))
-    best = ranked.orderBy(F.desc("evidence"), "word").limit(MAX_LEXICON_WORDS).collect()
+    best = ranked.orderBy(F.desc("evidence"), "word").limit(max_words).collect()
     return Lexicon([row.word for row in best], np.array([row.evidence for row in best]))
 
 
 def _sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    return broadcast_if_small(materialize(rows.orderBy(F.xxhash64(key), key).limit(size), "sample"))
+    """At most `size` rows. They are thinned out first, or every task would send a whole sample to one of them."""
+    thinned = about(rows, F.col(key), size, rows.count()).distinct()
+    return broadcast_if_small(materialize(thinned.orderBy(F.xxhash64(key), key).limit(size), "sample"))
 
 
 def _cast_votes(voters: Sequence[Voter], texts: pa.Array) -> Columns:
@@ -182,9 +183,8 @@ def _fit_classifier(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray,
     sparse = annotate(examples.select("target", "text"), partial(_sparse_rows, lexicon), schema)
     imagined = literal_table(examples.sparkSession, [(0, [], []), (1, [0, 1], [2, 2])], f"target double, {schema}")
     size = len(lexicon.words) + _POOLED_FEATURES
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), "indices", "values")
     weighted = materialize(sparse.union(imagined), "features").select(
-        F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0].alias("features"),
+        sparse_vector(size, F.col("indices"), F.col("values")).alias("features"),
         F.expr("stack(2, 1D, target, 0D, 1 - target) AS (label, weight)"),
     )
     with cached(weighted.where(F.col("weight") > 0)) as rows:
@@ -201,11 +201,13 @@ def fit_toxicity(
     voters: Sequence[Voter] = VOTERS,
     max_labelled_rows: int = MAX_LABELLED_ROWS,
     max_training_rows: int = MAX_TRAINING_ROWS,
+    max_words: int = MAX_LEXICON_WORDS,
 ) -> ToxicityModel:
     """Learn from documents (`doc_id`, `text`) and the `labels` (`doc_id`, `toxic`) of some of them, or of none.
 
     Lexicons are induced from at most `max_labelled_rows` labels, and the classifier is fitted to at most
-    `max_training_rows` posterior labels; both samples go by hash. The votes and the label model cover all documents.
+    `max_training_rows` posterior labels; both samples go by hash, and each keeps its `max_words` most telling words.
+    The votes and the label model cover all documents.
 
     Labels with a null id or value are ignored, and several labels of one id are averaged. Copies of a text count
     once in the samples. With no documents, or no sign of toxicity in them, the model scores everything low.
@@ -213,16 +215,18 @@ def fit_toxicity(
     texts = keyed_texts(docs)
     given = labels.select("doc_id", F.col("toxic").cast("double")).dropna()
     known = _sample(given.groupBy("doc_id").agg(F.avg("toxic").alias("target")), "doc_id", max_labelled_rows)
-    voters = [*voters, *_induce_lexicon(texts, _without_copies(texts.join(known, "doc_id"))).voters()]
+    labelled = _without_copies(texts.join(known, "doc_id"), max_labelled_rows)
+    voters = [*voters, *_induce_lexicon(texts, labelled, max_words).voters()]
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"the label model takes at most {MAX_VOTERS} voters, the induced ones included")
 
     ballots = materialize(annotate(texts, partial(_cast_votes, voters), "votes bigint"), "votes")
     label_model, accuracies, posteriors = _weigh_votes(ballots.join(known, "doc_id", "left"), voters)
 
-    soft_labels = ballots.join(posteriors, "votes").select("row_key", "target").distinct()
-    targets = _without_copies(texts.join(_sample(soft_labels, "row_key", max_training_rows), "row_key"))
-    lexicon = _induce_lexicon(texts, targets)
+    soft_labels = ballots.join(posteriors, "votes").select("row_key", "target")
+    examples = texts.join(_sample(soft_labels, "row_key", max_training_rows), "row_key")
+    targets = _without_copies(examples, max_training_rows)
+    lexicon = _induce_lexicon(texts, targets, max_words)
     weights, intercept = _fit_classifier(texts.join(broadcast_if_small(targets), "row_key"), lexicon)
     return ToxicityModel(lexicon, weights, intercept, label_model, accuracies)
 
