@@ -137,6 +137,26 @@ CASES = {
         },
         [(7, 1, 1, 0.5), (8, 1, 1, 0.5)],
     ),
+    "feed_quality_profile": (
+        {
+            "raw_orders": [
+                delivery(1, 0, raw_order(-1, None, raw_line(" Milk", aisle="\xa0", reordered=2), order_dow=7)),
+                *[delivery(2, 0, raw_order(None, eval_set="", order_hour_of_day=23))] * 2,
+            ]
+        },
+        [
+            *((name, 3, 0, 0, 0, 0) for name in ("user_id", "order_number", "order_hour_of_day", GAP)),
+            *((name, 1, 0, 0, 0, 0) for name in ("product_id", "aisle_id", "department_id", "department")),
+            ("order_id", 3, 2, 0, 0, 1),
+            ("order_dow", 3, 0, 0, 0, 1),
+            ("eval_set", 3, 0, 2, 0, 0),
+            ("products", 3, 0, 2, 0, 0),
+            ("product_name", 1, 0, 0, 1, 0),
+            ("aisle", 1, 0, 1, 0, 0),
+            ("add_to_cart_order", 1, 0, 0, 0, 0),
+            ("reordered", 1, 0, 0, 0, 1),
+        ],
+    ),
     "load_metrics": (
         {"api_responses": RESPONSES},
         [(START, 3, 0, 1, 1, 1, 2, 3, 1, 1), (LATER, 1, 1, 0, 0, 0, 0, 0, 0, 0)],
