@@ -100,6 +100,7 @@ def _passages(texts: pa.Array, lengths: Sequence[int], rule: OverlapRule, known:
 
 def _screen(docs: DataFrame, shingles: BloomFilter, lengths: Sequence[int], rule: OverlapRule) -> DataFrame:
     """Every row's `n_words`, and its `passages` that may hold a window of a given `length`."""
+    # A plain tuple, which executors can unpickle without having the library installed.
     known = docs.sparkSession.sparkContext.broadcast(tuple(shingles))
     return annotate(
         keyed_texts(docs),

@@ -23,6 +23,7 @@ from basketry.llm.expressions import text_or_empty
 from basketry.llm.page_tree import ARTICLE, FURNITURE, PageTree, stable_hash
 from basketry.llm.urls import host_of
 from basketry.operators.joins import join_lookup
+from basketry.operators.partitioning import narrowed
 from basketry.storage.scratch import materialize, materialize_counted
 
 MIN_IMPORTANCE = 0.6
@@ -33,6 +34,10 @@ BROADCAST_NODES = 4_000_000
 _UNSEEN_PAGES = 2
 # How much of its missing importance a node gets from a parent whose layout always differs, and from an article.
 _PRESENTATION_WEIGHT, _ARTICLE_WEIGHT = 0.5, 0.57
+# A branch with less than this share of an average page's information is a side branch. A box of a few words is
+# boilerplate once its texts recur at all, whereas an article may have copies. So a side branch's content is discounted
+# by its novelty, the share of its blocks that are no repeats, to this power.
+_SIDE_BRANCH_SHARE, _NOVELTY_POWER = 0.25, 6
 _NODE = ["host", "path", "label", "role"]
 
 
@@ -74,17 +79,34 @@ def _entropies(pages: DataFrame) -> DataFrame:
         F.sum(F.when(is_style, count)).alias("n_pages"),
         F.sum(F.when(is_style, count * F.log(count))).alias("style_sum"),
         F.avg(F.when(~is_style, F.log(count))).alias("text_entropy"),
+        F.sum("chars").alias("distinct_chars"),
+        (1 / F.avg(F.when(~is_style, count))).alias("novelty"),
         F.try_divide(F.sum("link_chars"), F.sum("chars")).alias("link_share"),
     )
     described = stored.where(F.col("about").isNotNull()).select("node", "about.*").distinct()
     most_entropy = F.log(F.col("n_pages") + _UNSEEN_PAGES)
-    return nodes.join(described, "node").select(
+    measured = nodes.join(described, "node").select(
         "node",
         *_NODE,
         "n_pages",
+        "distinct_chars",
+        "novelty",
         ((F.log("n_pages") - F.col("style_sum") / F.col("n_pages")) / most_entropy).alias("presentation"),
         ((1 - F.col("text_entropy") / most_entropy) * (1 - F.col("link_share"))).alias("content"),
     )
+    return materialize(narrowed(measured, stored.count()), "style-nodes")
+
+
+def _with_surroundings(nodes: DataFrame) -> DataFrame:
+    """Add the presentation of each node's parent, and the information per page of the parent's branch and the site."""
+    upward = nodes.select(F.explode("path").alias("node"), (F.col("distinct_chars") * F.col("content")).alias("own"))
+    summed = nodes.join(upward.groupBy("node").agg(F.sum("own").alias("information")), "node")
+    per_page = (F.col("information") / F.col("n_pages")).alias("information")
+    branches = materialize(narrowed(summed.select("node", per_page, "presentation"), nodes.count()), "branches")
+    placed = nodes.withColumns({"parent": F.try_element_at("path", F.lit(-2)), "root": F.col("path")[0]})
+    parents = branches.toDF("parent", "parent_information", "parent_presentation")
+    roots = branches.drop("presentation").toDF("root", "site_information")
+    return join_lookup(join_lookup(placed, parents, ["parent"], "left"), roots, ["root"])
 
 
 def _raised(importance: Column, share: Column | float) -> Column:
@@ -95,14 +117,16 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     """One row per node of each host's tree, from pages (`page_id`, `url`, `html`).
 
     `presentation` is the entropy of the ways in which its children are laid out, and `content` is 1 less the mean
-    entropy of its texts over the pages, discounted by their share of links. `importance` is the content, raised by
-    the presentation of the parent and weighed by the `role`. `branch_importance` is the highest in its subtree.
+    entropy of its texts over the pages, discounted by their share of links. `importance` is the content, judged more
+    strictly in a side branch, raised by the presentation of the parent and weighed by the `role`.
+    `branch_importance` is the highest in its subtree.
     """
-    nodes = materialize(_entropies(_with_host(pages)), "style-nodes")
-    parents = nodes.select(F.col("node").alias("parent"), F.col("presentation").alias("surroundings"))
-    placed = join_lookup(nodes.withColumn("parent", F.try_element_at("path", F.lit(-2))), parents, ["parent"], "left")
-    measured = _raised(F.col("content"), _PRESENTATION_WEIGHT * F.col("surroundings"))
+    nodes = _entropies(_with_host(pages))
+    placed = _with_surroundings(nodes)
+    is_aside = F.col("parent_information") < _SIDE_BRANCH_SHARE * F.col("site_information")
     role = F.col("role")
+    discount = F.when(is_aside & (role != ARTICLE), F.col("novelty") ** _NOVELTY_POWER).otherwise(1)
+    measured = _raised(F.col("content") * discount, _PRESENTATION_WEIGHT * F.col("parent_presentation"))
     weighed = F.when(role == FURNITURE, 0).when(role == ARTICLE, _raised(measured, _ARTICLE_WEIGHT)).otherwise(measured)
     rated = placed.select(*nodes.columns, F.coalesce(weighed, F.lit(0.0)).alias("importance"))
     upward = rated.select(F.explode("path").alias("node"), "importance")

@@ -5,8 +5,9 @@ import time
 from html import unescape
 
 import pytest
+from pyspark.sql import functions as F
 
-from basketry.llm.corpus import SCHEMAS
+from basketry.llm.corpus import SCHEMAS, read_dataset
 from basketry.llm.main_text import BROADCAST_NODES, extract_main_text, site_style_trees
 from basketry.llm.page_tree import PageTree
 from basketry.llm.queries import page_main_texts
@@ -46,6 +47,14 @@ def test_entropy_alone_removes_an_unmarked_template(spark, broadcast_nodes):
     assert texts_of(spark, rows, broadcast_nodes=broadcast_nodes) == bag([*expected, (20, "Open on weekdays")])
 
 
+def test_entropy_alone_cleans_most_sample_pages_of_their_rotating_adverts(spark, large_dir):
+    pages = read_dataset(spark, large_dir, "pages")
+    html = F.regexp_replace("html", '<(nav|article|footer)>|<div class="ad">', '<div class="x$1">')
+    disguised = pages.withColumn("html", F.regexp_replace(html, "</(nav|article|footer)>", "</div>"))
+    same = extract_main_text(disguised).join(extract_main_text(pages), ["page_id", "text"]).count()
+    assert same >= 0.9 * pages.count()
+
+
 def test_the_tree_rates_layouts_and_branches(spark):
     pages = spark.createDataFrame([(n, "https://shop.example/", unmarked_page(n)[0]) for n in range(30)], PAGES)
     nodes = {row.label: row for row in site_style_trees(pages).collect()}
