@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.models import departments, next_basket, order_gap, queries, recommendations, segments, substitutes
-from basketry.sources.datasets import read_lines, read_snapshot
+from basketry.sources.datasets import dataset_path, read_lines, read_snapshot
 from basketry.statements import statement
 from tests.made_up import frame, line_row, write_data_folder
 from tests.support import assert_matches_sql, run_sql, sql_tuples, tuples
@@ -244,3 +244,21 @@ def test_every_product_that_shares_a_basket_and_has_a_rival_gets_ranked_substitu
     assert (found.product_id != found.substitute_id).all()
     assert ((0 <= found.score) & (found.score <= found.context_similarity) & (found.context_similarity <= 1)).all()
     assert all(scores.is_monotonic_decreasing and len(scores) <= 5 for _, scores in found.groupby("product_id").score)
+
+
+def test_substitutes_predict_the_exchanges_in_held_out_orders(spark, large_dir):
+    """In the shop with rival brands, customers often order a basket again with a product or two exchanged."""
+    path = dataset_path(large_dir, "brand_lines")
+    exchanges = f"""
+        WITH lines AS (SELECT DISTINCT * FROM '{path}' WHERE 0 NOT IN (order_id, product_id)),
+        added AS (
+            FROM lines a ANTI JOIN lines b ON b.order_id = a.previous_order_id AND b.product_id = a.product_id
+            WHERE a.eval_set = 'test' QUALIFY count(*) OVER (PARTITION BY a.order_id) <= 2
+        )
+        SELECT gone.product_id, added.product_id
+        FROM added JOIN lines gone ON gone.order_id = added.previous_order_id AND gone.aisle = added.aisle
+        ANTI JOIN lines kept ON kept.order_id = added.order_id AND kept.product_id = gone.product_id
+    """
+    earlier = spark.read.parquet(path).where("eval_set = 'prior'").withColumn("product_name", F.lit(""))
+    proposed = set(tuples(substitutes.product_substitutes(earlier).select("product_id", "substitute_id")))
+    assert np.mean([exchange in proposed for exchange in sql_tuples(large_dir, exchanges)]) > 0.5
