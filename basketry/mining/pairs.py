@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketry.functions.numbers import or_zero
 from basketry.mining.baskets import Baskets, count_in_oversized
 from basketry.operators.graphs import connected_components
-from basketry.operators.joins import join_in_tiles
+from basketry.operators.joins import join_in_tiles, join_lookup
 from basketry.operators.partitioning import BROADCAST_ROWS, broadcast_if_small
 from basketry.operators.ranking import top_per_group
 from basketry.storage.scratch import materialize
@@ -132,15 +132,14 @@ def product_communities(baskets: Baskets, min_baskets: int = 5, min_overlap: flo
     followers = connected_components(links, *_PAIR).toDF("product_id", "community_id")
     sizes = followers.groupBy("community_id").agg(F.count("*").alias("followers"))
     degrees = links.select(F.explode(F.array(*_PAIR)).alias("product_id")).groupBy("product_id").count()
-    return (
+    placed = (
         baskets.products.join(followers, "product_id", "left")
         .join(degrees, "product_id", "left")
         .withColumn("community_id", F.coalesce("community_id", "product_id"))
-        .join(materialize(sizes, "community-sizes"), "community_id", "left")
-        .select(
-            "product_id",
-            "community_id",
-            (or_zero("followers") + 1).alias("community_size"),
-            or_zero("count").alias("links"),
-        )
+    )
+    return join_lookup(placed, materialize(sizes, "community-sizes"), ["community_id"], "left").select(
+        "product_id",
+        "community_id",
+        (or_zero("followers") + 1).alias("community_size"),
+        or_zero("count").alias("links"),
     )

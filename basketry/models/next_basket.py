@@ -24,7 +24,7 @@ def _histories(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.max(number).alias("latest_order"),
         *(F.bool_or(in_split(name)).alias(f"has_{name}") for name in (TRAIN, TEST)),
     )
-    return (
+    purchases = (
         split_lines(split, lines)
         .groupBy("user_id", "product_id")
         .agg(
@@ -34,8 +34,8 @@ def _histories(orders: DataFrame, lines: DataFrame) -> DataFrame:
             *(F.bool_or(in_split(name)).cast("int").alias(f"in_{name}") for name in (TRAIN, TEST)),
         )
         .where(F.col("times_bought") > 0)
-        .join(materialize(customers, "customers"), "user_id")
     )
+    return join_lookup(materialize(purchases, "purchases"), materialize(customers, "customers"), ["user_id"])
 
 
 def _chances() -> Column:

@@ -42,21 +42,29 @@ class RecurringRefresh(StreamJob):
         self.warehouse.register()
 
     def apply(self, batch: DataFrame, batch_id: int, draft: Draft) -> None:
-        with cached(documents.judge_responses(spread(batch))) as judged:
-            self._bring_up_to_date(judged, draft)
-
-    def _bring_up_to_date(self, judged: DataFrame, draft: Draft) -> None:
-        usable = documents.is_loadable()
-        newest, rejected = judged.agg(F.max(F.when(usable, F.col("fetched_at"))), F.count_if(~usable)).first()
-        if rejected:
-            self.rejected.update(draft, documents.as_rejects(judged.where(~usable)))
-
+        (latest,) = batch.agg(F.max("fetched_at")).first()
+        if latest is None:
+            return
+        # Of a backlog, only the orders of the latest refresh are kept. Should that have failed, another is read again.
+        usable, wanted = documents.is_loadable(), F.when(F.col("fetched_at") == time_literal(latest), F.col("orders"))
+        with cached(documents.judge_responses(spread(batch)).withColumn("orders", wanted)) as judged:
+            newest, rejected = judged.agg(F.max(F.when(usable, F.col("fetched_at"))), F.count_if(~usable)).first()
+            if rejected:
+                self.rejected.update(draft, documents.as_rejects(judged.where(~usable)))
+            if newest == latest:
+                self._bring_up_to_date(judged, newest, draft)
+            elif newest is not None:
+                responses = batch.where(F.col("fetched_at") == time_literal(newest))
+                with cached(documents.judge_responses(spread(responses))) as earlier:
+                    self._bring_up_to_date(earlier, newest, draft)
+
+    def _bring_up_to_date(self, judged: DataFrame, newest: datetime, draft: Draft) -> None:
         noted = self.tables.latest().notes.get(self._CURRENT)
         current = datetime.fromisoformat(noted) if noted else datetime.min
-        if newest is None or newest < current:
+        if newest < current:
             return
         fetched_at = time_literal(newest)
-        orders = documents.orders_of(judged.where(usable & (F.col("fetched_at") == fetched_at)))
+        orders = documents.orders_of(judged.where(documents.is_loadable() & (F.col("fetched_at") == fetched_at)))
         arrived = clean_and_flatten(orders, fetched_at)
         if newest == current:
             stored = Snapshot(*(rows.where(F.col("ingested_at") == fetched_at) for rows in self.warehouse.snapshot()))
