@@ -230,3 +230,21 @@ def test_polling_picks_up_what_the_endpoint_now_answers(warehouse, tmp_path):
                 time.sleep(0.5)
     finally:
         query.stop()
+
+
+def test_a_running_loader_takes_files_as_they_come_and_then_rests(spark, warehouse, staging_dir):
+    staging = StagingFolder(spark, str(staging_dir))
+    query = ContinuousLoader(staging, warehouse).start(staging.arrivals(), timedelta(seconds=0.5))
+    try:
+        for order_id in (1, 2):
+            (staging_dir / "next.tmp").write_text(envelope(raw_order(order_id)))
+            arrived = (staging_dir / "next.tmp").rename(staging_dir / f"_{order_id}.json")
+            deadline = time.monotonic() + 120
+            while arrived.exists():
+                assert query.isActive and time.monotonic() < deadline, str(query.exception())
+                time.sleep(0.2)
+            assert tuples(warehouse.snapshot().orders.select("order_id")) == [(order_id,)]
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.store.latest().number == 2
