@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from basketry.llm.batches import Columns, map_batches, strings
 from basketry.llm.corpus import ROW_KEY_TYPE, row_key
 from basketry.llm.expressions import text_or_empty
-from basketry.llm.page_tree import ARTICLE, FURNITURE, PageTree, stable_hash
+from basketry.llm.page_tree import ARTICLE, FURNITURE, PageTree, read_page, stable_hash
 from basketry.llm.urls import host_of
 from basketry.operators.joins import join_lookup
 from basketry.operators.partitioning import narrowed
@@ -47,7 +47,7 @@ def _with_host(pages: DataFrame) -> DataFrame:
 
 
 def _trees(batch: pa.RecordBatch) -> Iterator[PageTree]:
-    return map(PageTree, strings(batch["host"]), strings(batch["text"]))
+    return map(read_page, strings(batch["host"]), strings(batch["text"]))
 
 
 def _merge_pages(batch: pa.RecordBatch) -> Columns:

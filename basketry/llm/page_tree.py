@@ -1,6 +1,8 @@
 """One web page as a tree of block elements, with its text in blocks. Broken markup is read as far as it goes."""
 
 import re
+from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -10,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 # What the markup itself says about an element.
 UNMARKED, ARTICLE, FURNITURE = "unmarked", "article", "furniture"
 
-# Elements nested deeper count as part of their ancestor at this depth. Their text is kept.
+# Elements nested deeper count as part of their ancestor at this depth, unless they are furniture. Their text is kept.
 MAX_DEPTH = 64
 
 # HTML elements by kind. Any other element is inline and does not end a block of text.
@@ -18,7 +20,8 @@ _TEXT_TAGS = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 _CONTAINER_TAGS = frozenset("article center details div dl fieldset figure main ol section table tr ul".split())
 _BLOCK_TAGS = _TEXT_TAGS | _FURNITURE_TAGS | _CONTAINER_TAGS
-_UNSEEN_TAGS = "iframe|noscript|script|style|svg|template|textarea|title"
+_UNSEEN_TAGS = "audio|canvas|iframe|noscript|script|style|svg|template|textarea|title|video"
+_LANDMARK_TAGS = ("article", "h1", "main")
 # The open elements that a start tag closes, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -34,6 +37,9 @@ _FURNITURE_WORDS = frozenset(
     cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo related replies
     share sidebar social sponsor sponsored""".split()
 )
+_FRAME, _HIDDEN = "#frame", "#hidden"
+# Templates also wrap whole pages in a form, a "content-sidebar-wrap" or an element that a script reveals.
+_FRAME_HINTS = frozenset(["form", "sidebar", _HIDDEN])
 
 _MARKUP = re.compile(
     rf"""<(?:
@@ -44,8 +50,10 @@ _MARKUP = re.compile(
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_NAMING_ATTRIBUTE = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_STATE_NAME = re.compile(r"\b(?:has|no|with|without|tag|category)-\S+")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_STATE_NAME = re.compile(r"\b(?:(?:has|no|with|without|tag|category)-\S+|[a-z]++-(?:open|closed|enabled|disabled)\b)")
+_NOT_DISPLAYED = re.compile(r"\bdisplay\s*+:\s*+none")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 
 
 def stable_hash(text: str, seed: int = 0) -> int:
@@ -72,15 +80,37 @@ class Block(NamedTuple):
     link_chars: int
 
 
-def _names(attributes: str) -> list[str]:
-    """The words of class, id and role. Numbers are left out, as they tell pages apart and not places."""
-    values = _STATE_NAME.sub("", " ".join(_NAMING_ATTRIBUTE.findall(attributes)).lower())
-    return sorted(set(re.findall("[a-z]+", values)))
+def _decoded(source: str) -> str:
+    """Eight digits are already beyond Unicode, and Python refuses to read a number of some thousand."""
+    if "&" not in source:
+        return source
+    return unescape(_LONG_REFERENCE.sub(lambda match: f"&#{match[1].lstrip('0')[:8] or 0}", source))
 
 
-def _role(label: str, inherited: str) -> str:
+def _label(tag: str, attributes: str) -> str:
+    """The tag and the words of class, id and role. Numbers are left out, as they tell pages apart and not places."""
+    if not attributes:
+        return tag
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = set(re.findall("[a-z]+", _STATE_NAME.sub("", naming)))
+    if values.get("hidden") not in (None, "until-found") or _NOT_DISPLAYED.search(values.get("style", "")):
+        names.add(_HIDDEN)
+    return ".".join(["main" if values.get("role") == "main" else tag, *sorted(names)])
+
+
+def _tag(label: str) -> str:
+    return label.partition(".")[0]
+
+
+def _hints(label: str) -> set[str]:
+    """The parts of a label that call its element furniture."""
     tag, *names = label.split(".")
-    hints = ({tag} & _FURNITURE_TAGS) | _FURNITURE_WORDS.intersection(names)
+    return ({tag} & _FURNITURE_TAGS) | {name for name in names if name in _FURNITURE_WORDS or name == _HIDDEN}
+
+
+def _role(label: str, inherited: str) -> str:
+    tag, hints = _tag(label), _hints(label)
     if inherited == ARTICLE:
         hints -= {"header"}
     if tag == "main":
@@ -91,13 +121,17 @@ def _role(label: str, inherited: str) -> str:
 
 
 class PageTree:
-    """The `elements` of a page by id, and its `blocks` in page order. Pages of one site share their ids."""
+    """The `elements` of a page by id, and its `blocks` in page order. Pages of one site share their ids.
+
+    The elements with an id among `frames` are read as nameless wrappers, whatever their markup says.
+    """
 
-    def __init__(self, site: str, html: str):
+    def __init__(self, site: str, html: str, frames: Container[int] = ()):
         root = Element("body", (stable_hash(site),), UNMARKED)
         self.elements = {root.path[-1]: root}
         self.blocks: list[Block] = []
-        self._open = [("body", root)]
+        self._frames = frames
+        self._open, self._open_tags = [("body", root)], Counter()
         self._parts: list[str] = []
         self._in_link, self._link_chars = False, 0
         position = 0
@@ -111,7 +145,7 @@ class PageTree:
         self._end_block()
 
     def _add_text(self, source: str) -> None:
-        self._parts.append(text := unescape(source))
+        self._parts.append(text := _decoded(source))
         if self._in_link:
             self._link_chars += len(text)
 
@@ -139,16 +173,23 @@ class PageTree:
 
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1][0] in ("p", *_IMPLIED_ENDS.get(tag, ())):
-            self._open.pop()
-        if len(self._open) < MAX_DEPTH:
-            self._open.append((tag, self._child(".".join([tag, *_names(attributes)]) if attributes else tag)))
+            self._pop()
+        label, (_, parent) = _label(tag, attributes), self._open[-1]
+        if self._frames and stable_hash(label, parent.path[-1]) in self._frames:
+            label = _FRAME
+        stands_alone = len(parent.path) < MAX_DEPTH or _role(label, parent.role) == FURNITURE != parent.role
+        self._open.append((tag, self._child(label) if stands_alone else parent))
+        self._open_tags[tag] += 1
+
+    def _pop(self) -> None:
+        tag, _ = self._open.pop()
+        self._open_tags[tag] -= 1
 
     def _close(self, tag: str) -> None:
         self._in_link = False
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth][0] == tag:
-                del self._open[depth:]
-                return
+        stay_open = max(self._open_tags[tag] - 1, 0)
+        while self._open_tags[tag] > stay_open:
+            self._pop()
 
     def _end_block(self) -> None:
         if not self._parts:
@@ -158,3 +199,27 @@ class PageTree:
             leaf = element if element.label in _TEXT_TAGS else self._child("#text")
             self.blocks.append(Block(leaf.path[-1], text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
+
+
+def _mistaken_frame(tree: PageTree) -> int | None:
+    """Seeming furniture that holds the article or title and most unlinked text, on a page with neither outside."""
+    elements = tree.elements
+    landmarks = [element for element in elements.values() if _tag(element.label) in _LANDMARK_TAGS]
+    if {landmark.role for landmark in landmarks} != {FURNITURE}:
+        return None
+    chars = Counter()
+    for block in tree.blocks:
+        chars.update(dict.fromkeys(elements[block.node].path, len(block.text) - block.link_chars))
+    for root, *path in (landmark.path[:MAX_DEPTH] for landmark in landmarks):
+        outermost = next((node for node in path if elements[node].role == FURNITURE), None)
+        if 2 * chars[outermost] > chars[root] and _hints(elements[outermost].label) <= _FRAME_HINTS:
+            return outermost
+    return None
+
+
+def read_page(site: str, html: str) -> PageTree:
+    """The tree of a page, in which a wrapper around its article is no furniture even if it is marked like some."""
+    frames: set[int] = set()
+    while (frame := _mistaken_frame(tree := PageTree(site, html, frames))) is not None:
+        frames.add(frame)
+    return tree

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.corpus import SCHEMAS, read_dataset
 from basketry.llm.main_text import BROADCAST_NODES, extract_main_text, site_style_trees
-from basketry.llm.page_tree import PageTree
+from basketry.llm.page_tree import FURNITURE, MAX_DEPTH, PageTree, read_page
 from basketry.llm.queries import page_main_texts
 from tests.llm.support import bag, prose, query_rows, with_extra_columns
 
@@ -73,9 +73,41 @@ def test_markup_removes_what_differs_on_every_page(spark):
     assert texts_of(spark, rows) == [(n, f"Title {n}\nText {n}") for n in range(6)]
 
 
+def test_a_form_is_a_frame_on_the_pages_whose_article_it_holds(spark):
+    rows = [(n, "https://shop.example/", f"<form><nav>Menu</nav><h1>Title {n}</h1><p>{prose(n)}") for n in range(6)]
+    rows.append((6, "https://shop.example/", "<form><h1>Search</h1><p>Type here</form><article>Short</article>"))
+    assert texts_of(spark, rows) == [*((n, f"Title {n}\n{prose(n)}") for n in range(6)), (6, "Short")]
+
+
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ('<form><div class="content-sidebar-wrap"><article>Story</article><aside>Box</aside></div>', ["Story"]),
+        ('<div style="display:none"><h1>Title</h1><p>Story</div>', ["Title", "Story"]),
+        ('<article class="post comments-open"><p>Story</article>', ["Story"]),
+        ('<div class="sidebar"><article>Teaser</article></div><p>A longer story', ["A longer story"]),
+        ('<div id="comments"><article>A reader writes</article></div><form>Your reply</form>', []),
+        ('<p hidden>a<p style="color: red; DISPLAY: none">b<p title="a hidden class=ad">c', ["c"]),
+        ('<div hidden="until-found">Folded section</div><video>Cannot play</video>', ["Folded section"]),
+        (f'<div class="comments">{"<div>" * 99}a{"</div>" * 99}<p>b</p></div><p>Story', ["Story"]),
+        (f"{'<div>' * 99}<p>Story</p><nav>Menu</nav>End", ["Story", "End"]),
+        ('<form><div role="main">Story</div>Press send</form>', ["Story"]),
+    ],
+)
+def test_what_the_markup_leaves(html, blocks):
+    tree = read_page("", html)
+    assert [block.text for block in tree.blocks if tree.elements[block.node].role != FURNITURE] == blocks
+
+
+def test_paths_stay_short_however_roles_alternate():
+    tree = read_page("", "<main><nav>a" * 500)
+    assert max(len(element.path) for element in tree.elements.values()) <= MAX_DEPTH + 2
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
+        pytest.param(f"a&#{'9' * 5000};b&#{'0' * 5000}65;", ["a\ufffdbA"], id="long references"),
         ("<P>a &amp;lt; <B>b</B>c<br>d&nbsp;\n e<p>&#x1F600;", ["a &lt; bc d e", "😀"]),
         ('<script>"</p>"</script><!-- <p>x --><style>p{}</style>1 < 2<title>t</title>', ["1 < 2"]),
         ('<div title="a>b">x</span></div></div>y<hr>z<svg/>!', ["x", "y", "z!"]),
