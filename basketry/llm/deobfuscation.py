@@ -18,6 +18,12 @@ _LOOKALIKES = {
     **dict(zip("‐‑‒–−。", "-----.", strict=True)),
 }
 _UNUSUAL_CHARACTER = r"[^\x00-\x7F\xC0-\xFF]"
+_REFERENCE = r"&#(?:([0-9]{1,7})|[xX]([0-9A-Fa-f]{1,6}));"
+_SPACED_OUT = re.compile(r"(?<!\S)[A-Za-z0-9](?: [A-Za-z0-9@._+-](?!\w))++")
+
+# The ASCII letters that pass for digits.
+_DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
+_DIGITS_AND_LOOKALIKES = re.compile(r"\b[OoIl]*+[0-9][0-9OoIl]*+\b")
 
 # The digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
@@ -32,9 +38,11 @@ _NUMBER_GAP = r"(?:[ ,.()\[\]{}-]|dot|point|punkt|punto){1,5}"
 _NUMBER_PART = rf"\b(?:{_DIGIT_NAME}|[0-9]+)\b"
 _NUMBER = re.compile(rf"(?i)(\bplus |\+ )?{_NUMBER_PART}(?:{_NUMBER_GAP}{_NUMBER_PART})*+")
 _SPELLED_DIGIT = re.compile(rf"(?i)\b({_DIGIT_NAME})\b(?:[ ,-]{{1,2}}(?={_NUMBER_PART}))?")
+_REPEATED_DIGIT = rf"(?i:\b(?:(double)|triple)[ -]({_DIGIT_NAME}|[0-9])\b)"
 
-_DISGUISED_AT = r" ?[\[({<] ?(?:at|@|arroba|arobase) ?[\])}>] ?| (?:@|arroba|arobase) |_at_|-at-|&#64;|&commat;|%40"
-_DISGUISED_DOT = r" ?[\[({<] ?(?:dot|\.|point|punkt|punto) ?[\])}>] ?| (?:dot|\.|punkt|punto) |_dot_|-dot-|&#46;"
+_OPENING, _CLOSING = r" {0,3}[\[({<] ?", r" ?[\])}>] {0,3}"
+_DISGUISED_AT = rf"{_OPENING}(?:at|@|arroba|arobase){_CLOSING}| (?:@|arroba|arobase) |_at_|-at-|&commat;|%40"
+_DISGUISED_DOT = rf"{_OPENING}(?:dot|\.|point|punkt|punto){_CLOSING}| (?:dot|\.|punkt|punto) |_dot_|-dot-|&period;"
 # Common top-level domains. The plain word "at" is read as a sign only before a host that ends in one.
 _TOP_LEVEL = "com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|ch|nl|ca|au|ru|example"
 _LABEL = r"[a-z0-9-]{1,63}"
@@ -45,6 +53,13 @@ _SEPARATOR = re.compile(
 _MAILBOX_END = re.compile(r"(?i)[a-z][._0-9][a-z0-9._]*(?<!\.)\Z")
 
 
+def decode_references(text: str) -> Iterator[Edit]:
+    """Numeric character references to ASCII, behind which web pages hide addresses, become their characters."""
+    for match in re.finditer(_REFERENCE, text):
+        if (code := int(match[1]) if match[1] else int(match[2], 16)) < 128:
+            yield *match.span(), chr(code)
+
+
 def _plain_character(character: str) -> str:
     if character in _LOOKALIKES:
         return _LOOKALIKES[character]
@@ -63,6 +78,27 @@ def fold_characters(text: str) -> Iterator[Edit]:
             yield *match.span(), plain
 
 
+def close_gaps(text: str) -> Iterator[Edit]:
+    """An address with a space after each character loses these spaces."""
+    for run in _SPACED_OUT.finditer(text):
+        if " @ " in run[0]:
+            yield from ((gap, gap + 1, "") for gap in range(run.start() + 1, run.end(), 2))
+
+
+def fold_letters_in_numbers(text: str) -> Iterator[Edit]:
+    """In a word of nothing but digits and letters that look like 0 or 1, these letters become digits."""
+    for word in _DIGITS_AND_LOOKALIKES.finditer(text):
+        for at, character in enumerate(word[0], word.start()):
+            if character.isalpha():
+                yield at, at + 1, character.translate(_DIGIT_LOOKALIKES)
+
+
+def repeat_digits(text: str) -> Iterator[Edit]:
+    """A digit after "double" or "triple" is written that often."""
+    for match in re.finditer(_REPEATED_DIGIT, text, re.ASCII):
+        yield *match.span(), " ".join([match[2]] * (2 if match[1] else 3))
+
+
 def write_digits(text: str) -> Iterator[Edit]:
     """Spelled digits within a number become digits, and a "plus" before it a sign.
 
@@ -102,7 +138,11 @@ class Transducer(NamedTuple):
 
 
 TRANSDUCERS = (
+    Transducer(decode_references, _REFERENCE),
     Transducer(fold_characters, _UNUSUAL_CHARACTER),
+    Transducer(close_gaps, " @ "),
+    Transducer(fold_letters_in_numbers, r"\b(?:[0-9]+[OoIl]|[OoIl]+[0-9])[0-9OoIl]*\b"),
+    Transducer(repeat_digits, _REPEATED_DIGIT),
     Transducer(write_digits, rf"(?i:(?:plus |\+ |\b(?:{_DIGIT_NAME}){_NUMBER_GAP}){_NUMBER_PART})"),
     Transducer(write_separators, rf"(?i:{_DISGUISED_AT}|{_DISGUISED_DOT}|[0-9] point | at [a-z0-9-]+\.[a-z0-9-])"),
 )

@@ -25,6 +25,12 @@ DISGUISES = [
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "j\u043ehn@ex\u0430mple.com"),
     ("email", "jo\u200b@\u200bexample.com"),
+    ("email", "jo  [at]  example  [dot]  com"),
+    ("email", "j o @ e x a m p l e . c o m"),
+    ("email", "&#106;&#111;&#64;example&#x2E;co&#109;"),
+    ("card", "4lll 1111 1111 111I"),
+    ("phone", "+1 2O2 555 O143"),
+    ("phone", "plus one two zero two triple five zero one double four"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("card", "four one one one 1111 1111 1111"),
@@ -34,6 +40,7 @@ DISGUISES = [
 ]
 FRAGMENTS = [*"aZ19.@+-_ ()é", "255", "256", "a@b.c", "4111111111111111", "1.2.3.4", "+1 202"]
 FRAGMENTS += [" at ", " AT ", " dot ", " point ", "[at]", "com", "two", "un", " plus ", "１", "\u200b"]
+FRAGMENTS += ["O", "l", " @ ", "&#64;", "&#x2e;", "&#9999999;", "double ", "Triple-"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
@@ -87,13 +94,18 @@ def test_disguises_are_mapped_back_to_their_characters(spark):
 
 @pytest.mark.parametrize(
     "text",
-    ["on sale at example.com", "look at the dot com", "at some point in time", "5 @ 3.50", "one two three", "Привет"],
+    [
+        *("on sale at example.com", "look at the dot com", "at some point in time", "5 @ 3.50", "one two three"),
+        *("Привет", "a 10l can of H2O", "she threw a double six", "w e l c o m e . h o m e", "it&#39;s"),
+    ],
 )
 def test_ordinary_text_has_no_spans(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "+1 ", "a@", "@a.", "one ", " at a", " dot ", "１"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "+1 ", "a@", "@a.", "one ", " at a", " dot ", "１", " ", "l", "1l ", "a @ ", "&#49;"]
+)
 def test_repetitive_text_takes_linear_time(unit):
     started = time.process_time()
     find_spans(unit * 100_000 + "@")
