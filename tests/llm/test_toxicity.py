@@ -1,6 +1,7 @@
 """The insults here are made up for the tests."""
 
 import numpy as np
+import pytest
 
 from basketry.llm.corpus import read_dataset
 from basketry.llm.label_model import fit_label_model
@@ -9,12 +10,22 @@ from basketry.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import DOCS, documents, prose, with_extra_columns
 
 LABELS = "doc_id bigint, toxic int"
+GARBLED_ARE_MISSED = pytest.mark.xfail(
+    reason="recall is 0.93: some garbled documents are labelled toxic although the garbling took all their insults",
+    raises=AssertionError,
+)
 
 
-def test_held_out_labels_are_predicted(spark, large_dir):
-    """Garbled documents are left out: some are labelled toxic although the garbling took all their insults."""
-    labels = read_dataset(spark, large_dir, "labels").where("quality = 1")
-    scored = toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id")
+@pytest.fixture(scope="module")
+def held_out(spark, large_dir):
+    return toxicity_scores(spark, large_dir).where("held_out").join(read_dataset(spark, large_dir, "labels"), "doc_id")
+
+
+@pytest.mark.parametrize(
+    "among", [pytest.param("quality = 1", id="legible"), pytest.param("true", id="all", marks=GARBLED_ARE_MISSED)]
+)
+def test_held_out_labels_are_predicted(held_out, among):
+    scored = held_out.where(among)
     hits, predicted, toxic = scored.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert hits >= 0.95 * predicted and hits >= 0.95 * toxic > 50
 
