@@ -1,11 +1,13 @@
 """The stored snapshot: two key-ordered Parquet tables that are replaced together."""
 
+from functools import partial
 from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators.partitioning import in_key_order
+from basketry.session import run_together
 from basketry.snapshot import TABLES, Snapshot, TableSpec
 from basketry.storage import catalog
 from basketry.storage.scratch import scratch_path
@@ -60,11 +62,12 @@ class Warehouse:
             draft.notes.update(notes)
             written = self.write(draft, snapshot)
         self.register()
-        return RowCounts(*(rows.count() for rows in written))
+        return RowCounts(*run_together(self.spark, *(rows.count for rows in written)))
 
     def write(self, draft: Draft, snapshot: Snapshot) -> Snapshot:
-        """Write both tables as part of a wider transaction; call `register` once that is committed."""
-        return Snapshot(*(self.write_table(draft, spec, rows) for spec, rows in snapshot.tables()))
+        """Write both tables side by side as part of a wider transaction; call `register` once that is committed."""
+        writes = (partial(self.write_table, draft, spec, rows) for spec, rows in snapshot.tables())
+        return Snapshot(*run_together(self.spark, *writes))
 
     def write_table(self, draft: Draft, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Write one table in key order. Columns are matched by name; others are left out."""
