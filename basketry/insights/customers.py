@@ -1,46 +1,48 @@
 """Customers: their profiles, and whether they come back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
-from basketry.operators.voting import elect, most_voted
+from basketry.operators.voting import most_voted
 from basketry.schemas import GAP
 
 
+def _tallied_twice(rows: DataFrame, item: str, choice: str, *measures: Column) -> DataFrame:
+    """From one scan, a row per customer and `item`, and one per customer and `choice`. Only these have `votes`."""
+    sets = rows.where(F.col("user_id") != 0).groupingSets(
+        [["user_id", item], ["user_id", choice]], "user_id", item, choice
+    )
+    return sets.agg(F.when(F.grouping(choice) == 0, F.count("*")).alias("votes"), *measures)
+
+
 def customer_profiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per known customer: activity, rhythm, loyalty, and favourite department and time of day.
 
     Every figure is an aggregate that combines before its shuffle, so a trade account with a large share of
-    all rows costs no more than any other customer.
+    all rows costs no more than any other customer. Each table is read once.
     """
-    orders, lines = (rows.where(F.col("user_id") != 0) for rows in (orders, lines))
-    activity = orders.groupBy("user_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.max("order_number").alias("last_order_number"),
-        F.avg(F.when(F.col(GAP) > 0, F.col(GAP))).alias("mean_gap_days"),
-    )
-    timing = elect(orders, "user_id", "order_time_category", F.lit(1), "favourite_time_category")
-    taste = (
-        lines.groupBy("user_id", "department")
-        .agg(F.count("*").alias("items"), F.sum("is_reordered").alias("reorders"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("items").alias("total_items"),
-            (F.sum("reorders") / F.sum("items")).alias("reorder_share"),
-            most_voted("department", F.col("items")).alias("favourite_department"),
-        )
+    votes, gap = F.col("votes"), F.when(F.col(GAP) > 0, F.col(GAP))
+
+    def summed(measure: str) -> Column:
+        return F.sum(F.when(votes.isNotNull(), F.col(measure)))
+
+    rhythm = F.max("order_number").alias("last"), F.sum(gap).alias("gap_days"), F.count(gap).alias("gaps")
+    order_tallies = _tallied_twice(orders, "order_id", "order_time_category", *rhythm)
+    activity = order_tallies.groupBy("user_id").agg(
+        F.count_if(votes.isNull()).alias("total_orders"),
+        F.max("last").alias("last_order_number"),
+        (summed("gap_days") / summed("gaps")).alias("mean_gap_days"),
+        most_voted("order_time_category", votes).alias("favourite_time_category"),
     )
-    breadth = lines.groupBy("user_id").agg(F.count_distinct("product_id").alias("unique_products"))
-    profiles = activity.join(timing, "user_id").join(taste.join(breadth, "user_id"), "user_id", "left")
-    return profiles.fillna(0, ["total_items", "unique_products"]).select(
-        *activity.columns,
-        "favourite_time_category",
-        "total_items",
-        "unique_products",
-        "reorder_share",
-        "favourite_department",
+    line_tallies = _tallied_twice(lines, "product_id", "department", F.sum("is_reordered").alias("reorders"))
+    taste = line_tallies.groupBy("user_id").agg(
+        F.sum(votes).alias("total_items"),
+        F.count_if(votes.isNull()).alias("unique_products"),
+        (summed("reorders") / F.sum(votes)).alias("reorder_share"),
+        most_voted("department", votes).alias("favourite_department"),
     )
+    return activity.join(taste, "user_id", "left").fillna(0, ["total_items", "unique_products"])
 
 
 def loyalty_by_order_number(orders: DataFrame) -> DataFrame:

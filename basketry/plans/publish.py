@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.plans.sql_access import read_database
 from basketry.reports.library import REPORTS, shared_steps
+from basketry.reports.products import per_product_sales, sales_reports
 from basketry.session import run_together
 from basketry.snapshot import Snapshot
 from basketry.storage import catalog
@@ -47,12 +48,19 @@ def _register(results: TableSet, database: str, prefix: str) -> None:
 
 
 def publish_dashboard(spark: SparkSession, target_dir: str, database: str = DEFAULT_DATABASE) -> TableSet:
-    """Compute all panels from one snapshot and replace the tables `<database>.panel_<name>` together."""
+    """Compute all panels from one snapshot and replace the tables `<database>.panel_<name>` together.
+
+    The lines are read once, for all the panels that show them.
+    """
     snapshot = read_database(spark, database)
     panels = TableSet(spark, target_dir)
-    with panels.transaction() as draft:
-        writes = [partial(draft.replace, name, REPORTS[panel.report](snapshot)) for name, panel in PANELS.items()]
-        run_together(spark, *writes)
+    with cached(per_product_sales(snapshot.lines)) as sales, panels.transaction() as draft:
+        from_sales = sales_reports(sales)
+
+        def publish(name: str, report: str) -> None:
+            draft.replace(name, from_sales[report] if report in from_sales else REPORTS[report](snapshot))
+
+        run_together(spark, *(partial(publish, name, panel.report) for name, panel in PANELS.items()))
     _register(panels, database, "panel")
     return panels
 

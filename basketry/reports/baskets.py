@@ -7,7 +7,7 @@ counts are multiplied. An order with a million copies then costs one row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import percent, round_even
@@ -16,6 +16,7 @@ from basketry.reports.orders import order_type
 
 # The labels of the loyalty funnel's steps, widest first.
 FUNNEL_STEPS = ("Total Orders", "Repeat Orders", "Repeat + Reordered Item", "High Loyalty (reorder >50%)")
+_DAY = ["order_dow", "order_day_name"]
 
 
 def per_order_totals(lines: DataFrame) -> DataFrame:
@@ -28,9 +29,13 @@ def _pair_sum(per_order: str) -> Column:
     return F.sum(F.col("order_rows") * F.col(per_order))
 
 
-def _basket_sizes(orders: DataFrame, line_totals: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """Orders, joined lines and their ratio for each group of orders. Orders without lines drop out."""
-    joined = count_by(orders, ["order_id", *keys], "order_rows").join(line_totals, "order_id")
+def _joined_counts(orders: DataFrame, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `order_rows` of each order in each group, with the totals of its lines. Orders without lines drop out."""
+    return count_by(orders, ["order_id", *keys], "order_rows").join(per_order_totals(lines), "order_id")
+
+
+def _sizes(joined: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Orders, joined lines and their ratio for each group of orders."""
     return joined.groupBy(*keys).agg(
         F.count("*").alias("total_orders"),
         _pair_sum("line_rows").alias("total_items"),
@@ -39,26 +44,33 @@ def _basket_sizes(orders: DataFrame, line_totals: DataFrame, keys: Sequence[str]
     )
 
 
-def _sizes_by_day(orders: DataFrame, line_totals: DataFrame) -> DataFrame:
-    days = _basket_sizes(orders, line_totals, ["order_dow", "order_day_name"])
-    return days.withColumnRenamed("order_day_name", "day_name").orderBy("order_dow", "day_name")
+def _basket_sizes(orders: DataFrame, lines: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    return _sizes(_joined_counts(orders, lines, keys), keys, *more)
+
+
+def _sizes_by_day(joined: DataFrame) -> DataFrame:
+    return _sizes(joined, _DAY).withColumnRenamed("order_day_name", "day_name").orderBy("order_dow", "day_name")
 
 
 def basket_size_by_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Mean basket size per weekday."""
-    return _sizes_by_day(orders, per_order_totals(lines))
+    return _sizes_by_day(_joined_counts(orders, lines, _DAY))
 
 
 def nested_basket_size_by_day(cleaned: DataFrame) -> DataFrame:
-    """`basket_size_by_day` for cleaned nested orders, whose `total_products` is their number of line rows."""
-    line_totals = cleaned.groupBy("order_id").agg(F.sum("total_products").alias("line_rows"))
-    return _sizes_by_day(cleaned, line_totals.where(F.col("line_rows") > 0))
+    """`basket_size_by_day` for cleaned nested orders, whose `total_products` is their number of line rows.
+
+    The orders are read once. However often one was delivered, the window sees it at most once per row of the report.
+    """
+    days = count_by(cleaned, ["order_id", *_DAY], "order_rows", day_lines=F.sum("total_products"))
+    joined = days.withColumn("line_rows", F.sum("day_lines").over(Window.partitionBy("order_id")))
+    return _sizes_by_day(joined.where(F.col("line_rows") > 0))
 
 
 def basket_size_by_time_category(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Mean basket size per part of the day, largest first."""
     return (
-        _basket_sizes(orders, per_order_totals(lines), ["order_time_category"])
+        _basket_sizes(orders, lines, ["order_time_category"])
         .select(F.col("order_time_category").alias("time_category"), "avg_basket_size")
         .orderBy(F.desc("avg_basket_size"), "time_category")
     )
@@ -67,7 +79,7 @@ def basket_size_by_time_category(orders: DataFrame, lines: DataFrame) -> DataFra
 def first_vs_repeat_profile(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """First and repeat orders compared by basket size and reorder rate."""
     rate = percent(_pair_sum("reorders"), _pair_sum("line_rows"), 2).alias("reorder_rate_pct")
-    profile = _basket_sizes(orders, per_order_totals(lines), ["is_first_order"], rate)
+    profile = _basket_sizes(orders, lines, ["is_first_order"], rate)
     return profile.select(order_type(), "total_orders", "avg_basket_size", "reorder_rate_pct")
 
 

@@ -9,10 +9,51 @@ from pyspark.sql import functions as F
 from basketry.functions.numbers import percent, round_even
 from basketry.reports.counting import count_by, largest_first
 
+_PRODUCT = ["product_name", "department"]
+_CATEGORY_COLUMNS = ("product_category", "total_items_purchased", "total_reordered", "reorder_rate_pct")
+
+
+def _sales(lines: DataFrame, keys: list[str], flag: str = "is_reordered") -> DataFrame:
+    return count_by(lines, keys, "total_items", reordered_items=F.sum(flag))
+
+
+def _per_department(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("department").agg(*(F.sum(name).alias(name) for name in ("total_items", "reordered_items")))
+
+
+def _best_sellers(sales: DataFrame, limit: int) -> DataFrame:
+    counts = sales.select(*_PRODUCT, F.col("total_items").alias("total_ordered"))
+    return counts.orderBy(F.desc("total_ordered"), *_PRODUCT).limit(limit)
+
+
+def _volumes(departments: DataFrame) -> DataFrame:
+    counts = departments.select("department", F.col("total_items").alias("total_products_sold"))
+    return counts.orderBy(F.desc("total_products_sold"), "department")
+
+
+def _reorder_rates(departments: DataFrame, places: int = 2) -> DataFrame:
+    rate = percent(F.col("reordered_items"), F.col("total_items"), places)
+    return departments.withColumn("reorder_rate_pct", rate).orderBy(F.desc("reorder_rate_pct"), "department")
+
+
+def per_product_sales(lines: DataFrame) -> DataFrame:
+    """The `total_items` and `reordered_items` of each product name in each department."""
+    return _sales(lines, _PRODUCT)
+
+
+def sales_reports(sales: DataFrame, limit: int = 10) -> dict[str, DataFrame]:
+    """Three reports by name that follow from `per_product_sales`, so that one scan of the lines can serve them."""
+    departments = _per_department(sales)
+    return {
+        "top_products": _best_sellers(sales, limit),
+        "department_volume": _volumes(departments),
+        "category_reorder_rate": _reorder_rates(departments).toDF(*_CATEGORY_COLUMNS),
+    }
+
 
 def top_products(lines: DataFrame, limit: int = 10) -> DataFrame:
     """The most ordered products."""
-    return largest_first(lines, ["product_name", "department"], "total_ordered").limit(limit)
+    return _best_sellers(per_product_sales(lines), limit)
 
 
 def top_products_with_reorders(lines: DataFrame, limit: int = 10) -> DataFrame:
@@ -34,7 +75,7 @@ def top_aisles(lines: DataFrame, limit: int = 10) -> DataFrame:
 
 def department_volume(lines: DataFrame) -> DataFrame:
     """Lines sold per department, most first."""
-    return largest_first(lines, ["department"], "total_products_sold")
+    return _volumes(_sales(lines, ["department"]))
 
 
 def per_department_totals(lines: DataFrame) -> DataFrame:
@@ -56,27 +97,20 @@ def top_departments(lines: DataFrame, limit: int = 10) -> DataFrame:
     return largest.toDF("department", "total_items_ordered", "jumlah_order")
 
 
-def _reorder_rates(lines: DataFrame, flag: str, places: int) -> DataFrame:
-    rate = percent(F.sum(flag), F.count("*"), places)
-    rates = count_by(lines, ["department"], "total_items", reordered_items=F.sum(flag), reorder_rate_pct=rate)
-    return rates.orderBy(F.desc("reorder_rate_pct"), "department")
-
-
 def department_reorder_rate(lines: DataFrame) -> DataFrame:
     """The share of each department's lines that are reorders, most loyal first."""
-    return _reorder_rates(lines, "is_reordered", 2)
+    return _reorder_rates(_sales(lines, ["department"]))
 
 
 def category_reorder_rate(lines: DataFrame) -> DataFrame:
     """`department_reorder_rate` under the column names that the dashboard uses."""
-    names = ("product_category", "total_items_purchased", "total_reordered", "reorder_rate_pct")
-    return department_reorder_rate(lines).toDF(*names)
+    return department_reorder_rate(lines).toDF(*_CATEGORY_COLUMNS)
 
 
 def department_raw_reorder_rate(lines: DataFrame) -> DataFrame:
     """The reorder rate by the source's own flag, which can exceed 1, so the rate can exceed 100."""
     names = ("department", "total_ordered", "total_reordered", "reorder_rate_pct")
-    return _reorder_rates(lines, "reordered", 1).toDF(*names)
+    return _reorder_rates(_sales(lines, ["department"], "reordered"), places=1).toDF(*names)
 
 
 def cart_position_by_department(lines: DataFrame) -> DataFrame:
