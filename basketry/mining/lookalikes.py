@@ -2,11 +2,15 @@
 
 Comparing all customers is out of reach, so MinHash with banding (Broder, 1997) proposes pairs and each of
 them is then measured exactly. No pair is reported wrongly; one may be missed with a chosen small chance.
+
+Best sellers make strangers meet in a bucket, and such meetings grow with the square of the customers. A bitmap of
+each range bounds what two can share (Sandes, Teodoro and Melo, "Bitmap Filter", 2017), so that most strangers are
+told apart where they meet and are never shuffled. That bound loses no pair.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import join_in_tiles, join_lookup
@@ -15,6 +19,7 @@ from basketry.storage.scratch import materialize
 
 PIECE_PRODUCTS = 4096
 _BANDS_PER_ROW = 10
+_BITMAP = [f"bitmap_{word}" for word in range(4)]
 
 
 def bands_for(hashes: int, min_similarity: float, miss_rate: float) -> int:
@@ -36,13 +41,28 @@ def _range_pieces(lines: DataFrame, piece_products: int) -> DataFrame:
     )
 
 
+def _bitmap() -> list[Column]:
+    """Aggregates to words of 64 bits, in which each distinct `product_id` flips one bit."""
+    word, bit = F.pmod(F.shiftright(F.xxhash64("product_id"), 6), len(_BITMAP)), "int(xxhash64(product_id) & 63)"
+    flips = (F.when(word == number, F.expr(f"shiftleft(1L, {bit})")).otherwise(0) for number in range(len(_BITMAP)))
+    return [F.bit_xor(flip).alias(name) for name, flip in zip(_BITMAP, flips, strict=True)]
+
+
+def _highest_similarity() -> Column:
+    """Each bit in which two bitmaps differ proves a product that only one side has, as does the gap in size."""
+    differing_bits = sum(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in _BITMAP)
+    unshared = F.greatest(differing_bits, F.abs(F.col("size_a") - F.col("size_b")))
+    both_sizes = F.col("size_a") + F.col("size_b")
+    return (both_sizes - unshared) / (both_sizes + unshared)
+
+
 def _identical_ranges(pieces: DataFrame, min_products: int) -> DataFrame:
-    """(`user_id`, `size`, `range_id`), where the id is a 128-bit fingerprint of the set of products."""
+    """(`user_id`, `size`, `range_id`) and the bitmap, where the id is a 128-bit fingerprint of the set of products."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "product_id")).alias(half) for half in ("high", "low")]
     return (
         pieces.select("user_id", F.explode("products").alias("product_id"))
         .groupBy("user_id")
-        .agg(F.count("*").alias("size"), F.struct(*halves).alias("range_id"))
+        .agg(F.count("*").alias("size"), F.struct(*halves).alias("range_id"), *_bitmap())
         .where(F.col("size") >= min_products)
     )
 
@@ -52,7 +72,7 @@ def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
 
 
 def _candidates(ranges: DataFrame, bands: int, hashes: int, min_similarity: float) -> DataFrame:
-    """Pairs of customers whose ranges agree on all hashes of some band and are close enough in size."""
+    """Pairs of customers whose ranges agree on all hashes of some band, and whose sizes and bitmaps are close."""
     # Several bands share one aggregation row, because finding that row costs more than a hash does.
     seeded = F.xxhash64("product_id", "band_row")
     signatures = [
@@ -62,17 +82,16 @@ def _candidates(ranges: DataFrame, bands: int, hashes: int, min_similarity: floa
     buckets = materialize(
         spread(ranges)
         .withColumn("band_row", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / _BANDS_PER_ROW)))))
-        .select("user_id", "size", "band_row", F.explode("products").alias("product_id"))
+        .select("user_id", "size", *_BITMAP, "band_row", F.explode("products").alias("product_id"))
         .withColumn("seeded", seeded)
-        .groupBy("user_id", "size", "band_row")
+        .groupBy("user_id", "size", *_BITMAP, "band_row")
         .agg(F.array(*signatures).alias("buckets"))
-        .select("user_id", "size", F.explode("buckets").alias("bucket")),
+        .select("user_id", "size", *_BITMAP, F.explode("buckets").alias("bucket")),
         "buckets",
     )
-    size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     return (
         join_in_tiles(_side(buckets, "a", "bucket"), _side(buckets, "b", "bucket"), ["bucket"])
-        .where((F.col("user_id_a") < F.col("user_id_b")) & (size_ratio >= min_similarity))
+        .where((F.col("user_id_a") < F.col("user_id_b")) & (_highest_similarity() >= min_similarity))
         .select("user_id_a", "user_id_b")
         .distinct()
     )
@@ -94,7 +113,7 @@ def similar_customers(
     """
     pieces = materialize(_range_pieces(lines, piece_products), "range-pieces")
     customers = materialize(_identical_ranges(pieces, min_products), "customer-ranges")
-    distinct_ranges = customers.groupBy("range_id", "size").agg(F.min("user_id").alias("user_id"))
+    distinct_ranges = customers.groupBy("range_id", "size", *_BITMAP).agg(F.min("user_id").alias("user_id"))
     ranges = materialize(pieces.join(distinct_ranges, "user_id"), "distinct-ranges")
 
     measured = _candidates(ranges, bands_for(band_hashes, min_similarity, miss_rate), band_hashes, min_similarity)
@@ -111,8 +130,9 @@ def similar_customers(
     held_by_several = customers.groupBy("range_id", "size").count().where(F.col("count") > 1)
     pairs = similar.union(held_by_several.select("range_id", "range_id", "size", F.lit(1.0)))
 
+    holders = customers.select("user_id", "range_id")
     for side in "ab":
-        pairs = join_in_tiles(materialize(pairs, "similar"), _side(customers.drop("size"), side), [f"range_id_{side}"])
+        pairs = join_in_tiles(materialize(pairs, "similar"), _side(holders, side), [f"range_id_{side}"])
     once = (F.col("range_id_a") != F.col("range_id_b")) | (F.col("user_id_a") < F.col("user_id_b"))
     return pairs.where(once).select(
         F.least("user_id_a", "user_id_b").alias("user_a"),
