@@ -7,8 +7,9 @@ from basketry.functions.numbers import or_zero
 from basketry.mining.baskets import Baskets, count_in_oversized
 from basketry.operators.graphs import connected_components
 from basketry.operators.joins import join_in_tiles, join_lookup
-from basketry.operators.partitioning import BROADCAST_ROWS, broadcast_if_small
+from basketry.operators.partitioning import broadcast_if_small
 from basketry.operators.ranking import top_per_group
+from basketry.operators.sieve import sieve_of
 from basketry.storage.scratch import materialize
 
 _PAIR = ["product_a", "product_b"]
@@ -26,15 +27,14 @@ def _as_side(per_product: DataFrame, side: str) -> DataFrame:
     return per_product.withColumnsRenamed(names | {"product_id": f"product_{side}"})
 
 
-def _packed_pairs(baskets: Baskets, frequent: DataFrame) -> DataFrame:
-    """The pairs of frequent products in baskets of limited size, so a limited number for each line."""
-    prunable = baskets.product_count <= BROADCAST_ROWS
+def _packed_pairs(baskets: Baskets, wanted: DataFrame) -> DataFrame:
+    """The pairs of wanted products in baskets of limited size, so a limited number for each line.
 
-    def pruned(rows: DataFrame, side: str) -> DataFrame:
-        return rows.join(F.broadcast(_as_side(frequent, side)), f"product_{side}", "left_semi") if prunable else rows
-
-    firsts = pruned(baskets.packed.select("items", F.posexplode("items").alias("at", "product_a")), "a")
-    return pruned(firsts.select("product_a", F.explode(items_after("at")).alias("product_b")), "b").select(*_PAIR)
+    Most other products leave the baskets before these are paired. The few that stay give pairs that callers filter.
+    """
+    pruned = baskets.packed.select(F.filter("items", sieve_of(wanted, "product_id")).alias("items"))
+    firsts = pruned.select("items", F.posexplode_outer("items").alias("at", "product_a"))
+    return firsts.select("product_a", F.explode(items_after("at")).alias("product_b"))
 
 
 def _count_with_oversized(pairs: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
@@ -78,7 +78,8 @@ def recurring_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 def count_given_pairs(baskets: Baskets, pairs: DataFrame) -> DataFrame:
     """The number of `baskets` that hold both, for those of the stored pairs a < b that ever meet."""
-    met = _packed_pairs(baskets, baskets.products).groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+    members = pairs.select(F.explode(F.array(*_PAIR)).alias("product_id"))
+    met = _packed_pairs(baskets, members).groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
     counts = met.join(pairs, _PAIR, "left_semi")
     if baskets.oversized is None:
         return counts

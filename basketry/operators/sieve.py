@@ -1,0 +1,27 @@
+"""A membership test of fixed size, for places that no join reaches, such as the inside of an array."""
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# This many cells of 64 bits take 32 KB.
+SIEVE_CELLS = 4096
+
+
+def sieve_of(rows: DataFrame, key: str, cells: int = SIEVE_CELLS) -> Callable[[Column], Column]:
+    """A condition that every value of the column meets, and few others of its type: the more values, the more others.
+
+    Each value sets one bit by its hash. Only the cells are collected, however many values there are.
+    """
+
+    def cell(value: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6), cells).cast("int")
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(value), 64).cast("int"))
+
+    filled = dict(rows.groupBy(cell(F.col(key))).agg(F.bit_or(bit(F.col(key)))).collect())
+    bits = F.from_json(F.lit(json.dumps([filled.get(number, 0) for number in range(cells)])), "array<bigint>")
+    return lambda value: bits[cell(value)].bitwiseAND(bit(value)) != 0

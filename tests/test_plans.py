@@ -1,18 +1,21 @@
 """Properties of the physical plans that the library's behaviour at scale rests on."""
 
+import random
 import re
 
 import pytest
 
 from basketry.insights import queries as insights
-from basketry.mining import cart_flow
+from basketry.mining import cart_flow, lookalikes, pairs
+from basketry.mining.baskets import gather_baskets
 from basketry.plans import queries as plans
 from basketry.reports import queries as reports
 from basketry.reports.library import REPORTS, shared_steps
+from basketry.reports.products import per_product_sales, sales_reports
 from basketry.sources import documents
 from basketry.sources.datasets import read_lines, read_responses, read_snapshot
-from basketry.storage.scratch import cached
-from tests.support import physical_plan, settings
+from basketry.storage.scratch import cached, materialize
+from tests.support import physical_plan, settings, tuples
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -51,6 +54,27 @@ def test_the_funnel_scans_each_table_once(spark, sample_dir):
     assert physical_plan(reports.loyalty_funnel(spark, sample_dir)).count("FileScan") == 2
 
 
+def test_customer_profiles_scan_each_table_once_and_join_without_a_shuffle(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(insights.customer_profiles(spark, sample_dir))
+    assert plan.count("FileScan") == 2 and plan.count("Exchange") == 4
+
+
+def test_the_basket_report_scans_the_feed_once(spark, sample_dir):
+    plan = physical_plan(plans.feed_to_basket_report(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and plan.index("Window") < plan.rindex("partial_count")
+
+
+def test_the_sales_panels_share_one_aggregate_and_equal_their_reports(spark, sample_dir):
+    snapshot = read_snapshot(spark, sample_dir)
+    sales = per_product_sales(snapshot.lines)
+    expected = {name: REPORTS[name](snapshot).collect() for name in sales_reports(sales)}
+    with cached(sales):
+        for name, report in sales_reports(sales).items():
+            assert "InMemoryTableScan" in physical_plan(report)
+            assert report.collect() == expected[name]
+
+
 def test_a_limit_per_group_applies_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 10, Partial" in physical_plan(insights.top_products_per_department(spark, sample_dir))
 
@@ -80,3 +104,24 @@ def test_a_cart_is_shuffled_once_and_only_neighbouring_positions_meet(spark, sam
     plan = physical_plan(cart_flow._packed_edges(placed).distinct())
     assert plan.count("Exchange") == 1
     assert plan.rindex("Generate") < plan.index("lead(")
+
+
+def test_customers_who_share_only_best_sellers_are_parted_inside_the_bucket_join(spark):
+    """At a similarity of 1/7, some 28,000 pairs meet in a bucket. A bitmap is only a bound, so a few of them pass."""
+    rng = random.Random(0)
+    ranges = [(user, [1, 2, 3, *rng.sample(range(10, 30_000), 9)]) for user in range(1, 1001)]
+    ranges.append((1001, [*ranges[0][1], 4]))
+    pieces = spark.createDataFrame(ranges, "user_id bigint, products array<bigint>")
+    described = materialize(pieces.join(lookalikes._identical_ranges(pieces, 5), "user_id"), "ranges")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        candidates = lookalikes._candidates(described, lookalikes.bands_for(4, 0.4, 0.03), 4, 0.4)
+        (join,) = (step for step in physical_plan(candidates).splitlines() if "Join" in step)
+    assert "SortMergeJoin [bucket" in join and "bit_count" in join
+    passed = tuples(candidates)
+    assert (1, 1001) in passed and len(passed) < 28
+
+
+def test_rare_products_leave_the_baskets_once_and_before_the_pairing(spark, sample_dir):
+    plan = physical_plan(pairs.recurring_pairs(gather_baskets(read_lines(spark, sample_dir), 10**6), 5))
+    assert plan.count("filter(items") == 1 and plan.rindex("Generate") < plan.index("filter(items")
+    assert not any(step in plan for step in ("Join", "from_json"))
