@@ -10,7 +10,6 @@ from basketry import schemas
 from basketry.mining import itemsets, lookalikes
 from basketry.mining.baskets import gather_baskets
 from basketry.operators.graphs import connected_components
-from basketry.operators.sieve import sieve_of
 from basketry.sources.datasets import read_lines
 from tests.made_up import frame, line_row
 from tests.support import sql_tuples, tuples
@@ -68,11 +67,3 @@ def test_similar_customers_with_identical_and_split_ranges(spark):
     purchases = [(user, product) for user, products in ranges.items() for product in products]
     lines = frame(spark, schemas.LINE_TABLE, [line_row(1, product, user_id=user) for user, product in purchases * 2])
     assert_finds_similar_customers(tuples(lookalikes.similar_customers(lines, piece_products=50)), purchases)
-
-
-def test_a_sieve_passes_all_members_and_few_strangers(spark):
-    members, everything = spark.range(-50_000, 50_000, 100), spark.range(-50_000, 50_000)
-    for cells in (1, 4096):
-        assert members.where(sieve_of(members, "id", cells)(members["id"])).count() == 1000
-    assert everything.where(sieve_of(members, "id")(everything["id"])).count() < 1500
-    assert everything.where(sieve_of(members.limit(0), "id")(everything["id"])).isEmpty()

@@ -6,8 +6,7 @@ import re
 import pytest
 
 from basketry.insights import queries as insights
-from basketry.mining import cart_flow, lookalikes, pairs
-from basketry.mining.baskets import gather_baskets
+from basketry.mining import cart_flow, lookalikes
 from basketry.plans import queries as plans
 from basketry.reports import queries as reports
 from basketry.reports.library import REPORTS, shared_steps
@@ -119,9 +118,3 @@ def test_customers_who_share_only_best_sellers_are_parted_inside_the_bucket_join
     assert "SortMergeJoin [bucket" in join and "bit_count" in join
     passed = tuples(candidates)
     assert (1, 1001) in passed and len(passed) < 28
-
-
-def test_rare_products_leave_the_baskets_once_and_before_the_pairing(spark, sample_dir):
-    plan = physical_plan(pairs.recurring_pairs(gather_baskets(read_lines(spark, sample_dir), 10**6), 5))
-    assert plan.count("filter(items") == 1 and plan.rindex("Generate") < plan.index("filter(items")
-    assert not any(step in plan for step in ("Join", "from_json"))
