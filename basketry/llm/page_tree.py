@@ -21,6 +21,7 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav sel
 _CONTAINER_TAGS = frozenset("article center details div dl fieldset figure main ol section table tr ul".split())
 _BLOCK_TAGS = _TEXT_TAGS | _FURNITURE_TAGS | _CONTAINER_TAGS
 _UNSEEN_TAGS = "audio|canvas|iframe|noscript|script|style|svg|template|textarea|title|video"
+_PHRASE_TAGS = frozenset("a b em font i ins label small span strong sub sup u".split())
 _LANDMARK_TAGS = ("article", "h1", "main")
 # The open elements that a start tag closes, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -40,6 +41,10 @@ _FURNITURE_WORDS = frozenset(
 _FRAME, _HIDDEN = "#frame", "#hidden"
 # Templates also wrap whole pages in a form, a "content-sidebar-wrap" or an element that a script reveals.
 _FRAME_HINTS = frozenset(["form", "sidebar", _HIDDEN])
+# Names of inline elements are mostly styling, like a "comment" in highlighted code. Only these remove one.
+_ADVERT_WORDS = "ad ads adsbygoogle advert advertisement promo sponsor sponsored".split()
+_INLINE_HINTS = frozenset([*_ADVERT_WORDS, _HIDDEN])
+_INLINE_CUE = re.compile("|".join([*_ADVERT_WORDS, "display", "hidden"]))
 
 _MARKUP = re.compile(
     rf"""<(?:
@@ -109,6 +114,13 @@ def _hints(label: str) -> set[str]:
     return ({tag} & _FURNITURE_TAGS) | {name for name in names if name in _FURNITURE_WORDS or name == _HIDDEN}
 
 
+def _is_inline_noise(tag: str, attributes: str) -> bool:
+    """Whether a start tag opens an advert or hidden text within a block."""
+    if attributes.endswith("/") or not _INLINE_CUE.search(attributes.lower()):
+        return False
+    return not _INLINE_HINTS.isdisjoint(_label(tag, attributes).split("."))
+
+
 def _role(label: str, inherited: str) -> str:
     tag, hints = _tag(label), _hints(label)
     if inherited == ARTICLE:
@@ -123,7 +135,9 @@ def _role(label: str, inherited: str) -> str:
 class PageTree:
     """The `elements` of a page by id, and its `blocks` in page order. Pages of one site share their ids.
 
-    The elements with an id among `frames` are read as nameless wrappers, whatever their markup says.
+    The elements with an id among `frames` are read as nameless wrappers, whatever their markup says. Inline adverts
+    and hidden phrases are left out of their block. If one is never closed, it ends with the element around it, or
+    where an article or title begins.
     """
 
     def __init__(self, site: str, html: str, frames: Container[int] = ()):
@@ -134,6 +148,9 @@ class PageTree:
         self._open, self._open_tags = [("body", root)], Counter()
         self._parts: list[str] = []
         self._in_link, self._link_chars = False, 0
+        # The inline element whose text is being left out, those of its name within it, and how deep it lies.
+        self._muted: list[str] = []
+        self._muted_depth = 0
         position = 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > position:
@@ -145,6 +162,8 @@ class PageTree:
         self._end_block()
 
     def _add_text(self, source: str) -> None:
+        if self._muted:
+            return
         self._parts.append(text := _decoded(source))
         if self._in_link:
             self._link_chars += len(text)
@@ -156,13 +175,25 @@ class PageTree:
                 self._close(tag)
             else:
                 self._start(tag, attributes)
-        elif tag == "a":
-            self._in_link = not is_end and "href" in attributes.lower()
+        elif tag in _PHRASE_TAGS:
+            self._add_phrase_tag(tag, is_end, attributes)
         elif tag == "br":
             self._parts.append(" ")
         elif tag == "hr":
             self._end_block()
 
+    def _add_phrase_tag(self, tag: str, is_end: bool, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = not is_end and "href" in attributes.lower()
+        if not self._muted:
+            if not is_end and _is_inline_noise(tag, attributes):
+                self._muted, self._muted_depth = [tag], len(self._open)
+        elif tag == self._muted[-1]:
+            if is_end:
+                self._muted.pop()
+            else:
+                self._muted.append(tag)
+
     def _child(self, label: str) -> Element:
         _, parent = self._open[-1]
         parent.style.append(label)
@@ -174,6 +205,8 @@ class PageTree:
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1][0] in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self._pop()
+        if tag in _LANDMARK_TAGS:
+            self._muted.clear()
         label, (_, parent) = _label(tag, attributes), self._open[-1]
         if self._frames and stable_hash(label, parent.path[-1]) in self._frames:
             label = _FRAME
@@ -184,6 +217,8 @@ class PageTree:
     def _pop(self) -> None:
         tag, _ = self._open.pop()
         self._open_tags[tag] -= 1
+        if len(self._open) < self._muted_depth:
+            self._muted.clear()
 
     def _close(self, tag: str) -> None:
         self._in_link = False

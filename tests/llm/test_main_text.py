@@ -99,6 +99,23 @@ def test_what_the_markup_leaves(html, blocks):
     assert [block.text for block in tree.blocks if tree.elements[block.node].role != FURNITURE] == blocks
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ('<p>One <span class="inline-ad">Buy <span>it</span> <b>now</b></span> sentence', ["One sentence"]),
+        ('<p>Vis<i hidden>x</i>ible<SPAN STYLE="display: none"> filler</SPAN>', ["Visible"]),
+        ('<a class="sponsored" href="/buy"><div>Buy</div><p>now</p></a><p>Story', ["Story"]),
+        ('<p>First<span class="ad">never closed<p>Second', ["First", "Second"]),
+        ('<span class="ad">never closed<article>Story</article>', ["Story"]),
+        ('<p>a<span class="ad"/>b<img class="ad">c<input hidden>d', ["abcd"]),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
+        ('<p><span class="lead shadow">Read</span> <a href="/ads" title="hidden ad">this</a>', ["Read this"]),
+    ],
+)
+def test_inline_adverts_and_hidden_phrases_leave_their_block(html, blocks):
+    assert [block.text for block in read_page("", html).blocks] == blocks
+
+
 def test_paths_stay_short_however_roles_alternate():
     tree = read_page("", "<main><nav>a" * 500)
     assert max(len(element.path) for element in tree.elements.values()) <= MAX_DEPTH + 2
@@ -119,7 +136,7 @@ def test_blocks_of_awkward_markup(html, blocks):
     assert [block.text for block in PageTree("", html).blocks] == blocks
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</p>", "<svg "])
+@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</p>", "<svg ", "<b hidden>"])
 def test_unfinished_markup_takes_linear_time(unit):
     started = time.process_time()
     PageTree("", unit * 100_000)
