@@ -4,13 +4,16 @@ Ids may be null or repeated, so a row is known by its id and its text together.
 same result from every operator.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.bloom import BloomFilter, build_bloom_filter
 from basketry.llm.expressions import text_or_empty
-from basketry.operators.partitioning import broadcast_if_small
+from basketry.operators.partitioning import BROADCAST_ROWS
 from basketry.sources.datasets import dataset_path
-from basketry.storage.scratch import materialize
+from basketry.storage.scratch import materialize_counted
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -20,6 +23,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 ROW_KEY_TYPE = "struct<id_hash: bigint, content_hash: bigint>"
+# The largest Bloom filter passes one stranger in three at this many keys. Beyond, it is not worth a second scan.
+SIEVED_KEYS = 100_000_000
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,16 +52,38 @@ def about(rows: DataFrame, key: Column, size: int, row_count: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key), max(row_count, 1)) < size)
 
 
-def _match_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    stored = materialize(keys.select("row_key"), "row-keys")
-    return docs.join(broadcast_if_small(stored), document_key(docs) == stored["row_key"], how)
+def _may_be_listed(docs: DataFrame, stored: DataFrame, key_count: int) -> Column:
+    """True for every document whose key is in the stored table, and for a few others."""
+    listed = build_bloom_filter(stored.select(F.xxhash64("row_key").alias("hash")), key_count)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(listed))
 
+    @F.arrow_udf("boolean")
+    def passes(hashes: pa.Array) -> pa.Array:
+        passed = np.zeros(len(hashes), bool)
+        passed[BloomFilter(*shared.value).find(hashes.to_numpy().view(np.uint64))] = True
+        return pa.array(passed)
 
-def rows_with(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `row_key` is among the keys."""
-    return _match_keys(docs, keys, "left_semi")
+    return passes(F.xxhash64(document_key(docs)))
 
 
-def rows_without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `row_key` is not among the keys."""
-    return _match_keys(docs, keys, "left_anti")
+def _filter_by_keys(docs: DataFrame, keys: DataFrame, keep_listed: bool, broadcast_rows: int) -> DataFrame:
+    """Few keys are broadcast. Of more, a Bloom filter is, and only the texts that pass it are shuffled to the keys."""
+    stored, count = materialize_counted(keys.select("row_key"), "row-keys")
+    is_listed, how = document_key(docs) == stored["row_key"], "left_semi" if keep_listed else "left_anti"
+    if count <= broadcast_rows:
+        return docs.join(F.broadcast(stored), is_listed, how)
+    if count > SIEVED_KEYS:
+        return docs.join(stored, is_listed, how)
+    suspect = _may_be_listed(docs, stored, count)
+    decided = docs.where(suspect).join(stored, is_listed, how)
+    return decided if keep_listed else docs.where(~suspect).union(decided)
+
+
+def rows_with(docs: DataFrame, keys: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The documents, with all their columns, whose `row_key` is among the keys. The limit chooses only the plan."""
+    return _filter_by_keys(docs, keys, True, broadcast_rows)
+
+
+def rows_without(docs: DataFrame, keys: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The documents, with all their columns, whose `row_key` is not among the keys. The limit chooses only the plan."""
+    return _filter_by_keys(docs, keys, False, broadcast_rows)
