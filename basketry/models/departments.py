@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import join_salted
+from basketry.operators.skew import HOT_ROWS
 from basketry.operators.voting import elect, most_voted
 from basketry.schemas import UNKNOWN
 from basketry.storage.scratch import materialize
@@ -23,11 +25,12 @@ def labelled_products(lines: DataFrame) -> DataFrame:
     return names.join(elect(spellings, "product_id", "department", if_known, "known_department"), "product_id")
 
 
-def classify_names(examples: DataFrame, names: DataFrame) -> DataFrame:
+def classify_names(examples: DataFrame, names: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The `predicted_department` of each distinct `product_name`, by multinomial naive Bayes over its words.
 
     The model is a table of word counts and scoring is a join, so the vocabulary can be of any size. Only
     departments that have seen one of a name's words compete for it; with none, the largest one is proposed.
+    A word or department with `hot_rows` names or more is spread over many tasks.
     """
     usage = examples.select("known_department", _words())
     counts = materialize(usage.groupBy("word", "known_department").count(), "word-counts")
@@ -37,14 +40,15 @@ def classify_names(examples: DataFrame, names: DataFrame) -> DataFrame:
     departments = counts.groupBy("known_department").agg(F.sum("count").alias("words")).join(sizes, "known_department")
 
     names = names.select("product_name").distinct()
-    matches = names.select("product_name", _words()).join(counts, "word")
+    words = materialize(names.select("product_name", _words()), "name-words")
+    matches = join_salted(words, counts, ["word"], hot_rows=hot_rows)
     evidence = matches.groupBy("product_name", "known_department").agg(
         F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("evidence")
     )
     lengths = matches.groupBy("product_name").agg(F.count_distinct("word").alias("length"))
     score = F.log("products") + F.col("evidence") - F.col("length") * F.log(F.col("words") + _SMOOTHING * vocabulary)
     winners = (
-        evidence.join(materialize(departments, "departments"), "known_department")
+        join_salted(materialize(evidence, "evidence"), departments, ["known_department"], hot_rows=hot_rows)
         .join(lengths, "product_name")
         .groupBy("product_name")
         .agg(most_voted("known_department", F.round(score, 9)).alias("winner"))
@@ -54,7 +58,7 @@ def classify_names(examples: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def fill_unknown_departments(lines: DataFrame, holdout_every: int = 5) -> DataFrame:
+def fill_unknown_departments(lines: DataFrame, holdout_every: int = 5, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Propose a department for every product without one.
 
     Products whose id is divisible by `holdout_every` are kept out of the training and get a proposal too,
@@ -62,5 +66,6 @@ def fill_unknown_departments(lines: DataFrame, holdout_every: int = 5) -> DataFr
     """
     products = materialize(labelled_products(lines), "labelled-products")
     asked = F.col("known_department").isNull() | (F.col("product_id") % holdout_every == 0)
-    proposals = classify_names(products.where(~asked), products.where(asked))
-    return products.where(asked).join(proposals, "product_name").select(*products.columns, "predicted_department")
+    proposals = classify_names(products.where(~asked), products.where(asked), hot_rows)
+    proposed = join_salted(products.where(asked), proposals, ["product_name"], hot_rows=hot_rows)
+    return proposed.select(*products.columns, "predicted_department")

@@ -10,13 +10,16 @@ bought from that department, a more popular one of any. So the candidates are th
 first unbought ones in the overall chart and in the charts of the customer's departments.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
 from basketry.mining.baskets import gather_baskets
 from basketry.mining.pairs import in_both_directions, pair_affinity
 from basketry.models.splits import TEST, in_split, split_lines, split_orders
+from basketry.operators.joins import join_lookup
 from basketry.operators.partitioning import broadcast_if_small
 from basketry.operators.ranking import rank_by_count, top_per_group
 from basketry.operators.voting import elect
@@ -31,13 +34,14 @@ _MIN_CONFIDENCE, _MIN_LIFT = 0.1, 2.0
 _PRIOR_BASKETS = 50
 
 _OVERALL_CHART = 0
+_PLACES_PER_ROW = 1024
 
 
 def _owned_products(known_orders: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each customer's products, with the share of their orders in which they buy each as its `regularity`."""
     order_counts = materialize(known_orders.groupBy("user_id").agg(F.count("*").alias("orders")), "order-counts")
     regularity = F.least(F.col("count") / F.col("orders"), F.lit(1.0)).alias("regularity")
-    bought = purchases.groupBy("user_id", "product_id").count().join(order_counts, "user_id")
+    bought = join_lookup(purchases.groupBy("user_id", "product_id").count(), order_counts, ["user_id"])
     return bought.select("user_id", "product_id", regularity)
 
 
@@ -59,19 +63,20 @@ def _companions(purchases: DataFrame) -> DataFrame:
     return pairs.select("product_id", "companion_id", confidence).where(F.col("confidence") >= _MIN_CONFIDENCE)
 
 
+def _with_places(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once for every `place` from 1 to `last`, counted off in blocks so that no array grows with it."""
+    firsts = F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW)))
+    block = F.sequence("place", F.least(F.col("place") + (_PLACES_PER_ROW - 1), last))
+    return rows.withColumn("place", firsts).withColumn("place", F.explode(block))
+
+
 def _candidates(owned: DataFrame, charts: DataFrame, companions: DataFrame, limit: int) -> DataFrame:
     """The unbought products that can be among a customer's best, with their `pull` or null."""
     pull = (F.col("regularity") * F.col("confidence")).alias("pull")
     pulled = owned.join(companions, "product_id").select("user_id", F.col("companion_id").alias("product_id"), pull)
     # Who owns n products of a chart finds `limit` unbought ones among its first n + `limit`.
-    leaders = (
-        owned.join(charts, "product_id")
-        .groupBy("user_id", "chart")
-        .count()
-        .select("user_id", "chart", F.explode(F.sequence(F.lit(1), F.col("count") + limit)).alias("place"))
-        .join(charts, ["chart", "place"])
-        .select("user_id", "product_id")
-    )
+    places = _with_places(owned.join(charts, "product_id").groupBy("user_id", "chart").count(), F.col("count") + limit)
+    leaders = places.join(charts, ["chart", "place"]).select("user_id", "product_id")
     return (
         pulled.unionByName(leaders, allowMissingColumns=True)
         .unionByName(owned, allowMissingColumns=True)
@@ -88,13 +93,13 @@ def _with_appeal(candidates: DataFrame, owned: DataFrame, charts: DataFrame) ->
     tastes = owned.join(products, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("on_shelf"))
     breadth = owned.groupBy("user_id").agg(F.count("*").alias("breadth"))
     leaning = or_zero("on_shelf") / F.col("shelf_buyers") + _PRIOR_PRODUCTS / max(owned.count(), 1)
-    return (
-        candidates.join(products, "product_id")
-        .join(broadcast_if_small(shelves), "shelf")
-        .join(tastes, ["user_id", "shelf"], "left")
-        .join(breadth, "user_id")
-        .withColumn("appeal", F.col("buyers") * leaning / (F.col("breadth") + _PRIOR_PRODUCTS))
+    shelved = candidates.join(products, "product_id").join(broadcast_if_small(shelves), "shelf")
+    steps = {"candidates": shelved, "tastes": tastes, "breadth": breadth}
+    shelved, tastes, breadth = run_together(
+        owned.sparkSession, *(partial(materialize, rows, label) for label, rows in steps.items())
     )
+    described = join_lookup(join_lookup(shelved, breadth, ["user_id"]), tastes, ["user_id", "shelf"], "left")
+    return described.withColumn("appeal", F.col("buyers") * leaning / (F.col("breadth") + _PRIOR_PRODUCTS))
 
 
 def recommend_new_products(

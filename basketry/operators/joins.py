@@ -26,12 +26,22 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join to a stored table of fixed-width rows that has each key at most once.
 
-    The lookup is counted and broadcast if it is small. Otherwise the rows of each hot key are salted with the
-    number of their input partition, and that key's one lookup row is copied to every salt.
+    The lookup is counted and broadcast if it is small. Otherwise its hot keys are salted.
     """
-    keys = list(keys)
     if lookup.count() <= broadcast_rows:
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how, hot_rows)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """An inner or left join to a table of rows of any width that has few of them per key.
+
+    The rows of each hot key are salted with the number of their input partition, and that key's lookup rows are
+    copied to every salt.
+    """
+    keys = list(keys)
     hot = hot_keys(rows, keys, hot_rows)
     if hot is None:
         return rows.join(lookup, keys, how)

@@ -3,6 +3,7 @@
 import random
 import time
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 from statistics import median
 
@@ -13,6 +14,8 @@ from basketry import schemas
 from basketry.insights.repurchase import repurchase_intervals
 from basketry.mining import anchors, cart_flow, itemsets, pairs
 from basketry.mining.baskets import gather_baskets
+from basketry.models import recommendations
+from basketry.models.departments import fill_unknown_departments
 from basketry.operators.dense_edges import link_consecutive_steps
 from basketry.operators.joins import join_in_tiles, join_lookup
 from basketry.operators.medians import medians
@@ -25,7 +28,7 @@ from basketry.reports.baskets import basket_size_by_day
 from basketry.sources.datasets import read_deliveries, read_lines, read_snapshot
 from basketry.statements import statement
 from tests.made_up import frame, line_row, order_row, write_data_folder
-from tests.support import assert_matches_sql, settings, tuples
+from tests.support import assert_matches_sql, physical_plan, settings, tuples
 
 WITH_TINY_LIMITS = {
     "order_version_history": lambda *folder: version_history(read_deliveries(*folder), hot_rows=3),
@@ -42,6 +45,25 @@ def test_query_with_tiny_limits(spark, odd_dir, name):
     assert_matches_sql(WITH_TINY_LIMITS[name](spark, odd_dir), odd_dir, statement(name))
 
 
+def test_salting_words_departments_and_names_changes_no_proposal(spark, sample_dir):
+    lines = read_lines(spark, sample_dir)
+    salted = fill_unknown_departments(lines, hot_rows=2)
+    assert "_salt" in physical_plan(salted)
+    assert Counter(tuples(salted)) == Counter(tuples(fill_unknown_departments(lines)))
+
+
+def test_salting_customers_changes_no_recommendation(spark, odd_dir, monkeypatch):
+    def recommended():
+        return recommendations.recommend_new_products(*read_snapshot(spark, odd_dir)).orderBy("user_id", "rec_rank")
+
+    plain = tuples(recommended())
+    monkeypatch.setattr(recommendations, "join_lookup", partial(join_lookup, broadcast_rows=0, hot_rows=3))
+    monkeypatch.setattr(recommendations, "_PLACES_PER_ROW", 3)
+    salted = recommended()
+    assert plain and "_salt" in physical_plan(salted)
+    assert tuples(salted) == [pytest.approx(row, rel=0, abs=1e-12) for row in plain]
+
+
 def test_cart_flow_combines_short_long_and_crowded_carts(spark, tmp_path):
     rng = random.Random(0)
     short = [(order_id, step, rng.randrange(1, 40)) for order_id in range(10, 40) for step in range(1, 5)]
