@@ -32,17 +32,19 @@ _IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words of a class, id or role that name something beside the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup promo related replies
-    share sidebar social sponsor sponsored""".split()
-)
+# Words of a class, id or role that name something beside the article. Adverts and comments differ from page to page,
+# so entropy misses them; they are listed in English, German, French and Spanish.
+_ADVERT_WORDS = """ad ads advert advertisement adverts promo sponsor sponsored
+    anzeige werbung publicite publicidad""".split()
+_COMMENT_WORDS = """comment commentlist comments replies reply
+    kommentar kommentare commentaire commentaires comentario comentarios""".split()
+_TEMPLATE_WORDS = """banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer header
+    masthead menu nav navbar navigation newsletter notice popup related share sidebar social""".split()
+_FURNITURE_WORDS = frozenset([*_ADVERT_WORDS, *_COMMENT_WORDS, *_TEMPLATE_WORDS])
 _FRAME, _HIDDEN = "#frame", "#hidden"
 # Templates also wrap whole pages in a form, a "content-sidebar-wrap" or an element that a script reveals.
 _FRAME_HINTS = frozenset(["form", "sidebar", _HIDDEN])
 # Names of inline elements are mostly styling, like a "comment" in highlighted code. Only these remove one.
-_ADVERT_WORDS = "ad ads adsbygoogle advert advertisement promo sponsor sponsored".split()
 _INLINE_HINTS = frozenset([*_ADVERT_WORDS, _HIDDEN])
 _INLINE_CUE = re.compile("|".join([*_ADVERT_WORDS, "display", "hidden"]))
 
@@ -56,6 +58,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# The joint in a name like "siteFooter". Random mixtures of cases, as in generated names, seldom have one.
+_CAMEL_JOINT = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 _STATE_NAME = re.compile(r"\b(?:(?:has|no|with|without|tag|category)-\S+|[a-z]++-(?:open|closed|enabled|disabled)\b)")
 _NOT_DISPLAYED = re.compile(r"\bdisplay\s*+:\s*+none")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
@@ -96,7 +100,8 @@ def _label(tag: str, attributes: str) -> str:
     """The tag and the words of class, id and role. Numbers are left out, as they tell pages apart and not places."""
     if not attributes:
         return tag
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    lowered = attributes if attributes.islower() else _CAMEL_JOINT.sub("-", attributes).lower()
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(lowered)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     names = set(re.findall("[a-z]+", _STATE_NAME.sub("", naming)))
     if values.get("hidden") not in (None, "until-found") or _NOT_DISPLAYED.search(values.get("style", "")):

@@ -92,6 +92,8 @@ def test_a_form_is_a_frame_on_the_pages_whose_article_it_holds(spark):
         (f'<div class="comments">{"<div>" * 99}a{"</div>" * 99}<p>b</p></div><p>Story', ["Story"]),
         (f"{'<div>' * 99}<p>Story</p><nav>Menu</nav>End", ["Story", "End"]),
         ('<form><div role="main">Story</div>Press send</form>', ["Story"]),
+        ('<div class="hasSidebar kAdXq"><p>Story<div id="readerComments">Nice</div><p class=adSlot>Buy', ["Story"]),
+        ('<p>Story<ol class="commentlist"><li>Nice</ol><div id="Kommentare">Gut</div>', ["Story"]),
     ],
 )
 def test_what_the_markup_leaves(html, blocks):
