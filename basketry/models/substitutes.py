@@ -4,22 +4,34 @@ Substitutes keep the same company but seldom meet: two brands of pasta are both
 rarely with each other. A product is therefore described by its recurring companions, weighted by pointwise mutual
 information as words are by their contexts (Levy and Goldberg, 2014), and compared by the cosine. Most products are
 too rare to have such companions, so each is also described by the aisles from which its baskets are filled.
+
+Every product is compared with its whole aisle. The aisle's pairs are cut into tiles, each scored by matrix products,
+and only a product's best rivals leave a tile. So the pairs never become rows, and a crowded aisle spans many tasks.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.numbers import or_zero
 from basketry.insights.assortment import product_catalog
-from basketry.mining.baskets import gather_baskets, identified
-from basketry.mining.pairs import count_given_pairs, in_both_directions, pair_affinity
-from basketry.operators.joins import join_in_tiles, join_lookup
+from basketry.mining.baskets import Baskets, gather_baskets, identified
+from basketry.mining.pairs import in_both_directions, pair_affinity, recurring_pairs
+from basketry.operators.joins import TILE_ROWS, join_in_tiles, join_lookup
+from basketry.operators.partitioning import shuffle_width
 from basketry.operators.ranking import top_per_group
 from basketry.schemas import UNKNOWN
-from basketry.session import run_together
+from basketry.session import run_together, ship_with_tasks
 from basketry.storage.scratch import materialize
 
+ship_with_tasks(__name__)
+
 _PAIR = ["product_id", "substitute_id"]
+_TILE = ["shelf", "block", "rival_block"]
+_SCORED = "product_id bigint, substitute_id bigint, shared_companions bigint, context_similarity double, score double"
+_AXES_AT_ONCE = 2048
 
 
 def _companion_similarity(lines: DataFrame, shelves: DataFrame, min_baskets: int, min_lift: float) -> DataFrame:
@@ -52,62 +64,119 @@ def _aisle_contexts(members: DataFrame) -> DataFrame:
     return gathered.select("product_id", "evidence", roots.alias("aisles"))
 
 
-def _shares_together(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """Add `together`: the exact share of the rarer product's baskets that also hold the other."""
-    # Rivals stand on one shelf, so each order can be cut into a small basket per shelf.
-    baskets = gather_baskets(members.withColumn("order_id", F.xxhash64("order_id", "shelf")))
-    pair = ["product_a", "product_b"]
-    keyed = candidates.withColumns(dict(zip(pair, (F.least(*_PAIR), F.greatest(*_PAIR)), strict=True)))
-    meetings = count_given_pairs(baskets, materialize(keyed.select(*pair).distinct(), "rival-pairs"))
-    for side in "ab":
-        meetings = meetings.join(baskets.products.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
-    shares = meetings.select(*pair, (F.col("baskets") / F.least("baskets_a", "baskets_b")).alias("together"))
-    return keyed.join(shares, pair, "left").fillna(0, ["together"])
+def _in_blocks(products: DataFrame, baskets: Baskets, tile_rows: int) -> DataFrame:
+    """Add each product's `block` among its shelf's `blocks`, its number of `baskets`, and its `oversized` ones."""
+    sizes = materialize(products.groupBy("shelf").agg(F.ceil(F.count("*") / tile_rows).alias("blocks")), "shelf-sizes")
+    placed = join_lookup(products, sizes, ["shelf"]).join(baskets.products, "product_id")
+    if baskets.oversized is not None:
+        held = F.collect_list(F.struct(F.col("order_id").alias("key"), F.lit(1.0).alias("value"))).alias("oversized")
+        placed = placed.join(baskets.oversized.groupBy("product_id").agg(held), "product_id", "left")
+    columns = {"block": F.pmod(F.xxhash64("product_id"), F.col("blocks")), "aisles": F.map_entries("aisles")}
+    return materialize(placed.drop("evidence", "known").withColumns(columns), "blocks")
+
+
+def _tiled_products(placed: DataFrame) -> DataFrame:
+    """Each product in all tiles of its block's row, and with `is_rival` in all tiles of its block's column."""
+    sides = (
+        F.struct(F.col(row).alias("block"), F.col(column).alias("rival_block"), F.lit(is_rival).alias("is_rival"))
+        for row, column, is_rival in (("own", "other", False), ("other", "own", True))
+    )
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    copies = placed.withColumnRenamed("block", "own").withColumn("other", every_block)
+    return copies.select("*", F.inline(F.array(*sides))).drop("own", "other", "blocks")
+
+
+def _tiled_pairs(similar: DataFrame, baskets: Baskets, placed: DataFrame) -> DataFrame:
+    """The pairs that share companions, and those that have `meetings` in packed baskets, each in its one tile."""
+    met = recurring_pairs(baskets._replace(oversized=None), 1)
+    directions = (
+        F.struct(F.col(f"product_{own}").alias("product_id"), F.col(f"product_{other}").alias("substitute_id"))
+        for own, other in ("ab", "ba")
+    )
+    meetings = met.select(F.inline(F.array(*directions)), F.col("baskets_both").alias("meetings"))
+    pairs = similar.unionByName(meetings, allowMissingColumns=True).fillna(0)
+    rivals = placed.select("product_id", "block").toDF("substitute_id", "rival_block")
+    in_rows = join_lookup(pairs, placed.select("product_id", "shelf", "block"), ["product_id"])
+    return join_lookup(in_rows, rivals, ["substitute_id"])
+
+
+def _dot_products(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    """Every left vector times every right one. A vector lists its (`key`, `value`) entries; null has none."""
+
+    def entries(vectors: pa.ListArray) -> list[np.ndarray]:
+        return [part.to_numpy() for part in (vectors.value_parent_indices(), *vectors.flatten().flatten())]
+
+    def dense(count: int, axes: np.ndarray, rows: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        matrix, wanted = np.zeros((count, len(axes))), np.isin(keys, axes)
+        matrix[rows[wanted], np.searchsorted(axes, keys[wanted])] = values[wanted]
+        return matrix
+
+    lefts, rights = entries(left.combine_chunks()), entries(right.combine_chunks())
+    shared, total = np.intersect1d(lefts[1], rights[1]), np.zeros((len(left), len(right)))
+    for start in range(0, len(shared), _AXES_AT_ONCE):
+        axes = shared[start : start + _AXES_AT_ONCE]
+        total += dense(len(left), axes, *lefts) @ dense(len(right), axes, *rights).T
+    return total
+
+
+def _best_of_tile(limit: int, products: pa.Table, pairs: pa.Table) -> pa.Table:
+    """Score all pairs of a tile, and keep each product's `limit` best rivals. Of equals, the smaller id is better."""
+    products = products.sort_by("product_id")
+    is_rival = products["is_rival"].to_numpy()
+    own, rivals = products.filter(~is_rival), products.filter(is_rival)
+    ids, rival_ids = own["product_id"].to_numpy(), rivals["product_id"].to_numpy()
+    cells = ids.searchsorted(pairs["product_id"].to_numpy()), rival_ids.searchsorted(pairs["substitute_id"].to_numpy())
+
+    def of_pairs(name: str) -> np.ndarray:
+        values = pairs[name].to_numpy()
+        matrix = np.zeros((len(ids), len(rival_ids)), values.dtype)
+        np.add.at(matrix, cells, values)
+        return matrix
+
+    meetings = of_pairs("meetings")
+    if "oversized" in products.column_names:
+        meetings = meetings + _dot_products(own["oversized"], rivals["oversized"])
+    together = meetings / np.minimum.outer(own["baskets"].to_numpy(), rivals["baskets"].to_numpy())
+    similarity = ((of_pairs("by_companions") + _dot_products(own["aisles"], rivals["aisles"])) / 2).round(9)
+    score = np.where((together < 1) & (ids[:, None] != rival_ids), similarity * (1 - together), -1)
+    best = np.argsort(-score, axis=1, kind="stable")[:, :limit]
+    rows, places = np.nonzero(np.take_along_axis(score, best, axis=1) >= 0)
+    columns = best[rows, places]
+    figures = {"shared_companions": of_pairs("shared_companions"), "context_similarity": similarity, "score": score}
+    chosen = {name: matrix[rows, columns] for name, matrix in figures.items()}
+    return pa.table({"product_id": ids[rows], "substitute_id": rival_ids[columns], **chosen})
 
 
 def product_substitutes(
-    lines: DataFrame, limit: int = 5, min_baskets: int = 5, min_lift: float = 2.0, staples: int = 12
+    lines: DataFrame, limit: int = 5, min_baskets: int = 5, min_lift: float = 2.0, *, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """The closest substitutes, within its aisle, of each product that ever shares a basket.
 
     A companion shares at least `min_baskets` baskets with a product, at `min_lift` times the chance level. A product
-    is compared with all that have a companion in common with it, and with its aisle's `staples`, those about which
-    the most is known. `context_similarity` is the mean of the cosines by companions and by aisles. `score` is that
+    is compared with all others of its aisle, about `tile_rows` at a time, which has no bearing on the result.
+    `context_similarity` is the mean of the cosines by companions and by aisles. `score` is that
     times the share of the rarer product's baskets that do not hold the other, so products that go together, rather
     than replace each other, fall behind; those that always do are no rivals. Nor are any in an unknown aisle.
     A rival that scores 0 is listed only as a last resort, where there is no better one.
     """
     shelf, known = F.xxhash64("department", "aisle").alias("shelf"), (F.col("aisle") != UNKNOWN).alias("known")
     shelves = materialize(product_catalog(lines).select("product_id", shelf, known), "shelves")
-    bought = identified(lines).select("order_id", "product_id")
+    bought = identified(lines).select("order_id", F.col("product_id").cast("bigint"))
     members = materialize(join_lookup(bought, shelves.drop("known"), ["product_id"]).distinct(), "members")
-    similar, products = run_together(
+    similar, products, baskets = run_together(
         lines.sparkSession,
         lambda: _companion_similarity(lines, shelves, min_baskets, min_lift),
         lambda: materialize(_aisle_contexts(members).join(shelves.where("known"), "product_id"), "aisle-contexts"),
+        # Rivals stand on one shelf, so each order can be cut into a small basket per shelf.
+        lambda: gather_baskets(members.withColumn("order_id", F.xxhash64("order_id", "shelf"))),
     )
 
-    best_known = top_per_group(products, ["shelf"], [F.desc("evidence"), "product_id"], staples, "place")
-    with_staples = products.join(best_known.select("shelf", F.col("product_id").alias("substitute_id")), "shelf")
-    candidates = (
-        similar.union(with_staples.select(*_PAIR, F.lit(0), F.lit(0.0)))
-        .where(F.col("product_id") != F.col("substitute_id"))
-        .groupBy(*_PAIR)
-        .agg(*(F.max(name).alias(name) for name in ("shared_companions", "by_companions")))
-    )
-    by_aisles = F.aggregate(
-        F.map_entries("aisles"),
-        F.lit(0.0),
-        lambda total, own: total + own["value"] * or_zero(F.col("rival_aisles")[own["key"]]),
-    )
-    scored = (
-        _shares_together(materialize(candidates, "rivals"), members)
-        .where(F.col("together") < 1)
-        .join(products.select("product_id", "aisles"), "product_id")
-        .join(products.select("product_id", "aisles").toDF("substitute_id", "rival_aisles"), "substitute_id")
-        .withColumn("context_similarity", F.round((F.col("by_companions") + by_aisles) / 2, 9))
-        .withColumn("score", F.col("context_similarity") * (1 - F.col("together")))
+    placed = _in_blocks(products, baskets, tile_rows)
+    tiled_products, tiled_pairs = (
+        rows.toDF(*rows.columns).repartition(shuffle_width(rows), *_TILE).groupBy(*_TILE)
+        for rows in (_tiled_products(placed), _tiled_pairs(similar, baskets, placed))
     )
+    scored = tiled_products.cogroup(tiled_pairs).applyInArrow(partial(_best_of_tile, limit), _SCORED)
     ranked = top_per_group(scored, ["product_id"], [F.desc("score"), "substitute_id"], limit, "substitute_rank")
     return ranked.where((F.col("score") > 0) | (F.col("substitute_rank") == 1)).select(
         "product_id", "substitute_rank", "substitute_id", "shared_companions", "context_similarity", "score"

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -227,6 +228,39 @@ def test_planted_rivals_come_first_among_noise(spark):
     assert dict(tuples(first.select("product_id", "substitute_id"))) == {n: n ^ 1 for n in range(2, 82)}
 
 
+@pytest.mark.parametrize("in_small_pieces", [False, True])
+def test_substitutes_are_the_best_of_the_whole_aisle(spark, monkeypatch, in_small_pieces):
+    """The sixty products of the aisle are too rare to have companions. Some meet, a few of them always."""
+    rng, aisle, options = random.Random(0), range(1, 61), {}
+    baskets = [rng.sample(aisle, rng.randint(1, 3)) + rng.sample(range(100, 400), 3) for _ in range(90)]
+    baskets.append(rng.sample(aisle, 25))
+    if in_small_pieces:
+        monkeypatch.setattr(substitutes, "gather_baskets", partial(substitutes.gather_baskets, max_packed_lines=2))
+        monkeypatch.setattr(substitutes, "_AXES_AT_ONCE", 3)
+        options["tile_rows"] = 3
+
+    def aisle_of(product):
+        return "crowded" if product in aisle else f"other {product % 9}"
+
+    orders, visits = defaultdict(set), defaultdict(Counter)
+    for number, basket in enumerate(baskets):
+        for product in set(basket) & set(aisle):
+            orders[product].add(number)
+            visits[product].update({aisle_of(other) for other in basket if other != product})
+
+    def apart(a, b):
+        return 1 - len(orders[a] & orders[b]) / min(len(orders[a]), len(orders[b]))
+
+    def score(a, b):
+        overlap = sum(math.sqrt(count * visits[b][name]) for name, count in visits[a].items())
+        return round(overlap / math.sqrt(visits[a].total() * visits[b].total()) / 2, 9) * apart(a, b)
+
+    best = {a: sorted((-score(a, b), b) for b in orders if apart(a, b))[:5] for a in sorted(orders)}
+    found = substitutes.product_substitutes(lines_of(spark, baskets, aisle_of), **options).where("product_id < 100")
+    ranked = found.orderBy("product_id", "substitute_rank").select("product_id", "substitute_id", "score")
+    assert tuples(ranked) == [(a, b, pytest.approx(score(a, b))) for a, rivals in best.items() for _, b in rivals]
+
+
 def test_every_product_that_shares_a_basket_and_has_a_rival_gets_ranked_substitutes(spark, any_dir):
     expected = f"""
         WITH members AS (SELECT DISTINCT order_id, product_id FROM basket_lines WHERE 0 NOT IN (order_id, product_id)),
