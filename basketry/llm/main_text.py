@@ -3,12 +3,13 @@
 The pages of a host are merged into one tree. A node matters if its pages differ: in the texts that it holds, or in
 the children with which it is laid out. Branches in which nothing matters are the site's template, and are removed
 from every page. The tree is a table of nodes that aggregations build, so a host's pages never meet in one task.
+Copies of a page count once, since a text that recurs only with its whole page is no sign of a template.
 
 Entropy cannot tell an article from other text that is new on every page, such as readers' comments, and a host with
 one page has none. So what the markup declares (`nav`, `article`, a class "comments") weighs a node's importance.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Container, Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from basketry.llm.batches import Columns, map_batches, strings
 from basketry.llm.corpus import ROW_KEY_TYPE, row_key
 from basketry.llm.expressions import text_or_empty
-from basketry.llm.page_tree import ARTICLE, FURNITURE, PageTree, read_page, stable_hash
+from basketry.llm.page_tree import ARTICLE, FURNITURE, Block, PageTree, read_page, stable_hash
 from basketry.llm.urls import host_of
 from basketry.operators.joins import join_lookup
 from basketry.operators.partitioning import narrowed
@@ -50,17 +51,28 @@ def _trees(batch: pa.RecordBatch) -> Iterator[PageTree]:
     return map(read_page, strings(batch["host"]), strings(batch["text"]))
 
 
+def _fingerprint(tree: PageTree) -> int:
+    """The same for the copies of a page: those with the same blocks in the same places, declared furniture aside."""
+    fingerprint = 0
+    for block in tree.blocks:
+        if tree.elements[block.node].role != FURNITURE:
+            fingerprint = stable_hash(block.text, fingerprint ^ block.node)
+    return fingerprint
+
+
 def _merge_pages(batch: pa.RecordBatch) -> Columns:
-    """For each node, its styles and texts with the number of pages that have them. One row also describes it."""
-    pages, chars, described = Counter(), {}, {}
+    """For each node, its styles and texts with the fingerprints of their pages. One row also describes it."""
+    pages, chars, described = defaultdict(set), {}, {}
     for host, tree in zip(strings(batch["host"]), _trees(batch), strict=True):
+        page = _fingerprint(tree)
         for node, element in tree.elements.items():
-            pages[node, True, stable_hash(" ".join(element.style))] += 1
+            pages[node, True, stable_hash(" ".join(element.style))].add(page)
             described[node] = (host, element.path, element.label, element.role)
-        texts = {(block.node, False, stable_hash(block.text, block.link_chars)): block for block in tree.blocks}
-        pages.update(texts.keys())
-        chars.update((key, (len(block.text), block.link_chars)) for key, block in texts.items())
-    rows = [(*key, count, *chars.get(key, (0, 0)), described.pop(key[0], None)) for key, count in pages.items()]
+        for block in tree.blocks:
+            key = block.node, False, stable_hash(block.text, block.link_chars)
+            pages[key].add(page)
+            chars[key] = len(block.text), block.link_chars
+    rows = [(*key, list(found), *chars.get(key, (0, 0)), described.pop(key[0], None)) for key, found in pages.items()]
     return list(zip(*rows, strict=True))
 
 
@@ -69,11 +81,13 @@ def _entropies(pages: DataFrame) -> DataFrame:
     merged = map_batches(
         pages.select("host", "text"),
         _merge_pages,
-        """node bigint, is_style boolean, variant bigint, pages bigint, chars bigint, link_chars bigint,
+        """node bigint, is_style boolean, variant bigint, pages array<bigint>, chars bigint, link_chars bigint,
         about struct<host: string, path: array<bigint>, label: string, role: string>""",
     )
     stored = materialize(merged, "page-nodes")
-    variants = stored.groupBy("node", "is_style", "variant", "chars", "link_chars").agg(F.sum("pages").alias("pages"))
+    variant = ["node", "is_style", "variant", "chars", "link_chars"]
+    sightings = stored.select(*variant, F.explode("pages").alias("page"))
+    variants = sightings.groupBy(*variant).agg(F.count_distinct("page").alias("pages"))
     is_style, count = F.col("is_style"), F.col("pages")
     nodes = variants.groupBy("node").agg(
         F.sum(F.when(is_style, count)).alias("n_pages"),
@@ -119,7 +133,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     `presentation` is the entropy of the ways in which its children are laid out, and `content` is 1 less the mean
     entropy of its texts over the pages, discounted by their share of links. `importance` is the content, judged more
     strictly in a side branch, raised by the presentation of the parent and weighed by the `role`.
-    `branch_importance` is the highest in its subtree.
+    `branch_importance` is the highest in its subtree. In all of these, and in `n_pages`, copies of a page count once.
     """
     nodes = _entropies(_with_host(pages))
     placed = _with_surroundings(nodes)
@@ -133,14 +147,18 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     return rated.join(upward.groupBy("node").agg(F.max("importance").alias("branch_importance")), "node")
 
 
+def _is_mostly_links(block: Block) -> bool:
+    return 2 * block.link_chars > len(block.text)
+
+
 def _prune(tree: PageTree, noisy: Container[int]) -> str:
     """The text outside the noisy branches, and of that only the declared article if there is one.
 
-    If the tree would leave nothing, as on a host whose pages are all copies, only the markup's word counts.
+    If the tree would leave nothing, only declared furniture and the blocks that are mostly link text go.
     """
     roles = {node: element.role for node, element in tree.elements.items()}
     kept = [block for block in tree.blocks if block.node not in noisy]
-    kept = kept or [block for block in tree.blocks if roles[block.node] != FURNITURE and not block.link_chars]
+    kept = kept or [block for block in tree.blocks if roles[block.node] != FURNITURE and not _is_mostly_links(block)]
     kept = [block for block in kept if roles[block.node] == ARTICLE] or kept
     return "\n".join(block.text for block in kept)
 

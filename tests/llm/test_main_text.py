@@ -63,6 +63,30 @@ def test_the_tree_rates_layouts_and_branches(spark):
     assert nodes["body"].branch_importance == nodes["h1"].importance == 1
 
 
+@pytest.mark.parametrize("footer", ["", "<footer>Visitor {}</footer>"])
+def test_copies_of_a_page_cost_no_page_of_the_host_its_small_branches(spark, footer):
+    def blocks(n):
+        return [f"Title {n}", prose(n, 200), f"Step {n}", f"Cell {n}"]
+
+    layout = "<div><div><h2>{}</h2></div><p>{}<ul><li>{}</ul><table><tr><td>{}</table></div><p>Open on weekdays</p>"
+    numbers = list(enumerate([*range(20), *[20] * 10]))
+    rows = [(at, f"https://shop.example/{at}", layout.format(*blocks(n)) + footer.format(at)) for at, n in numbers]
+    assert texts_of(spark, rows) == bag([(at, "\n".join(blocks(n))) for at, n in numbers])
+
+
+def test_a_host_of_copies_keeps_its_paragraphs_with_links(spark):
+    html = '<article><h1>Title</h1><p>The whole story, with <a href="/source">a source</a> in it.</article>'
+    rows = [(n, f"https://copies.example/{n}", html) for n in range(11)]
+    assert texts_of(spark, rows) == bag([(n, "Title\nThe whole story, with a source in it.") for n in range(11)])
+
+
+def test_a_page_of_nothing_but_template_loses_only_furniture_and_blocks_of_links(spark):
+    template = '<nav>Menu</nav><div><p>Open on weekdays, see <a href="/map">map</a><p>To <a href="/">Start</a></div>'
+    rows = [(n, f"https://shop.example/{n}", f"{template}<p>{prose(n)}") for n in range(20)]
+    expected = [*((n, prose(n)) for n in range(20)), (20, "Open on weekdays, see map")]
+    assert texts_of(spark, [*rows, (20, "https://shop.example/", template)]) == bag(expected)
+
+
 def test_markup_removes_what_differs_on_every_page(spark):
     def page(n):
         return f"""<header>Date {n}</header><div class="cookie-notice">Cookies {n}</div><div class="has-sidebar">
