@@ -1,13 +1,14 @@
-"""Licence scans: a trained classifier names the licence family of each paragraph, and a template confirms it.
+"""Licence scans: a trained classifier names the licence families of each paragraph, and templates confirm them.
 
 The classifier is a multinomial logistic regression on word unigrams and bigrams. Besides the families it has a class
 for unknown text, which it learns from the corpus's own paragraphs and which is calibrated on held-out examples. A
-prediction counts only if the paragraph also holds most of one of that family's templates.
+paragraph may declare several licences, so it is classified whole and in passages: its sentences, lines and clauses.
+A prediction counts only if the passage also holds most of one of that family's templates.
 
 Scanning uses built-in functions alone. Texts are not shuffled, and what is broadcast depends only on the templates.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import product
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ from basketry.llm.corpus import about, document_key, keyed_texts
 from basketry.llm.expressions import bind, literal_table, one_to, words_between
 from basketry.llm.license_texts import FAMILIES, UNKNOWN, Family, templates, training_texts
 from basketry.llm.stop_words import ENGLISH_STOP_WORDS
+from basketry.operators.partitioning import computed_once
 from basketry.storage.scratch import cached, materialize
 
 BACKGROUND_PARAGRAPHS = 5_000
@@ -30,6 +32,15 @@ MIN_SIMILARITY = 0.7
 
 # A paragraph ends with a line that ends a sentence, or with a blank line, so wrapped notices stay whole.
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*+\n)"
+_SENTENCE_END = r"\s(?<=[.!?]\s)"
+_CLAUSE_END = r"(?i)[,;/|&]|\b(?:and|or)\b|\n[ \t]*+[*-]\s"
+# All up to the words that lead to a licence's name, or to a list of names.
+_LEAD_IN = (
+    r"(?is)\A.*?\b(?:under(?:\s++the\s++terms\s++of)?\b|governed\s++by\b|licen[cs]e(?:-identifier)?:)"
+    r"(?:\s++(?:both|either)(?:\s++of)?\b)?"
+)
+# So much of a lead-in is repeated before each name of a list, which is more than any template has before its name.
+_LEAD_IN_CHARS = 80
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\x{2000}-\x{206F}]"
 # Each further variant of a training text lacks this many more percent of its n-grams.
 _VARIANTS, _DROPOUT_STEP = 4, 15
@@ -84,6 +95,35 @@ def _known_ngrams(text: Column, vocabulary: list[str]) -> Column:
     return bind(_words(text), known)
 
 
+def _each(texts: Column, parts: Callable[[Column], Column]) -> Column:
+    return F.array_distinct(F.flatten(F.transform(texts, parts)))
+
+
+def _clauses(text: Column) -> Column:
+    """The clauses of a text, and each name of a list with its lead-in: "under A or B" also gives "under B"."""
+
+    def completed(opening: Column) -> Column:
+        lead_in = F.right(F.element_at(F.split(opening, _CLAUSE_END), -1), F.lit(_LEAD_IN_CHARS))
+        names = F.split(F.substr(text, F.length(opening) + 1), _CLAUSE_END)
+        led = bind(lead_in, lambda words: F.transform(names, lambda name: F.concat_ws(" ", words, name)))
+        return F.when(opening != "", led).otherwise(F.array())
+
+    return F.concat(F.split(text, _CLAUSE_END), bind(F.regexp_extract(text, _LEAD_IN, 0), completed))
+
+
+def _passages(paragraphs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Each paragraph with a known word as its `passage` 0, then its sentences, then as fragments lines and clauses."""
+    text, unigrams = F.col("text"), _unigrams(vocabulary)
+    telling = paragraphs.where(F.exists(_words(text), lambda word: word.isin(unigrams)))
+    split = computed_once(telling, sentences=F.split(text, _SENTENCE_END))
+    lines = _each(F.col("sentences"), lambda sentence: F.split(sentence, r"\n"))
+    fragments = F.concat(lines, _each(F.array_union("sentences", lines), _clauses))
+    wholes = F.array_union(F.array(text), "sentences")
+    listed = computed_once(split, wholes=F.size(wholes), passages=F.array_union(wholes, fragments))
+    passages = listed.select("row_key", "paragraph", "wholes", F.posexplode("passages").alias("passage", "text"))
+    return passages.withColumn("is_fragment", F.col("passage") >= F.col("wholes")).drop("wholes")
+
+
 def _template_table(spark: SparkSession, families: Mapping[str, Family]) -> DataFrame:
     """An n-gram weighs the less the more families use it, so a licence's name counts above the words around it."""
     texts = literal_table(spark, templates(families), "family string, text string")
@@ -181,15 +221,16 @@ def fit_license_model(
     return LicenseModel(classes, vocabulary, weights / temperature, intercepts / temperature, template_table)
 
 
-def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """The likeliest `family` and its `probability`, for each paragraph that has a known n-gram."""
+def _classify(passages: DataFrame, model: LicenseModel) -> DataFrame:
+    """The likeliest `family` and its `probability`, for each passage that has a known n-gram."""
     by_ngram = zip(model.vocabulary, model.weights.T.round(6).tolist(), strict=True)
-    weights = literal_table(paragraphs.sparkSession, by_ngram, "ngram string, weights array<double>")
+    weights = literal_table(passages.sparkSession, by_ngram, "ngram string, weights array<double>")
     found = F.explode_outer(_known_ngrams(F.col("text"), model.vocabulary)).alias("ngram")
+    passage = ["row_key", "paragraph", "passage", "is_fragment"]
     gathered = (
-        paragraphs.select("row_key", "paragraph", found)
+        passages.select(*passage, found)
         .join(F.broadcast(materialize(weights, "weights")), "ngram")
-        .groupBy("row_key", "paragraph")
+        .groupBy(*passage)
         .agg(F.sort_array(F.collect_set(F.struct("ngram", "weights"))).alias("features"))
     )
 
@@ -199,14 +240,22 @@ def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     scored = gathered.withColumn("logits", F.aggregate("features.weights", F.lit(model.intercepts.tolist()), add))
     top = F.array_max("logits")
     return scored.select(
-        "row_key",
-        "paragraph",
+        *passage,
         F.col("features.ngram").alias("ngrams"),
         F.element_at(F.lit(model.classes), F.array_position("logits", top).cast("int")).alias("family"),
         F.round(F.exp(top - _log_sum_exp(F.col("logits"))), 6).alias("probability"),
     )
 
 
+def _by_family(template_table: DataFrame) -> DataFrame:
+    """Each family's `templates`, and its `marks`: the n-grams that no other family has."""
+    users = template_table.select("family", F.explode("template.ngram").alias("ngram")).distinct()
+    unshared = users.withColumn("users", F.count("*").over(Window.partitionBy("ngram"))).where(F.col("users") == 1)
+    marks = unshared.groupBy("family").agg(F.collect_list("ngram").alias("marks"))
+    gathered = template_table.groupBy("family").agg(F.collect_list("template").alias("templates"))
+    return gathered.join(marks, "family", "left")
+
+
 def scan_licenses(
     docs: DataFrame,
     model: LicenseModel,
@@ -216,18 +265,22 @@ def scan_licenses(
     """For each row: `doc_id`, the sorted `licenses` declared anywhere in its `text`, and the `notices` behind them.
 
     A notice has its `paragraph` (from 0), `family`, calibrated `probability` and the `similarity` to its closest
-    template. A paragraph names one family at most; a tie goes to the class that the model lists first.
+    template. A paragraph has one notice for every family that it, or a sentence, line or clause of it, declares; the
+    figures are those of the first such passage. A line or clause may be half of another family's name, so it must also
+    hold an n-gram that only its family has. A tie goes to the class that the model lists first.
 
     A null or empty text has no notices. Rows with null or repeated ids are each judged by their own text, and no
     rows give none. Other columns are not read.
     """
-    predicted = _classify(_paragraphs(docs), model).where(F.col("probability") >= min_probability)
-    by_family = model.templates.groupBy("family").agg(F.collect_list("template").alias("templates"))
+    passages = _passages(_paragraphs(docs), model.vocabulary)
+    predicted = _classify(passages, model).where(F.col("probability") >= min_probability)
     similarity = F.array_max(F.transform("templates", lambda template: _similarity(F.col("ngrams"), template)))
-    compared = predicted.join(F.broadcast(by_family), "family").withColumn("similarity", similarity)
-    notice = F.struct("paragraph", "family", "probability", "similarity")
-    confirmed = F.collect_list(F.when(F.col("similarity") >= min_similarity, notice))
-    found = compared.groupBy("row_key").agg(F.sort_array(confirmed).alias("notices"))
+    compared = computed_once(predicted.join(F.broadcast(_by_family(model.templates)), "family"), similarity=similarity)
+    is_distinct = ~F.col("is_fragment") | F.arrays_overlap("ngrams", "marks")
+    confirmed = compared.where((F.col("similarity") >= min_similarity) & is_distinct)
+    notice = F.min_by(F.struct("paragraph", "family", "probability", "similarity"), "passage").alias("notice")
+    declared = confirmed.groupBy("row_key", "paragraph", "family").agg(notice)
+    found = declared.groupBy("row_key").agg(F.sort_array(F.collect_list("notice")).alias("notices"))
     notices = F.coalesce("notices", F.array())
     return (
         docs.select("doc_id", document_key(docs).alias("row_key"))

@@ -47,6 +47,36 @@ def test_unseen_wordings_get_their_family_or_none(spark, model):
     assert dict(zip(UNSEEN, (row.licenses for row in found), strict=True)) == UNSEEN
 
 
+def test_a_paragraph_gives_one_notice_for_each_family_that_it_declares(spark, model):
+    expected = {
+        "// SPDX-License-Identifier: MIT\n// SPDX-License-Identifier: Apache-2.0": ["Apache", "MIT"],
+        "SPDX-License-Identifier: GPL-3.0\nSPDX-License-Identifier: LGPL-3.0": ["GPL", "LGPL"],
+        "SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause": ["Apache", "BSD", "MIT"],
+        "All rights reserved. Released under the MIT License.": ["MIT", "proprietary"],
+        "All rights reserved; released under the MIT License": ["MIT", "proprietary"],
+        "Dual licensed under the MIT License or the GNU\nGeneral Public License.": ["GPL", "MIT"],
+        "Licensed under either of\n * Apache License, Version 2.0\n * MIT license\nat your option.": ["Apache", "MIT"],
+        "Released under the MIT License. Licensed under the MIT License.": ["MIT"],
+    }
+    found = scan_licenses(documents(spark, expected), model).orderBy("doc_id").select("notices.family").collect()
+    assert dict(zip(expected, (row.family for row in found), strict=True)) == expected
+
+
+def test_parts_of_a_notice_add_no_family_of_their_own(spark, model):
+    expected = {
+        "This work is licensed under a Creative Commons Attribution-\nShareAlike 4.0 International License.": [
+            "CC-BY-SA"
+        ],
+        "The text is available under CC BY-\nNC 4.0.": ["CC-BY-NC"],
+        "Distributed under the terms of the GNU\nLesser General Public License.": ["LGPL"],
+        "Distributed under the terms of the GNU Affero\nGeneral Public License.": ["AGPL"],
+        "Released under the Apache License, and written at MIT.": ["Apache"],
+        "She studied under a professor at MIT and flew an Apache.": [],
+    }
+    found = scan_licenses(documents(spark, expected), model).orderBy("doc_id").collect()
+    assert dict(zip(expected, (row.licenses for row in found), strict=True)) == expected
+
+
 def test_a_template_must_confirm_the_classifier(spark, model):
     docs = documents(spark, ["Redistribution and use in source and binary forms"])
     assert scan_licenses(docs, model, min_similarity=0).first().licenses == ["BSD"]
