@@ -13,7 +13,7 @@ from basketry.operators.flatten import flatten
 from basketry.operators.partitioning import broadcast_if_small, spread
 from basketry.session import MANY_SMALL_FILES, with_defaults
 from basketry.sources import documents
-from basketry.sources.staging import StagingFolder
+from basketry.sources.staging import StagingFolder, one_per_name
 from basketry.storage.merged_table import MergedTable, day_range
 from basketry.storage.scratch import cached, materialize
 from basketry.storage.table_set import Draft
@@ -58,7 +58,7 @@ class Loader:
 
     def load(self, waiting: DataFrame, draft: Draft, loaded_at: datetime, strict: bool = False) -> LoadReport:
         """Write the orders of the waiting entries as the new snapshot, as part of a transaction."""
-        entries = materialize(waiting.join(self._taken(), ["file_name", "stamp"], "left"), "waiting")
+        entries = materialize(one_per_name(waiting).join(self._taken(), ["file_name", "stamp"], "left"), "waiting")
         is_new, good, load_time = F.col("verdict").isNull(), documents.is_loadable(), time_literal(loaded_at)
         if (judged := self.staging.judge(entries.where(is_new))) is None:
             return LoadReport(SKIPPED, 0, 0, 0, 0)

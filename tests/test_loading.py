@@ -18,7 +18,7 @@ from basketry.quality import load_checks, repair
 from basketry.snapshot import LINES, Snapshot
 from basketry.sources.datasets import read_deliveries, read_snapshot
 from basketry.sources.endpoints import FetchError
-from basketry.sources.staging import StagingFolder
+from basketry.sources.staging import StagingFolder, one_per_name
 from basketry.storage.warehouse import Warehouse
 from tests.made_up import envelope, frame, line_row, order_row, raw_line, raw_order, response
 from tests.support import settings, tuples
@@ -302,3 +302,16 @@ def test_loading_an_export_restores_the_snapshot(spark, warehouse, tmp_path):
     set_aside = spark.read.parquet(str(tmp_path / "export" / "lines_without_order"))
     assert sorted(tuples(restored.orders)) == sorted(tuples(orders))
     assert [*tuples(restored.lines), *tuples(set_aside)] == tuples(lines)
+
+
+def test_a_backlog_is_listed_whole_by_several_tasks(spark, staging_dir):
+    files, batches = [f"_a:{n}.json" for n in range(1500)], [f"batches/orders_{n}" for n in range(20)]
+    nested = [f"{batch}/late/part.json" for batch in batches]
+    for name in [*files, *(f"{batch}/part.json" for batch in batches), *nested, "unfinished.tmp"]:
+        (staging_dir / name).parent.mkdir(parents=True, exist_ok=True)
+        (staging_dir / name).write_text("[]")
+    waiting = StagingFolder(spark, str(staging_dir)).waiting()
+    tasks = waiting.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+    sizes = [(name, stamp.partition("@")[0]) for name, stamp in tuples(one_per_name(waiting))]
+    assert sorted(sizes) == sorted([*((name, "2") for name in files + batches), ("batches/late", "40")])
