@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.features import label_of
+from basketry.operators.grouping import distinct_by_key
 from basketry.operators.ranking import top_per_group
 
 CATEGORY = ("department", "aisle")
@@ -20,12 +21,25 @@ def roll_up(rows: DataFrame, **aggregates: Column) -> DataFrame:
     return rolled.fillna(ROLLED_UP, CATEGORY).select("rollup_level", *CATEGORY, *aggregates)
 
 
+def _reach(lines: DataFrame, key: str, name: str) -> DataFrame:
+    """The distinct ids at every level. An id counts for a department, or the shop, in the first aisle it has there."""
+    visits = distinct_by_key(lines.select(key, *CATEGORY), key)
+    department = F.struct("department")
+    marked = visits.withColumn("previous", F.lag(department).over(Window.partitionBy(key).orderBy(*CATEGORY)))
+    per_aisle = marked.groupBy(*CATEGORY).agg(
+        F.count(key).alias("for_aisle"),
+        F.count(F.when(~F.col("previous").eqNullSafe(department), F.col(key))).alias("for_department"),
+        F.count(F.when(F.col("previous").isNull(), F.col(key))).alias("for_total"),
+    )
+    sums = F.array(*(F.sum(f"for_{level}") for level in LEVELS))
+    return roll_up(per_aisle, **{name: F.get(sums, F.grouping("department") + F.grouping("aisle"))})
+
+
 def category_rollup(lines: DataFrame) -> DataFrame:
     """Volume, exact reach and reorder share at every level, for drilling down.
 
-    Exact distinct counts cannot be added up from level to level, so each level shuffles its own ids, once the lines
-    are reduced to the distinct ids of each aisle. `estimates.category_reach` answers nearly the same from stored
-    sketches at a fraction of the cost.
+    Exact distinct counts cannot be added up from level to level, so the lines are shuffled once by order and once by
+    customer. `estimates.category_reach` answers nearly the same from stored sketches at a fraction of the cost.
     """
     sold = lines.groupBy(*CATEGORY, "product_id").agg(F.count("*").alias("items"), F.sum("is_reordered").alias("again"))
     figures = roll_up(
@@ -35,8 +49,7 @@ def category_rollup(lines: DataFrame) -> DataFrame:
         reorder_share=F.sum("again") / F.sum("items"),
     )
     for name, key in (("total_orders", "order_id"), ("total_users", "user_id")):
-        reach = roll_up(lines.select(*CATEGORY, key).distinct(), **{name: F.count_distinct(key)})
-        figures = figures.unionByName(reach, allowMissingColumns=True)
+        figures = figures.unionByName(_reach(lines, key, name), allowMissingColumns=True)
     names = ("total_items", "total_orders", "total_users", "unique_products", "reorder_share")
     return figures.groupBy("rollup_level", *CATEGORY).agg(*(F.max(name).alias(name) for name in names))
 

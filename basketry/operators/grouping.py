@@ -1,4 +1,4 @@
-"""Telling the groups that fit into an array from those that do not."""
+"""Bringing groups together, and telling those that fit into an array from those that do not."""
 
 from typing import NamedTuple
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import join_lookup
+from basketry.operators.partitioning import holding_width
+from basketry.operators.skew import HOT_ROWS, hot_keys
 from basketry.storage.scratch import materialize, materialize_counted
 
 
@@ -26,3 +28,14 @@ def split_by_size(stored: DataFrame, key: str, max_rows: int) -> GroupsBySize:
         return GroupsBySize(stored, None)
     oversized = materialize(join_lookup(stored, large, [key]).distinct(), "oversized-groups")
     return GroupsBySize(join_lookup(stored, large, [key], "left_anti"), oversized)
+
+
+def distinct_by_key(stored: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The distinct rows in partitions of limited size, with each key's together, so windows over it need no shuffle.
+
+    Only the rows of hot keys are combined before the shuffle. Doing so for all would hold a whole split in memory.
+    """
+    width, hot = holding_width(stored), hot_keys(stored, [key], hot_rows)
+    if hot is not None:
+        stored = stored.join(hot, key, "left_anti").union(stored.join(hot, key, "left_semi").distinct())
+    return stored.repartition(width, key).distinct()
