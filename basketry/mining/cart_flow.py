@@ -13,6 +13,7 @@ from basketry.operators.dense_edges import MAX_STEPS, DenseEdges, link_consecuti
 from basketry.operators.graphs import page_rank
 from basketry.operators.grouping import split_by_size
 from basketry.operators.joins import join_in_tiles, join_lookup
+from basketry.operators.partitioning import holding_width
 from basketry.storage.scratch import materialize, materialize_counted
 
 # An order is kept as bits if its lines share their position with more products than this, on average.
@@ -21,7 +22,8 @@ CROWDED_POSITION = 32
 
 def _packed_edges(placed: DataFrame) -> DataFrame:
     """Each position of a cart meets only the next. One shuffle by cart serves all steps, and no cart here is large."""
-    steps = placed.repartition("group").groupBy("group", "step").agg(F.collect_set("node").alias("nodes"))
+    carts = placed.repartition(holding_width(placed), "group")
+    steps = carts.groupBy("group", "step").agg(F.collect_set("node").alias("nodes"))
     following = F.lead(F.struct("step", "nodes")).over(Window.partitionBy("group").orderBy("step"))
     return (
         steps.withColumn("next", following)
