@@ -1,5 +1,7 @@
 """Changing a snapshot without reloading it: removing copies, and merging in new deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +9,24 @@ from basketry.functions.numbers import total
 from basketry.operators.deliveries import REJECTED_DELIVERIES, has_order_id, newest_per_order
 from basketry.operators.flatten import clean_and_flatten
 from basketry.operators.joins import join_lookup
+from basketry.operators.partitioning import holding_width
+from basketry.operators.sifting import sift_by_hash
+from basketry.session import run_together
 from basketry.snapshot import Snapshot, TableSpec
 from basketry.storage.scratch import materialize
 from basketry.storage.warehouse import Warehouse
 
 
 def _without_copies(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """One row per group of copies. Only rows whose hash may occur twice are shuffled whole, and compared exactly."""
     content = [name for name in spec.schema.names if name != "ingested_at"]
-    return rows.groupBy(*content).agg(F.max("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
+    content_hash = F.xxhash64(*content)
+    hashes = rows.select(content_hash.alias("hash")).repartition(holding_width(rows), "hash")
+    repeated = materialize(hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "repeated-hashes")
+    suspects, singles = sift_by_hash(rows.select(*content, "ingested_at"), content_hash, repeated)
+    groups = suspects.repartition(holding_width(rows, 2 * repeated.count()), *content).groupBy(*content)
+    merged = groups.agg(F.max("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
+    return singles.withColumn("copies", F.lit(1).cast("bigint")).unionByName(materialize(merged, spec.name))
 
 
 def deduplicate(snapshot: Snapshot, target: Warehouse) -> Snapshot:
@@ -23,7 +35,8 @@ def deduplicate(snapshot: Snapshot, target: Warehouse) -> Snapshot:
     Rows that agree in everything but their load time become one row with the latest of these times. Rows
     that differ otherwise all stay, even under one order id. Returns the written rows with their `copies`.
     """
-    repaired = Snapshot(*(materialize(_without_copies(spec, rows), spec.name) for spec, rows in snapshot.tables()))
+    repairs = (partial(_without_copies, spec, rows) for spec, rows in snapshot.tables())
+    repaired = Snapshot(*run_together(target.spark, *repairs))
     target.replace(repaired)
     return repaired
 
