@@ -10,11 +10,11 @@ told apart where they meet and are never shuffled. That bound loses no pair.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import join_in_tiles, join_lookup
-from basketry.operators.partitioning import spread
+from basketry.operators.partitioning import holding_width
 from basketry.storage.scratch import materialize
 
 PIECE_PRODUCTS = 4096
@@ -71,24 +71,39 @@ def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name not in shared})
 
 
-def _candidates(ranges: DataFrame, bands: int, hashes: int, min_similarity: float) -> DataFrame:
-    """Pairs of customers whose ranges agree on all hashes of some band, and whose sizes and bitmaps are close."""
+def _shared_buckets(ranges: DataFrame, bands: int, hashes: int) -> DataFrame:
+    """Each customer's `buckets` that hold another customer too. Most do not, and cost only a shuffle of two ids."""
+    band_rows = math.ceil(bands / _BANDS_PER_ROW)
+    width = holding_width(ranges, ranges.count() * band_rows * _BANDS_PER_ROW)
     # Several bands share one aggregation row, because finding that row costs more than a hash does.
     seeded = F.xxhash64("product_id", "band_row")
     signatures = [
         F.xxhash64(*(F.min(F.xxhash64(F.col("seeded").bitwiseXOR(band * hashes + at))) for at in range(hashes)))
         for band in range(_BANDS_PER_ROW)
     ]
-    buckets = materialize(
-        spread(ranges)
-        .withColumn("band_row", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / _BANDS_PER_ROW)))))
-        .select("user_id", "size", *_BITMAP, "band_row", F.explode("products").alias("product_id"))
+    entries = (
+        ranges.repartition(width, "user_id")
+        .withColumn("band_row", F.explode(F.sequence(F.lit(1), F.lit(band_rows))))
+        .select("user_id", "band_row", F.explode("products").alias("product_id"))
         .withColumn("seeded", seeded)
-        .groupBy("user_id", "size", *_BITMAP, "band_row")
+        .groupBy("user_id", "band_row")
         .agg(F.array(*signatures).alias("buckets"))
-        .select("user_id", "size", *_BITMAP, F.explode("buckets").alias("bucket")),
-        "buckets",
+        .select("user_id", F.explode("buckets").alias("bucket"))
+    )
+    return (
+        entries.repartition(width, "bucket")
+        .withColumn("entries", F.count("*").over(Window.partitionBy("bucket")))
+        .where(F.col("entries") > 1)
+        .groupBy("user_id")
+        .agg(F.collect_list("bucket").alias("buckets"))
     )
+
+
+def _candidates(ranges: DataFrame, bands: int, hashes: int, min_similarity: float) -> DataFrame:
+    """Pairs of customers whose ranges agree on all hashes of some band, and whose sizes and bitmaps are close."""
+    described = ranges.select("user_id", "size", *_BITMAP).distinct()
+    shared = materialize(_shared_buckets(ranges, bands, hashes).join(described, "user_id"), "buckets")
+    buckets = shared.select(*described.columns, F.explode("buckets").alias("bucket"))
     return (
         join_in_tiles(_side(buckets, "a", "bucket"), _side(buckets, "b", "bucket"), ["bucket"])
         .where((F.col("user_id_a") < F.col("user_id_b")) & (_highest_similarity() >= min_similarity))
