@@ -34,6 +34,10 @@ class Baskets(NamedTuple):
 def gather_baskets(lines: DataFrame, max_packed_lines: int = MAX_PACKED_LINES) -> Baskets:
     """Group the lines into baskets. Sizes are counted first, so that no array outgrows the limit."""
     small, oversized = split_by_size(identified(lines).select("order_id", "product_id"), "order_id", max_packed_lines)
+    if oversized is not None:
+        # A basket that only its repeated lines made too large fits after all, and is far cheaper to mine packed.
+        fitting, oversized = split_by_size(oversized.drop("group_rows"), "order_id", max_packed_lines)
+        small = small.unionByName(fitting)
     items = F.sort_array(F.collect_set("product_id")).alias("items")
     packed, count = materialize_counted(small.groupBy("order_id").agg(items).select("items"), "baskets")
 

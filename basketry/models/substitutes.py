@@ -13,13 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.insights.assortment import product_catalog
 from basketry.mining.baskets import Baskets, gather_baskets, identified
 from basketry.mining.pairs import in_both_directions, pair_affinity, recurring_pairs
-from basketry.operators.joins import TILE_ROWS, join_in_tiles, join_lookup
+from basketry.operators.grouping import distinct_by_key
+from basketry.operators.joins import TILE_ROWS, join_lookup
 from basketry.operators.partitioning import shuffle_width
 from basketry.operators.ranking import top_per_group
 from basketry.schemas import UNKNOWN
@@ -32,29 +33,34 @@ _PAIR = ["product_id", "substitute_id"]
 _TILE = ["shelf", "block", "rival_block"]
 _SCORED = "product_id bigint, substitute_id bigint, shared_companions bigint, context_similarity double, score double"
 _AXES_AT_ONCE = 2048
+_BLOCK_COMPANIONS = 1_000_000
 
 
-def _companion_similarity(lines: DataFrame, shelves: DataFrame, min_baskets: int, min_lift: float) -> DataFrame:
-    """The cosine `by_companions` of the products of a shelf that have a companion in common; for all others it is 0."""
-    pairs = in_both_directions(pair_affinity(gather_baskets(lines), min_baskets)).where(F.col("lift") >= min_lift)
-    contexts = materialize(pairs.select("product_id", "companion_id", F.log("lift").alias("weight")), "companions")
-    lengths = contexts.groupBy("product_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    products = materialize(lengths.where(F.col("length") > 0).join(shelves.where("known"), "product_id"), "lengths")
-    vectors = join_lookup(contexts, products, ["product_id"]).select(
-        "shelf", "companion_id", "product_id", (F.col("weight") / F.col("length")).alias("weight")
-    )
-    rivals = vectors.withColumnsRenamed({"product_id": "substitute_id", "weight": "rival_weight"})
-    cosine = F.sum(F.col("weight") * F.col("rival_weight")).alias("by_companions")
-    matches = join_in_tiles(vectors, rivals, ["shelf", "companion_id"])
-    return materialize(matches.groupBy(*_PAIR).agg(F.count("*").alias("shared_companions"), cosine), "similar")
+def _companion_contexts(baskets: Baskets, min_baskets: int, min_lift: float) -> DataFrame:
+    """For each product with recurring `companions`, a unit vector over them."""
+    pairs = in_both_directions(pair_affinity(baskets, min_baskets)).where(F.col("lift") >= min_lift)
+    weights = pairs.select("product_id", F.col("companion_id").alias("key"), F.log("lift").alias("value"))
+    length = F.sqrt(F.sum(F.col("value") ** 2)).alias("length")
+    gathered = weights.groupBy("product_id").agg(F.collect_list(F.struct("key", "value")).alias("entries"), length)
+    unit = F.transform("entries", lambda entry: entry.withField("value", entry["value"] / F.col("length")))
+    return gathered.where(F.col("length") > 0).select("product_id", unit.alias("companions"))
+
+
+def _members(lines: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each order's distinct products, with the shelves that it `visited` and whether they have a rival in it."""
+    bought = identified(lines).select("order_id", F.col("product_id").cast("bigint"))
+    members = distinct_by_key(join_lookup(bought, shelves.drop("known"), ["product_id"]), "order_id")
+    by_shelf = Window.partitionBy("order_id").orderBy("shelf")
+    visited = F.collect_set("shelf").over(by_shelf.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    on_shelf = F.count("*").over(by_shelf.rangeBetween(Window.currentRow, Window.currentRow))
+    return members.withColumns({"visited": visited, "meets_rival": on_shelf > 1})
 
 
 def _aisle_contexts(members: DataFrame) -> DataFrame:
     """For each product that ever shares a basket, a unit vector over the shelves of what it is bought with."""
-    visited = members.groupBy("order_id", F.col("shelf").alias("visited")).agg(F.count("*").alias("products"))
     baskets = (
-        members.join(visited, "order_id")
-        .where((F.col("visited") != F.col("shelf")) | (F.col("products") > 1))
+        members.withColumn("visited", F.explode("visited"))
+        .where((F.col("visited") != F.col("shelf")) | F.col("meets_rival"))
         .groupBy("product_id", "visited")
         .count()
     )
@@ -65,9 +71,10 @@ def _aisle_contexts(members: DataFrame) -> DataFrame:
 
 
 def _in_blocks(products: DataFrame, baskets: Baskets, tile_rows: int) -> DataFrame:
-    """Add each product's `block` among its shelf's `blocks`, its number of `baskets`, and its `oversized` ones."""
-    sizes = materialize(products.groupBy("shelf").agg(F.ceil(F.count("*") / tile_rows).alias("blocks")), "shelf-sizes")
-    placed = join_lookup(products, sizes, ["shelf"]).join(baskets.products, "product_id")
+    """Add each product's `block` among its shelf's `blocks`, and its `oversized` baskets."""
+    needed = F.greatest(F.count("*") / tile_rows, F.sum(F.array_size("companions")) / _BLOCK_COMPANIONS)
+    sizes = materialize(products.groupBy("shelf").agg(F.ceil(needed).alias("blocks")), "shelf-sizes")
+    placed = join_lookup(products, sizes, ["shelf"])
     if baskets.oversized is not None:
         held = F.collect_list(F.struct(F.col("order_id").alias("key"), F.lit(1.0).alias("value"))).alias("oversized")
         placed = placed.join(baskets.oversized.groupBy("product_id").agg(held), "product_id", "left")
@@ -86,29 +93,31 @@ def _tiled_products(placed: DataFrame) -> DataFrame:
     return copies.select("*", F.inline(F.array(*sides))).drop("own", "other", "blocks")
 
 
-def _tiled_pairs(similar: DataFrame, baskets: Baskets, placed: DataFrame) -> DataFrame:
-    """The pairs that share companions, and those that have `meetings` in packed baskets, each in its one tile."""
+def _tiled_pairs(baskets: Baskets, placed: DataFrame) -> DataFrame:
+    """The pairs that have `meetings` in packed baskets, each in its one tile."""
     met = recurring_pairs(baskets._replace(oversized=None), 1)
     directions = (
         F.struct(F.col(f"product_{own}").alias("product_id"), F.col(f"product_{other}").alias("substitute_id"))
         for own, other in ("ab", "ba")
     )
-    meetings = met.select(F.inline(F.array(*directions)), F.col("baskets_both").alias("meetings"))
-    pairs = similar.unionByName(meetings, allowMissingColumns=True).fillna(0)
+    pairs = met.select(F.inline(F.array(*directions)), F.col("baskets_both").alias("meetings"))
     rivals = placed.select("product_id", "block").toDF("substitute_id", "rival_block")
     in_rows = join_lookup(pairs, placed.select("product_id", "shelf", "block"), ["product_id"])
     return join_lookup(in_rows, rivals, ["substitute_id"])
 
 
-def _dot_products(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
-    """Every left vector times every right one. A vector lists its (`key`, `value`) entries; null has none."""
+def _dot_products(left: pa.ChunkedArray, right: pa.ChunkedArray, weighted: bool = True) -> np.ndarray:
+    """Every left vector times every right one, or unless `weighted`, the number of keys that they share.
+
+    A vector lists its (`key`, `value`) entries; null has none.
+    """
 
     def entries(vectors: pa.ListArray) -> list[np.ndarray]:
         return [part.to_numpy() for part in (vectors.value_parent_indices(), *vectors.flatten().flatten())]
 
     def dense(count: int, axes: np.ndarray, rows: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
         matrix, wanted = np.zeros((count, len(axes))), np.isin(keys, axes)
-        matrix[rows[wanted], np.searchsorted(axes, keys[wanted])] = values[wanted]
+        matrix[rows[wanted], np.searchsorted(axes, keys[wanted])] = values[wanted] if weighted else 1
         return matrix
 
     lefts, rights = entries(left.combine_chunks()), entries(right.combine_chunks())
@@ -126,23 +135,18 @@ def _best_of_tile(limit: int, products: pa.Table, pairs: pa.Table) -> pa.Table:
     own, rivals = products.filter(~is_rival), products.filter(is_rival)
     ids, rival_ids = own["product_id"].to_numpy(), rivals["product_id"].to_numpy()
     cells = ids.searchsorted(pairs["product_id"].to_numpy()), rival_ids.searchsorted(pairs["substitute_id"].to_numpy())
-
-    def of_pairs(name: str) -> np.ndarray:
-        values = pairs[name].to_numpy()
-        matrix = np.zeros((len(ids), len(rival_ids)), values.dtype)
-        np.add.at(matrix, cells, values)
-        return matrix
-
-    meetings = of_pairs("meetings")
+    meetings = np.zeros((len(ids), len(rival_ids)))
+    np.add.at(meetings, cells, pairs["meetings"].to_numpy())
     if "oversized" in products.column_names:
         meetings = meetings + _dot_products(own["oversized"], rivals["oversized"])
     together = meetings / np.minimum.outer(own["baskets"].to_numpy(), rivals["baskets"].to_numpy())
-    similarity = ((of_pairs("by_companions") + _dot_products(own["aisles"], rivals["aisles"])) / 2).round(9)
+    similarity = (sum(_dot_products(own[name], rivals[name]) for name in ("companions", "aisles")) / 2).round(9)
     score = np.where((together < 1) & (ids[:, None] != rival_ids), similarity * (1 - together), -1)
     best = np.argsort(-score, axis=1, kind="stable")[:, :limit]
     rows, places = np.nonzero(np.take_along_axis(score, best, axis=1) >= 0)
     columns = best[rows, places]
-    figures = {"shared_companions": of_pairs("shared_companions"), "context_similarity": similarity, "score": score}
+    shared = _dot_products(own["companions"], rivals["companions"], weighted=False).astype(np.int64)
+    figures = {"shared_companions": shared, "context_similarity": similarity, "score": score}
     chosen = {name: matrix[rows, columns] for name, matrix in figures.items()}
     return pa.table({"product_id": ids[rows], "substitute_id": rival_ids[columns], **chosen})
 
@@ -161,20 +165,24 @@ def product_substitutes(
     """
     shelf, known = F.xxhash64("department", "aisle").alias("shelf"), (F.col("aisle") != UNKNOWN).alias("known")
     shelves = materialize(product_catalog(lines).select("product_id", shelf, known), "shelves")
-    bought = identified(lines).select("order_id", F.col("product_id").cast("bigint"))
-    members = materialize(join_lookup(bought, shelves.drop("known"), ["product_id"]).distinct(), "members")
-    similar, products, baskets = run_together(
+    members = materialize(_members(lines, shelves), "members")
+
+    def sales_and_companions() -> tuple[DataFrame, DataFrame]:
+        whole = gather_baskets(lines)
+        return whole.products, materialize(_companion_contexts(whole, min_baskets, min_lift), "companions")
+
+    (sales, companions), by_aisles, baskets = run_together(
         lines.sparkSession,
-        lambda: _companion_similarity(lines, shelves, min_baskets, min_lift),
+        sales_and_companions,
         lambda: materialize(_aisle_contexts(members).join(shelves.where("known"), "product_id"), "aisle-contexts"),
         # Rivals stand on one shelf, so each order can be cut into a small basket per shelf.
-        lambda: gather_baskets(members.withColumn("order_id", F.xxhash64("order_id", "shelf"))),
+        lambda: gather_baskets(members.where("meets_rival").withColumn("order_id", F.xxhash64("order_id", "shelf"))),
     )
 
-    placed = _in_blocks(products, baskets, tile_rows)
+    placed = _in_blocks(by_aisles.join(sales, "product_id").join(companions, "product_id", "left"), baskets, tile_rows)
     tiled_products, tiled_pairs = (
         rows.toDF(*rows.columns).repartition(shuffle_width(rows), *_TILE).groupBy(*_TILE)
-        for rows in (_tiled_products(placed), _tiled_pairs(similar, baskets, placed))
+        for rows in (_tiled_products(placed), _tiled_pairs(baskets, placed))
     )
     scored = tiled_products.cogroup(tiled_pairs).applyInArrow(partial(_best_of_tile, limit), _SCORED)
     ranked = top_per_group(scored, ["product_id"], [F.desc("score"), "substitute_id"], limit, "substitute_rank")
