@@ -7,12 +7,14 @@ from basketry.functions.numbers import or_zero
 from basketry.mining.baskets import Baskets
 from basketry.operators.graphs import connected_components
 from basketry.operators.joins import join_in_tiles, join_lookup
-from basketry.operators.partitioning import BROADCAST_ROWS, broadcast_if_small
+from basketry.operators.partitioning import BROADCAST_ROWS, broadcast_if_small, holding_width
 from basketry.operators.ranking import top_per_group
 from basketry.storage.scratch import materialize
 
 _PAIR = ["product_a", "product_b"]
 _MAX_WITHHELD = 16
+# Counting this many pairs takes about as much of a task's memory as holding one basket line.
+_PAIRS_PER_LINE = 10
 
 
 def items_after(position: str, items: str = "items") -> Column:
@@ -33,7 +35,10 @@ def _packed_pairs(baskets: Baskets, frequent: DataFrame) -> DataFrame:
     def pruned(rows: DataFrame, side: str) -> DataFrame:
         return rows.join(F.broadcast(_as_side(frequent, side)), f"product_{side}", "left_semi") if prunable else rows
 
-    firsts = pruned(baskets.packed.select("items", F.posexplode("items").alias("at", "product_a")), "a")
+    size = F.size("items").cast("bigint")
+    (ordered_pairs,) = baskets.packed.agg(F.sum(size * (size - 1))).first()
+    packed = baskets.packed.repartition(holding_width(baskets.packed, (ordered_pairs or 0) // 2 // _PAIRS_PER_LINE))
+    firsts = pruned(packed.select("items", F.posexplode("items").alias("at", "product_a")), "a")
     return pruned(firsts.select("product_a", F.explode(items_after("at")).alias("product_b")), "b").select(*_PAIR)
 
 

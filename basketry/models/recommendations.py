@@ -7,12 +7,11 @@ other people put into the same baskets.
 The best products under this score are found exactly, without scoring every customer against the whole
 range. A product without pull cannot beat a more popular one of its department, nor, if the customer has never
 bought from that department, a more popular one of any. So the candidates are the products with pull, and the
-first unbought ones in the overall chart and in the charts of the customer's departments.
+first unbought ones in the overall chart and in the charts of the customer's departments. Each chart also
+proves a score that the customer's best products reach, and the entries of any chart below that floor are left out.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.numbers import or_zero
@@ -20,7 +19,7 @@ from basketry.mining.baskets import gather_baskets
 from basketry.mining.pairs import in_both_directions, pair_affinity
 from basketry.models.splits import TEST, in_split, split_lines, split_orders
 from basketry.operators.joins import join_lookup
-from basketry.operators.partitioning import broadcast_if_small
+from basketry.operators.partitioning import broadcast_if_small, holding_width
 from basketry.operators.ranking import rank_by_count, top_per_group
 from basketry.operators.voting import elect
 from basketry.session import run_together
@@ -35,6 +34,8 @@ _PRIOR_BASKETS = 50
 
 _OVERALL_CHART = 0
 _PLACES_PER_ROW = 1024
+# A floor is lowered by this factor, so that rounding cannot cost a product that ties with it.
+_ROUNDING_MARGIN = 1 - 1e-9
 
 
 def _owned_products(known_orders: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -70,36 +71,62 @@ def _with_places(rows: DataFrame, last: Column) -> DataFrame:
     return rows.withColumn("place", firsts).withColumn("place", F.explode(block))
 
 
-def _candidates(owned: DataFrame, charts: DataFrame, companions: DataFrame, limit: int) -> DataFrame:
-    """The unbought products that can be among a customer's best, with their `pull` or null."""
-    pull = (F.col("regularity") * F.col("confidence")).alias("pull")
-    pulled = owned.join(companions, "product_id").select("user_id", F.col("companion_id").alias("product_id"), pull)
+def _shelves(charts: DataFrame) -> DataFrame:
+    return charts.where(F.col("chart") == _OVERALL_CHART).groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
+
+
+def _tastes(owned: DataFrame, charts: DataFrame, shelves: DataFrame, prior: float) -> DataFrame:
+    """The `count` of a customer's products in each chart, and the least `leaning` they have to any product of it."""
+    counted = owned.join(charts, "product_id").groupBy("user_id", "chart").count()
+    leaning = (F.coalesce(F.col("count") / F.col("shelf_buyers"), F.lit(0.0)) + prior).alias("leaning")
+    sized = counted.join(shelves.withColumnRenamed("shelf", "chart"), "chart", "left")
+    return sized.select("user_id", "chart", "count", leaning)
+
+
+def _floors(tastes: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
+    """For each customer, a `floor` of buyers times leaning that `limit` unbought products reach."""
+    last_needed = tastes.withColumn("place", F.col("count") + limit).join(charts, ["chart", "place"], "left")
+    floor = F.coalesce(F.max(F.col("buyers") * F.col("leaning")), F.lit(0.0)) * _ROUNDING_MARGIN
+    return last_needed.groupBy("user_id").agg(floor.alias("floor"))
+
+
+def _leaders(tastes: DataFrame, floors: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
+    """The products that can be among a customer's best without any pull."""
     # Who owns n products of a chart finds `limit` unbought ones among its first n + `limit`.
-    places = _with_places(owned.join(charts, "product_id").groupBy("user_id", "chart").count(), F.col("count") + limit)
-    leaders = places.join(charts, ["chart", "place"]).select("user_id", "product_id")
+    places = _with_places(join_lookup(tastes, floors, ["user_id"]), F.col("count") + limit)
+    in_reach = F.col("buyers") * F.col("leaning") >= F.col("floor")
+    return places.join(charts, ["chart", "place"]).where(in_reach).select("user_id", "product_id")
+
+
+def _candidates(owned: DataFrame, leaders: DataFrame, companions: DataFrame) -> DataFrame:
+    """Each customer's own products and those that can be among their best, with `times_owned` and `pull` or null.
+
+    The rows are dealt out by customer before the companions multiply them, and no later step shuffles them again.
+    However many orders a customer has placed, they have at most one row per product here.
+    """
+    width = holding_width(owned, owned.count() + owned.join(companions, "product_id").count())
+    dealt = owned.unionByName(leaders, allowMissingColumns=True).repartition(width, "user_id")
+    roles = F.when(F.col("regularity").isNull(), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
     return (
-        pulled.unionByName(leaders, allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(F.sum("pull").alias("pull"), F.count("regularity").alias("times_owned"))
-        .where(F.col("times_owned") == 0)
+        dealt.withColumn("pulls", F.explode(roles))
+        .join(companions.withColumn("pulls", F.lit(True)), ["product_id", "pulls"], "left")
+        .groupBy("user_id", F.coalesce("companion_id", "product_id").alias("product_id"))
+        .agg(
+            F.sum(F.col("regularity") * F.col("confidence")).alias("pull"),
+            F.count(F.when(~F.col("pulls"), F.col("regularity"))).alias("times_owned"),
+        )
     )
 
 
-def _with_appeal(candidates: DataFrame, owned: DataFrame, charts: DataFrame) -> DataFrame:
+def _with_appeal(candidates: DataFrame, charts: DataFrame, shelves: DataFrame, prior: float) -> DataFrame:
     """Add `appeal`: the customer's smoothed share for the product's shelf, times the product's share of that shelf."""
     products = charts.where(F.col("chart") == _OVERALL_CHART).select("product_id", "shelf", "buyers")
-    shelves = materialize(products.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers")), "shelves")
-    tastes = owned.join(products, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("on_shelf"))
-    breadth = owned.groupBy("user_id").agg(F.count("*").alias("breadth"))
-    leaning = or_zero("on_shelf") / F.col("shelf_buyers") + _PRIOR_PRODUCTS / max(owned.count(), 1)
-    shelved = candidates.join(products, "product_id").join(broadcast_if_small(shelves), "shelf")
-    steps = {"candidates": shelved, "tastes": tastes, "breadth": breadth}
-    shelved, tastes, breadth = run_together(
-        owned.sparkSession, *(partial(materialize, rows, label) for label, rows in steps.items())
-    )
-    described = join_lookup(join_lookup(shelved, breadth, ["user_id"]), tastes, ["user_id", "shelf"], "left")
-    return described.withColumn("appeal", F.col("buyers") * leaning / (F.col("breadth") + _PRIOR_PRODUCTS))
+    shelved = join_lookup(candidates, products, ["product_id"]).join(shelves, "shelf")
+    by_shelf, owned = Window.partitionBy("user_id").orderBy("shelf"), F.sum("times_owned")
+    on_shelf = owned.over(by_shelf.rangeBetween(Window.currentRow, Window.currentRow))
+    breadth = owned.over(by_shelf.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    leaning = on_shelf / F.col("shelf_buyers") + prior
+    return shelved.withColumn("appeal", F.col("buyers") * leaning / (breadth + _PRIOR_PRODUCTS))
 
 
 def recommend_new_products(
@@ -122,7 +149,12 @@ def recommend_new_products(
         return broadcast_if_small(materialize(_companions(purchases), "companions"))
 
     (owned, charts), companions = run_together(orders.sparkSession, owned_and_charts, close_companions)
-    candidates = _with_appeal(_candidates(owned, charts, companions, limit), owned, charts)
+    prior = _PRIOR_PRODUCTS / max(owned.count(), 1)
+    shelves = broadcast_if_small(materialize(_shelves(charts), "shelves"))
+    tastes = materialize(_tastes(owned, charts, shelves, prior), "tastes")
+    floors = materialize(_floors(tastes, charts, limit), "floors")
+    shortlist = _candidates(owned, _leaders(tastes, floors, charts, limit), companions)
+    candidates = _with_appeal(shortlist, charts, shelves, prior).where(F.col("times_owned") == 0)
     score = (F.col("appeal") + pull_weight * or_zero("pull")).alias("score")
     scored = candidates.select("user_id", "product_id", score)
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], limit, "rec_rank")
