@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from basketry.functions.numbers import total
 from basketry.operators.deliveries import REJECTED_DELIVERIES, has_order_id, newest_per_order
 from basketry.operators.flatten import clean_and_flatten
-from basketry.operators.joins import join_lookup
 from basketry.operators.partitioning import holding_width
-from basketry.operators.sifting import sift_by_hash
+from basketry.operators.sifting import sift_by_hash, sift_by_keys
 from basketry.session import run_together
 from basketry.snapshot import Snapshot, TableSpec
 from basketry.storage.scratch import materialize
@@ -51,7 +50,7 @@ def merge_deliveries(snapshot: Snapshot, deliveries: DataFrame, target: Warehous
     usable = deliveries.where(has_order_id())
     winners = materialize(newest_per_order(usable), "newest-deliveries")
     amended = winners.select("order_id")
-    untouched = Snapshot(*(join_lookup(rows, amended, ["order_id"], "left_anti") for rows in snapshot))
+    untouched = Snapshot(*(sift_by_keys(rows, amended, ["order_id"]).rest for rows in snapshot))
     with target.store.transaction() as draft:
         merged = target.write(draft, untouched.union(clean_and_flatten(winners, F.col("fetched_at"))))
         draft.append(REJECTED_DELIVERIES, deliveries.where(~has_order_id()))
